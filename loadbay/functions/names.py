@@ -24,7 +24,7 @@ def sql_string(text: str) -> str:
 
 def column(name: str) -> Column:
     """Refer to a top-level column, even if its name holds dots or backticks."""
-    return F.col(quote(name))
+    return F.expr(quote(name))
 
 
 def as_schema(schema: StructType | str) -> StructType:

@@ -22,6 +22,7 @@ from loadbay.operators.tasks import (
 )
 from loadbay.plans import RUN_KEY, LoadMode, LoadWindow, RunState
 from loadbay.warehouse import Ledger, Table
+from loadbay.warehouse.tables import Partition
 from loadbay.workspace import checkpoint
 
 RUN_FOLDERS = ("partition_date", "execute_way", "task_id")
@@ -53,7 +54,8 @@ def run_scheduled(
     decided = checkpoint(decide(waiting_or_not, must_wait, _settings_problem(source)))
     record_decisions(ledger, decided)
 
-    loaded = _load_from(source, decided.where(F.col("outcome").isNull()), target, ledger)
+    ready = decided.where(F.col("outcome").isNull())
+    loaded = _load_from(source, ready, target, ledger, window_folder(window))
     return (
         decided.where(F.col("outcome").isNotNull())
         .select("task_id", "outcome", F.lit(None).cast("bigint").alias("numrows"))
@@ -76,17 +78,20 @@ def backfill_failed(ledger: Ledger, tasks: DataFrame, source: DataFrame, target:
     )
     is_usable = F.col("remark").isNull()
     ledger.record(failed.where(~is_usable).withColumn("executed_state", F.lit(RunState.FAIL)))
-    _load_from(source, failed.where(is_usable), target, ledger)
+    _load_from(source, failed.where(is_usable), target, ledger, under=None)
 
 
-def load_runs(ledger: Ledger, runs: DataFrame, rows: DataFrame, target: Table) -> DataFrame:
+def load_runs(
+    ledger: Ledger, runs: DataFrame, rows: DataFrame, target: Table, under: Partition | None = None
+) -> DataFrame:
     """Replace the runs' partitions with ``rows``, record the runs, and add their ``numrows``.
 
     What an earlier attempt left is dropped first, so that a run which now has no rows is clean too.
+    ``under`` gives the partition values that all the runs share, which narrows that search.
     """
     keys = [name for name in target.partition_by if name in RUN_KEY]
     with ledger.attempts(runs) as started:
-        target.drop_matching_partitions(runs.select(*keys))
+        target.drop_matching_partitions(runs.select(*keys), under)
         target.append(rows)
         counts = rows.groupBy(*keys).agg(F.count("*").alias("numrows"))
         counted = checkpoint(started.join(counts, keys, "left").fillna({"numrows": 0}))
@@ -94,6 +99,11 @@ def load_runs(ledger: Ledger, runs: DataFrame, rows: DataFrame, target: Table) -
     return counted
 
 
+def window_folder(window: LoadWindow) -> Partition:
+    """Return the partition values that all the runs of one window share."""
+    return {"partition_date": window.partition_date, "execute_way": window.mode.value}
+
+
 def runs_for(tasks: DataFrame, window: LoadWindow) -> DataFrame:
     """Turn tasks into their runs for one window."""
     return tasks.withColumns(
@@ -150,7 +160,9 @@ def record_decisions(ledger: Ledger, decided: DataFrame) -> None:
     )
 
 
-def _load_from(source: DataFrame, runs: DataFrame, target: Table, ledger: Ledger) -> DataFrame:
+def _load_from(
+    source: DataFrame, runs: DataFrame, target: Table, ledger: Ledger, under: Partition | None
+) -> DataFrame:
     run = F.col("run")
     readers = with_window_bounds(runs.select(*RUN_SETTINGS, *SOURCE_SETTINGS))
     times = [F.when(run["update_column"] == name, column(name)) for name in _time_columns(source)]
@@ -160,7 +172,7 @@ def _load_from(source: DataFrame, runs: DataFrame, target: Table, ledger: Ledger
         .select(*(run[name].alias(name) for name in RUN_KEY), *map(column, source.columns))
     )
     target.create(rows.schema, RUN_FOLDERS)
-    return load_runs(ledger, runs.select(*RUN_SETTINGS), rows, target)
+    return load_runs(ledger, runs.select(*RUN_SETTINGS), rows, target, under)
 
 
 def _settings_problem(source: DataFrame) -> Column:

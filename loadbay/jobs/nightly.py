@@ -91,6 +91,7 @@ class NightlySync:
         self._origins = origins
         self._store = store.create(_STORE_SCHEMA, _STORE_FOLDERS)
         self._window = window
+        self._folder = fleet.window_folder(window)
         self._retries = retries
 
     def run(self, projects: DataFrame, tasks: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -141,11 +142,12 @@ class NightlySync:
 
         Scanning only those keeps a night's cost from growing with the square of its depth.
         """
-        kept_from_before = self._store.partitions().where(self._is_this_window())
+        stored = [(int(p["task_id"]), int(p["wave"])) for p in self._store.partitions(self._folder)]
+        stored_waves = plan.sparkSession.createDataFrame(stored, "task_id bigint, wave int")
         writers = (
             plan.where(F.col("earlier").isNotNull())
             .drop("wave")
-            .join(kept_from_before.select("task_id", "wave"), "task_id")
+            .join(stored_waves, "task_id")
             .unionByName(plan)
             .select(table_label("target").alias("table"), F.col("wave").alias("written_in"))
             .distinct()
@@ -167,10 +169,11 @@ class NightlySync:
         )
 
     def _run_wave(self, runs: DataFrame, records: DataFrame, wave: int) -> None:
+        recorded = runs.select(*fleet.RUN_SETTINGS)
         for retries_left in reversed(range(self._retries + 1)):
             try:
                 rows = self._copy(runs, records).withColumn("wave", F.lit(wave))
-                fleet.load_runs(self._ledger, runs.select(*fleet.RUN_SETTINGS), rows, self._store)
+                fleet.load_runs(self._ledger, recorded, rows, self._store, self._folder)
                 return
             except (Py4JError, PySparkException):
                 if not retries_left:

@@ -35,8 +35,7 @@ def replace_partition(table: Table, partition_date: str, batch: DataFrame) -> bo
 
 def drop_partition(table: Table, partition_date: str) -> None:
     """Remove one partition's data and catalog entries, shards included, if it exists."""
-    label = table.spark.range(1).select(F.lit(partition_date).alias(PARTITION_COLUMN))
-    table.drop_matching_partitions(label)
+    table.drop_partitions(table.partitions({PARTITION_COLUMN: partition_date}))
 
 
 def catch_up(

@@ -7,7 +7,7 @@ second.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,16 +30,17 @@ from loadbay.streaming.views import follow_hourly_counts, follow_runs, follow_sn
 from loadbay.warehouse import Warehouse
 from loadbay.workspace import new_folder
 
-SECOND_DELIVERY = datetime(2024, 1, 24)
+# The days that cut a table into four parts, of which each delivery brings two.
+ARRIVAL_CUTS = (date(2024, 1, 10), date(2024, 1, 24), date(2024, 2, 1))
 
 
 def _arriving(spark: SparkSession, data_dir: str, name: str) -> Iterator[DataFrame]:
     """Yield the stream of a table twice: when its older rows have landed, and when all have."""
     if name == "run_events":
-        is_older = F.col("event_time") < wall_clock(SECOND_DELIVERY)
+        order, cuts = F.col("event_time"), [wall_clock(day) for day in ARRIVAL_CUTS]
     else:
-        is_older = F.col(PARTITION_COLUMN) < format_label(SECOND_DELIVERY)
-    for landing in replay(read(spark, data_dir, name), new_folder(spark, "landing"), is_older):
+        order, cuts = F.col(PARTITION_COLUMN), [F.lit(format_label(day)) for day in ARRIVAL_CUTS]
+    for landing in replay(read(spark, data_dir, name), new_folder(spark, "landing"), order, cuts):
         yield landing.stream(spark)
 
 

@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Noting the Python line behind every expression makes plans four times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from itertools import batched
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_NESTED = {"recursiveFileLookup": "true"}
+
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """Where producers put complete files. ``files_per_batch`` limits how many a batch takes."""
+    """Where producers put complete files, in any subfolders.
+
+    ``files_per_batch`` limits how many of them one batch takes.
+    """
 
     path: str
     schema: StructType | str
@@ -22,7 +29,11 @@ class LandingFolder:
     def stream(self, spark: SparkSession) -> DataFrame:
         """Read each file once, as it arrives."""
         options = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return spark.readStream.load(self.path, self.format, self.schema, **options)
+        return spark.readStream.load(self.path, self.format, self.schema, **_NESTED, **options)
+
+    def count_files(self, spark: SparkSession) -> int:
+        """Count the files that have arrived so far."""
+        return len(spark.read.load(self.path, self.format, self.schema, **_NESTED).inputFiles())
 
 
 def drain(
@@ -49,15 +60,19 @@ def drain(
         query.stop()
 
 
-def replay(rows: DataFrame, path: str, arrives_first: Column) -> Iterator[LandingFolder]:
-    """Feed a stored table to a stream in two deliveries, pausing after each for it to catch up.
+def replay(
+    rows: DataFrame, path: str, order: Column, cuts: Sequence[Column], parts_per_delivery: int = 2
+) -> Iterator[LandingFolder]:
+    """Feed a stored table to a stream, pausing after each delivery for the stream to catch up.
 
-    Every row is landed once and unchanged: first those that meet ``arrives_first``, then the rest.
-    A delivery makes two batches, each with a file for every core.
+    The ``cuts`` divide the rows by ``order`` into parts, and each row lands once and unchanged.
+    The folder yielded after a delivery has the stream read it in about one batch for each part.
     """
-    files_per_batch = rows.sparkSession.sparkContext.defaultParallelism
-    landing = LandingFolder(path, rows.schema, files_per_batch=files_per_batch)
-    is_early = F.coalesce(arrives_first, F.lit(False))
-    for delivery in (rows.where(is_early), rows.where(~is_early)):
-        delivery.repartition(2 * files_per_batch).write.save(path, landing.format, mode="append")
-        yield landing
+    part = sum((F.when(order >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    landing, landed = LandingFolder(path, rows.schema), 0
+    for parts in batched(range(len(cuts) + 1), parts_per_delivery):
+        delivery = rows.withColumn("part", part).where(F.col("part").isin(*parts))
+        delivery.write.save(path, landing.format, mode="append", partitionBy="part")
+        new_files = landing.count_files(rows.sparkSession) - landed
+        landed += new_files
+        yield replace(landing, files_per_batch=ceil(new_files / len(parts)))

@@ -62,7 +62,7 @@ class RollingTable:
         """Fold the increments into the base. A stop before they are dropped only repeats rows."""
         folded = self._increments.partitions()
         self._base.replace(self._newest())
-        self._increments.drop_matching_partitions(folded)
+        self._increments.drop_partitions(folded)
 
     def read(self) -> DataFrame:
         """Read the current row of every key."""
@@ -71,6 +71,6 @@ class RollingTable:
     def _newest(self) -> DataFrame:
         increments = self._increments.read()
         base = self._base.read().select(*map(column, increments.columns))
-        if self._increments.partitions().isEmpty():
+        if not self._increments.partitions():
             return base
         return latest_per_key(increments.union(base), self._keys, self._version)

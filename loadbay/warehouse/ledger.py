@@ -70,18 +70,17 @@ class Ledger:
 
     def successes(self, task_id: int, window: LoadWindow) -> Successes:
         """Look up what has succeeded for a partition. Different ranges are different loads."""
-        same_mode = F.col("execute_way") == window.mode
-        same_start = F.col("window_start").eqNullSafe(wall_clock(window.start))
-        same_end = F.col("window_end").eqNullSafe(wall_clock(window.end))
-        counts = (
+        loads = (
             self.events(task_id)
             .where(F.col("partition_date") == window.partition_date)
             .groupBy("execute_way", "window_start", "window_end")
             .agg(last_written("executed_state"))
-            .where(in_state(RunState.SUCCESS))
-            .agg(F.count_if(same_mode & same_start & same_end), F.count_if(~same_mode))
         )
-        return Successes(*map(bool, counts.first()))
+        succeeded = {row[:3] for row in loads.where(in_state(RunState.SUCCESS)).collect()}
+        return Successes(
+            same_load=(window.mode, window.start, window.end) in succeeded,
+            other_mode=any(mode != window.mode for mode, _, _ in succeeded),
+        )
 
     def adopt(self, events: DataFrame) -> Ledger:
         """Add events that were recorded elsewhere, unchanged."""

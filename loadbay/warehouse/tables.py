@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from functools import cached_property
 from itertools import batched
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from loadbay.functions.names import as_schema, column, quote, quote_table, sql_s
 
 Partition = Mapping[str, object]
 
+_MIN_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITIONS_PER_STATEMENT = 200
 
@@ -76,15 +79,10 @@ class Table:
         typed = (F.lit(v).cast(self.schema[name].dataType).alias(name) for name, v in values.items())
         return self.spark.range(1, numPartitions=1).select(*typed)
 
-    def partitions(self) -> DataFrame:
-        """List the registered partitions, without touching their files."""
-        folders = F.str_to_map(F.col("partition"), F.lit("/"), F.lit("="))
-        values = []
-        for name in self.partition_by:
-            escaped = F.nullif(folders[name], F.lit(_NULL_PARTITION))
-            text = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-            values.append(text.cast(self.schema[name].dataType).alias(name))
-        return self.spark.sql(f"SHOW PARTITIONS {self._sql_name}").select(*values)
+    def partitions(self, under: Partition | None = None) -> list[dict[str, str | None]]:
+        """List the catalog's partitions, or those with the values of ``under``, as text."""
+        listing = self.spark.sql(f"SHOW PARTITIONS {self._sql_name} {_partition_clause(under or {})}")
+        return [_parse_partition(row.partition) for row in listing.collect()]
 
     def append(self, rows: DataFrame, partition: Partition | None = None) -> None:
         """Add rows, under ``partition`` if given and otherwise under their own values."""
@@ -119,18 +117,15 @@ class Table:
             clauses = ", ".join(map(_partition_clause, some))
             self.spark.sql(f"ALTER TABLE {self._sql_name} DROP IF EXISTS {clauses}")
 
-    def drop_other_partitions(self, kept: Partition) -> None:
-        """Drop every partition that doesn't lie under ``kept``."""
-        for name, value in kept.items():
-            others = self.partitions().where(~column(name).eqNullSafe(value))
-            self.drop_partitions(row.asDict() for row in others.toLocalIterator())
-
-    def drop_matching_partitions(self, wanted: DataFrame) -> None:
+    def drop_matching_partitions(self, wanted: DataFrame, under: Partition | None = None) -> None:
         """Drop the partitions that agree with a row of ``wanted`` in all of its columns."""
-        registered = self.partitions()
-        if not registered.isEmpty():
-            matching = registered.join(wanted, wanted.columns, "left_semi")
-            self.drop_partitions(row.asDict() for row in matching.toLocalIterator())
+        registered = self.partitions(under)
+        if registered:
+            schema = ", ".join(f"{quote(name)} string" for name in self.partition_by)
+            as_text = wanted.select(*(column(n).cast("string").alias(n) for n in wanted.columns))
+            listed = self.spark.createDataFrame(registered, schema)
+            matching = listed.join(as_text, wanted.columns, "left_semi")
+            self.drop_partitions(row.asDict() for row in matching.collect())
 
     @cached_property
     def _description(self) -> dict[str, Any]:
@@ -149,9 +144,11 @@ class Table:
         target = f"{self._sql_name} WITH ('partitionOverwriteMode' = '{scope}')"
         statement = f"INSERT {verb} TABLE {target} {_partition_clause(partition, dynamic)}"
         escaped = statement.replace("{", "{{").replace("}", "}}")
-        rows.sparkSession.sql(escaped + " SELECT * FROM {data}", data=data)
-        # A stream writes through a session of its own, which leaves this one's file listing stale.
-        self.spark.catalog.refreshTable(self._sql_name)
+        with _every_core_writing(rows.sparkSession) if dynamic else nullcontext():
+            rows.sparkSession.sql(escaped + " SELECT * FROM {data}", data=data)
+        if rows.sparkSession is not self.spark:
+            # A stream writes through a session of its own, which leaves this one's listing stale.
+            self.spark.catalog.refreshTable(self._sql_name)
 
     def _in_table_order(self, rows: DataFrame, without: Sequence[str]) -> DataFrame:
         """Select the table's columns by name, with nulls for those that the rows lack."""
@@ -209,6 +206,22 @@ class AtomicTable:
         return f"{quote_table(self.name)} AS SELECT * FROM {quote_table(side.name)}"
 
 
+@contextmanager
+def _every_core_writing(spark: SparkSession) -> Iterator[None]:
+    """Keep a small batch from being merged into one task that opens hundreds of files in turn."""
+    before = spark.conf.get(_MIN_TASK_BYTES)
+    spark.conf.set(_MIN_TASK_BYTES, "1b")
+    try:
+        yield
+    finally:
+        spark.conf.set(_MIN_TASK_BYTES, before)
+
+
+def _parse_partition(path: str) -> dict[str, str | None]:
+    levels = (level.split("=") for level in path.split("/"))
+    return {unquote(n): None if value == _NULL_PARTITION else unquote(value) for n, value in levels}
+
+
 def _describe(spark: SparkSession, name: str) -> dict[str, Any]:
     return json.loads(spark.sql(f"DESCRIBE EXTENDED {quote_table(name)} AS JSON").first()[0])
 
