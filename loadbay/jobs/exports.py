@@ -62,7 +62,4 @@ def shard_totals(manifest: DataFrame) -> DataFrame:
 def _store(table: Table, rows: DataFrame, partition: dict[str, str]) -> DataFrame:
     labelled = rows.withColumns({name: F.lit(value) for name, value in partition.items()})
     table.create(labelled.schema, list(partition)).overwrite(rows, partition)
-    stored = table.read()
-    for name, value in partition.items():
-        stored = stored.where(F.col(name) == value)
-    return stored
+    return table.read(partition)

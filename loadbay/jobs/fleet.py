@@ -87,13 +87,15 @@ def load_runs(
     """Replace the runs' partitions with ``rows``, record the runs, and add their ``numrows``.
 
     What an earlier attempt left is dropped first, so that a run which now has no rows is clean too.
-    ``under`` gives the partition values that all the runs share, which narrows that search.
+    ``under`` gives partition values that all the runs share. It narrows that search, and lets the
+    rows be counted from the new files' footers instead of from a second scan of the source.
     """
     keys = [name for name in target.partition_by if name in RUN_KEY]
     with ledger.attempts(runs) as started:
         target.drop_matching_partitions(runs.select(*keys), under)
         target.append(rows)
-        counts = rows.groupBy(*keys).agg(F.count("*").alias("numrows"))
+        written = target.read(under) if under else rows
+        counts = written.groupBy(*keys).agg(F.count("*").alias("numrows"))
         counted = checkpoint(started.join(counts, keys, "left").fillna({"numrows": 0}))
         ledger.finish(counted)
     return counted

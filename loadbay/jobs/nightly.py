@@ -8,6 +8,7 @@ shapes can share a job, rows travel as records: maps from column names to text.
 from __future__ import annotations
 
 import logging
+from functools import cached_property
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -46,7 +47,10 @@ _STORE_SCHEMA = """
 """
 _STORE_FOLDERS = ("partition_date", "execute_way", "wave", "task_id")
 _READER_SETTINGS = (
+    *RUN_KEY,
     *fleet.SOURCE_SETTINGS,
+    "not_before",
+    "not_after",
     "target_type",
     "target_db",
     "target_table",
@@ -61,7 +65,7 @@ def to_records(rows: DataFrame, endpoint_type: Column) -> DataFrame:
     """Turn rows that name their ``db_name`` and ``table_name`` into records."""
     fields = [field for field in rows.schema if field.name not in RECORD_COLUMNS]
     record = F.map_from_arrays(
-        F.lit([field.name for field in fields]),
+        F.lit([normal_name(field.name) for field in fields]),
         F.array(*(format_text(column(field.name), field.dataType) for field in fields)),
     )
     return rows.select(endpoint_type, "db_name", "table_name", record).toDF(*RECORD_COLUMNS)
@@ -102,10 +106,14 @@ class NightlySync:
         wave that still fails after its retries is recorded, and its error raised.
         """
         runs = fleet.runs_for(active_tasks(tasks, projects), self._window)
-        plan = self._plan(with_columns_of_both_sides(runs, snapshots))
+        plan = self._plan(with_columns_of_both_sides(with_window_bounds(runs), snapshots))
         fleet.record_decisions(self._ledger, plan)
+        # A run may have been in another wave when an earlier start left part of its rows.
+        runnable = plan.where(F.col("wave").isNotNull())
+        self._store.drop_matching_partitions(runnable.select("task_id"), self._folder)
         for wave, earlier_waves, reads_origins in self._inputs_by_wave(plan):
-            records = self._stored().where(F.col("wave").isin(earlier_waves)).select(*RECORD_COLUMNS)
+            stored = self._store.read(self._folder).where(F.col("wave").isin(earlier_waves))
+            records = stored.select(*RECORD_COLUMNS)
             if reads_origins:
                 records = records.unionByName(self._origins)
             self._run_wave(plan.where(F.col("wave") == wave), records, wave)
@@ -142,8 +150,7 @@ class NightlySync:
 
         Scanning only those keeps a night's cost from growing with the square of its depth.
         """
-        stored = [(int(p["task_id"]), int(p["wave"])) for p in self._store.partitions(self._folder)]
-        stored_waves = plan.sparkSession.createDataFrame(stored, "task_id bigint, wave int")
+        stored_waves = self._store.read(self._folder).select("task_id", "wave").distinct()
         writers = (
             plan.where(F.col("earlier").isNotNull())
             .drop("wave")
@@ -169,11 +176,11 @@ class NightlySync:
         )
 
     def _run_wave(self, runs: DataFrame, records: DataFrame, wave: int) -> None:
-        recorded = runs.select(*fleet.RUN_SETTINGS)
+        recorded, folder = runs.select(*fleet.RUN_SETTINGS), {**self._folder, "wave": wave}
         for retries_left in reversed(range(self._retries + 1)):
             try:
                 rows = self._copy(runs, records).withColumn("wave", F.lit(wave))
-                fleet.load_runs(self._ledger, recorded, rows, self._store, self._folder)
+                fleet.load_runs(self._ledger, recorded, rows, self._store, folder)
                 return
             except (Py4JError, PySparkException):
                 if not retries_left:
@@ -182,32 +189,28 @@ class NightlySync:
 
     def _copy(self, runs: DataFrame, records: DataFrame) -> DataFrame:
         """Return what each run reads, shaped by its column rules and addressed to its target."""
-        readers = with_window_bounds(
-            runs.select(
-                *fleet.RUN_SETTINGS, *_READER_SETTINGS, F.col("source_type").alias("endpoint_type")
-            )
-        )
-        run = F.col("run")
-        moment = F.try_element_at("record", run["update_column"]).try_cast("timestamp_ntz")
-        is_taken = (F.col("endpoint_type") == WAREHOUSE) | in_run_window(moment, run)
-        return (
-            match_source_rows(records, readers, also_on=["endpoint_type"])
-            .where(is_taken)
-            .select(
-                run["target_type"].alias("endpoint_type"),
-                run["target_db"].alias("db_name"),
-                run["target_table"].alias("table_name"),
-                _shape(F.col("record"), run, self._window).alias("record"),
-                *(run[name].alias(name) for name in RUN_KEY),
-            )
-        )
+        readers = runs.select(*_READER_SETTINGS, F.col("source_type").alias("endpoint_type"))
+        matched = match_source_rows(records, readers, also_on=["endpoint_type"])
+        return matched.where(self._is_taken).select(*self._delivered)
 
-    def _stored(self) -> DataFrame:
-        return self._store.read().where(self._is_this_window())
+    @cached_property
+    def _is_taken(self) -> Column:
+        """A warehouse source gives all of tonight's rows, and any other those in the window."""
+        run = F.col("run")
+        moment = F.try_element_at("record", normalized(run["update_column"]))
+        in_window = in_run_window(moment.try_cast("timestamp_ntz"), run)
+        return (F.col("endpoint_type") == WAREHOUSE) | in_window
 
-    def _is_this_window(self) -> Column:
-        same_partition = F.col("partition_date") == self._window.partition_date
-        return same_partition & (F.col("execute_way") == self._window.mode)
+    @cached_property
+    def _delivered(self) -> list[Column]:
+        run = F.col("run")
+        return [
+            run["target_type"].alias("endpoint_type"),
+            run["target_db"].alias("db_name"),
+            run["target_table"].alias("table_name"),
+            _shape(F.col("record"), run, self._window).alias("record"),
+            *(run[name].alias(name) for name in RUN_KEY),
+        ]
 
 
 def _with_awaited_task(runs: DataFrame) -> DataFrame:

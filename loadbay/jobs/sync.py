@@ -26,6 +26,10 @@ class PartitionConflict(RuntimeError):
     """A load would erase what a load of another mode put in the same partition."""
 
 
+class DependencyNotMet(RuntimeError):
+    """A task's probe says that its input isn't there yet."""
+
+
 class StageFailed(RuntimeError):
     """A stage rejected rows, so the stages after it were not started."""
 
@@ -38,8 +42,9 @@ def run_task(
     Rows that the target cannot take go to the quarantine and mark the run as failed, while the
     others are loaded. Any error is recorded and then raised.
 
-    Unless forced, a load that has already succeeded is skipped, and a daily or range load refuses
-    to replace a partition that another mode filled: after a full load, that holds all history.
+    Unless forced, a load that has already succeeded is skipped, and one whose probe isn't met is
+    refused. So is a daily or range load that would replace a partition filled in another mode:
+    after a full load, that partition holds all history.
     """
     if not force:
         successes = warehouse.ledger.successes(task.task_id, window)
@@ -52,6 +57,8 @@ def run_task(
                 f"task {task.task_id} filled {window.partition_date} in another mode; "
                 "force the load to replace it"
             )
+        if task.probe and not _is_positive(task.probe.read(warehouse.spark, window)):
+            raise DependencyNotMet(f"task {task.task_id} is not ready for {window.partition_date}")
 
     with warehouse.ledger.attempt(task.task_id, window) as result:
         batch = plan_batch(warehouse.spark, task, window)
@@ -102,6 +109,11 @@ def load_name(task_id: int, window: LoadWindow) -> str:
     return "-".join(["task", str(task_id), window.mode, window.partition_date, *ends])
 
 
+def _is_positive(probe: DataFrame) -> bool:
+    row = probe.first()
+    return row is not None and (row[0] or 0) > 0
+
+
 def _write(batch: DataFrame, task: SyncTask, window: LoadWindow) -> tuple[int, int]:
     """Write the accepted rows, and return how many rows were read and how many rejected."""
     counts = rejects.row_counts(batch)

@@ -54,7 +54,8 @@ class SyncTask:
     """One copy job.
 
     ``conversion`` gives the column types of a target that doesn't exist yet. With ``skip_empty``
-    an empty read leaves the target alone, so that an outage upstream cannot wipe it.
+    an empty read leaves the target alone, so that an outage upstream cannot wipe it. A task with a
+    ``probe`` starts only once the first value that the probe reads is above zero.
     """
 
     task_id: int
@@ -64,3 +65,4 @@ class SyncTask:
     sync_time_column: str | None = None
     conversion: TypeConversion | None = None
     skip_empty: bool = True
+    probe: Source | None = None

@@ -4,3 +4,28 @@ They double as worked examples of the library. One that writes does so in a new
 shared folder and returns what it stored. Where a result can be stated in SQL, the constant
 ``<NAME>_SQL`` beside the function states it for DuckDB, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_SHARED_MODULES = ("sql", "tables")
+
+
+def all_queries() -> dict[str, Query]:
+    """Map each query's name to its function: the public functions of this package's modules."""
+    found = {}
+    for listed in pkgutil.iter_modules(__path__):
+        if listed.name not in _SHARED_MODULES:
+            module = importlib.import_module(f"{__name__}.{listed.name}")
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                if function.__module__ == module.__name__ and not name.startswith("_"):
+                    found[name] = function
+    return found

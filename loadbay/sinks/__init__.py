@@ -1,13 +1,14 @@
 """Where loads write to. Every sink creates its target if it is missing."""
 
 from loadbay.sinks.bulk import BatchLimits, BulkSink
-from loadbay.sinks.jdbc import JdbcSink
+from loadbay.sinks.jdbc import ConnectorSink, JdbcSink
 from loadbay.sinks.serving import ServingSink
 from loadbay.sinks.warehouse import DelimitedSink, ShardLayoutSink, WarehouseSink, WriteMode
 
 __all__ = [
     "BatchLimits",
     "BulkSink",
+    "ConnectorSink",
     "DelimitedSink",
     "JdbcSink",
     "ServingSink",

@@ -21,7 +21,7 @@ class ScriptSource:
     """
 
     script: str
-    source_table: str
+    source_table: str | None = None
     target_table: str | None = None
     update_column: str | None = None
 

@@ -16,6 +16,7 @@ from itertools import batched
 from typing import Any
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -70,9 +71,12 @@ class Table:
         """The folder that holds the table's files."""
         return self._description["location"]
 
-    def read(self) -> DataFrame:
-        """Read the registered partitions."""
-        return self.spark.table(self._sql_name)
+    def read(self, under: Partition | None = None) -> DataFrame:
+        """Read the registered partitions, or only those with the values of ``under``."""
+        rows = self.spark.table(self._sql_name)
+        for name, value in (under or {}).items():
+            rows = rows.where(column(name) == value)
+        return rows
 
     def row(self, **values: object) -> DataFrame:
         """Return a single row with these values, in the types of the table's columns."""
@@ -121,9 +125,9 @@ class Table:
         """Drop the partitions that agree with a row of ``wanted`` in all of its columns."""
         registered = self.partitions(under)
         if registered:
-            schema = ", ".join(f"{quote(name)} string" for name in self.partition_by)
+            schema = pa.schema([(name, pa.string()) for name in self.partition_by])
+            listed = self.spark.createDataFrame(pa.Table.from_pylist(registered, schema))
             as_text = wanted.select(*(column(n).cast("string").alias(n) for n in wanted.columns))
-            listed = self.spark.createDataFrame(registered, schema)
             matching = listed.join(as_text, wanted.columns, "left_semi")
             self.drop_partitions(row.asDict() for row in matching.collect())
 

@@ -1,16 +1,22 @@
-"""Comparing results with each other and with DuckDB."""
+"""Helpers for stating inputs and for comparing results, with each other and with DuckDB."""
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
+from loadbay.plans import Source
 from loadbay.queries.tables import SCHEMAS
+from loadbay.sources import TransformedSource
 
 
 def data_folder(scale: str) -> str:
@@ -29,6 +35,24 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def at(text: str) -> datetime:
+    """Read a wall-clock time in 2024, such as ``01-31`` or ``01-31 12:00``."""
+    return datetime.fromisoformat(f"2024-{text}")
+
+
+def plan_of(frame: DataFrame) -> str:
+    """Return the physical plan, with the details of every scan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def failing_on_write(source: Source, column: str) -> Source:
+    """Make a source raise, as a lost disk would, once a task computes one of its string columns."""
+    failure = F.raise_error("simulated failure").cast("string")
+    return TransformedSource(source, lambda rows, _: rows.withColumn(column, failure))
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """Collect some or all columns as sorted tuples, with nulls first."""
     return in_order((frame.select(*columns) if columns else frame).collect())
