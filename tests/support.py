@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import io
+import itertools
+import json
 import math
 import os
-from collections.abc import Iterable
+import re
+from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -53,6 +57,25 @@ def failing_on_write(source: Source, column: str) -> Source:
     return TransformedSource(source, lambda rows, _: rows.withColumn(column, failure))
 
 
+def failing_calls(function: Callable, numbers: set[int]) -> Callable:
+    """Wrap a function so that the calls with these numbers, counted from 1, raise instead."""
+    calls = itertools.count(1)
+
+    def wrapper(*arguments: object, **named: object) -> object:
+        if next(calls) in numbers:
+            raise PySparkException("simulated failure")
+        return function(*arguments, **named)
+
+    return wrapper
+
+
+def schema_snapshot(table: str, columns: list[str | dict], schema_id: int = 1) -> dict:
+    """Return a ``table_schemas`` row for ``type:database.table``, from names or full entries."""
+    entries = [{"name": entry} if isinstance(entry, str) else entry for entry in columns]
+    place = dict(zip(("endpoint_type", "db_name", "table_name"), re.split("[:.]", table)))
+    return {"schema_id": schema_id, **place, "meta_data": json.dumps(entries)}
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """Collect some or all columns as sorted tuples, with nulls first."""
     return in_order((frame.select(*columns) if columns else frame).collect())
