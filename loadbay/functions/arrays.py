@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,26 @@ def look_up(table: Mapping[str, str], key: Column) -> Column:
     return F.try_element_at(F.expr(f"map({entries})"), key)
 
 
+def doubles(numbers: Iterable[float]) -> Column:
+    """Return a constant array in one call to the JVM, where ``lit`` makes one for each element."""
+    return F.expr(f"array({', '.join(f'{number!r}D' for number in numbers)})")
+
+
+def count_below(ascending: Sequence[float], value: Column) -> Column:
+    """Count the sorted constants that are smaller than ``value``, by binary search."""
+    constants = doubles(ascending)
+    steps = F.lit([2**power for power in reversed(range(len(ascending).bit_length()))])
+
+    def search(sought: Column) -> Column:
+        def advance(count: Column, step: Column) -> Column:
+            is_below = F.try_element_at(constants, count + step) < sought
+            return F.when(is_below, count + step).otherwise(count)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    return bind(value, search)
+
+
 def or_empty(items: Column) -> Column:
     """Take a null array as an empty one."""
     return F.coalesce(items, F.array())

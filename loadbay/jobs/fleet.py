@@ -1,12 +1,13 @@
 """Running the loads of many tasks as one Spark job.
 
 The source is one DataFrame whose rows name their physical table in ``db_name`` and ``table_name``.
-It is joined to the runs, so it is scanned as often for ten thousand tasks as for one. Every run
-gets a folder of its own in the target, which a retry replaces without touching any other's.
+It is joined to the runs, so it is scanned as often for ten thousand tasks as for one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
@@ -20,12 +21,10 @@ from loadbay.operators.tasks import (
     match_source_rows,
     with_window_bounds,
 )
-from loadbay.plans import RUN_KEY, LoadMode, LoadWindow, RunState
-from loadbay.warehouse import Ledger, Table
-from loadbay.warehouse.tables import Partition
+from loadbay.plans import PARTITION_COLUMN, RUN_KEY, LoadMode, LoadWindow, RunState
+from loadbay.warehouse import Ledger, RunStore, Table
 from loadbay.workspace import checkpoint
 
-RUN_FOLDERS = ("partition_date", "execute_way", "task_id")
 SKIPPED, WAITING = "skipped", "waiting"
 
 SOURCE_SETTINGS = ("source_db", "source_table", "tb_first", "tb_last", "update_column")
@@ -55,7 +54,7 @@ def run_scheduled(
     record_decisions(ledger, decided)
 
     ready = decided.where(F.col("outcome").isNull())
-    loaded = _load_from(source, ready, target, ledger, window_folder(window))
+    loaded = _load_from(source, ready, target, ledger, [window.partition_date])
     return (
         decided.where(F.col("outcome").isNotNull())
         .select("task_id", "outcome", F.lit(None).cast("bigint").alias("numrows"))
@@ -78,32 +77,8 @@ def backfill_failed(ledger: Ledger, tasks: DataFrame, source: DataFrame, target:
     )
     is_usable = F.col("remark").isNull()
     ledger.record(failed.where(~is_usable).withColumn("executed_state", F.lit(RunState.FAIL)))
-    _load_from(source, failed.where(is_usable), target, ledger, under=None)
-
-
-def load_runs(
-    ledger: Ledger, runs: DataFrame, rows: DataFrame, target: Table, under: Partition | None = None
-) -> DataFrame:
-    """Replace the runs' partitions with ``rows``, record the runs, and add their ``numrows``.
-
-    What an earlier attempt left is dropped first, so that a run which now has no rows is clean too.
-    ``under`` gives partition values that all the runs share. It narrows that search, and lets the
-    rows be counted from the new files' footers instead of from a second scan of the source.
-    """
-    keys = [name for name in target.partition_by if name in RUN_KEY]
-    with ledger.attempts(runs) as started:
-        target.drop_matching_partitions(runs.select(*keys), under)
-        target.append(rows)
-        written = target.read(under) if under else rows
-        counts = written.groupBy(*keys).agg(F.count("*").alias("numrows"))
-        counted = checkpoint(started.join(counts, keys, "left").fillna({"numrows": 0}))
-        ledger.finish(counted)
-    return counted
-
-
-def window_folder(window: LoadWindow) -> Partition:
-    """Return the partition values that all the runs of one window share."""
-    return {"partition_date": window.partition_date, "execute_way": window.mode.value}
+    days = [row[0] for row in failed.select(PARTITION_COLUMN).distinct().collect()]
+    _load_from(source, failed.where(is_usable), target, ledger, days)
 
 
 def runs_for(tasks: DataFrame, window: LoadWindow) -> DataFrame:
@@ -163,7 +138,7 @@ def record_decisions(ledger: Ledger, decided: DataFrame) -> None:
 
 
 def _load_from(
-    source: DataFrame, runs: DataFrame, target: Table, ledger: Ledger, under: Partition | None
+    source: DataFrame, runs: DataFrame, target: Table, ledger: Ledger, days: Sequence[str]
 ) -> DataFrame:
     run = F.col("run")
     readers = with_window_bounds(runs.select(*RUN_SETTINGS, *SOURCE_SETTINGS))
@@ -173,8 +148,8 @@ def _load_from(
         .where(in_run_window(F.coalesce(*times, wall_clock(None)), run))
         .select(*(run[name].alias(name) for name in RUN_KEY), *map(column, source.columns))
     )
-    target.create(rows.schema, RUN_FOLDERS)
-    return load_runs(ledger, runs.select(*RUN_SETTINGS), rows, target, under)
+    store = RunStore(target.create(rows.schema, [PARTITION_COLUMN]), {PARTITION_COLUMN: days})
+    return store.load(ledger, runs.select(*RUN_SETTINGS), rows)
 
 
 def _settings_problem(source: DataFrame) -> Column:

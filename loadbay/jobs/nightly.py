@@ -33,7 +33,7 @@ from loadbay.operators.tasks import (
     with_window_bounds,
 )
 from loadbay.plans import RUN_KEY, LoadWindow, RunState
-from loadbay.warehouse import Ledger, Table
+from loadbay.warehouse import Ledger, RunStore, Table
 from loadbay.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -43,9 +43,9 @@ RECORD_COLUMNS = ("endpoint_type", "db_name", "table_name", "record")
 
 _STORE_SCHEMA = """
     endpoint_type string, db_name string, table_name string, record map<string,string>,
-    partition_date string, execute_way string, wave int, task_id bigint
+    task_id bigint, partition_date string, execute_way string, wave int
 """
-_STORE_FOLDERS = ("partition_date", "execute_way", "wave", "task_id")
+_STORE_FOLDERS = ("partition_date", "execute_way", "wave")
 _READER_SETTINGS = (
     *RUN_KEY,
     *fleet.SOURCE_SETTINGS,
@@ -85,7 +85,7 @@ class NightlySync:
     """Carries one window's rows from their origins down every chain of tasks.
 
     ``origins`` holds the records of the tables that no task writes. What the tasks write goes to
-    ``store``, under the name of their target and in a folder for each run.
+    ``store``, marked with the task and under the name of its target.
     """
 
     def __init__(
@@ -95,7 +95,7 @@ class NightlySync:
         self._origins = origins
         self._store = store.create(_STORE_SCHEMA, _STORE_FOLDERS)
         self._window = window
-        self._folder = fleet.window_folder(window)
+        self._folder = {"partition_date": window.partition_date, "execute_way": window.mode.value}
         self._retries = retries
 
     def run(self, projects: DataFrame, tasks: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -109,8 +109,7 @@ class NightlySync:
         plan = self._plan(with_columns_of_both_sides(with_window_bounds(runs), snapshots))
         fleet.record_decisions(self._ledger, plan)
         # A run may have been in another wave when an earlier start left part of its rows.
-        runnable = plan.where(F.col("wave").isNotNull())
-        self._store.drop_matching_partitions(runnable.select("task_id"), self._folder)
+        self._store_of().remove(plan.where(F.col("wave").isNotNull()))
         for wave, earlier_waves, reads_origins in self._inputs_by_wave(plan):
             stored = self._store.read(self._folder).where(F.col("wave").isin(earlier_waves))
             records = stored.select(*RECORD_COLUMNS)
@@ -176,17 +175,19 @@ class NightlySync:
         )
 
     def _run_wave(self, runs: DataFrame, records: DataFrame, wave: int) -> None:
-        recorded, folder = runs.select(*fleet.RUN_SETTINGS), {**self._folder, "wave": wave}
+        store, recorded = self._store_of(wave=wave), runs.select(*fleet.RUN_SETTINGS)
         for retries_left in reversed(range(self._retries + 1)):
             try:
-                rows = self._copy(runs, records).withColumn("wave", F.lit(wave))
-                fleet.load_runs(self._ledger, recorded, rows, self._store, folder)
+                store.load(self._ledger, recorded, self._copy(runs, records))
                 return
             except (Py4JError, PySparkException):
                 if not retries_left:
                     raise
                 log.warning("wave %s failed and is tried again", wave, exc_info=True)
 
+    def _store_of(self, **folder: int) -> RunStore:
+        return RunStore(self._store, {k: [value] for k, value in (self._folder | folder).items()})
+
     def _copy(self, runs: DataFrame, records: DataFrame) -> DataFrame:
         """Return what each run reads, shaped by its column rules and addressed to its target."""
         readers = runs.select(*_READER_SETTINGS, F.col("source_type").alias("endpoint_type"))

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.times import load_label
-from loadbay.jobs.fleet import load_runs
 from loadbay.operators.conform import stamp
 from loadbay.operators.filters import filter_window, loading_days
 from loadbay.operators.runs import daily_runs, in_state
@@ -22,7 +21,7 @@ from loadbay.plans import (
     UpdateClock,
 )
 from loadbay.plans.window import NIGHTLY_START, ONE_DAY, days_until, format_label, parse_label
-from loadbay.warehouse import Table, Warehouse
+from loadbay.warehouse import RunStore, Table, Warehouse
 
 
 def replace_partition(table: Table, partition_date: str, batch: DataFrame) -> bool:
@@ -66,7 +65,8 @@ def catch_up(
             F.explode(F.lit(list(labels))).alias(PARTITION_COLUMN),
             F.lit(LoadMode.DAILY).alias("execute_way"),
         )
-        load_runs(warehouse.ledger, runs, rows, target.create(rows.schema, [PARTITION_COLUMN]))
+        target.create(rows.schema, [PARTITION_COLUMN])
+        RunStore(target, {PARTITION_COLUMN: labels}).load(warehouse.ledger, runs, rows)
     return pending
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.operators.evaluation import Meter
+from loadbay.operators.skew import salted_join
 from loadbay.workspace import checkpoint
 
 
@@ -69,7 +70,7 @@ def shortest_paths(edges: DataFrame, starts: DataFrame | None = None) -> DataFra
         first_steps = first_steps.withColumn("wanted", F.lit(True))
     else:
         marked = starts.select("source", F.lit(True).alias("wanted")).distinct()
-        first_steps = first_steps.join(marked, "source", "left").fillna({"wanted": False})
+        first_steps = salted_join(first_steps, marked, ["source"], "left").fillna({"wanted": False})
 
     wanted, hops, span = F.col("wanted"), F.col("hops"), 1
     paths, frontier = _checkpoint_counting(first_steps, wanted)

@@ -6,7 +6,7 @@ Jobs and reports that cover thousands of tasks use these expressions in one join
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from loadbay.plans import LoadMode
 from loadbay.workspace import checkpoint
 
 # Our name for each field of a column in a schema snapshot, and its name in the snapshot's JSON.
-_COLUMN_FIELDS = {
+COLUMN_FIELDS = {
     "name": "name",
     "type": "type",
     "comment": "comment",
@@ -43,14 +43,16 @@ def table_label(side: str) -> Column:
     return F.concat(f"{side}_type", F.lit(":"), f"{side}_db", F.lit("."), f"{side}_table")
 
 
-def with_columns_of_both_sides(tasks: DataFrame, snapshots: DataFrame) -> DataFrame:
+def with_columns_of_both_sides(
+    tasks: DataFrame, snapshots: DataFrame, fields: Iterable[str] = ("name",)
+) -> DataFrame:
     """Add ``source_columns``, ``target_columns`` and the parsed ``renames`` to each task.
 
-    A side's columns are an array of structs from its newest schema snapshot: null without one, and
-    empty if that is unreadable.
+    A side's columns are structs of the given ``fields``, from its newest schema snapshot. They are
+    null without a snapshot, and empty if it is unreadable.
     """
     table = ("endpoint_type", "db_name", "table_name")
-    known = checkpoint(table_columns(snapshots))
+    known = checkpoint(table_columns(snapshots, fields))
     for side in ("source", "target"):
         names = [f"{side}_type", f"{side}_db", f"{side}_table"]
         columns = known.select(*table, "columns").toDF(*names, f"{side}_columns")
@@ -59,12 +61,11 @@ def with_columns_of_both_sides(tasks: DataFrame, snapshots: DataFrame) -> DataFr
     return with_shared_column(tasks, "renames", renames)
 
 
-def table_columns(snapshots: DataFrame) -> DataFrame:
+def table_columns(snapshots: DataFrame, fields: Iterable[str]) -> DataFrame:
     """Return each table's newest snapshot with its JSON read into an array named ``columns``."""
 
     def describe(entry: Column) -> Column:
-        fields = (variant_text(entry, f"$.{key}").alias(n) for n, key in _COLUMN_FIELDS.items())
-        return F.struct(*fields)
+        return F.struct(*(variant_text(entry, f"$.{COLUMN_FIELDS[f]}").alias(f) for f in fields))
 
     table = ("endpoint_type", "db_name", "table_name")
     columns = or_empty(F.transform(json_array(F.col("meta_data")), describe))
@@ -137,8 +138,10 @@ def match_source_rows(rows: DataFrame, runs: DataFrame, also_on: Sequence[str] =
 
 
 def _stem(table: Column) -> Column:
-    return F.regexp_replace(table, _SHARD_NUMBER, "")
+    suffix_length = F.length(F.substring_index(table, "_", -1)) + 1
+    without_number = F.left(table, F.length(table) - suffix_length)
+    return F.when(table.rlike(_SHARD_NUMBER), without_number).otherwise(table)
 
 
 def _number(table: Column) -> Column:
-    return F.nullif(F.regexp_extract(table, _SHARD_NUMBER, 1), F.lit("")).cast("bigint")
+    return F.when(table.rlike(_SHARD_NUMBER), F.substring_index(table, "_", -1).cast("bigint"))

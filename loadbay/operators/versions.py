@@ -8,16 +8,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadbay.functions.arrays import bind
+from loadbay.functions.arrays import count_below, doubles
 from loadbay.functions.names import column
 from loadbay.functions.routing import shard_columns, shard_number
 from loadbay.functions.times import EPOCH, seconds_between, wall_clock
-from loadbay.operators.skew import MAX_PARTIAL_SKETCHES, SALT_VALUES, hot_key_test
+from loadbay.operators.skew import MAX_PARTIAL_SKETCHES, hot_key_test
 from loadbay.plans import PARTITION_COLUMN
 
 # Where no routing id is named, the first of these columns that the table has is used.
 DEFAULT_ROUTING_IDS = ("md5_id", "firm_eid", "id")
 
+_SPANS = 1024
+
 
 @dataclass(frozen=True)
 class Versioning:
@@ -116,28 +118,29 @@ def version_history(changes: DataFrame, versioning: Versioning) -> DataFrame:
     Versions are numbered by a window over their key. A hot key is first cut into spans of time,
     each numbered by itself and then continued from a summary of its neighbours.
     """
-    keys, moment = list(versioning.keys), column(versioning.time)
+    keys, moment, version = list(versioning.keys), column(versioning.time), versioning.version()
     timed = changes.where(versioning.has_key() & moment.isNotNull())
-    versions = latest_per_key(timed, [*keys, versioning.time], versioning.version())
+    whole = {"_span": F.lit(0), "_before": F.lit(0), "_next_start": wall_clock(None)}
+    spans = timed.withColumns(whole)
 
     is_hot = hot_key_test(timed, keys)
-    if is_hot is None:
-        whole = {"_span": F.lit(0), "_before": F.lit(0), "_next_start": wall_clock(None)}
-        versions = versions.withColumns(whole)
-    else:
-        hot_times = timed.where(is_hot).select(*keys, moment).distinct()
+    if is_hot is not None:
+        hot_times = timed.where(is_hot).select(*keys, moment)
         span = _time_span(hot_times, moment)
-        neighbours = _span_neighbours(hot_times.withColumn("_span", span), keys, moment)
-        # There are at most 1 / HOT_SHARE hot keys, with at most SALT_VALUES spans each.
-        versions = versions.withColumn("_span", F.when(is_hot, span).otherwise(0)).join(
-            F.broadcast(neighbours), [*keys, "_span"], "left"
-        )
-
+        neighbours = _span_neighbours(hot_times.distinct().withColumn("_span", span), keys, moment)
+        # Copies of one version cannot be told apart by time, so they are merged beforehand.
+        hot = latest_per_key(timed.where(is_hot), [*keys, versioning.time], version)
+        # There are at most 1 / HOT_SHARE hot keys, with at most _SPANS spans each.
+        hot = hot.withColumn("_span", span).join(F.broadcast(neighbours), [*keys, "_span"])
+        spans = spans.where(~is_hot).unionByName(hot)
+
+    together = spans.repartition(*keys, "_span")
+    versions = latest_per_key(together, [*keys, "_span", versioning.time], version)
     in_time = Window.partitionBy(*keys, "_span").orderBy(moment)
     intervals = {
         "valid_from": moment,
         "valid_to": F.coalesce(F.lead(moment).over(in_time), "_next_start"),
-        "version_no": F.row_number().over(in_time).cast("bigint") + F.zeroifnull("_before"),
+        "version_no": F.row_number().over(in_time).cast("bigint") + F.col("_before"),
     }
     return (
         versions.withColumns(intervals)
@@ -149,9 +152,9 @@ def version_history(changes: DataFrame, versioning: Versioning) -> DataFrame:
 def _time_span(rows: DataFrame, moment: Column) -> Column:
     """Number spans of time that hold about equally many of ``rows``."""
     seconds = seconds_between(wall_clock(EPOCH), moment).cast("double")
-    quantiles = F.percentile_approx(seconds, [n / SALT_VALUES for n in range(1, SALT_VALUES)])
-    edges = rows.coalesce(MAX_PARTIAL_SKETCHES).agg(quantiles).first()[0]
-    return bind(seconds, lambda at: F.array_size(F.filter(F.lit(edges), lambda edge: edge < at)))
+    fractions = doubles(number / _SPANS for number in range(1, _SPANS))
+    edges = rows.coalesce(MAX_PARTIAL_SKETCHES).agg(F.percentile_approx(seconds, fractions)).first()
+    return count_below(edges[0], seconds)
 
 
 def _span_neighbours(times: DataFrame, keys: list[str], moment: Column) -> DataFrame:

@@ -2,30 +2,27 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadbay.functions.text import JSON_TIME_FORMATS
 from loadbay.jobs.ingest import ingest_collection, ingest_search_index, type_payloads
 from loadbay.operators.documents import infer_fields
 from loadbay.operators.references import Reference, resolve_reference
 from loadbay.plans import ColumnRules, LoadMode, LoadWindow
 from loadbay.queries import sql
 from loadbay.queries.tables import LOAD_DATE, TASK_ID, dataset, read
-from loadbay.sources import CollectionSource, SearchIndexSource
+from loadbay.sources import CollectionSource, Dataset, SearchIndexSource
 from loadbay.warehouse import Warehouse
+from loadbay.workspace import new_folder
 
 PAYLOAD_FIELDS = "employees int, rating double, listed boolean, permits array<string>"
 
-_FLAT_ORDER = (
-    "object_id",
-    "firm_eid",
-    "firm_name",
-    "address",
-    "tags",
-    "holders",
-    "payload",
-    "update_time",
+_FLAT_ORDER = ColumnRules(
+    select=["object_id", "firm_eid", "firm_name"]
+    + ["address", "tags", "holders", "payload", "update_time"]
 )
 
 
@@ -55,8 +52,8 @@ def ingest_collection_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the collection, as of 31 January, into a flat table."""
     warehouse = Warehouse.scratch(spark)
     firms, window = warehouse.table("firms"), LoadWindow.full(LOAD_DATE)
-    rules = ColumnRules(select=_FLAT_ORDER)
-    ingest_collection(warehouse, TASK_ID, _collection(data_dir), firms.name, window, rules=rules)
+    source = _collection(data_dir)
+    ingest_collection(warehouse, TASK_ID, source, firms.name, window, rules=_FLAT_ORDER)
     return firms.read()
 
 
@@ -72,8 +69,8 @@ def ingest_collection_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the documents changed on 30 and on 31 January, then force the 31st a second time."""
     warehouse = Warehouse.scratch(spark)
     firms = warehouse.table("firms")
-    rules = ColumnRules(
-        select=_FLAT_ORDER,
+    rules = replace(
+        _FLAT_ORDER,
         exclude=["payload", "holders"],
         rename={"firm_name": "title", "update_time": "changed_at"},
     )
@@ -93,6 +90,22 @@ INGEST_COLLECTION_DAILY_SQL = f"""
 """
 
 
+def ingest_collection_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the collection as JSON lines, and backfill January from those files."""
+    documents = read(spark, data_dir, "firm_documents")
+    export = Dataset.json_lines(new_folder(spark, "export"), documents.schema)
+    documents.write.options(**JSON_TIME_FORMATS).json(export.path)
+
+    warehouse = Warehouse.scratch(spark)
+    firms, january = warehouse.table("firms"), LoadWindow.between("20240101", "20240201", LOAD_DATE)
+    source = replace(_collection(data_dir), dataset=export)
+    ingest_collection(warehouse, TASK_ID, source, firms.name, january, rules=_FLAT_ORDER)
+    return firms.read()
+
+
+INGEST_COLLECTION_EXPORT_SQL = f"{INGEST_COLLECTION_FULL_SQL} AND update_time >= '2024-01-01'"
+
+
 def ingest_search_index_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the index, as of 31 January, into a table with the same nesting."""
     warehouse = Warehouse.scratch(spark)

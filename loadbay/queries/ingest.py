@@ -168,6 +168,18 @@ INGEST_DATED_SHARDS_DAILY_SQL = f"""
 """
 
 
+def ingest_dated_shards_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill one week by reading only that week's daily journal tables."""
+    rule = DatedShardRule("journal", "booking", "%Y%m%d", start=date(2024, 1, 1))
+    week = LoadWindow.between("2024-01-22", "2024-01-29", LOAD_DATE)
+    return _ingest(spark, ShardedSource(_shards(data_dir), rule), [week])
+
+
+INGEST_DATED_SHARDS_RANGE_SQL = _bookings_sql(
+    "db_name = 'journal' AND regexp_full_match(table_name, 'booking_2024012[2-8]')"
+)
+
+
 def ingest_epoch_millis_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load one day of Shanghai time by an update clock that counts epoch milliseconds."""
     clock = UpdateClock("update_ms", epoch_zone="Asia/Shanghai")

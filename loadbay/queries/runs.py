@@ -87,6 +87,22 @@ SEARCH_RUNS_SQL = f"""
 """
 
 
+def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the first page of all runs, newest first."""
+    shown = [*RUN_KEY, "executed_state", "numrows", "created_at", "updated_at"]
+    return dashboard.recent_runs(read_runs(spark, data_dir).select(*shown), number=1)
+
+
+RECENT_RUNS_SQL = f"""
+    SELECT row_number() OVER (
+            ORDER BY created_at DESC, updated_at DESC, task_id, partition_date NULLS FIRST,
+                execute_way
+        ) AS list_position,
+        task_id, partition_date, execute_way, executed_state, numrows, created_at, updated_at
+    FROM {sql.RUNS} QUALIFY list_position <= 100
+"""
+
+
 def run_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the dashboard's runs in each of the five states, with each state's share."""
     return dashboard.status_counts(DASHBOARD_DAYS.apply(read_runs(spark, data_dir)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.functions.names import as_schema
 from loadbay.jobs.ingest import ingest_text_partitions
 from loadbay.jobs.publish import import_rows, publish_table
 from loadbay.jobs.sync import run_task
@@ -25,7 +26,12 @@ from loadbay.queries.tables import (
 )
 from loadbay.sinks import DelimitedSink, ServingSink
 from loadbay.sources import DelimitedSource, TableSource
-from loadbay.warehouse import Warehouse
+from loadbay.warehouse import Table, Warehouse
+
+BOOKING_TEXT_FIELDS = """
+    db_name string, table_name string, id bigint, order_status string, amount decimal(18,5),
+    is_paid boolean, stay_date date, remark string, update_time timestamp_ntz
+"""
 
 _FULL = LoadWindow.full(LOAD_DATE)
 
@@ -43,34 +49,52 @@ def read_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
 READ_DELIMITED_SQL = f"SELECT * FROM {sql.TYPED_LINES}"
 
 
-def write_delimited(
-    spark: SparkSession, data_dir: str, separator: str = FIELD_SEPARATOR, compression: str = "gzip"
-) -> DataFrame:
-    """Write the bookings as text, without those that would break a line, and return the lines."""
+def _bookings_as_text(spark: SparkSession, data_dir: str, **text_format: str) -> Table:
     warehouse = Warehouse.scratch(spark)
     target = warehouse.table("bookings_text")
-    values = ["order_status", "amount", "is_paid", "stay_date", "remark", "update_time"]
     task = SyncTask(
         TASK_ID,
         TableSource(dataset(data_dir, "booking_shards"), clock=None),
-        DelimitedSink(target.name, separator=separator, compression=compression),
-        ColumnRules(select=["db_name", "table_name", "id", *values]),
+        DelimitedSink(target.name, **text_format),
+        ColumnRules(select=as_schema(BOOKING_TEXT_FIELDS).names),
     )
     run_task(task, _FULL, warehouse)
-    return target.read().select(LINE_COLUMN)
+    return target
 
 
-WRITE_DELIMITED_SQL = r"""
-    WITH written AS (
-        SELECT [
-            db_name, table_name, id::VARCHAR, order_status, amount::VARCHAR, is_paid::VARCHAR,
-            strftime(stay_date, '%Y-%m-%d'), remark, strftime(update_time, '%Y-%m-%d %H:%M:%S.%f')
-        ] AS fields
-        FROM booking_shards
-    )
-    SELECT array_to_string(list_transform(fields, lambda f: coalesce(f, '\N')), chr(1)) AS line_text
-    FROM written
+def write_delimited(
+    spark: SparkSession, data_dir: str, separator: str = FIELD_SEPARATOR, compression: str = "gzip"
+) -> DataFrame:
+    """Write the bookings as text, without those that would break a line, and return the lines."""
+    table = _bookings_as_text(spark, data_dir, separator=separator, compression=compression)
+    return table.read().select(LINE_COLUMN)
+
+
+_WRITABLE_BOOKINGS = r"""(
+    SELECT *, [
+        db_name, table_name, id::VARCHAR, order_status, amount::VARCHAR, is_paid::VARCHAR,
+        strftime(stay_date, '%Y-%m-%d'), remark, strftime(update_time, '%Y-%m-%d %H:%M:%S.%f')
+    ] AS fields
+    FROM booking_shards
     WHERE len(list_filter(fields, lambda f: f = '\N' OR regexp_matches(f, '[\x01\r\n]'))) = 0
+)"""
+WRITE_DELIMITED_SQL = rf"""
+    SELECT array_to_string(list_transform(fields, lambda f: coalesce(f, '\N')), chr(1)) AS line_text
+    FROM {_WRITABLE_BOOKINGS}
+"""
+
+
+def read_text_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the bookings as compressed text, then type them again from the partition's files."""
+    files = Dataset.text(_bookings_as_text(spark, data_dir).location)
+    rows = DelimitedSource(files, BOOKING_TEXT_FIELDS).read(spark, LoadWindow.daily(LOAD_DATE))
+    return without_bookkeeping(rows)
+
+
+READ_TEXT_FOLDERS_SQL = f"""
+    SELECT '20240131' AS partition_date, db_name, table_name, id, order_status, amount, is_paid,
+        stay_date, remark, update_time
+    FROM {_WRITABLE_BOOKINGS}
 """
 
 

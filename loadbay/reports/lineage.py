@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.names import normalized
 from loadbay.operators.evaluation import with_shared_column
 from loadbay.operators.graph import shortest_paths
+from loadbay.operators.skew import salted_join
 from loadbay.operators.tasks import (
     kept_names,
     name_in_target,
@@ -22,8 +23,7 @@ def table_lineage(tasks: DataFrame) -> DataFrame:
     links = links.dropna()
     written = links.select(F.col("target").alias("source"), F.lit(False).alias("is_origin"))
     return (
-        shortest_paths(links)
-        .join(written.distinct(), "source", "left")
+        salted_join(shortest_paths(links), written.distinct(), ["source"], "left")
         .fillna({"is_origin": True})
         .toDF("from_table", "to_table", "hops", "is_origin")
     )

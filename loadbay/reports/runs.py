@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.names import ascii_lower
 from loadbay.functions.times import seconds_between, wall_clock
-from loadbay.operators.ordering import number_rows
+from loadbay.operators.ordering import number_rows, page
 from loadbay.operators.runs import in_state, run_seconds
 from loadbay.plans import RUN_KEY, RunState
 from loadbay.plans.window import ONE_DAY
 
 # The dashboard's name for each state; it shows ``process`` as ``running``.
 STATE_LABELS = {state: state.name.lower() for state in RunState}
+PAGE_SIZE = 100
 
 
 @dataclass(frozen=True)
@@ -74,8 +75,12 @@ def enrich_runs(runs: DataFrame, tasks: DataFrame, projects: DataFrame) -> DataF
 
 def list_runs(runs: DataFrame) -> DataFrame:
     """Number the runs from 1 in ``list_position``, newest first."""
-    order = [F.desc("created_at"), F.desc("updated_at"), *map(F.asc_nulls_first, RUN_KEY)]
-    return number_rows(runs, order, "list_position")
+    return number_rows(runs, _newest_first(), "list_position")
+
+
+def recent_runs(runs: DataFrame, number: int, size: int = PAGE_SIZE) -> DataFrame:
+    """Return one page of that list, without numbering the runs beyond it."""
+    return page(runs, _newest_first(), number, size, "list_position")
 
 
 def status_counts(runs: DataFrame) -> DataFrame:
@@ -138,5 +143,9 @@ def project_health(projects: DataFrame, tasks: DataFrame, runs: DataFrame, day:
     )
 
 
+def _newest_first() -> list[Column]:
+    return [F.desc("created_at"), F.desc("updated_at"), *map(F.asc_nulls_first, RUN_KEY)]
+
+
 def _state_counts() -> list[Column]:
     return [F.count_if(in_state(state)).alias(f"n_{name}") for state, name in STATE_LABELS.items()]

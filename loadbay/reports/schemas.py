@@ -13,6 +13,7 @@ from loadbay.functions.ddl import create_table_statement, declared_type
 from loadbay.functions.dialects import DIALECTS
 from loadbay.functions.names import normalized
 from loadbay.operators.tasks import (
+    COLUMN_FIELDS,
     kept_names,
     name_in_target,
     table_columns,
@@ -55,7 +56,7 @@ def shard_schema_drift(tasks: DataFrame, snapshots: DataFrame) -> DataFrame:
 
     named = F.filter("columns", lambda entry: entry["name"].isNotNull())
     types = first_per_name(F.transform(named, typed_name))
-    known = checkpoint(table_columns(snapshots).withColumn("columns", types))
+    known = checkpoint(table_columns(snapshots, ("name", "type")).withColumn("columns", types))
 
     def with_types(rows: DataFrame, number: str, name: str, how: str) -> DataFrame:
         table = ["source_type", "source_db", "shard_table"]
@@ -113,7 +114,7 @@ def target_definitions(tasks: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
     supported = tasks.where(source.isin(*DIALECTS) & target.isin(*DIALECTS))
     return (
-        with_columns_of_both_sides(supported, snapshots)
+        with_columns_of_both_sides(supported, snapshots, COLUMN_FIELDS)
         .where(F.col("source_columns").isNotNull() & F.col("target_columns").isNull())
         .withColumn("columns", columns)
         .withColumn("statement", statement)

@@ -54,15 +54,13 @@ class WarehouseSink(Sink):
     def write(self, batch: DataFrame, window: LoadWindow) -> None:
         table = Table(batch.sparkSession, self.table)
         partition = dict.fromkeys(self._load_level, window.partition_date)
-        mode = self._mode(window)
-        if mode is WriteMode.APPEND:
-            table.append(batch, partition)
-            return
-        table.overwrite(batch, partition)
-        if mode is WriteMode.REPLACE_TABLE and partition:
-            # The old partitions go only now, so a failed write leaves them readable.
-            others = [old for old in table.partitions() if not partition.items() <= old.items()]
-            table.drop_partitions(others)
+        match self._mode(window):
+            case WriteMode.APPEND:
+                table.append(batch, partition)
+            case WriteMode.REPLACE_PARTITION:
+                table.overwrite(batch, partition)
+            case WriteMode.REPLACE_TABLE:
+                table.replace_all(batch, partition)
 
     @property
     def _load_level(self) -> list[str]:

@@ -3,6 +3,7 @@
 from loadbay.warehouse.database import Warehouse
 from loadbay.warehouse.ledger import Ledger
 from loadbay.warehouse.quarantine import Quarantine
+from loadbay.warehouse.run_store import RunStore
 from loadbay.warehouse.tables import AtomicTable, Table
 
-__all__ = ["AtomicTable", "Ledger", "Quarantine", "Table", "Warehouse"]
+__all__ = ["AtomicTable", "Ledger", "Quarantine", "RunStore", "Table", "Warehouse"]

@@ -128,8 +128,7 @@ class Ledger:
         This also merges the many small files that appends leave. The ledger changes all at once,
         but an event appended meanwhile would be lost, so run it between loads.
         """
-        kept = drop_expired(self.events(), as_of, days)
-        self._table.replace(kept.withColumn(_WRITER, F.lit(_BULK_WRITER)))
+        self._table.replace(drop_expired(self.events(), as_of, days), {_WRITER: _BULK_WRITER})
 
     @contextmanager
     def _watch(self, runs: DataFrame, writer: str) -> Iterator[DataFrame]:

@@ -16,7 +16,6 @@ from itertools import batched
 from typing import Any
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,6 +24,8 @@ from loadbay.functions.names import as_schema, column, quote, quote_table, sql_s
 
 Partition = Mapping[str, object]
 
+# ORC otherwise keeps a dictionary even for mostly distinct keys, which slows writes for no gain.
+_ORC_OPTIONS = {"orc.dictionary.key.threshold": "0.2"}
 _MIN_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITIONS_PER_STATEMENT = 200
@@ -48,6 +49,7 @@ class Table:
         """Create the table, with its column comments. An existing one keeps its definition."""
         columns = as_schema(schema).toNullable().toDDL()
         clauses = [f"CREATE TABLE IF NOT EXISTS {self._sql_name} ({columns}) USING {file_format}"]
+        options = {**(_ORC_OPTIONS if file_format == "orc" else {}), **(options or {})}
         if options:
             pairs = (f"{sql_string(key)} {sql_string(value)}" for key, value in options.items())
             clauses.append(f"OPTIONS ({', '.join(pairs)})")
@@ -88,14 +90,26 @@ class Table:
         listing = self.spark.sql(f"SHOW PARTITIONS {self._sql_name} {_partition_clause(under or {})}")
         return [_parse_partition(row.partition) for row in listing.collect()]
 
-    def append(self, rows: DataFrame, partition: Partition | None = None) -> None:
-        """Add rows, under ``partition`` if given and otherwise under their own values."""
-        self._insert("INTO", rows, partition)
+    def append(
+        self, rows: DataFrame, partition: Partition | None = None, sort_by: Sequence[str] = ()
+    ) -> None:
+        """Add rows, under ``partition`` if given and otherwise under their own values.
+
+        Files sorted by ``sort_by`` let readers who filter on it skip most of their contents.
+        """
+        self._insert("INTO", rows, partition, sort_by=sort_by)
 
     def overwrite(self, rows: DataFrame, partition: Partition | None = None) -> None:
         """Replace ``partition`` with all the folders below it, or else the whole table."""
         self._insert("OVERWRITE", rows, partition)
 
+    def replace_all(self, rows: DataFrame, partition: Partition | None = None) -> None:
+        """Replace the whole table. With a ``partition``, the others go only once it is written."""
+        self.overwrite(rows, partition)
+        if partition:
+            written = {name: str(value) for name, value in partition.items()}.items()
+            self.drop_partitions(old for old in self.partitions() if not written <= old.items())
+
     def overwrite_touched(self, rows: DataFrame) -> None:
         """Replace exactly the partitions that ``rows`` fall into."""
         self._insert("OVERWRITE", rows, None, scope="dynamic")
@@ -121,22 +135,17 @@ class Table:
             clauses = ", ".join(map(_partition_clause, some))
             self.spark.sql(f"ALTER TABLE {self._sql_name} DROP IF EXISTS {clauses}")
 
-    def drop_matching_partitions(self, wanted: DataFrame, under: Partition | None = None) -> None:
-        """Drop the partitions that agree with a row of ``wanted`` in all of its columns."""
-        registered = self.partitions(under)
-        if registered:
-            schema = pa.schema([(name, pa.string()) for name in self.partition_by])
-            listed = self.spark.createDataFrame(pa.Table.from_pylist(registered, schema))
-            as_text = wanted.select(*(column(n).cast("string").alias(n) for n in wanted.columns))
-            matching = listed.join(as_text, wanted.columns, "left_semi")
-            self.drop_partitions(row.asDict() for row in matching.collect())
-
     @cached_property
     def _description(self) -> dict[str, Any]:
         return _describe(self.spark, self.name)
 
     def _insert(
-        self, verb: str, rows: DataFrame, partition: Partition | None, scope: str = "static"
+        self,
+        verb: str,
+        rows: DataFrame,
+        partition: Partition | None,
+        scope: str = "static",
+        sort_by: Sequence[str] = (),
     ) -> None:
         partition = partition or {}
         data = self._in_table_order(rows, without=list(partition))
@@ -145,6 +154,8 @@ class Table:
             # Gather each folder's rows, so that tasks don't each write a file to every folder.
             # Unlike repartition, rebalance splits a folder that holds a large share of the rows.
             data = data.hint("rebalance", *map(column, dynamic))
+        if sort_by:
+            data = data.sortWithinPartitions(*map(column, [*dynamic, *sort_by]))
         target = f"{self._sql_name} WITH ('partitionOverwriteMode' = '{scope}')"
         statement = f"INSERT {verb} TABLE {target} {_partition_clause(partition, dynamic)}"
         escaped = statement.replace("{", "{{").replace("}", "}}")
@@ -199,11 +210,11 @@ class AtomicTable:
         """Read the present contents. They stay readable until the second replacement from now."""
         return self.spark.table(quote_table(self.name))
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, partition: Partition | None = None) -> None:
         """Make ``rows`` the table's contents, keeping its definition."""
         live = self.live
         spare = next(side for side in self._sides if side is not live)
-        spare.create(live.schema, live.partition_by).overwrite(rows)
+        spare.create(live.schema, live.partition_by).replace_all(rows, partition)
         self.spark.sql(f"ALTER VIEW {self._view_on(spare)}")
 
     def _view_on(self, side: Table) -> str:
