@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -40,16 +40,15 @@ def main(argv: Sequence[str] | None = None) -> int:
         return EXIT_NOT_READY
 
 
-def _sync(arguments: argparse.Namespace) -> int:
+def _sync(arguments: Namespace) -> int:
     """Run the task that a JSON file describes."""
     task = read_task(arguments.task_file)
-    window = LoadWindow(
-        arguments.mode, arguments.partition_date, arguments.start, arguments.end, arguments.synced_at
-    )
+    times = arguments.start, arguments.end, arguments.synced_at
+    window = LoadWindow(arguments.mode, arguments.partition_date, *times)
     return _exit_code(run_task(task, window, _warehouse(arguments), arguments.force))
 
 
-def _snapshot(arguments: argparse.Namespace) -> int:
+def _snapshot(arguments: Namespace) -> int:
     """Write a change table's newest versions as a 16 by 16 shard layout."""
     result = dedupe_and_shard(
         _warehouse(arguments),
@@ -67,13 +66,13 @@ def _snapshot(arguments: argparse.Namespace) -> int:
     return _exit_code(result)
 
 
-def _expire(arguments: argparse.Namespace) -> int:
+def _expire(arguments: Namespace) -> int:
     """Remove old successful runs from the ledger."""
     _warehouse(arguments).ledger.expire(parse_moment(arguments.as_of), arguments.days)
     return 0
 
 
-def _query(arguments: argparse.Namespace) -> int:
+def _query(arguments: Namespace) -> int:
     """Run a ready-made query on a folder of the standard tables."""
     result = all_queries()[arguments.name](_session(arguments), arguments.data_dir)
     if arguments.output:
@@ -83,32 +82,32 @@ def _query(arguments: argparse.Namespace) -> int:
     return 0
 
 
-def _list(_: argparse.Namespace) -> int:
+def _list(_: Namespace) -> int:
     """List the ready-made queries."""
     for name, query in all_queries().items():
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    on_spark = argparse.ArgumentParser(add_help=False)
+def _parser() -> ArgumentParser:
+    on_spark = ArgumentParser(add_help=False)
     on_spark.add_argument(
         "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
     )
-    in_warehouse = argparse.ArgumentParser(add_help=False, parents=[on_spark])
+    in_warehouse = ArgumentParser(add_help=False, parents=[on_spark])
     in_warehouse.add_argument("--warehouse", required=True, help="the database with the ledger")
     in_warehouse.add_argument("--zone", default=DEFAULT_ZONE, help="the ledger's time zone")
-    one_load = argparse.ArgumentParser(add_help=False, parents=[in_warehouse])
+    one_load = ArgumentParser(add_help=False, parents=[in_warehouse])
     one_load.add_argument("--mode", required=True, help="full, daily or range")
     one_load.add_argument("--partition-date", required=True, metavar="YYYYMMDD")
     one_load.add_argument("--start", help="where a range begins, as an ISO date or time")
     one_load.add_argument("--end", help="where a range ends, as an ISO date or time")
     one_load.add_argument("--force", action="store_true", help="load whatever the ledger says")
 
-    parser = argparse.ArgumentParser("loadbay", description="Copy tables into and out of a warehouse.")
+    parser = ArgumentParser("loadbay", description="Load and publish warehouse tables.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command: Callable[[argparse.Namespace], int], *parents: argparse.ArgumentParser):
+    def add(command: Callable[..., int], *parents: ArgumentParser) -> ArgumentParser:
         name, summary = command.__name__.lstrip("_"), command.__doc__
         subparser = commands.add_parser(name, help=summary, description=summary, parents=parents)
         subparser.set_defaults(command=command)
@@ -140,11 +139,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _session(arguments: argparse.Namespace, **defaults: str) -> SparkSession:
+def _session(arguments: Namespace, **defaults: str) -> SparkSession:
     return build_session(defaults | dict(setting.split("=", 1) for setting in arguments.conf))
 
 
-def _warehouse(arguments: argparse.Namespace) -> Warehouse:
+def _warehouse(arguments: Namespace) -> Warehouse:
     # The ledger must outlast the process, which Spark's default catalog doesn't.
     spark = _session(arguments, **{"spark.sql.catalogImplementation": "hive"})
     return Warehouse(spark, arguments.warehouse, zone=arguments.zone)

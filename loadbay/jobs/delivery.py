@@ -99,12 +99,15 @@ class Delivery:
             options={"partitionOverwriteMode": "dynamic"},
         )
 
-    def run(self, subscriptions: DataFrame) -> dict[int, str]:
+    def run(self, subscriptions: DataFrame, labels: Sequence[str] | None = None) -> dict[int, str]:
         """Deliver every due partition that has no receipt yet.
 
+        ``labels`` names the partitions that are ready; by default they are looked up in the rows.
         Returns the subscriptions that got nothing because their filter is invalid, with the error.
         """
-        owed = checkpoint(self._owed(subscriptions))
+        if labels is None:
+            labels = [row[0] for row in self._labels.collect()]
+        owed = checkpoint(self._owed(subscriptions, labels))
         orders = owed.groupBy("subscription_id", "customer_id", "row_filter").agg(
             F.collect_list(PARTITION_COLUMN).alias("partitions")
         )
@@ -115,12 +118,12 @@ class Delivery:
             log.warning("subscription %s has an invalid filter: %s", subscription_id, error)
         return invalid
 
-    def _owed(self, subscriptions: DataFrame) -> DataFrame:
-        labels = F.lit([row[0] for row in self._labels.collect()]).cast("array<string>")
+    def _owed(self, subscriptions: DataFrame, labels: Sequence[str]) -> DataFrame:
+        ready = F.lit(list(labels)).cast("array<string>")
         return (
             live_subscriptions(subscriptions)
             .where(self._is_ours)
-            .withColumn(PARTITION_COLUMN, F.explode(F.filter(labels, is_due)))
+            .withColumn(PARTITION_COLUMN, F.explode(F.filter(ready, is_due)))
             .join(self.receipts.read(), _RECEIPT_KEY, "left_anti")
             .select(*_RECEIPT_KEY, "customer_id", "row_filter")
         )

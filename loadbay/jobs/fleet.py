@@ -95,7 +95,8 @@ def runs_for(tasks: DataFrame, window: LoadWindow) -> DataFrame:
 
 def succeeded_runs(ledger: Ledger, window: LoadWindow) -> DataFrame:
     """Return the runs of all tasks for which this window is done."""
-    same = (F.col("partition_date") == window.partition_date) & (F.col("execute_way") == window.mode)
+    same = F.col("partition_date") == window.partition_date
+    same &= F.col("execute_way") == window.mode
     if window.mode is LoadMode.RANGE:
         same &= F.col("window_start") == wall_clock(window.start)
         same &= F.col("window_end") == wall_clock(window.end)
@@ -109,7 +110,7 @@ def with_earlier_success(runs: DataFrame, ledger: Ledger, window: LoadWindow) ->
 
 
 def decide(runs: DataFrame, must_wait: Column, problem: Column) -> DataFrame:
-    """Add the ``outcome`` and ``remark`` of runs that won't be loaded; both are null for the rest."""
+    """Add the ``outcome`` and ``remark`` of runs that won't be loaded; the rest get nulls."""
     is_done = F.col("earlier").isNotNull()
     outcome = (
         F.when(is_done, SKIPPED).when(must_wait, WAITING).when(problem.isNotNull(), RunState.FAIL)

@@ -98,9 +98,9 @@ def failure_features(events: DataFrame, tasks: DataFrame) -> DataFrame:
 
     Both windows run over one row per calendar day, however many tasks a project has.
     """
-    is_daily = (F.col("execute_way") == LoadMode.DAILY) & load_day(F.col("partition_date")).isNotNull()
     loads = (
-        events.where(is_daily)
+        events.where(F.col("execute_way") == LoadMode.DAILY)
+        .where(load_day(F.col("partition_date")).isNotNull())
         .groupBy("task_id", "partition_date")
         .agg(F.bool_or(in_state(RunState.FAIL)).alias("failed"))
         .join(tasks.select("task_id", "project_id"), "task_id", "left")

@@ -22,6 +22,7 @@ from loadbay.functions.names import as_schema, column, normal_name, normalized
 from loadbay.functions.text import format_text, parse_text
 from loadbay.jobs import fleet
 from loadbay.operators.graph import chain_levels
+from loadbay.operators.skew import salted_join
 from loadbay.operators.tasks import (
     active_tasks,
     in_run_window,
@@ -132,7 +133,7 @@ class NightlySync:
             .withColumn("problem", _settings_problem())
             .drop("source_columns", "target_columns")
         )
-        # Among runnable tasks alone, a chain through one that cannot run has no end and so no level.
+        # Among runnable tasks alone, a chain through one that cannot run breaks and gets no level.
         done = fleet.succeeded_runs(self._ledger, self._window)
         links = (
             runs.where(F.col("earlier").isNull() & F.col("problem").isNull())
@@ -216,10 +217,9 @@ class NightlySync:
 
 def _with_awaited_task(runs: DataFrame) -> DataFrame:
     """Add ``awaits``: the upstream task, or else the latest task that writes this one's source."""
-    writers = runs.groupBy(table_label("target").alias("table")).agg(F.max("task_id").alias("writer"))
+    writers = runs.groupBy(table_label("target")).agg(F.max("task_id")).toDF("table", "writer")
     return (
-        runs.withColumn("table", table_label("source"))
-        .join(writers, "table", "left")
+        salted_join(runs.withColumn("table", table_label("source")), writers, ["table"], "left")
         .withColumn("awaits", F.coalesce("upstream_task_id", F.nullif("writer", "task_id")))
         .drop("table", "writer")
     )

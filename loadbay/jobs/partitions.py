@@ -76,7 +76,10 @@ def daily_load_rows(source: DataFrame, clock: UpdateClock, labels: Sequence[str]
     span = LoadWindow.between(first.day_start, last.day_end, last.partition_date)
     night = F.make_dt_interval(*map(F.lit, (1, NIGHTLY_START.hour, NIGHTLY_START.minute)))
     day = F.col("_day")
-    stamps = {SYNC_TIME_COLUMN: day.cast("timestamp_ntz") + night, PARTITION_COLUMN: load_label(day)}
+    stamps = {
+        SYNC_TIME_COLUMN: day.cast("timestamp_ntz") + night,
+        PARTITION_COLUMN: load_label(day),
+    }
     taken = (
         filter_window(source, clock, span)
         .withColumn("_day", F.explode(loading_days(clock)))

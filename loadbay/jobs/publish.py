@@ -47,7 +47,9 @@ def publish_table(
     return run_task(task, window, warehouse, force)
 
 
-def merge_changes(target: AtomicTable, changes: DataFrame, versioning: Versioning) -> dict[str, int]:
+def merge_changes(
+    target: AtomicTable, changes: DataFrame, versioning: Versioning
+) -> dict[str, int]:
     """Bring a keyed table up to date, honouring deletes and never going back in time.
 
     Returns the number of keys ``inserted``, ``replaced``, ``deleted`` and ``unchanged``.

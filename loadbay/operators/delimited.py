@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructType
 from loadbay.functions.names import as_schema, column
 from loadbay.functions.text import format_text, is_nested, parse_text
 from loadbay.operators.evaluation import with_shared_column
-from loadbay.operators.rejects import REJECT_REASON, reject, with_source_record
+from loadbay.operators.rejects import reject, with_source_record
 
 FIELD_SEPARATOR = "\x01"
 NULL_MARKER = "\\N"
@@ -30,7 +30,8 @@ def parse_lines(
     """Replace a column of lines by typed columns, keeping all other columns.
 
     Missing fields are null and extra ones are ignored. An empty field is empty text, or null in
-    any other type. A field that isn't valid for its type becomes null and its line is rejected.
+    any other type. A field that isn't valid for its type becomes null and is one reason to
+    reject its line.
     """
     schema = as_schema(schema)
     pattern = "".join(rf"\x{{{ord(character):x}}}" for character in separator)
@@ -50,11 +51,6 @@ def parse_lines(
     return checked.drop(line_column).select("*", f"{_TYPED}.*").drop(_FIELDS, _TYPED)
 
 
-def bad_field_count() -> Column:
-    """Count the fields that :func:`parse_lines` found bad in a line."""
-    return F.coalesce(F.array_size(F.split(REJECT_REASON, "; ")), F.lit(0))
-
-
 def format_line(schema: StructType, separator: str = FIELD_SEPARATOR) -> Column:
     """Join a row's fields into the line that :func:`parse_lines` reads back."""
     fields = [format_text(column(field.name), field.dataType) for field in schema]

@@ -18,6 +18,7 @@ from loadbay.functions.text import json_text
 
 log = logging.getLogger(__name__)
 
+_REASON_SEPARATOR = "; "
 _BOOKKEEPING_PREFIX = "_load_"
 REJECT_REASON = f"{_BOOKKEEPING_PREFIX}reject_reason"
 SOURCE_RECORD = f"{_BOOKKEEPING_PREFIX}source_record"
@@ -53,7 +54,13 @@ def reject(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
         return rows
     earlier = [F.col(REJECT_REASON)] if can_reject(rows) else []
     reasons = [F.when(condition, reason) for reason, condition in conditions.items()]
-    return rows.withColumn(REJECT_REASON, F.nullif(F.concat_ws("; ", *earlier, *reasons), F.lit("")))
+    joined = F.concat_ws(_REASON_SEPARATOR, *earlier, *reasons)
+    return rows.withColumn(REJECT_REASON, F.nullif(joined, F.lit("")))
+
+
+def reason_count() -> Column:
+    """Count the checks that a row has failed."""
+    return F.zeroifnull(F.array_size(F.split(REJECT_REASON, _REASON_SEPARATOR)))
 
 
 def can_reject(rows: DataFrame) -> bool:

@@ -33,10 +33,10 @@ def frequent_values(value: Column, share: float) -> Column:
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Scan the key columns once and return a test for their hot values, or None without any.
 
-    The test applies to any table with key columns of the same names and types. It only steers how
-    work is spread, so a key wrongly taken for hot changes no result.
+    The test applies to any table with key columns of the same names. It only steers how work is
+    spread, so a key wrongly taken for hot changes no result.
     """
-    fingerprint = F.xxhash64(*map(column, keys))
+    fingerprint = F.xxhash64(*(column(key).try_cast(rows.schema[key].dataType) for key in keys))
     sketch = rows.select(fingerprint.alias("key")).coalesce(MAX_PARTIAL_SKETCHES)
     frequent = sketch.agg(frequent_values(F.col("key"), HOT_SHARE)).first()[0]
     hot = [entry["item"] for entry in frequent if entry["count"] > SALT_VALUES]
@@ -57,11 +57,10 @@ def salted_join(
     is_hot = hot_key_test(facts, keys)
     if is_hot is None:
         return facts.join(other, list(keys), how)
-    alike = other.withColumns({key: column(key).try_cast(facts.schema[key].dataType) for key in keys})
     own_salt = F.when(is_hot, F.pmod(F.spark_partition_id(), SALT_VALUES)).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, SALT_VALUES - 1).otherwise(0))
     return (
         facts.withColumn(_SALT, own_salt)
-        .join(alike.withColumn(_SALT, F.explode(every_salt)), [*keys, _SALT], how)
+        .join(other.withColumn(_SALT, F.explode(every_salt)), [*keys, _SALT], how)
         .drop(_SALT)
     )

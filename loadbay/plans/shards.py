@@ -56,7 +56,7 @@ class ShardRule:
 
     def shards(self, window: LoadWindow | None = None) -> list[Shard]:
         """List every shard once. All loads read all of them."""
-        numbered = [numbers.suffixes if numbers else () for numbers in (self.databases, self.tables)]
+        numbered = [level.suffixes if level else () for level in (self.databases, self.tables)]
         found = [*self._grid(*numbered), *self._grid(self.database_suffixes, self.table_suffixes)]
         return list(dict.fromkeys(found)) or [Shard(self.database, self.table)]
 

@@ -86,7 +86,7 @@ RUN_SCHEDULED_TASKS_SQL = f"""
 
 
 def backfill_failed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retry every failed load from MySQL in one pass over the source, and return the rows stored."""
+    """Retry all failed loads from MySQL in one job, and return the rows stored."""
     warehouse, bookings = Warehouse.scratch(spark), read(spark, data_dir, "booking_shards")
     ledger, target = stored_ledger(warehouse, data_dir), warehouse.table("bookings")
     backfill_failed(ledger, _mysql_tasks(spark, data_dir), bookings, target)

@@ -33,7 +33,9 @@ def _snapshot_job(warehouse: Warehouse, data_dir: str) -> tuple[Callable[..., Ru
 
 
 def _layout_sql(newest: str, label: str) -> str:
-    return f"SELECT {sql.CHANGE_COLUMNS}, {label} AS partition_date, {sql.shard_ids()} FROM {newest}"
+    return f"""
+        SELECT {sql.CHANGE_COLUMNS}, {label} AS partition_date, {sql.shard_ids()} FROM {newest}
+    """
 
 
 def dedupe_and_shard_full(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,8 @@ def shard_ids(routing_id: str = "firm_eid") -> str:
     """Compute ``db_id`` and ``table_id`` from a routing id."""
     return ", ".join(
         f"""CASE WHEN regexp_full_match(right({routing_id}, 2), '[0-9a-fA-F]{{2}}')
-        THEN strpos('0123456789abcdef', lower(({routing_id})[{place}])) - 1 END::INTEGER AS {name}"""
+        THEN strpos('0123456789abcdef', lower(({routing_id})[{place}])) - 1
+        END::INTEGER AS {name}"""
         for name, place in (("db_id", -2), ("table_id", -1))
     )
 

@@ -9,9 +9,9 @@ from loadbay.functions.names import as_schema
 from loadbay.jobs.ingest import ingest_text_partitions
 from loadbay.jobs.publish import import_rows, publish_table
 from loadbay.jobs.sync import run_task
-from loadbay.operators.delimited import FIELD_SEPARATOR, LINE_COLUMN, bad_field_count
+from loadbay.operators.delimited import FIELD_SEPARATOR, LINE_COLUMN
 from loadbay.operators.references import Reference
-from loadbay.operators.rejects import without_bookkeeping
+from loadbay.operators.rejects import reason_count, without_bookkeeping
 from loadbay.operators.versions import Versioning
 from loadbay.plans import PARTITION_COLUMN, ColumnRules, LoadWindow, SyncTask
 from loadbay.queries import sql
@@ -25,7 +25,7 @@ from loadbay.queries.tables import (
     stored_serving_table,
 )
 from loadbay.sinks import DelimitedSink, ServingSink
-from loadbay.sources import DelimitedSource, TableSource
+from loadbay.sources import Dataset, DelimitedSource, TableSource
 from loadbay.warehouse import Table, Warehouse
 
 BOOKING_TEXT_FIELDS = """
@@ -43,7 +43,7 @@ def _branch_text(data_dir: str) -> DelimitedSource:
 def read_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type every line by the position of its fields, and count those that are bad."""
     lines = _branch_text(data_dir).read(spark, _FULL)
-    return without_bookkeeping(lines.withColumn("bad_fields", bad_field_count()))
+    return without_bookkeeping(lines.withColumn("bad_fields", reason_count()))
 
 
 READ_DELIMITED_SQL = f"SELECT * FROM {sql.TYPED_LINES}"

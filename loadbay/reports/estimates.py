@@ -34,7 +34,11 @@ def partition_keys(changes: DataFrame, key: str, routing_id: str) -> DataFrame:
     so_far = Window.orderBy(PARTITION_COLUMN).rowsBetween(Window.unboundedPreceding, 0)
     return (
         changes.groupBy(PARTITION_COLUMN)
-        .agg(F.count("*").alias("row_num"), sketch(key).alias("keys"), sketch(routing_id).alias("ids"))
+        .agg(
+            F.count("*").alias("row_num"),
+            sketch(key).alias("keys"),
+            sketch(routing_id).alias("ids"),
+        )
         .select(
             PARTITION_COLUMN,
             "row_num",

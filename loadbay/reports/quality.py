@@ -17,7 +17,7 @@ from loadbay.plans import PARTITION_COLUMN
 
 @dataclass(frozen=True)
 class ColumnLimits:
-    """What a target's column accepts. ``numeric_type`` is a Spark type such as ``decimal(18,6)``."""
+    """What a target's column accepts. ``numeric_type`` is a Spark type, like ``decimal(18,6)``."""
 
     name: str
     nullable: bool = True

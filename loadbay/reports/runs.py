@@ -65,8 +65,9 @@ class RunFilter:
 
 
 def enrich_runs(runs: DataFrame, tasks: DataFrame, projects: DataFrame) -> DataFrame:
-    """Add each run's task, project, path and duration. Runs of unknown tasks or projects drop out."""
-    path = F.format_string("%s.%s → %s.%s", "source_db", "source_table", "target_db", "target_table")
+    """Add each run's path, duration, task and project, dropping it if either is unknown."""
+    ends = (F.concat_ws(".", f"{side}_db", f"{side}_table") for side in ("source", "target"))
+    path = F.concat_ws(" → ", *ends)
     described = tasks.select("task_id", "project_id", "task_name", path.alias("lineage_path")).join(
         projects.select("project_id", "project_name", "tenant_name"), "project_id"
     )
@@ -125,7 +126,7 @@ def project_health(projects: DataFrame, tasks: DataFrame, runs: DataFrame, day:
         .groupBy("project_id")
         .agg(*_state_counts(), elapsed.alias("elapsed_seconds"))
     )
-    expected = tasks.where("is_active").groupBy("project_id").agg(F.count("*").alias("active_tasks"))
+    expected = tasks.groupBy("project_id").agg(F.count_if("is_active").alias("active_tasks"))
     counts = [*(f"n_{label}" for label in STATE_LABELS.values()), "active_tasks"]
     verdict = (
         F.when(F.col("n_success") >= F.col("active_tasks"), "complete")

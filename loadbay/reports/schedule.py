@@ -85,7 +85,7 @@ def failure_impact(tasks: DataFrame, daily: DataFrame) -> DataFrame:
     failed = daily.where(in_state(RunState.FAIL) & F.col("partition_date").isNotNull()).select(
         "partition_date", F.col("task_id").alias("source")
     )
-    edges = tasks.select(F.col("upstream_task_id").alias("source"), F.col("task_id").alias("target"))
+    edges = tasks.select("upstream_task_id", "task_id").toDF("source", "target")
     downstream = shortest_paths(edges.dropna(), starts=failed).where("source != target")
     states = daily.select(*_LOAD, F.col("executed_state").alias("downstream_state"))
     return (

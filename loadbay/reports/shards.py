@@ -21,7 +21,7 @@ def shard_audit(
 ) -> DataFrame:
     """For each named rule and daily load, count its databases, tables, empty tables and rows.
 
-    Rows of ``source`` name their ``db_name`` and ``table_name``. One scan serves all rules and days.
+    Rows of ``source`` name their ``db_name`` and ``table_name``. It is scanned only once.
     """
     shards = {name: rule.shards() for name, rule in rules.items()}
     span = LoadWindow.between(LoadWindow.daily(first).day, LoadWindow.daily(last).day_end, last)

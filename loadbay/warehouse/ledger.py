@@ -54,7 +54,8 @@ class Ledger:
     def __init__(self, spark: SparkSession, name: str, zone: str = DEFAULT_ZONE) -> None:
         self._spark = spark
         self._zone = ZoneInfo(zone)
-        self._table = AtomicTable(spark, name).create(f"{EVENT_SCHEMA}, {_WRITER} string", [_WRITER])
+        self._table = AtomicTable(spark, name)
+        self._table.create(f"{EVENT_SCHEMA}, {_WRITER} string", partition_by=[_WRITER])
 
     def events(self, task_id: int | None = None) -> DataFrame:
         """Read all events, or those of one task."""
@@ -93,7 +94,7 @@ class Ledger:
 
     @contextmanager
     def attempt(self, task_id: int, window: LoadWindow) -> Iterator[RunResult]:
-        """Record one run around a block that fills in its counts. Errors are recorded and raised."""
+        """Record one run around a block that fills in its counts, or the error that it raises."""
         run = self._spark.range(1, numPartitions=1).select(
             F.lit(task_id).cast("bigint").alias("task_id"),
             F.lit(window.partition_date).alias("partition_date"),

@@ -28,7 +28,7 @@ class RunStore:
         self._run_key = [name for name in RUN_KEY if name in table.schema.names]
 
     def load(self, ledger: Ledger, runs: DataFrame, rows: DataFrame) -> DataFrame:
-        """Store the runs' rows in place of any earlier ones, record the runs and add ``numrows``."""
+        """Store the runs' rows in place of earlier ones, record the runs and add ``numrows``."""
         fixed = {name: values[0] for name, values in self._scope.items() if len(values) == 1}
         filing_order = [name for name in self._run_key if name not in self._table.partition_by]
         with ledger.attempts(runs) as started:

@@ -82,12 +82,13 @@ class Table:
 
     def row(self, **values: object) -> DataFrame:
         """Return a single row with these values, in the types of the table's columns."""
-        typed = (F.lit(v).cast(self.schema[name].dataType).alias(name) for name, v in values.items())
-        return self.spark.range(1, numPartitions=1).select(*typed)
+        typed = (F.lit(values[name]).cast(self.schema[name].dataType) for name in values)
+        return self.spark.range(1, numPartitions=1).select(*typed).toDF(*values)
 
     def partitions(self, under: Partition | None = None) -> list[dict[str, str | None]]:
         """List the catalog's partitions, or those with the values of ``under``, as text."""
-        listing = self.spark.sql(f"SHOW PARTITIONS {self._sql_name} {_partition_clause(under or {})}")
+        clause = _partition_clause(under or {})
+        listing = self.spark.sql(f"SHOW PARTITIONS {self._sql_name} {clause}")
         return [_parse_partition(row.partition) for row in listing.collect()]
 
     def append(

@@ -17,6 +17,9 @@ from loadbay.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.support")
 
+# The tests run many short jobs, for which the JVM's optimising compiler never pays off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -25,8 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         cores=8,
         settings={
             "spark.driver.memory": "6g",
-            # The tests run many short jobs, for which the JVM's optimising compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             # A zone with daylight saving shows up any wall-clock time that passes through it.

@@ -93,7 +93,10 @@ def test_a_value_is_converted_whole_or_rejected(frame, source, value, target, ex
         (("starrocks", "mysql"), "int int double timestamp_ntz boolean binary string"),
         (("hdfs", "mysql"), "int int double timestamp_ntz boolean string string"),
         (("mysql", "mysql"), "smallint bigint decimal(18,5) date boolean binary array<int>"),
-        (("starrocks", "mysql", True), "int bigint decimal(18,5) timestamp_ntz boolean binary string"),
+        (
+            ("starrocks", "mysql", True),
+            "int bigint decimal(18,5) timestamp_ntz boolean binary string",
+        ),
     ],
 )
 def test_types_between_dialects(spark, conversion, expected):

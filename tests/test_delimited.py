@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from loadbay import LoadWindow, SyncTask, run_task
 from loadbay.jobs.ingest import ingest_text_partitions
 from loadbay.operators import rejects
-from loadbay.operators.delimited import bad_field_count, format_line, line_hazards, parse_lines
+from loadbay.operators.delimited import format_line, line_hazards, parse_lines
 from loadbay.plans import RunResult
 from loadbay.sinks import DelimitedSink
 from loadbay.sources import Dataset, DelimitedSource, TableSource
@@ -25,7 +25,11 @@ SCHEMA = "note string, n bigint, amount decimal(38,8), day date, changed timesta
     [
         ("int", {"-007": -7, "2147483647": 2**31 - 1}, ["+1", " 1", "1\n", "1.0", "2147483648"]),
         ("decimal(4,2)", {"-0.5": Decimal("-0.5")}, ["100", "1.234", ".5", "1.", "1e1"]),
-        ("date", {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "0000-01-01", "2024", "2024-1-1"]),
+        (
+            "date",
+            {"2024-02-29": date(2024, 2, 29)},
+            ["2023-02-29", "0000-01-01", "2024", "2024-1-1"],
+        ),
         (
             "timestamp_ntz",
             {"2024-03-10 02:30:00.5": at("03-10 02:30:00.5")},
@@ -37,7 +41,7 @@ SCHEMA = "note string, n bigint, amount decimal(38,8), day date, changed timesta
 def test_only_one_spelling_of_each_type_is_read(frame, data_type, good, bad):
     texts = [*good, *bad, "", "\\N"]
     lines = frame("text string, line_text string", zip(texts, texts))
-    typed = parse_lines(lines, f"v {data_type}").select("text", "v", bad_field_count())
+    typed = parse_lines(lines, f"v {data_type}").select("text", "v", rejects.reason_count())
     assert rows_of(typed) == in_order((text, good.get(text), int(text in bad)) for text in texts)
 
 
@@ -79,7 +83,12 @@ def test_every_accepted_row_reads_back_exactly(frame, rows, separator):
 @pytest.mark.parametrize(("compression", "ending"), [("gzip", ".gz"), ("none", ".txt")])
 def test_text_tables_round_trip_through_files(spark, warehouse, stored, compression, ending):
     schema = "note string, tags array<string>, blob binary"
-    kept = [(None, None, None), ("", ("a\nb", None), b"\x00\n"), (" x ", (), None), ('a"b', None, None)]
+    kept = [
+        (None, None, None),
+        ("", ("a\nb", None), b"\x00\n"),
+        (" x ", (), None),
+        ('a"b', None, None),
+    ]
     refused = [(note, None, None) for note in ("a|b", "a\nb", "a\rb", "\\N")]
     table = warehouse.table("text")
     sink = DelimitedSink(table.name, separator="|", compression=compression)
@@ -106,7 +115,8 @@ def test_plain_and_compressed_files_are_read_from_partition_folders(spark, tmp_p
     (tmp_path / "partition_date=20240131" / "part.gz").write_bytes(gzip.compress(b"2\n\n"))
     source = DelimitedSource(Dataset.text(str(tmp_path)), "n int")
 
-    assert rows_of(source.read(spark, DAY), "n", "partition_date") == [(None, "20240131"), (2, "20240131")]
+    one_day = source.read(spark, DAY)
+    assert rows_of(one_day, "n", "partition_date") == [(None, "20240131"), (2, "20240131")]
     assert values_of(source.read(spark, LoadWindow.full("20240101")), "n") == [None, 1, 2]
 
 

@@ -53,7 +53,11 @@ def copy_of(warehouse, number):
 
 @pytest.mark.parametrize(
     ("mode", "after_first", "after_later"),
-    [("append", [1, 2, 3, 9], [1, 2, 3, 4, 9]), ("upsert", [1, 2], [2, 4]), ("truncate", [2, 3], [4])],
+    [
+        ("append", [1, 2, 3, 9], [1, 2, 3, 4, 9]),
+        ("upsert", [1, 2], [2, 4]),
+        ("truncate", [2, 3], [4]),
+    ],
 )
 def test_each_partition_is_delivered_once_across_stops_and_nights(
     warehouse, deliver, monkeypatch, mode, after_first, after_later

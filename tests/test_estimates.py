@@ -48,7 +48,8 @@ def test_distinct_keys_are_within_five_percent(spark, folder):
         FROM branch_changes c GROUP BY 1 ORDER BY 1
         """,
     )
-    for estimated, counted in zip(rows_of(queries.approx_partition_keys(spark, folder)), exact, strict=True):
+    sizes = rows_of(queries.approx_partition_keys(spark, folder))
+    for estimated, counted in zip(sizes, exact, strict=True):
         assert estimated[:2] == counted[:2]
         assert estimated[2:] == pytest.approx(counted[2:], rel=0.05)
 
@@ -110,7 +111,8 @@ def test_durations_are_fitted_on_earlier_runs_only(warehouse, frame):
     events = frame(
         SCHEMAS["run_events"],
         [
-            (n, task, day, "update", "success", rows, None, None, at(day), at(day) + timedelta(0, took))
+            (n, task, day, "update", "success", rows, None, None)
+            + (at(day), at(day) + timedelta(seconds=took))
             for n, (task, day, rows, took) in enumerate(loads)
         ],
     )

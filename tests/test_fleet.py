@@ -58,10 +58,10 @@ def test_a_second_start_loads_only_what_was_waiting(warehouse, frame, projects):
             task(4, project_id=2),
         ],
     )
-    target = warehouse.table("loaded")
+    source, target = frame(SOURCE, ROWS), warehouse.table("loaded")
 
     def start():
-        return rows_of(run_scheduled(warehouse.ledger, projects, tasks, frame(SOURCE, ROWS), target, DAY))
+        return rows_of(run_scheduled(warehouse.ledger, projects, tasks, source, target, DAY))
 
     assert start() == [(1, "success", 1), (2, "waiting", None), (3, "fail", None)]
     first_files = set(target.read().inputFiles())
@@ -91,9 +91,8 @@ def test_a_stopped_catch_up_ends_like_loading_day_by_day(spark, warehouse, store
     source, clock = stored(SOURCE, ROWS), UpdateClock("update_time")
     days = ["20240129", "20240130", "20240131", "20240201"]
     one_by_one, together = warehouse.table("one_by_one"), warehouse.table("together")
-    daily = SyncTask(
-        1, TableSource(source, clock), WarehouseSink(one_by_one.name), sync_time_column="cdc_sync_date"
-    )
+    sink = WarehouseSink(one_by_one.name)
+    daily = SyncTask(1, TableSource(source, clock), sink, sync_time_column="cdc_sync_date")
     run_stages([daily], map(LoadWindow.daily, days), warehouse)
 
     def start():
@@ -107,7 +106,8 @@ def test_a_stopped_catch_up_ends_like_loading_day_by_day(spark, warehouse, store
 
     assert rows_of(together.read()) == rows_of(one_by_one.read())
     figures = "partition_date", "executed_state", "numrows"
-    assert rows_of(warehouse.ledger.runs(2), *figures) == rows_of(warehouse.ledger.runs(1), *figures)
+    recorded = [rows_of(warehouse.ledger.runs(task_id), *figures) for task_id in (1, 2)]
+    assert recorded[0] == recorded[1]
 
 
 def test_correcting_partitions_leaves_the_others_files_alone(spark, warehouse, frame):
@@ -175,7 +175,8 @@ def test_a_night_restarts_after_the_last_recorded_wave(warehouse, night, monkeyp
     monkeypatch.setattr(Ledger, "finish", failing_calls(Ledger.finish, {2}))
     with pytest.raises(PySparkException, match="simulated failure"):
         night(tasks)
-    assert rows_of(warehouse.ledger.runs(), "task_id", "executed_state") == [(1, "success"), (2, "fail")]
+    recorded = rows_of(warehouse.ledger.runs(), "task_id", "executed_state")
+    assert recorded == [(1, "success"), (2, "fail")]
 
     assert night(tasks) == [(1, None, "skipped", 1), (2, 0, "success", 1)]
     assert values_of(warehouse.table("store").read(), "task_id") == [1, 2]

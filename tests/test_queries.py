@@ -69,5 +69,6 @@ def test_every_other_query_has_sql():
 
 
 def test_awkward_tables_give_every_query_something_to_return(folders):
-    statements = {name: statement for name, statement in STATEMENTS.items() if statement}
-    assert [name for name, sql in statements.items() if not run_sql(folders["awkward"], sql)[1]] == []
+    for name in STATEMENTS.keys() - WITHOUT_SQL:
+        _, rows = run_sql(folders["awkward"], STATEMENTS[name])
+        assert rows, f"{name} has nothing to compare"

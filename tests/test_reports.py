@@ -34,7 +34,10 @@ def test_every_health_verdict(frame):
         "not_run": [],
         "partial": ["success", "bak"],
     }
-    projects = frame("project_id string, project_name string, is_active boolean", [(v, v, True) for v in states])
+    projects = frame(
+        "project_id string, project_name string, is_active boolean",
+        [(name, name, True) for name in states],
+    )
     tasks = frame(
         "task_id string, project_id string, is_active boolean",
         [(name + end, name, True) for name in states for end in ("", " too")],
@@ -50,7 +53,8 @@ def test_every_health_verdict(frame):
 
 def test_the_last_day_of_a_filter_ends_before_midnight(frame):
     times = [at("01-07 23:59:59"), at("01-08"), at("01-08 23:59:59.999999"), at("01-09")]
-    kept = RunFilter("2024-01-08", "2024-01-08").apply(frame("created_at timestamp_ntz", zip(times)))
+    runs = frame("created_at timestamp_ntz", zip(times))
+    kept = RunFilter("2024-01-08", "2024-01-08").apply(runs)
     assert values_of(kept, "created_at") == times[1:3]
 
 
@@ -121,7 +125,8 @@ def test_the_newest_snapshot_of_a_table_counts(frame):
 def test_the_statement_that_creates_a_missing_target(frame, dialect, columns, storage):
     rules = {"exclude_columns": ["secret"], "sync_time_column": "synced", "partition_column": "day"}
     tasks = frame(SCHEMAS["sync_tasks"], [task(target_type=dialect, **rules)])
-    snapshots = frame(SCHEMAS["table_schemas"], [schema_snapshot("mysql:inn.booking", SOURCE_COLUMNS)])
+    source = schema_snapshot("mysql:inn.booking", SOURCE_COLUMNS)
+    snapshots = frame(SCHEMAS["table_schemas"], [source])
     body = ",\n  ".join(columns)
     expected = f"CREATE TABLE IF NOT EXISTS `ods`.`t` (\n  {body}\n) {storage}"
     assert values_of(target_definitions(tasks, snapshots), "statement") == [expected]

@@ -40,7 +40,8 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result(frame, skewed, how):
     other = frame("key int, name string", [(1, "hot"), (1, "again"), (4, "cold"), (None, "none")])
-    assert rows_of(salted_join(skewed, other, ["key"], how)) == rows_of(skewed.join(other, "key", how))
+    salted = salted_join(skewed, other, ["key"], how)
+    assert rows_of(salted) == rows_of(skewed.join(other, "key", how))
 
 
 def test_salting_spreads_hot_and_null_keys(frame, skewed, configure):
@@ -51,7 +52,7 @@ def test_salting_spreads_hot_and_null_keys(frame, skewed, configure):
     assert max(sizes.values()) < ROWS / 4
 
 
-def test_a_hot_folder_is_written_by_several_tasks_and_a_small_one_by_one(warehouse, skewed, configure):
+def test_only_a_hot_folder_is_written_by_several_tasks(warehouse, skewed, configure):
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
     rows = skewed.select("id", F.when(F.col("id") < 10, "small").otherwise("hot").alias("shard"))
     table = warehouse.table("t").create(rows.schema, ["shard"])

@@ -26,7 +26,12 @@ BEFORE = [
     (3, "untimed", None),
     (4, "in the day", at("01-31 12:00")),
 ]
-BATCH = [(1, "first", at("01-30")), (1, None, at("01-31")), (5, "new", None), (None, "no key", None)]
+BATCH = [
+    (1, "first", at("01-30")),
+    (1, None, at("01-31")),
+    (5, "new", None),
+    (None, "no key", None),
+]
 KEYED = Versioning(["id"], "changed")
 DAY = LoadWindow.daily("20240131")
 
@@ -39,7 +44,7 @@ def serving(request, spark, warehouse, stored):
         sink, read = partial(ServingSink, table.name), table.read
     else:
         database = Database.embedded(spark)
-        sink, read = partial(JdbcSink, database, "serving"), partial(database.read, spark, "serving")
+        sink, read = partial(JdbcSink, database, "t"), partial(database.read, spark, "t")
     run_task(SyncTask(0, TableSource(stored(SCHEMA, BEFORE), None), sink()), DAY, warehouse)
     return sink, lambda: dict(rows_of(read(), "id", "name"))
 
@@ -53,14 +58,15 @@ def serving(request, spark, warehouse, stored):
         ({"truncate": True}, []),
     ],
 )
-def test_a_batch_replaces_whole_rows_after_the_delete(warehouse, stored, serving, settings, survivors):
+def test_whole_rows_are_replaced_after_the_delete(warehouse, stored, serving, settings, survivors):
     sink, read = serving
     source = TableSource(stored(SCHEMA, BATCH), None)
 
     result = publish_table(warehouse, 1, source, sink(versioning=KEYED, **settings), DAY)
 
     assert result == RunResult(rows_read=4, rows_failed=1)
-    assert read() == {1: None, 5: "new"} | {key: name for key, name, _ in BEFORE if key in survivors}
+    kept = {key: name for key, name, _ in BEFORE if key in survivors}
+    assert read() == {1: None, 5: "new", **kept}
     assert values_of(warehouse.quarantine.read(), "reason") == ["the key is null"]
     assert values_of(warehouse.ledger.runs(1), "executed_state") == ["fail"]
 
@@ -81,8 +87,9 @@ def test_a_load_that_fails_or_has_no_usable_row_changes_nothing(warehouse, store
 def test_publishing_again_and_again_changes_nothing(warehouse, stored):
     table = warehouse.atomic_table("serving")
     source = TableSource(stored(f"{SCHEMA}, rw int, partition_date string", BEFORE), None)
+    sink = ServingSink(table.name, versioning=KEYED)
     for _ in range(3):
-        publish_table(warehouse, 1, source, ServingSink(table.name, versioning=KEYED), DAY, force=True)
+        publish_table(warehouse, 1, source, sink, DAY, force=True)
         assert rows_of(table.read()) == BEFORE
 
 
@@ -164,7 +171,7 @@ def test_a_batch_may_be_exactly_as_large_as_the_limit(frame):
     assert pack_batches(rows, replace(limits, max_bytes=limits.max_bytes - 1)).count() == 3
 
 
-def test_a_row_that_fits_no_batch_fails_the_load_before_anything_is_cleared(warehouse, frame, stored):
+def test_a_row_that_fits_no_batch_fails_the_load_and_clears_nothing(warehouse, frame, stored):
     table = warehouse.atomic_table("serving").create(SCHEMA)
     table.replace(frame(SCHEMA, BEFORE))
     sink = BulkSink(table.name, BatchLimits(max_bytes=10), truncate=True)

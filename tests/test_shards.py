@@ -13,6 +13,10 @@ from tests.support import at, plan_of, rows_of, values_of
 FULL = LoadWindow.full("20240131")
 
 
+def backfill(start, end):
+    return LoadWindow.between(at(start), at(end), "20240131")
+
+
 def names(rule, window=FULL):
     return " ".join(f"{shard.database}.{shard.table}" for shard in rule.shards(window))
 
@@ -53,8 +57,8 @@ def test_a_grid_lists_every_shard_once(databases, tables, other_database, other_
         (("%m%d", "2024-01-30"), FULL, "d.t_0130 d.t_0131"),
         (("%m%d", "2024-01-30", None, 2), FULL, "d.t_0130"),
         (("%m%d", "2024-01-01", None, 2), LoadWindow.daily("20240115"), "d.t_0114"),
-        (("%d", "2024-01-01"), LoadWindow.between("20240105", "20240107", "20240131"), "d.t_05 d.t_06"),
-        (("%d", "2024-01-01"), LoadWindow.between("20240105", at("01-05 09:00"), "20240131"), "d.t_05"),
+        (("%d", "2024-01-01"), backfill("01-05", "01-07"), "d.t_05 d.t_06"),
+        (("%d", "2024-01-01"), backfill("01-05", "01-05 09:00"), "d.t_05"),
     ],
 )
 def test_dated_shard_names(settings, window, expected):

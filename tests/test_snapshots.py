@@ -39,7 +39,8 @@ def test_routing(frame):
 
 
 def test_the_default_routing_id_is_the_first_that_the_table_has(frame):
-    assert rows_of(route_shards(frame("id int, md5_id string", [(12, "ab")]))) == [(12, "ab", 10, 11)]
+    with_both = frame("id int, md5_id string", [(12, "ab")])
+    assert rows_of(route_shards(with_both)) == [(12, "ab", 10, 11)]
     assert rows_of(route_shards(frame("id int", [(12,)]))) == [(12, 1, 2)]
     with pytest.raises(ValueError, match="routing id"):
         route_shards(frame("name string"))
@@ -76,8 +77,9 @@ def test_a_forced_rerun_leaves_no_stale_shard(spark, frame, changes, layout, loa
         assert rows_of(stored, "partition_date", "db_id") == [("20240130", 1), ("20240131", 2)]
 
 
-def test_a_full_load_replaces_earlier_partitions_and_their_null_shards(frame, changes, layout, load):
-    changes.append(frame(CHANGES, [("k", None, None, 0, "20240130"), ("j", "11", None, 0, "20240201")]))
+def test_a_full_load_replaces_old_partitions_and_null_shards(frame, changes, layout, load):
+    rows = [("k", None, None, 0, "20240130"), ("j", "11", None, 0, "20240201")]
+    changes.append(frame(CHANGES, rows))
     load("daily", "20240130")
     load("full", "20240131")
     assert layout.partitions() == [{"partition_date": "20240131", "db_id": None, "table_id": None}]

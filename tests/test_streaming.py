@@ -49,7 +49,7 @@ def test_a_replay_lands_every_row_once_in_several_batches(spark, frame, tmp_path
     assert sorted(sum(batches.values(), []), key=str) == [*range(8), None]
 
 
-def test_a_batch_replayed_after_a_crash_doubles_neither_output(warehouse, land, progress, monkeypatch):
+def test_a_replayed_batch_doubles_neither_output(warehouse, land, progress, monkeypatch):
     schema = "partition_date string, line_text string"
     ingest = StreamIngest(warehouse, "numbers", progress)
     first = [("20240130", "1"), ("20240130", "1"), ("20240131", "x")]
@@ -82,7 +82,7 @@ def test_a_snapshot_ignores_late_old_versions_and_follows_moves(warehouse, land,
     assert rows_of(warehouse.atomic_table("s_base").read(), "k", "v", "db_id") == expected
 
 
-def test_a_rolling_table_survives_replays_and_a_stop_while_compacting(warehouse, frame, monkeypatch):
+def test_a_rolling_table_survives_a_stop_while_compacting(warehouse, frame, monkeypatch):
     schema = "k string, v int"
     table = RollingTable(warehouse, "t", ["k"], compact_every=2)
     table.create(as_schema(schema))

@@ -48,7 +48,7 @@ def test_a_done_load_is_skipped_and_a_forced_one_replaces_only_its_partition(
     warehouse, stored, task, target
 ):
     run_stages([task], [TUESDAY, WEDNESDAY], warehouse)
-    tuesday_files = target.read({"partition_date": "20240130"}).select("_metadata.file_path").first()
+    [tuesday_file] = values_of(target.read({"partition_date": "20240130"}), "_metadata.file_path")
     corrected = replace(task, source=TableSource(stored(SCHEMA, [(9, "z", at("01-31 10:00"))])))
 
     assert run_task(corrected, WEDNESDAY, warehouse).skipped
@@ -56,7 +56,7 @@ def test_a_done_load_is_skipped_and_a_forced_one_replaces_only_its_partition(
 
     run_task(corrected, WEDNESDAY, warehouse, force=True)
     assert values_of(target.read(), "id") == [1, 9]
-    assert tuesday_files.file_path in values_of(target.read(), "_metadata.file_path")
+    assert tuesday_file in values_of(target.read(), "_metadata.file_path")
 
 
 def test_an_empty_read_wipes_nothing_unless_told_to(warehouse, stored, task, target):
@@ -115,8 +115,9 @@ def test_an_interrupted_load_is_recorded_as_stopped(warehouse, task):
     def interrupt(rows, window):
         raise KeyboardInterrupt
 
+    interrupted = replace(task, source=TransformedSource(task.source, interrupt))
     with pytest.raises(KeyboardInterrupt):
-        run_task(replace(task, source=TransformedSource(task.source, interrupt)), TUESDAY, warehouse)
+        run_task(interrupted, TUESDAY, warehouse)
     assert outcomes(warehouse) == [("20240130", "stop", None)]
 
 

@@ -121,12 +121,17 @@ def test_half_open_days_take_every_row_exactly_once(frame, hours, closed):
     [
         (FULL, ["20240130", "20240131"], ["20240130", "20240131", "20240201"]),
         (DAILY, ["20240131"], ["20240131"]),
-        (LoadWindow.between("20240130", "20240201", "20240130"), ["20240131", "20240201"], ["20240130"]),
+        (
+            LoadWindow.between("20240130", "20240201", partition_date="20240130"),
+            ["20240131", "20240201"],
+            ["20240130"],
+        ),
     ],
 )
 def test_partitions_read_in_each_mode(spark, stored, window, from_catalog, from_files):
     labels = stored("partition_date string", zip(["20240130", "20240131", "20240201"]))
-    assert values_of(filter_partitions(labels.load(spark), window), "partition_date") == from_catalog
+    as_of_then = filter_partitions(labels.load(spark), window)
+    assert values_of(as_of_then, "partition_date") == from_catalog
     assert values_of(WarehouseSource(labels).read(spark, window), "partition_date") == from_files
 
 
