@@ -42,6 +42,7 @@ log = logging.getLogger(__name__)
 SOURCE_TYPES = (*DIALECTS, "mongo", "es")
 RECORD_COLUMNS = ("endpoint_type", "db_name", "table_name", "record")
 
+_ORIGINS = -1
 _STORE_SCHEMA = """
     endpoint_type string, db_name string, table_name string, record map<string,string>,
     task_id bigint, partition_date string, execute_way string, wave int
@@ -86,7 +87,8 @@ class NightlySync:
     """Carries one window's rows from their origins down every chain of tasks.
 
     ``origins`` holds the records of the tables that no task writes. What the tasks write goes to
-    ``store``, marked with the task and under the name of its target.
+    ``store``, marked with the task and under the name of its target. A task reads what earlier
+    waves wrote, so of several tasks that write its source, it should wait for the last.
     """
 
     def __init__(
@@ -109,14 +111,13 @@ class NightlySync:
         runs = fleet.runs_for(active_tasks(tasks, projects), self._window)
         plan = self._plan(with_columns_of_both_sides(with_window_bounds(runs), snapshots))
         fleet.record_decisions(self._ledger, plan)
-        # A run may have been in another wave when an earlier start left part of its rows.
-        self._store_of().remove(plan.where(F.col("wave").isNotNull()))
-        for wave, earlier_waves, reads_origins in self._inputs_by_wave(plan):
-            stored = self._store.read(self._folder).where(F.col("wave").isin(earlier_waves))
-            records = stored.select(*RECORD_COLUMNS)
-            if reads_origins:
-                records = records.unionByName(self._origins)
-            self._run_wave(plan.where(F.col("wave") == wave), records, wave)
+        runnable = plan.where(F.col("wave").isNotNull())
+        # A run may have been in another wave when an earlier start left its rows unrecorded.
+        self._store_of().remove(runnable)
+        inputs = self._inputs_by_wave(runnable)
+        for wave in range(runnable.select("wave").distinct().count()):
+            records = self._records(inputs.get(wave, []))
+            self._run_wave(runnable.where(F.col("wave") == wave), records, wave)
 
         loaded = fleet.succeeded_runs(self._ledger, self._window).select("task_id", "numrows")
         outcome = F.coalesce("outcome", F.lit(RunState.SUCCESS)).alias("outcome")
@@ -145,35 +146,26 @@ class NightlySync:
         placed = runs.join(waves.toDF("task_id", "wave"), "task_id", "left")
         return checkpoint(fleet.decide(placed, must_wait, F.col("problem")))
 
-    def _inputs_by_wave(self, plan: DataFrame) -> list[tuple[int, list[int], bool]]:
-        """List the waves in order, with the stored waves that each reads and whether origins too.
+    def _inputs_by_wave(self, runnable: DataFrame) -> dict[int, list[int]]:
+        """Find the waves whose output each wave reads, with the origins as a wave of their own.
 
         Scanning only those keeps a night's cost from growing with the square of its depth.
         """
-        stored_waves = self._store.read(self._folder).select("task_id", "wave").distinct()
-        writers = (
-            plan.where(F.col("earlier").isNotNull())
-            .drop("wave")
-            .join(stored_waves, "task_id")
-            .unionByName(plan)
-            .select(table_label("target").alias("table"), F.col("wave").alias("written_in"))
-            .distinct()
-        )
-        origin_databases = self._origins.select(
-            F.col("endpoint_type").alias("source_type"),
-            F.col("db_name").alias("source_db"),
-            F.lit(True).alias("is_origin"),
-        )
-        return (
-            plan.where(F.col("wave").isNotNull())
-            .withColumn("table", table_label("source"))
-            .join(writers, "table", "left")
-            .join(origin_databases.distinct(), ["source_type", "source_db"], "left")
-            .groupBy("wave")
-            .agg(F.collect_set("written_in"), F.count("is_origin") > 0)
-            .orderBy("wave")
-            .collect()
+        place = ("endpoint_type", "db_name", "table_name")
+        tables = (
+            self._store.read(self._folder)
+            .select(*place, "wave")
+            .union(runnable.select("target_type", "target_db", "target_table", "wave"))
+            .union(self._origins.select(*place, F.lit(_ORIGINS)))
         )
+        readers = runnable.select(*fleet.SOURCE_SETTINGS, "wave", _source_endpoint())
+        matched = match_source_rows(checkpoint(tables.distinct()), readers, ["endpoint_type"])
+        return dict(matched.groupBy("run.wave").agg(F.collect_set("wave")).collect())
+
+    def _records(self, waves: list[int]) -> DataFrame:
+        stored = self._store.read(self._folder).where(F.col("wave").isin(waves))
+        records = stored.select(*RECORD_COLUMNS)
+        return records.unionByName(self._origins) if _ORIGINS in waves else records
 
     def _run_wave(self, runs: DataFrame, records: DataFrame, wave: int) -> None:
         store, recorded = self._store_of(wave=wave), runs.select(*fleet.RUN_SETTINGS)
@@ -191,7 +183,7 @@ class NightlySync:
 
     def _copy(self, runs: DataFrame, records: DataFrame) -> DataFrame:
         """Return what each run reads, shaped by its column rules and addressed to its target."""
-        readers = runs.select(*_READER_SETTINGS, F.col("source_type").alias("endpoint_type"))
+        readers = runs.select(*_READER_SETTINGS, _source_endpoint())
         matched = match_source_rows(records, readers, also_on=["endpoint_type"])
         return matched.where(self._is_taken).select(*self._delivered)
 
@@ -215,6 +207,10 @@ class NightlySync:
         ]
 
 
+def _source_endpoint() -> Column:
+    return F.col("source_type").alias("endpoint_type")
+
+
 def _with_awaited_task(runs: DataFrame) -> DataFrame:
     """Add ``awaits``: the upstream task, or else the latest task that writes this one's source."""
     writers = runs.groupBy(table_label("target")).agg(F.max("task_id")).toDF("table", "writer")

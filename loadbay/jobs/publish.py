@@ -74,9 +74,9 @@ def import_rows(
 ) -> int:
     """Merge an import into a keyed table and return the number of rows applied.
 
-    ``checked`` is typed input, as ``parse_lines`` gives it; its rejected rows are quarantined. For
-    each key, the row with the greatest ``position``, a unique column, sets the imported columns and
-    leaves the others. Each row with a null or empty key is inserted by itself, with a null key.
+    ``checked`` is typed input from ``parse_lines`` or ``type_cells``; its rejected rows are
+    quarantined. For each key, the row with the greatest ``position``, a unique column, sets the
+    imported columns and leaves the others. Each row with a null or empty key is inserted by itself.
     """
     quarantine.put(checked, load)
     is_blank = column(key).cast("string") == ""

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from loadbay.functions.dialects import TypeConversion, checked_cast
 from loadbay.functions.names import as_schema, column, normal_name
 from loadbay.functions.times import wall_clock
-from loadbay.operators.rejects import bookkeeping_columns, data_schema, reject
+from loadbay.operators.rejects import bookkeeping_columns, data_schema, reject, with_source_record
 from loadbay.plans import PARTITION_COLUMN, SYNC_TIME_COLUMN, ColumnRules, LoadWindow
 
 log = logging.getLogger(__name__)
@@ -136,6 +136,21 @@ def cast_to_dialect(
     return _cast_columns(rows, StructType([overrides.get(f.name, f) for f in converted]))
 
 
+def type_cells(cells: DataFrame, target: StructType | str) -> DataFrame:
+    """Type a table of text, such as an uploaded CSV file, by the target's columns of those names.
+
+    An empty cell is null, and one that doesn't fit rejects its row. Unlike alignment, this adds
+    no column that the input lacks, so that an import can leave those as they are.
+    """
+    named = normalize_names(cells)
+    types = {field.name: field for field in target_columns(target, ColumnRules())}
+    unknown = [name for name in named.columns if name not in types]
+    if unknown:
+        raise ValueError(f"the target has no such columns: {', '.join(unknown)}")
+    filled = with_source_record(named).replace("", None)
+    return _cast_columns(filled, StructType([types[name] for name in named.columns]))
+
+
 def union_shards(shards: Sequence[DataFrame]) -> DataFrame:
     """Combine shards by column name, in the wider type, keeping duplicates.
 

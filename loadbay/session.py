@@ -5,7 +5,8 @@ The library itself never builds a session and runs in any that it is given.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,3 +33,21 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.sql.shuffle.partitions": str(cores),
     }
     return build_session({**local_settings, **(settings or {})})
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Tell a local session from one on a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the settings that the session has left unset."""
+    applied = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)

@@ -8,17 +8,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loadbay.functions.names import quote
 from loadbay.operators.delimited import LINE_COLUMN
-from loadbay.plans import PARTITION_COLUMN
 
 
 @dataclass(frozen=True)
 class Dataset:
     """The arguments of one read. Nothing is opened before :meth:`load`.
 
-    Declare the ``schema`` of partitioned folders, or Spark takes a label like 20240131 for a
-    number. ``options`` may hold credentials and are kept out of logs.
+    ``path`` may be a glob, such as ``dwd.db/booking*``. A declared ``schema`` saves inferring one.
+    ``options`` may hold credentials and are kept out of logs.
     """
 
     format: str
@@ -27,10 +25,9 @@ class Dataset:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
-    def text(cls, path: str, partition_column: str | None = PARTITION_COLUMN) -> Dataset:
+    def text(cls, path: str) -> Dataset:
         """Lines of plain or compressed text files, perhaps in partition folders."""
-        names = [LINE_COLUMN, partition_column] if partition_column else [LINE_COLUMN]
-        return cls("text", path, ", ".join(f"{quote(name)} string" for name in names))
+        return cls("text", path, f"{LINE_COLUMN} string")
 
     @classmethod
     def json_lines(cls, path: str, schema: StructType | str | None = None) -> Dataset:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,18 +16,21 @@ from loadbay.plans import LoadWindow, Source
 class ScriptSource:
     """A Spark SQL query with named parameters, such as ``:yesterday``, for the run's settings.
 
-    Names are used as ``IDENTIFIER(:source_table)``. Values are bound and not pasted in, and the
-    script gets nothing but :meth:`parameters`, which hold no address or credential.
+    Names are used as ``IDENTIFIER(:source_table)``, and ``extra`` adds parameters of the task's
+    own. Values are bound and not pasted in. The script gets nothing but :meth:`parameters`, and so
+    no address or credential.
     """
 
     script: str
     source_table: str | None = None
     target_table: str | None = None
     update_column: str | None = None
+    extra: Mapping[str, object] = field(default_factory=dict)
 
-    def parameters(self, window: LoadWindow) -> dict[str, str | Column | None]:
+    def parameters(self, window: LoadWindow) -> dict[str, object]:
         """Return everything that the script may refer to."""
         return {
+            **self.extra,
             "source_table": self.source_table,
             "target_table": self.target_table,
             "update_column": self.update_column,

@@ -93,12 +93,13 @@ class FolderShards:
     """Physical tables stored as the folders ``<root>/<database>.db/<table>``.
 
     An empty folder is an empty shard. A missing one fails the load, since its rows would otherwise
-    be lost unnoticed.
+    be lost unnoticed. If ``labelled``, each row gains its ``db_name`` and ``table_name``.
     """
 
     root: str
     schema: StructType | str
     format: str = "orc"
+    labelled: bool = False
 
     def read(
         self,
@@ -109,7 +110,12 @@ class FolderShards:
     ) -> DataFrame:
         """Read all the folders in one scan, however many there are."""
         folders = [f"{self.root}/{shard.database}.db/{shard.table}" for shard in shards]
-        return filter_window(spark.read.load(folders, self.format, self.schema), clock, window)
+        rows = filter_window(spark.read.load(folders, self.format, self.schema), clock, window)
+        if not self.labelled:
+            return rows
+        path, pattern = F.col("_metadata.file_path"), r".*/([^/]+)\.db/([^/]+)/"
+        database, table = (F.regexp_extract(path, pattern, group) for group in (1, 2))
+        return rows.withColumns({"db_name": database, "table_name": table})
 
 
 def in_shards(

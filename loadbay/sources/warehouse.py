@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from loadbay.functions.names import as_schema, column, quote_table
@@ -30,7 +31,13 @@ class WarehouseSource:
     def read(self, spark: SparkSession, window: LoadWindow) -> DataFrame:
         """Return the rows of the due partitions."""
         rows = self.dataset.load(spark)
-        if self.partition_column is None or window.mode is LoadMode.FULL:
+        if self.partition_column is None:
+            return rows
+        # Spark takes a folder's label for a number, and finds none in a table without files.
+        has_labels = self.partition_column in rows.columns or not rows.isEmpty()
+        label = column(self.partition_column) if has_labels else F.lit(None)
+        rows = rows.withColumn(self.partition_column, label.cast("string"))
+        if window.mode is LoadMode.FULL:
             return rows
         return rows.where(column(self.partition_column) == window.partition_date)
 

@@ -1,7 +1,7 @@
 """What streams of changes and of ledger events are folded into.
 
 No watermark is set, because no event may be too late to count. The ledger views therefore keep
-state for every event id and every run; give them the RocksDB state store on a large ledger.
+state for every event id and every run, which on a cluster lies in RocksDB and not on the heap.
 """
 
 from __future__ import annotations

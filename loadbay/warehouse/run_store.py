@@ -45,7 +45,7 @@ class RunStore:
         A write that fails commits nothing, so a scan of the key columns usually finds none. A
         partition with only such rows is dropped, and only one shared with other runs is rewritten.
         """
-        if not self._read().inputFiles():
+        if self._read().isEmpty():
             return
         levels, unwanted = self._table.partition_by, runs.select(*self._run_key)
         is_unwanted = F.col("unwanted").isNotNull()

@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
 from itertools import batched
 from typing import Any
@@ -21,12 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.functions.names import as_schema, column, quote, quote_table, sql_string
+from loadbay.session import by_default, is_single_machine
 
 Partition = Mapping[str, object]
 
-# ORC otherwise keeps a dictionary even for mostly distinct keys, which slows writes for no gain.
-_ORC_OPTIONS = {"orc.dictionary.key.threshold": "0.2"}
-_MIN_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+# By default ORC keeps a dictionary even for mostly distinct keys, and gives every column of every
+# file several 256 KiB buffers. Both slow a write to hundreds of shards and save little space.
+_ORC_OPTIONS = {"orc.dictionary.key.threshold": "0.2", "orc.compress.size": "65536"}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITIONS_PER_STATEMENT = 200
 
@@ -160,7 +160,7 @@ class Table:
         target = f"{self._sql_name} WITH ('partitionOverwriteMode' = '{scope}')"
         statement = f"INSERT {verb} TABLE {target} {_partition_clause(partition, dynamic)}"
         escaped = statement.replace("{", "{{").replace("}", "}}")
-        with _every_core_writing(rows.sparkSession) if dynamic else nullcontext():
+        with by_default(rows.sparkSession, _task_sizes(self.spark) if dynamic else {}):
             rows.sparkSession.sql(escaped + " SELECT * FROM {data}", data=data)
         if rows.sparkSession is not self.spark:
             # A stream writes through a session of its own, which leaves this one's listing stale.
@@ -222,15 +222,16 @@ class AtomicTable:
         return f"{quote_table(self.name)} AS SELECT * FROM {quote_table(side.name)}"
 
 
-@contextmanager
-def _every_core_writing(spark: SparkSession) -> Iterator[None]:
-    """Keep a small batch from being merged into one task that opens hundreds of files in turn."""
-    before = spark.conf.get(_MIN_TASK_BYTES)
-    spark.conf.set(_MIN_TASK_BYTES, "1b")
-    try:
-        yield
-    finally:
-        spark.conf.set(_MIN_TASK_BYTES, before)
+def _task_sizes(spark: SparkSession) -> dict[str, str]:
+    """Keep every core busy with a batch that is small by a cluster's standards.
+
+    It would otherwise be merged into one task that opens hundreds of files in turn, and on one
+    machine even its hottest folder would stay below the size at which folders are split.
+    """
+    sizes = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+    if is_single_machine(spark):
+        sizes["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "8m"
+    return sizes
 
 
 def _parse_partition(path: str) -> dict[str, str | None]:

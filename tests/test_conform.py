@@ -6,7 +6,7 @@ import pytest
 from loadbay import ColumnRules, LoadWindow
 from loadbay.functions.dialects import TypeConversion
 from loadbay.functions.names import as_schema
-from loadbay.operators.conform import apply_rules, cast_to_dialect, conform
+from loadbay.operators.conform import apply_rules, cast_to_dialect, conform, type_cells
 from loadbay.operators.rejects import REJECT_REASON, report_counts
 from tests.support import at, rows_of
 
@@ -104,6 +104,20 @@ def test_types_between_dialects(spark, conversion, expected):
     assert [field.dataType.simpleString() for field in converted] == expected.split()
 
 
+def test_the_target_types_the_cells_of_an_upload(frame):
+    target = "id bigint, share double, rules map<string,int>, code string, untouched int"
+    cells = [("1", "0.5", '{"a": 1}', "007"), ("2", "", None, ""), ("3.5", "1", "{", "x")]
+    typed = type_cells(frame("ID string, share string, rules string, code string", cells), target)
+    assert rows_of(typed, "id", "share", "rules.a", "code", REJECT_REASON) == [
+        (None, 1.0, None, "x", "id does not fit bigint; rules does not fit map<string,int>"),
+        (1, 0.5, 1, "007", None),
+        (2, None, None, None, None),
+    ]
+    assert "untouched" not in typed.columns
+    with pytest.raises(ValueError, match="no such columns: typo"):
+        type_cells(frame("typo string"), target)
+
+
 def test_an_unsupported_dialect_is_refused():
     with pytest.raises(ValueError, match="unsupported target type 'mongo'"):
         TypeConversion("mysql", "mongo")

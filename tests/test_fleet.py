@@ -182,6 +182,6 @@ def test_a_night_restarts_after_the_last_recorded_wave(warehouse, night, monkeyp
     assert values_of(warehouse.table("store").read(), "task_id") == [1, 2]
 
 
-def test_a_failed_wave_is_retried(night, monkeypatch):
+def test_a_failed_wave_is_retried_even_if_its_source_is_empty(night, monkeypatch):
     monkeypatch.setattr(Table, "append", failing_calls(Table.append, {1}))
-    assert night([task(1)], retries=1) == [(1, 0, "success", 1)]
+    assert night([task(1, source_db="empty")], retries=1) == [(1, 0, "success", 0)]

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 
 from loadbay import DatedShardRule, LoadWindow, NumberRange, ShardRule
 from loadbay.operators.conform import union_shards
-from loadbay.sources import FolderShards, LabelledShards, ShardedSource
+from loadbay.sources import Dataset, FolderShards, LabelledShards, ShardedSource, WarehouseSource
 from tests.support import at, plan_of, rows_of, values_of
 
 FULL = LoadWindow.full("20240131")
@@ -94,14 +94,23 @@ def test_shard_folders_are_read_in_one_scan(spark, frame, tmp_path):
 
     def read(last):
         rule = ShardRule("d", "t", tables=NumberRange(0, last))
-        return ShardedSource(FolderShards(str(tmp_path), schema), rule).read(spark, FULL)
+        store = FolderShards(str(tmp_path), schema, labelled=True)
+        return ShardedSource(store, rule).read(spark, FULL)
 
-    assert values_of(read(last=2), "id") == [1, 1]
-    assert "Union" not in plan_of(read(last=2))
+    rows = read(last=2)
+    assert rows_of(rows, "db_name", "table_name", "id") == [("d", "t_0", 1), ("d", "t_1", 1)]
+    assert "Union" not in plan_of(rows)
     with pytest.raises(AnalysisException, match="t_3"):
         read(last=3)
 
 
+def test_unpartitioned_warehouse_shards_are_read_by_their_prefix(spark, frame, tmp_path):
+    for number, name in enumerate(["t_0", "t_old", "other"]):
+        frame("id int", [(number,)]).write.orc(f"{tmp_path}/{name}")
+    source = WarehouseSource(Dataset("orc", f"{tmp_path}/t*", "id int"), partition_column=None)
+    assert values_of(source.read(spark, LoadWindow.daily("20240131")), "id") == [0, 1]
+
+
 def test_uneven_shards_are_combined_by_name_in_the_wider_type(frame):
     combined = union_shards(
         [

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 
 from loadbay import ColumnRules, LoadWindow, SyncTask, run_stages, run_task
 from loadbay.functions.dialects import TypeConversion
@@ -104,6 +105,19 @@ def test_a_failed_write_is_recorded_raised_and_tried_again(warehouse, task, targ
     assert values_of(target.read(), "id") == [2, 3]
 
 
+def test_a_task_lost_halfway_doubles_neither_rows_nor_counts(spark, warehouse, task, target):
+    def die_once(chunks):
+        yield from chunks
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("simulated loss of an executor")
+
+    rows = spark.range(50_000, numPartitions=2).mapInArrow(die_once, "id bigint")
+    flaky = replace(task, source=TransformedSource(task.source, lambda *_: rows))
+
+    assert run_task(flaky, WEDNESDAY, warehouse) == RunResult(rows_read=50_000)
+    assert values_of(target.read(), "id") == list(range(50_000))
+
+
 def test_a_missing_source_is_recorded_as_a_failure(warehouse, task, tmp_path):
     missing = TableSource(Dataset("parquet", str(tmp_path / "absent"), SCHEMA))
     with pytest.raises(Exception, match="absent"):
