@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.times import load_day, wall_clock
 from loadbay.operators.runs import in_state, run_seconds, timed_successes
 from loadbay.plans import RUN_KEY, LoadMode, RunState
+from loadbay.session import single_row
 from loadbay.warehouse import Table
 from loadbay.workspace import checkpoint
 
@@ -86,10 +87,8 @@ def predict_failures(
     areas = roc_areas(scored, "failed", ["risk", "baseline"])
     log.info("area under the ROC curve: model %s, baseline %s", areas["risk"], areas["baseline"])
     figures = weights | {"model_auc": areas["risk"], "baseline_auc": areas["baseline"]}
-    summary = loads.sparkSession.range(1, numPartitions=1).select(
-        *(F.lit(value).cast("double").alias(name) for name, value in figures.items())
-    )
-    model.create(summary.schema).overwrite(summary)
+    model.create(", ".join(f"{name} double" for name in figures))
+    model.overwrite(single_row(model.spark, **figures))
     return scored.select("task_id", "partition_date", "failed", "risk")
 
 

@@ -23,6 +23,7 @@ from loadbay.plans import (
     Source,
     SyncTask,
 )
+from loadbay.session import single_row
 from loadbay.sinks import WarehouseSink, WriteMode
 from loadbay.sources import CollectionSource, SearchIndexSource
 from loadbay.warehouse import Quarantine, Table, Warehouse
@@ -93,7 +94,8 @@ def ingest_text_partitions(
     """
     checked = parse_lines(lines, schema, separator)
     good, bad = rejects.accepted(checked), checkpoint(rejects.rejected(checked))
-    labels = F.explode(F.lit(list(expected)).cast("array<string>")).alias(PARTITION_COLUMN)
+    labels = F.explode(F.lit(list(expected)).cast("array<string>"))
+    announced = single_row(warehouse.spark, partition_date=labels)
 
     def tally(rows: DataFrame, read: int, failed: int) -> DataFrame:
         return rows.select(PARTITION_COLUMN, F.lit(read).alias("read"), F.lit(failed).alias("bad"))
@@ -101,10 +103,10 @@ def ingest_text_partitions(
     runs = checkpoint(
         tally(lines, read=1, failed=0)
         .union(tally(bad, read=0, failed=1))
-        .union(tally(warehouse.spark.range(1).select(labels), read=0, failed=0))
+        .union(tally(announced, read=0, failed=0))
         .groupBy(PARTITION_COLUMN)
         .agg(F.sum("read").alias("numrows"), F.sum("bad").alias("failed_rows"))
-        .withColumn("task_id", F.lit(task_id).cast("bigint"))
+        .withColumn("task_id", F.lit(task_id))
         .withColumn("execute_way", F.lit(LoadMode.DAILY))
     )
     with warehouse.ledger.attempts(runs) as started:

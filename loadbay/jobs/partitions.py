@@ -21,6 +21,7 @@ from loadbay.plans import (
     UpdateClock,
 )
 from loadbay.plans.window import NIGHTLY_START, ONE_DAY, days_until, format_label, parse_label
+from loadbay.session import single_row
 from loadbay.warehouse import RunStore, Table, Warehouse
 
 
@@ -60,11 +61,8 @@ def catch_up(
 
     for labels in batched(pending, days_per_pass):
         rows = daily_load_rows(source, clock, labels)
-        runs = warehouse.spark.range(1, numPartitions=1).select(
-            F.lit(task_id).cast("bigint").alias("task_id"),
-            F.explode(F.lit(list(labels))).alias(PARTITION_COLUMN),
-            F.lit(LoadMode.DAILY).alias("execute_way"),
-        )
+        run = single_row(warehouse.spark, task_id=task_id, execute_way=LoadMode.DAILY)
+        runs = run.withColumn(PARTITION_COLUMN, F.explode(F.lit(list(labels))))
         target.create(rows.schema, [PARTITION_COLUMN])
         RunStore(target, {PARTITION_COLUMN: labels}).load(warehouse.ledger, runs, rows)
     return pending

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.functions.names import column
-from loadbay.functions.text import json_text
 
 log = logging.getLogger(__name__)
 
@@ -41,11 +40,10 @@ def without_bookkeeping(rows: DataFrame) -> DataFrame:
 
 
 def with_source_record(rows: DataFrame) -> DataFrame:
-    """Remember each row as it was read. The JSON is only ever computed for rejected rows."""
+    """Remember each row as it was read. Spark prunes this wherever rejects aren't stored."""
     if SOURCE_RECORD in rows.columns:
         return rows
-    record = F.struct(*map(column, data_schema(rows).names))
-    return rows.withColumn(SOURCE_RECORD, json_text(record))
+    return rows.withColumn(SOURCE_RECORD, F.struct(*map(column, data_schema(rows).names)))
 
 
 def reject(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:

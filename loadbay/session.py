@@ -1,6 +1,6 @@
-"""Spark sessions for the command line and for work on one machine.
+"""Building Spark sessions, and small helpers around them.
 
-The library itself never builds a session and runs in any that it is given.
+Only the command line builds a session. The rest of the library runs in any that it is given.
 """
 
 from __future__ import annotations
@@ -8,13 +8,15 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the Python line behind every expression makes plans four times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -35,6 +37,11 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return build_session({**local_settings, **(settings or {})})
 
 
+def single_row(spark: SparkSession, **values: object) -> DataFrame:
+    """Return one row of constants or expressions. Spark folds it without generating code."""
+    return spark.sql("VALUES (0)").select(*map(F.lit, values.values())).toDF(*values)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Tell a local session from one on a cluster."""
     return spark.sparkContext.master.startswith("local")

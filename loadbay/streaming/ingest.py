@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadbay.operators import rejects
 from loadbay.operators.evaluation import Meter
 from loadbay.plans import PARTITION_COLUMN
+from loadbay.session import single_row
 from loadbay.streaming.files import drain
 from loadbay.warehouse import Warehouse
 
@@ -50,7 +51,7 @@ class StreamIngest:
         if counts["rows_failed"]:
             self._warehouse.quarantine.put(batch, load)
         self.batch_log.drop_partitions([{"load": load}])
-        entry = self.batch_log.row(table_name=self._name, batch_id=batch_id, **counts)
+        entry = single_row(self.table.spark, table_name=self._name, batch_id=batch_id, **counts)
         self.batch_log.append_alongside(entry, load)
 
     def read(self) -> DataFrame:

@@ -21,6 +21,7 @@ from loadbay.operators.runs import (
     last_written,
 )
 from loadbay.plans import RUN_KEY, LoadWindow, RunResult, RunState
+from loadbay.session import single_row
 from loadbay.warehouse.tables import AtomicTable
 
 log = logging.getLogger(__name__)
@@ -95,12 +96,13 @@ class Ledger:
     @contextmanager
     def attempt(self, task_id: int, window: LoadWindow) -> Iterator[RunResult]:
         """Record one run around a block that fills in its counts, or the error that it raises."""
-        run = self._spark.range(1, numPartitions=1).select(
-            F.lit(task_id).cast("bigint").alias("task_id"),
-            F.lit(window.partition_date).alias("partition_date"),
-            F.lit(window.mode).alias("execute_way"),
-            wall_clock(window.start).alias("window_start"),
-            wall_clock(window.end).alias("window_end"),
+        run = single_row(
+            self._spark,
+            task_id=task_id,
+            partition_date=window.partition_date,
+            execute_way=window.mode,
+            window_start=wall_clock(window.start),
+            window_end=wall_clock(window.end),
         )
         result, writer = RunResult(), _task_writer(task_id)
         with self._watch(run, writer) as started:
@@ -154,8 +156,7 @@ class Ledger:
             runs,
             writer,
             executed_state=F.when(failed_rows > 0, RunState.FAIL).otherwise(RunState.SUCCESS),
-            numrows=F.col("numrows").cast("bigint"),
-            failed_rows=failed_rows.cast("bigint"),
+            failed_rows=failed_rows,
             finished_at=self._now(),
         )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.functions.text import json_text
 from loadbay.operators.rejects import REJECT_REASON, SOURCE_RECORD, can_reject, rejected
 from loadbay.warehouse.tables import Table
 
@@ -27,10 +28,8 @@ class Quarantine:
         """Store the rejected ones among ``checked``, in place of an earlier attempt's."""
         self.clear(load)
         if can_reject(checked):
-            records = rejected(checked).select(
-                F.col(REJECT_REASON).alias("reason"), F.col(SOURCE_RECORD).alias("record")
-            )
-            self._table.append_alongside(records, load)
+            records = rejected(checked).select(REJECT_REASON, json_text(F.col(SOURCE_RECORD)))
+            self._table.append_alongside(records.toDF("reason", "record"), load)
 
     def clear(self, load: str) -> None:
         """Forget what earlier attempts at a load rejected."""

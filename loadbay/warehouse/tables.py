@@ -16,7 +16,6 @@ from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.functions.names import as_schema, column, quote, quote_table, sql_string
@@ -80,11 +79,6 @@ class Table:
             rows = rows.where(column(name) == value)
         return rows
 
-    def row(self, **values: object) -> DataFrame:
-        """Return a single row with these values, in the types of the table's columns."""
-        typed = (F.lit(values[name]).cast(self.schema[name].dataType) for name in values)
-        return self.spark.range(1, numPartitions=1).select(*typed).toDF(*values)
-
     def partitions(self, under: Partition | None = None) -> list[dict[str, str | None]]:
         """List the catalog's partitions, or those with the values of ``under``, as text."""
         clause = _partition_clause(under or {})
@@ -124,7 +118,8 @@ class Table:
         if not re.fullmatch(r"[\w-]+", label, re.ASCII):
             raise ValueError(f"{label!r} cannot name a partition folder")
         (name,) = self.partition_by
-        data = self._in_table_order(rows, without=[name])
+        stored = StructType([field for field in self.schema if field.name != name])
+        data = self._in_table_order(rows, without=[name]).to(stored)
         writer = data.write.mode("append").format(self._description["provider"])
         writer.save(f"{self.location}/{name}={label}")
         clause = _partition_clause({name: label})
@@ -169,14 +164,9 @@ class Table:
     def _in_table_order(self, rows: DataFrame, without: Sequence[str]) -> DataFrame:
         """Select the table's columns by name, with nulls for those that the rows lack."""
         present = {name.lower() for name in rows.columns}
+        names = [name for name in self.schema.names if name not in without]
         return rows.selectExpr(
-            *(
-                quote(field.name)
-                if field.name.lower() in present
-                else f"CAST(NULL AS {field.dataType.simpleString()}) AS {quote(field.name)}"
-                for field in self.schema
-                if field.name not in without
-            )
+            *(quote(name) if name.lower() in present else f"NULL {quote(name)}" for name in names)
         )
 
 

@@ -12,7 +12,7 @@ from loadbay.operators.runs import current_runs
 from loadbay.queries import estimates as queries
 from loadbay.queries import sql
 from loadbay.queries.tables import SCHEMAS, read
-from loadbay.reports.estimates import read_splits
+from loadbay.reports.estimates import partition_keys, read_splits
 from tests.odd_tables import write_odd_tables
 from tests.support import at, data_folder, rows_of, run_sql, values_of
 
@@ -54,6 +54,12 @@ def test_distinct_keys_are_within_five_percent(spark, folder):
         assert estimated[2:] == pytest.approx(counted[2:], rel=0.05)
 
 
+def test_a_load_without_keys_counts_none(frame):
+    changes = frame("partition_date string, k string", [("1", None), ("2", ""), ("3", None)])
+    expected = [("1", 1, 0, 0, 0), ("2", 1, 1, 1, 1), ("3", 1, 0, 0, 1)]
+    assert rows_of(partition_keys(changes, "k", "k")) == expected
+
+
 def test_hot_keys_are_all_found_and_well_counted(spark, folder):
     listed = queries.approx_hot_keys(spark, folder).collect()
     for name in ("firm_eid", "md5_id"):

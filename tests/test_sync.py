@@ -9,11 +9,13 @@ from pyspark import TaskContext
 
 from loadbay import ColumnRules, LoadWindow, SyncTask, run_stages, run_task
 from loadbay.functions.dialects import TypeConversion
-from loadbay.jobs.sync import DependencyNotMet, PartitionConflict, StageFailed
+from loadbay.jobs.sync import DependencyNotMet, PartitionConflict, StageFailed, plan_batch
+from loadbay.operators import rejects
+from loadbay.operators.evaluation import Meter
 from loadbay.plans import RunResult
 from loadbay.sinks import WarehouseSink, WriteMode
 from loadbay.sources import CatalogSource, Dataset, ScriptSource, TableSource, TransformedSource
-from tests.support import at, failing_on_write, rows_of, values_of
+from tests.support import at, failing_on_write, plan_of, rows_of, values_of
 
 SCHEMA = "id bigint, name string, create_time timestamp_ntz"
 ROWS = [(1, "a", at("01-30 08:00")), (2, "b", at("01-31 08:00")), (3, "c", at("01-31 09:00"))]
@@ -152,6 +154,15 @@ def test_rows_that_do_not_fit_are_quarantined_until_corrected(warehouse, stored,
     assert warehouse.quarantine.read().isEmpty()
 
 
+def test_a_load_reads_only_its_window_and_the_targets_columns(spark, task, target):
+    target.create("id int, partition_date string", ["partition_date"])
+    batch = plan_batch(spark, task, WEDNESDAY)
+    plan = plan_of(rejects.accepted(Meter(batch, *rejects.row_counts(batch)).rows))
+    assert "GreaterThanOrEqual(create_time,2024-01-31T00:00)" in plan
+    assert "ReadSchema: struct<id:bigint,create_time:timestamp_ntz>" in plan
+    assert "Exchange" not in plan
+
+
 def test_a_missing_target_is_derived_with_comments(warehouse, stored, target):
     source = stored("n int COMMENT 'the guest\\'s nights', secret string", [(1, "x")])
     task = SyncTask(
