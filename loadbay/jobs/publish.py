@@ -14,7 +14,7 @@ from loadbay.operators import rejects
 from loadbay.operators.evaluation import Meter
 from loadbay.operators.merge import MERGE_ACTION, MERGE_ACTIONS, apply_changes, update_columns
 from loadbay.operators.references import Reference, resolve_reference
-from loadbay.operators.versions import Versioning, latest_per_key
+from loadbay.operators.versions import Versioning, latest_per_key, newest
 from loadbay.plans import (
     PARTITION_COLUMN,
     SYNC_TIME_COLUMN,
@@ -56,7 +56,8 @@ def merge_changes(
     """
     action = F.col(MERGE_ACTION)
     tallies = (F.count_if(action == name).alias(name) for name in MERGE_ACTIONS)
-    meter = Meter(apply_changes(target.read(), changes, versioning), *tallies)
+    latest = target.live.co_partition(newest(changes.where(versioning.has_key()), versioning))
+    meter = Meter(apply_changes(target.read(), latest, versioning), *tallies)
     target.replace(meter.rows.where(action != "deleted"))
     counts = meter.read()
     log.info("merged into %s: %s", target.name, counts)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loadbay.functions.names import column
 from loadbay.operators.filters import in_window
-from loadbay.operators.versions import Versioning, has_key, newest
+from loadbay.operators.versions import Versioning, has_key
 from loadbay.plans import LoadWindow, UpdateClock
 
 MERGE_ACTION = "merge_action"
@@ -61,13 +61,12 @@ def update_columns(target: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     )
 
 
-def apply_changes(target: DataFrame, changes: DataFrame, versioning: Versioning) -> DataFrame:
-    """Apply each record's newest change unless the target already holds a later time.
+def apply_changes(target: DataFrame, latest: DataFrame, versioning: Versioning) -> DataFrame:
+    """Apply each record's ``latest`` change, unless the target already holds a later time.
 
     The result has the target's columns and :data:`MERGE_ACTION`. Rows marked ``deleted`` are there
     to be counted and must then be left out.
     """
-    latest = newest(changes.where(versioning.has_key()), versioning)
     needed = dict.fromkeys([*target.columns, versioning.time, versioning.delete_flag])
     old, new = F.col("_old"), F.col("_new")
     old_time, new_time = old[versioning.time], new[versioning.time]

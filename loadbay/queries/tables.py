@@ -8,7 +8,7 @@ from loadbay.operators.runs import current_runs
 from loadbay.operators.versions import Versioning
 from loadbay.plans import PARTITION_COLUMN, NumberRange, ShardRule, UpdateClock
 from loadbay.sources import Dataset
-from loadbay.warehouse import AtomicTable, Ledger, Warehouse
+from loadbay.warehouse import AtomicTable, Buckets, Ledger, Warehouse
 
 # The partition that the queries load unless they say otherwise, and the task they record it under.
 LOAD_DATE = "20240131"
@@ -118,12 +118,19 @@ def stored_ledger(warehouse: Warehouse, data_dir: str) -> Ledger:
     return warehouse.ledger.adopt(read(warehouse.spark, data_dir, "run_events"))
 
 
+def serving_buckets(spark: SparkSession) -> int:
+    """Give a keyed serving table a bucket for every core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def stored_serving_table(
-    warehouse: Warehouse, data_dir: str, schema: str = BRANCH_RECORD
+    warehouse: Warehouse, data_dir: str, schema: str = BRANCH_RECORD, keyed: bool = True
 ) -> AtomicTable:
     """Store ``branch_serving`` in a warehouse, so that loads can change it."""
-    serving = warehouse.atomic_table("branch_serving").create(schema)
-    serving.live.append(read(warehouse.spark, data_dir, "branch_serving"))
+    buckets = Buckets(BRANCH_VERSIONS.keys, serving_buckets(warehouse.spark)) if keyed else None
+    serving = warehouse.atomic_table("branch_serving").create(schema, buckets=buckets)
+    contents = serving.live
+    contents.append(contents.co_partition(read(warehouse.spark, data_dir, "branch_serving")))
     return serving
 
 

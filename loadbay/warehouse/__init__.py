@@ -4,6 +4,6 @@ from loadbay.warehouse.database import Warehouse
 from loadbay.warehouse.ledger import Ledger
 from loadbay.warehouse.quarantine import Quarantine
 from loadbay.warehouse.run_store import RunStore
-from loadbay.warehouse.tables import AtomicTable, Table
+from loadbay.warehouse.tables import AtomicTable, Buckets, Table
 
-__all__ = ["AtomicTable", "Ledger", "Quarantine", "RunStore", "Table", "Warehouse"]
+__all__ = ["AtomicTable", "Buckets", "Ledger", "Quarantine", "RunStore", "Table", "Warehouse"]

@@ -12,7 +12,7 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
 from itertools import batched
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,13 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITIONS_PER_STATEMENT = 200
 
 
+class Buckets(NamedTuple):
+    """A table's rows divided by the hash of their key, so that joins on it don't shuffle them."""
+
+    keys: Sequence[str]
+    number: int
+
+
 class Table:
     """A file-based catalog table, ORC unless created otherwise."""
 
@@ -44,6 +51,7 @@ class Table:
         partition_by: Sequence[str] = (),
         file_format: str = "orc",
         options: Mapping[str, str] | None = None,
+        buckets: Buckets | None = None,
     ) -> Table:
         """Create the table, with its column comments. An existing one keeps its definition."""
         columns = as_schema(schema).toNullable().toDDL()
@@ -54,6 +62,9 @@ class Table:
             clauses.append(f"OPTIONS ({', '.join(pairs)})")
         if partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quote, partition_by))})")
+        if buckets:
+            keys = ", ".join(map(quote, buckets.keys))
+            clauses.append(f"CLUSTERED BY ({keys}) INTO {buckets.number} BUCKETS")
         self.spark.sql(" ".join(clauses))
         return self
 
@@ -67,6 +78,12 @@ class Table:
         """The partition columns, outermost first."""
         return self._description.get("partition_columns", [])
 
+    @property
+    def buckets(self) -> Buckets | None:
+        """How the table is bucketed, if it is."""
+        keys = self._description.get("bucket_columns")
+        return Buckets(keys, int(self._description["num_buckets"])) if keys else None
+
     @property
     def location(self) -> str:
         """The folder that holds the table's files."""
@@ -79,6 +96,11 @@ class Table:
             rows = rows.where(column(name) == value)
         return rows
 
+    def co_partition(self, rows: DataFrame) -> DataFrame:
+        """Divide rows as the table's buckets are, if it has any, to join or to write them."""
+        buckets = self.buckets
+        return rows.repartition(buckets.number, *map(column, buckets.keys)) if buckets else rows
+
     def partitions(self, under: Partition | None = None) -> list[dict[str, str | None]]:
         """List the catalog's partitions, or those with the values of ``under``, as text."""
         clause = _partition_clause(under or {})
@@ -96,6 +118,9 @@ class Table:
 
     def overwrite(self, rows: DataFrame, partition: Partition | None = None) -> None:
         """Replace ``partition`` with all the folders below it, or else the whole table."""
+        if self.partition_by and self._description.get("provider") == "hive":
+            # A table in Hive's own format would keep every folder that gets no new rows.
+            self.drop_partitions(self.partitions(partition))
         self._insert("OVERWRITE", rows, partition)
 
     def replace_all(self, rows: DataFrame, partition: Partition | None = None) -> None:
@@ -182,9 +207,14 @@ class AtomicTable:
         self.name = name
         self._sides = (Table(spark, f"{name}__a"), Table(spark, f"{name}__b"))
 
-    def create(self, schema: StructType | str, partition_by: Sequence[str] = ()) -> AtomicTable:
+    def create(
+        self,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
+    ) -> AtomicTable:
         """Create the table empty. An existing one keeps its definition and its rows."""
-        first = self._sides[0].create(schema, partition_by)
+        first = self._sides[0].create(schema, partition_by, buckets=buckets)
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self._view_on(first)}")
         return self
 
@@ -199,13 +229,16 @@ class AtomicTable:
 
     def read(self) -> DataFrame:
         """Read the present contents. They stay readable until the second replacement from now."""
+        # Another process may have written since this session last listed the files.
+        self.spark.catalog.refreshTable(quote_table(self.name))
         return self.spark.table(quote_table(self.name))
 
     def replace(self, rows: DataFrame, partition: Partition | None = None) -> None:
         """Make ``rows`` the table's contents, keeping its definition."""
         live = self.live
         spare = next(side for side in self._sides if side is not live)
-        spare.create(live.schema, live.partition_by).replace_all(rows, partition)
+        spare.create(live.schema, live.partition_by, buckets=live.buckets)
+        spare.replace_all(rows, partition)
         self.spark.sql(f"ALTER VIEW {self._view_on(spare)}")
 
     def _view_on(self, side: Table) -> str:

@@ -1,15 +1,20 @@
 """What keeps jobs alive on a cluster: spread-out hot keys, lean plans and shared storage."""
 
 from collections import Counter
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from loadbay import LoadWindow, Versioning
 from loadbay.jdbc import Database
+from loadbay.jobs.publish import merge_changes, publish_table
 from loadbay.operators.ordering import number_rows, page
 from loadbay.operators.skew import salted_join
 from loadbay.queries import all_queries
+from loadbay.sinks import ServingSink
+from loadbay.sources import TableSource
 from loadbay.warehouse import Warehouse
 from loadbay.workspace import shared_folder
 from tests.support import data_folder, plan_of, rows_of, values_of
@@ -63,6 +68,27 @@ def test_only_a_hot_folder_is_written_by_several_tasks(warehouse, skewed, config
     assert table.read().count() == ROWS
 
 
+@pytest.mark.parametrize("job", ["upsert", "merge_changes"])
+def test_a_merge_does_not_shuffle_a_bucketed_table(spark, warehouse, stored, configure, job):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    schema, versions = "id int, v int, is_delete int", Versioning(["id"], "v")
+    table = warehouse.atomic_table("t")
+    sink = ServingSink(table.name, versioning=versions, buckets=3)
+    first, second = (stored(schema, [(n * v, v, 0) for n in range(500)]) for v in (1, 2))
+    publish_table(warehouse, 1, TableSource(first, None), sink, LoadWindow.daily("20240101"))
+
+    if job == "upsert":
+        publish_table(warehouse, 1, TableSource(second, None), sink, LoadWindow.daily("20240102"))
+    else:
+        merge_changes(table, second.load(spark), versions)
+
+    assert dict(rows_of(table.read(), "id", "v")) == {n * v: v for v in (1, 2) for n in range(500)}
+    # Had the rows been shuffled any other way, a task would have written to several buckets.
+    files = [Path(path).name for path in table.read().inputFiles()]
+    writing_tasks = {name.split("-")[1] for name in files}
+    assert len(files) == len(writing_tasks) <= 6
+
+
 def test_rows_are_numbered_across_many_tasks(skewed, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     order = [F.desc("key"), F.asc("id")]
