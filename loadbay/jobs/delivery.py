@@ -50,10 +50,13 @@ class _Order:
     subscription_id: int
     customer_id: int
     row_filter: str | None
-    partitions: Sequence[str]
+    partitions: list[str]
+
+    def only(self, label: str | None) -> _Order:
+        return replace(self, partitions=[label] if label in self.partitions else [])
 
     def wants_row(self) -> Column:
-        return F.col(PARTITION_COLUMN).isin(*self.partitions) & F.expr(self.row_filter or "true")
+        return F.col(PARTITION_COLUMN).isin(self.partitions) & F.expr(self.row_filter or "true")
 
     def address(self) -> Column:
         return F.struct(
@@ -184,9 +187,7 @@ class Delivery:
             .agg(F.max(PARTITION_COLUMN))
             .collect()
         )
-        return self._fan_out(
-            [replace(o, partitions=[last_with_rows.get(o.subscription_id)]) for o in orders]
-        )
+        return self._fan_out([o.only(last_with_rows.get(o.subscription_id)) for o in orders])
 
     def _fan_out(self, orders: list[_Order]) -> DataFrame:
         wishes = [order.wants_row() for order in orders]

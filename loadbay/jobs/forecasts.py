@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadbay.functions.times import load_day, wall_clock
@@ -104,8 +104,7 @@ def failure_features(events: DataFrame, tasks: DataFrame) -> DataFrame:
         .agg(F.bool_or(in_state(RunState.FAIL)).alias("failed"))
         .join(tasks.select("task_id", "project_id"), "task_id", "left")
     )
-    before = Window.orderBy("partition_date").rowsBetween(Window.unboundedPreceding, -1)
-    in_project, in_task = before.partitionBy("project_id"), before.partitionBy("task_id")
+    in_project, in_task = _earlier_days("project_id"), _earlier_days("task_id")
     project_share = _smoothed(
         F.sum("failures").over(in_project), F.sum("loads").over(in_project), _PRIOR_FAILURE_SHARE
     )
@@ -163,6 +162,11 @@ def _fit_weights(training: DataFrame) -> dict[str, float]:
     return {name: round(float(weight), 6) for name, weight in weights.items()}
 
 
+def _earlier_days(key: str) -> WindowSpec:
+    by_date = Window.partitionBy(key).orderBy("partition_date")
+    return by_date.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _smoothed(failures: Column, loads: Column, prior: Column | float) -> Column:
     """Return a share of failures that starts at ``prior`` and follows the loads as they add up."""
     return (F.zeroifnull(failures) + prior * _PRIOR_LOADS) / (F.zeroifnull(loads) + _PRIOR_LOADS)

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.times import load_label
+from loadbay.jobs.sync import PartitionConflict
 from loadbay.operators.conform import stamp
 from loadbay.operators.filters import filter_window, loading_days
-from loadbay.operators.runs import daily_runs, in_state
+from loadbay.operators.runs import in_state
 from loadbay.plans import (
     PARTITION_COLUMN,
     SYNC_TIME_COLUMN,
@@ -51,13 +52,17 @@ def catch_up(
     """Run the daily loads from ``first`` to ``last`` that have not succeeded, and list them.
 
     The table ends up as if each day had been loaded on its own night, but the source is scanned
-    once per ``days_per_pass`` days. A stop loses at most that pass, which a restart replaces.
+    once per ``days_per_pass`` days. A stop loses at most that pass, which a restart replaces. Like
+    a single load, it refuses to replace a partition that was filled in another mode.
     """
-    succeeded = daily_runs(warehouse.ledger.events(task_id)).where(in_state(RunState.SUCCESS))
-    in_span = succeeded.where(F.col(PARTITION_COLUMN).between(first, last))
-    done = {row[0] for row in in_span.select(PARTITION_COLUMN).collect()}
+    in_span = warehouse.ledger.runs(task_id).where(F.col(PARTITION_COLUMN).between(first, last))
+    succeeded = in_span.where(in_state(RunState.SUCCESS)).select(PARTITION_COLUMN, "execute_way")
+    done = set(succeeded.collect())
     days = days_until(parse_label(first), parse_label(last) + ONE_DAY)
-    pending = [label for label in map(format_label, days) if label not in done]
+    pending = [label for label in map(format_label, days) if (label, LoadMode.DAILY) not in done]
+    taken = sorted({label for label, _ in done}.intersection(pending))
+    if taken:
+        raise PartitionConflict(f"task {task_id} filled {', '.join(taken)} in another mode")
 
     for labels in batched(pending, days_per_pass):
         rows = daily_load_rows(source, clock, labels)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,31 +12,34 @@ from loadbay.functions.times import seconds_between, wall_clock
 from loadbay.operators.skew import salted_join
 from loadbay.plans import RUN_KEY, LoadMode, RunState
 
-RUN_VALUES = (
-    "executed_state",
-    "numrows",
-    "window_start",
-    "window_end",
-    "started_at",
-    "finished_at",
-    "remark",
-)
 RETENTION_DAYS = 30
 
+# Values that reports use together are aggregated together, which is cheaper than one by one and
+# still lets Spark skip the groups that a report doesn't use.
+_FIGURES = ("numrows", "started_at", "finished_at")
+_DETAILS = ("window_start", "window_end", "remark")
 
-def last_written(name: str) -> Column:
+
+def last_written(name: str, group: Sequence[str] = ()) -> Column:
     """Aggregate to the value in the last event, by time and then by id, even if it is null."""
-    return F.max_by(name, F.struct("event_time", "event_id")).alias(name)
+    last = F.max_by(F.struct(*(group or [name])), F.struct("event_time", "event_id"))
+    return last[name].alias(name)
 
 
 def current_runs(events: DataFrame, *extra: Column) -> DataFrame:
     """Give each run the values of its last event, the times of its first and last, and ``extra``.
 
-    Every value is its own aggregate, so Spark reads only those that the caller goes on to use. The
-    same aggregation runs on a stream.
+    Each task reduces its events before the shuffle, so a run with very many is no burden. The same
+    aggregation runs on a stream.
     """
     return events.groupBy(*RUN_KEY).agg(
-        *map(last_written, RUN_VALUES),
+        last_written("executed_state"),
+        last_written("numrows", _FIGURES),
+        last_written("window_start", _DETAILS),
+        last_written("window_end", _DETAILS),
+        last_written("started_at", _FIGURES),
+        last_written("finished_at", _FIGURES),
+        last_written("remark", _DETAILS),
         F.min("event_time").alias("created_at"),
         F.max("event_time").alias("updated_at"),
         *extra,

@@ -18,7 +18,7 @@ ERROR_MARKER = " ERROR "
 def load_outcomes(logs: DataFrame) -> DataFrame:
     """Pull the row counts out of each log and decide whether its run succeeded.
 
-    White space is removed first, as the engines pad their summaries with it. A Spark run is judged
+    White space is removed first, as the engines pad their summaries with it. A Spark run goes
     by its exit code alone. Any other fails with a single failed row, and otherwise succeeds if it
     exited cleanly or only found nothing to read.
     """

@@ -113,7 +113,7 @@ def daily_stats(runs: DataFrame) -> DataFrame:
 
 
 def project_health(projects: DataFrame, tasks: DataFrame, runs: DataFrame, day: str) -> DataFrame:
-    """Judge each active project by the runs that began on ``day``, an ISO date.
+    """Rate each active project by the runs that began on ``day``, an ISO date.
 
     The verdict is ``complete`` with at least as many successes as active tasks. Otherwise it is the
     first that applies of ``running_or_failed``, ``stopped``, ``not_run`` and ``partial``.

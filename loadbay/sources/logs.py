@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 def read_log_archive(spark: SparkSession, root: str) -> DataFrame:
     """Read each ``<root>/<partition_date>/<execute_way>/<name>.log`` whole, as one row.
 
-    Join the result to whatever recorded the runs' ``engine_name`` and ``exit_code`` before judging
-    them. Bytes that are not UTF-8 are replaced, so a damaged log is still read.
+    To decide the runs' outcomes, join the result to whatever recorded their ``engine_name`` and
+    ``exit_code``. Bytes that are not UTF-8 are replaced, so a damaged log is still read.
     """
     files = spark.read.load(root, "binaryFile", pathGlobFilter="*.log", recursiveFileLookup=True)
     folders = F.split("path", "/")

@@ -8,6 +8,7 @@ from loadbay import LoadWindow, SyncTask, UpdateClock, run_stages
 from loadbay.jobs.fleet import backfill_failed, run_scheduled
 from loadbay.jobs.nightly import NightlySync, from_records, to_records
 from loadbay.jobs.partitions import catch_up, drop_partition, replace_partition
+from loadbay.jobs.sync import PartitionConflict
 from loadbay.queries.tables import SCHEMAS
 from loadbay.sinks import WarehouseSink
 from loadbay.sources import TableSource
@@ -110,6 +111,14 @@ def test_a_stopped_catch_up_ends_like_loading_day_by_day(spark, warehouse, store
     assert recorded[0] == recorded[1]
 
 
+def test_a_catch_up_does_not_erase_a_full_load(warehouse, frame):
+    with warehouse.ledger.attempt(1, LoadWindow.full("20240130")):
+        pass
+    source, target = frame(SOURCE, ROWS), warehouse.table("t")
+    with pytest.raises(PartitionConflict, match="20240130"):
+        catch_up(warehouse, 1, source, UpdateClock("update_time"), target, "20240129", "20240131")
+
+
 def test_correcting_partitions_leaves_the_others_files_alone(spark, warehouse, frame):
     schema = "n int, partition_date string"
     table = warehouse.table("t").create(schema, ["partition_date"])
