@@ -23,6 +23,12 @@ from loadbay.reports import deliveries
 from loadbay.sources import WarehouseSource
 from loadbay.warehouse import Warehouse
 
+_IS_DUE = """(is_full_syncing = '1' AND partition_date = full_partition
+    OR is_increment_syncing = '1' AND partition_date >= start_partition_date)"""
+_STATUS_COUNTS = ", ".join(
+    f"count(*) FILTER (exec_status = '{name}') AS {name}" for name in deliveries.DELIVERY_STATUSES
+)
+
 
 def _deliver(spark: SparkSession, data_dir: str, mode: DeliveryMode) -> DataFrame:
     """Serve the change table's subscribers in one mode, and return the copies they end up with."""
@@ -34,8 +40,10 @@ def _deliver(spark: SparkSession, data_dir: str, mode: DeliveryMode) -> DataFram
 
 
 def _delivered_sql(mode: str) -> str:
-    """Select the rows due to subscribers. SQL cannot run a stored condition, so this only knows
-    filters of the form ``province='...'`` and takes any other for invalid."""
+    """Select the rows due to subscribers.
+
+    SQL cannot run a stored condition, so this knows only filters of the form ``province='...'``.
+    """
     return f"""
         SELECT subscription_id, customer_id, {sql.RECORD_COLUMNS}, partition_date
         FROM export_subscriptions JOIN branch_changes ON {_IS_DUE}
@@ -45,13 +53,6 @@ def _delivered_sql(mode: str) -> str:
     """
 
 
-_IS_DUE = """(is_full_syncing = '1' AND partition_date = full_partition
-    OR is_increment_syncing = '1' AND partition_date >= start_partition_date)"""
-_STATUS_COUNTS = ", ".join(
-    f"count(*) FILTER (exec_status = '{name}') AS {name}" for name in deliveries.DELIVERY_STATUSES
-)
-
-
 def deliver_upsert_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the subscribers who keep the last delivered row of each record."""
     return _deliver(spark, data_dir, DeliveryMode.UPSERT)

@@ -18,17 +18,19 @@ from loadbay.warehouse import Warehouse
 pytest.register_assert_rewrite("tests.support")
 
 # The tests run many short jobs, for which the JVM's optimising compiler never pays off.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
     session = local_session(
-        cores=8,
+        cores=2,
         settings={
-            # As on a cluster, a failed task gets another attempt.
+            # Jobs have two tasks a stage but run side by side, and a failed task is tried again.
             "spark.master": "local[8,2]",
+            "spark.default.parallelism": "2",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.checkpoint.dir": str(folder / "shared"),

@@ -47,6 +47,7 @@ SHARDS = [
     *(("stay_3", "booking_7"), ("stay_other", "booking_other"), ("stay_4", "booking_0")),
     *(("agent_east", "booking_web"), ("agent_west", "booking_app"), ("agentx", "booking_web")),
     *(("journal", f"booking_{day}") for day in ("20231231", "20240130", "20240131", "20240201")),
+    *(("journal", f"booking_{day}") for day in ("20240121", "20240122", "20240128", "20240129")),
     *(("archive", f"booking_{month}") for month in ("202311", "202312", "202402")),
     *(("inn", f"booking{end}") for end in ("", "", "_0", "_1", "_2", "_02", "_-1", "_1_1")),
 ]

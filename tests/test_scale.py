@@ -24,15 +24,20 @@ ROWS = 60_000
 
 @pytest.fixture
 def configure(spark):
-    changed = []
+    """Shuffle into eight partitions, and let the test change more settings while it runs."""
+    before = {}
 
     def set_for_this_test(key, value):
-        changed.append(key)
+        before[key] = spark.conf.get(key, None)
         spark.conf.set(key, value)
 
+    set_for_this_test("spark.sql.shuffle.partitions", "8")
     yield set_for_this_test
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
