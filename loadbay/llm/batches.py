@@ -30,12 +30,15 @@ class Words(NamedTuple):
 
 
 def blocks(
-    batches: Iterable[pa.RecordBatch], *texts: str, block_bytes: int = BLOCK_BYTES
+    batches: Iterable[pa.RecordBatch], *names: str, block_bytes: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into blocks with about ``block_bytes`` in the named columns."""
+    """Cut batches between rows into blocks with about ``block_bytes`` in the named columns.
+
+    Those hold no nulls, and either strings or lists, whose elements count as eight bytes.
+    """
     for batch in batches:
         if batch.num_rows:
-            sizes = sum(pc.binary_length(batch[name]).to_numpy().astype(np.int64) for name in texts)
+            sizes = sum(_byte_sizes(batch[name]) for name in names)
             for start, end in runs(np.cumsum(sizes) // block_bytes):
                 yield batch.slice(start, end - start)
 
@@ -136,3 +139,9 @@ def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndar
         return np.zeros(wanted.shape, values.dtype)
     places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return np.where(keys[places] == wanted, values[places], 0)
+
+
+def _byte_sizes(values: pa.Array) -> np.ndarray:
+    if pa.types.is_list(values.type):
+        return 8 * pc.list_value_length(values).to_numpy().astype(np.int64)
+    return pc.binary_length(values).to_numpy().astype(np.int64)

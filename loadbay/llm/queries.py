@@ -8,11 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.llm.extraction import extract_main_text, train_block_classifier
 from loadbay.llm.frames import text_of
+from loadbay.llm.html_examples import labelled_blocks
 from loadbay.llm.mixing import cycling_weights, mix_sources
+from loadbay.llm.near_duplicates import Likeness, near_duplicate_groups
 from loadbay.llm.packing import pack_pieces, packers_for, token_pieces
+from loadbay.llm.search import quantized, top_k_search
 from loadbay.llm.sharding import interleave_shards
-from loadbay.llm.tables import read, tokenizer_path
+from loadbay.llm.suffix_tree import score_texts, train_suffix_tree
+from loadbay.llm.tables import in_fold, read, tokenizer_path
+from loadbay.llm.toxicity import TOXIC_FROM, label_tokens, tag_documents, train_tagger
 
 SHARDS = 16
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
@@ -39,6 +45,40 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a suffix tree learned from six sevenths of them."""
+    docs, held_out = read(spark, data_dir, "documents").select("doc_id", "text"), in_fold(2, 7)
+    tree = train_suffix_tree(docs.where(~held_out))
+    return score_texts(docs, tree).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(tree.train_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of four-word shingles are at least 80% alike."""
+    return near_duplicate_groups(read(spark, data_dir, "documents"), Likeness(shingle_words=4))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity and find its spans, learning from four fifths of the labels."""
+    docs, held_out = read(spark, data_dir, "documents").select("doc_id", "text"), in_fold(0, 5)
+    tagger = train_tagger(label_tokens(docs, read(spark, data_dir, "labels").where(~held_out)))
+    return tag_documents(docs, tagger).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.size("spans").alias("n_spans"),
+        F.to_json("spans").alias("spans"),
+    )
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources by weights 1, 2 and 3 in turn; give the words taken of each document."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text", "source")
@@ -50,3 +90,19 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     pieces = token_pieces(docs, tokenizer_path()).withColumn("ids_crc32", F.crc32("ids"))
     return pack_pieces(pieces.drop("ids"), packers_for(docs))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    classifier = train_block_classifier(labelled_blocks(spark))
+    return extract_main_text(read(spark, data_dir, "pages"), classifier).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, for every twentieth embedding, the 20 others with the highest quantized inner product."""
+    vectors = read(spark, data_dir, "embeddings").select(
+        "vec_id", quantized(F.col("embedding"), 64).alias("vector")
+    )
+    return top_k_search(vectors.where("vec_id % 20 = 0"), vectors, k=20)
