@@ -60,37 +60,11 @@ def fit(
 
     uses = sum(np.bincount(slot, minlength=len(ids) + 1) for slot in slots)
     uses[-1] = np.count_nonzero(tags)
-    fitted = _minimize(loss, 1 / np.sqrt(1 + uses), iterations)
+    fitted = minimize(loss, 1 / np.sqrt(1 + uses), iterations)
     return ids, fitted[:-1], float(fitted[-1])
 
 
-def _filtered(odds: np.ndarray, bonus: np.ndarray) -> np.ndarray:
-    """Return the chance of each token's tag given the tokens up to it: the forward pass."""
-    return _scan(np.ones_like(odds), odds, odds * bonus)
-
-
-def _scan(leave: np.ndarray, enter: np.ndarray, stay: np.ndarray) -> np.ndarray:
-    """Run through transfer matrices ``[[1, enter], [leave, stay]]`` without a loop over tokens.
-
-    Multiplying neighbours halves the chain. Its solution gives every second token, and one more
-    step gives the others.
-    """
-    chances = np.empty(len(enter))
-    if len(enter) > 1:
-        one, two = slice(0, len(enter) - 1, 2), slice(1, None, 2)
-        scale = 1 / (1 + enter[one] * leave[two])
-        chances[two] = _scan(
-            (leave[one] + stay[one] * leave[two]) * scale,
-            (enter[two] + enter[one] * stay[two]) * scale,
-            (leave[one] * enter[two] + stay[one] * stay[two]) * scale,
-        )
-    before = np.concatenate([[0.0], chances[1:-1:2]])
-    tagged = (1 - before) * enter[::2] + before * stay[::2]
-    chances[::2] = tagged / (tagged + 1 - before + before * leave[::2])
-    return chances
-
-
-def _minimize(
+def minimize(
     loss: Callable[[np.ndarray], tuple[float, np.ndarray]], scale: np.ndarray, iterations: int
 ) -> np.ndarray:
     """Minimise a convex function from zero by L-BFGS, with a diagonal preconditioner."""
@@ -115,3 +89,29 @@ def _minimize(
         history.append((step, change))
         reach = step @ change / (change @ (scale * change))
     return point
+
+
+def _filtered(odds: np.ndarray, bonus: np.ndarray) -> np.ndarray:
+    """Return the chance of each token's tag given the tokens up to it: the forward pass."""
+    return _scan(np.ones_like(odds), odds, odds * bonus)
+
+
+def _scan(leave: np.ndarray, enter: np.ndarray, stay: np.ndarray) -> np.ndarray:
+    """Run through transfer matrices ``[[1, enter], [leave, stay]]`` without a loop over tokens.
+
+    Multiplying neighbours halves the chain. Its solution gives every second token, and one more
+    step gives the others.
+    """
+    chances = np.empty(len(enter))
+    if len(enter) > 1:
+        one, two = slice(0, len(enter) - 1, 2), slice(1, None, 2)
+        scale = 1 / (1 + enter[one] * leave[two])
+        chances[two] = _scan(
+            (leave[one] + stay[one] * leave[two]) * scale,
+            (enter[two] + enter[one] * stay[two]) * scale,
+            (leave[one] * enter[two] + stay[one] * stay[two]) * scale,
+        )
+    before = np.concatenate([[0.0], chances[1:-1:2]])
+    tagged = (1 - before) * enter[::2] + before * stay[::2]
+    chances[::2] = tagged / (tagged + 1 - before + before * leave[::2])
+    return chances

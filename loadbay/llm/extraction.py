@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from loadbay.llm.batches import blocks, offsets_of
 from loadbay.llm.frames import text_of
-from loadbay.llm.html_blocks import FEATURES, block_features, text_blocks
+from loadbay.llm.html_blocks import FEATURES, REGION_FEATURES, block_features, text_blocks
+
+_IS_REGION = np.isin(FEATURES, REGION_FEATURES)
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,9 @@ def train_block_classifier(
 ) -> Split | bool:
     """Grow a tree by Gini impurity from a table of block features with a boolean ``is_main``.
 
+    Page regions are split apart first, so that what is learned about word counts and links in one of
+    them never leaks into another.
+
     At most ``max_blocks`` rows are used, drawn by a hash. Rows with a null are ignored. A leaf whose
     labels tie keeps its blocks, so an empty table gives a tree that keeps everything.
     """
@@ -86,6 +91,8 @@ def _grow(features: np.ndarray, labels: np.ndarray, depth: int, min_leaf: int) -
     right, right_positives = total - left, positives - left_positives
     impurity = positives - left_positives**2 / left - right_positives**2 / right
     impurity[(values[:-1] == values[1:]) | (np.minimum(left, right) < min_leaf)] = np.inf
+    if np.isfinite(impurity[:, _IS_REGION]).any():
+        impurity[:, ~_IS_REGION] = np.inf
     place, feature = np.unravel_index(impurity.argmin(), impurity.shape)
     if impurity[place, feature] == np.inf:
         return majority

@@ -6,12 +6,12 @@ Fast and Accurate Minwise Hashing" (2017), and Li and König, "b-Bit Minwise Has
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadbay.functions.arrays import bind
 from loadbay.llm.frames import WORD, text_of
 
 
@@ -41,8 +41,8 @@ class Fingerprinter:
     def fingerprint(self, text: Column) -> Column:
         """Return the packed fingerprint of a whole text."""
         words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
-        hashes = F.sort_array(_once(words, self._shingle_hashes))
-        return _once(_once(_once(hashes, self._bin_minima), self._densified), self._packed)
+        hashes = F.sort_array(bind(words, self._shingle_hashes))
+        return bind(bind(bind(hashes, self._bin_minima), self._densified), self._packed)
 
     def likeness(self, left: Column, right: Column) -> Column:
         """Estimate the Jaccard similarity of two texts from their fingerprints, from 0 to 1.
@@ -56,7 +56,7 @@ class Fingerprinter:
             lambda total, count: total + count,
         )
         corrected = 1 - unequal / (self.bins * (1 - 2.0**-self.bits))
-        return _once(corrected, lambda value: F.when(value < 0, 0.0).otherwise(value))
+        return bind(corrected, lambda value: F.when(value < 0, 0.0).otherwise(value))
 
     def _shingle_hashes(self, words: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - self.shingle_words, F.lit(0)))
@@ -75,7 +75,7 @@ class Fingerprinter:
         minima = F.filter(
             hashes, lambda value, at: ~self._bin(value).eqNullSafe(self._bin(F.get(hashes, at - 1)))
         )
-        return _once(minima, lambda least: F.map_from_arrays(F.transform(least, self._bin), least))
+        return bind(minima, lambda least: F.map_from_arrays(F.transform(least, self._bin), least))
 
     def _densified(self, minima: Column) -> Column:
         """Give every bin a value, an empty one that of the first filled bin that it probes.
@@ -130,8 +130,3 @@ def as_hex(fingerprint: Column) -> Column:
     """Write a packed fingerprint as lower-case hex digits."""
     digits = F.transform(fingerprint, lambda word: F.lpad(F.hex(word), 16, "0"))
     return F.lower(F.array_join(digits, ""))
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once for a row, however often ``use`` reads it inside its lambdas."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]

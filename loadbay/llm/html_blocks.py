@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+REGION_FEATURES = ("in_furniture", "in_content", "outside_content")
 FEATURES = (
     "words",
     "link_density",
@@ -22,9 +23,7 @@ FEATURES = (
     "next_words",
     "next_link_density",
     "is_heading",
-    "in_furniture",
-    "in_content",
-    "outside_content",
+    *REGION_FEATURES,
 )
 
 # HTML elements by the part that they play here.

@@ -19,7 +19,7 @@ _TEASERS = "<div><a href=a>{-9}</a></div><div><a href=b>{-12}</a> {-2}</div><div
 _COMMENTS = "<div class=comments><h3>{-2}</h3><p>{-3}<p>{-45}<p>{-3}<p>{-120}<p>{-20}</div>"
 _BODIES = (
     "<h1>{+7}</h1><p>{+70}<p>{+45} <a href=a>{+3}</a><p>{+5}<p>{+110}<h2>{+4}</h2><p>{+60}",
-    "<h1>{+5}</h1><p>{+90}<ul><li>{+8}<li>{+10}</ul><p>{+50}<p>{+12}",
+    "<h1>{+2}</h1><p>{+90}<ul><li>{+8}<li>{+10}</ul><p>{+50}<p>{+12}",
     "<h1>{+9}</h1><p>{+150}",
     "<p>{+60}<p>{+35}<blockquote>{+25}</blockquote><p>{+40}",
 )
@@ -40,6 +40,8 @@ _PLAIN_LAYOUTS = (
     "<table><tr><td>MENU<td>BODY<td>TEASERS</table><p>{-5} <a href=a>{-4}</a>",
     "MENU<div>{-4}</div>MENU<div>BODY</div>MENU<h3>{-2}</h3>TEASERS COMMENTS",
     "<nav>MENU</nav>BODY<div class=sidebar><p>{-55}</div><footer>{-14}</footer>",
+    "<header><h1>{-2}</h1><p>{-30}</header><div class=notice><p>{-12}<p>{-60}</div>BODYMENU",
+    "MENU<div class=ad>{-16}</div>BODY<aside><h2>{-4}</h2><p>{-35}<p>{-80}</aside>",
 )
 
 _MAIN_WORD, _BOILERPLATE_WORD = "main", "boilerplate"

@@ -18,7 +18,7 @@ from loadbay.llm.search import quantized, top_k_search
 from loadbay.llm.sharding import interleave_shards
 from loadbay.llm.suffix_tree import score_texts, train_suffix_tree
 from loadbay.llm.tables import in_fold, read, tokenizer_path
-from loadbay.llm.toxicity import TOXIC_FROM, label_tokens, tag_documents, train_tagger
+from loadbay.llm.toxicity import TOXIC_FROM, tag_documents, train_from_documents
 
 SHARDS = 16
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
@@ -60,6 +60,26 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+UNIGRAM_SCORES_SQL = r"""
+    WITH texts AS (
+        SELECT doc_id, coalesce(crc32(doc_id::varchar) % 7 = 2, false) AS held_out,
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+                AS text
+        FROM documents
+    ),
+    tokens AS (
+        SELECT doc_id, held_out,
+            unnest(list_append(regexp_extract_all(text, '[^\x20\x09-\x0D]+'), ' ')) AS token
+        FROM texts
+    ),
+    counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token)
+    SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
+        (SELECT sum(c)::bigint FROM counts) AS train_tokens,
+        sum(log10((coalesce(c, 0) + 1) / (SELECT sum(c) + count(*) + 1 FROM counts))) AS base_score
+    FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out
+"""
+
+
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of four-word shingles are at least 80% alike."""
     return near_duplicate_groups(read(spark, data_dir, "documents"), Likeness(shingle_words=4))
@@ -68,7 +88,7 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity and find its spans, learning from four fifths of the labels."""
     docs, held_out = read(spark, data_dir, "documents").select("doc_id", "text"), in_fold(0, 5)
-    tagger = train_tagger(label_tokens(docs, read(spark, data_dir, "labels").where(~held_out)))
+    tagger = train_from_documents(docs, read(spark, data_dir, "labels").where(~held_out))
     return tag_documents(docs, tagger).select(
         "doc_id",
         held_out.alias("held_out"),
@@ -85,6 +105,13 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHT_CYCLE)).usage()
 
 
+SOURCE_SIZES_SQL = r"""
+    SELECT doc_id, len(regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')) AS size,
+        (sum(size) OVER (PARTITION BY source))::bigint AS source_size
+    FROM documents
+"""
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens; give each piece's checksum and place."""
     docs = read(spark, data_dir, "documents")
@@ -106,3 +133,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         "vec_id", quantized(F.col("embedding"), 64).alias("vector")
     )
     return top_k_search(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+NEAREST_VECTORS_SQL = """
+    WITH vectors AS (
+        SELECT vec_id, [floor(64 * x::double) FOR x IN embedding] AS vector FROM embeddings
+        WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+    ),
+    scored AS (
+        SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::bigint AS score
+        FROM vectors q JOIN vectors v ON v.vec_id <> q.vec_id WHERE q.vec_id % 20 = 0
+    )
+    SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank,
+        vec_id, score
+    FROM scored QUALIFY rank <= 20
+"""

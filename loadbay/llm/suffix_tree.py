@@ -43,14 +43,15 @@ from loadbay.llm.frames import (
     text_of,
 )
 
+# The shares tried for a state's own counts when they are mixed with its parent's distribution.
+OWN_SHARES = np.array([0.01, 0.03, 0.06, 0.12, 0.2, 0.3, 0.45, 0.6, 0.75, 0.88, 0.95, 0.99])
+
 _ROOT = 0
 # The token that ends a text. As a context it stands for the start of one.
 _BOUNDARY = np.uint64(1)
 _COUNTING_BLOCK_BYTES = 4 << 20
 _TOKENS_PER_SHARD = 4_000_000
 _MIN_CONTEXT_COUNT = 8
-# The shares tried for a state's own counts when they are mixed with its parent's distribution.
-_OWN_SHARES = np.array([0.01, 0.03, 0.06, 0.12, 0.2, 0.3, 0.45, 0.6, 0.75, 0.88, 0.95, 0.99])
 
 
 @dataclass(frozen=True)
@@ -158,9 +159,9 @@ def train_suffix_tree(
     for level in range(max_depth):
         is_tested = is_frequent & (np.count_nonzero(states.suffixes, axis=0) == level + 1)
         gains = _held_out_gains(followers, states, is_tested)
-        needed = np.maximum(min_divergence * totals, math.log(len(totals)))
+        needed = np.maximum(min_divergence * totals, math.log(max_depth / min_context_share))
         is_retained = is_tested & (gains.max(axis=1) >= needed)
-        shares = np.where(is_retained, _OWN_SHARES[gains.argmax(axis=1)], states.own_shares)
+        shares = np.where(is_retained, OWN_SHARES[gains.argmax(axis=1)], states.own_shares)
         states = replace(states, own_shares=shares)
     return SuffixTree(states, followers)
 
@@ -346,9 +347,9 @@ def _held_out_gains(followers: DataFrame, tree: States, is_tested: np.ndarray) -
         words, states, counts = part.words[at], part.states[at], part.counts[at]
         inherited = part.chance(words, states, left_out=1)
         ratio = (counts - 1) / (tree.totals[states] - 1) / inherited
-        return states, [counts * np.log1p(share * (ratio - 1)) for share in _OWN_SHARES]
+        return states, [counts * np.log1p(share * (ratio - 1)) for share in OWN_SHARES]
 
-    return _sum_per_state(followers, tree, len(_OWN_SHARES), terms)
+    return _sum_per_state(followers, tree, len(OWN_SHARES), terms)
 
 
 def _score_common_tokens(texts: DataFrame, model: SuffixTree, share: float) -> DataFrame:

@@ -1,15 +1,15 @@
 """Tagging toxic spans with a linear-chain conditional random field.
 
-:func:`train_tagger` learns from labelled tokens. Where only whole documents are labelled,
-:func:`label_tokens` derives such tokens first. :func:`tag_documents` then scores any corpus in one
-pass without a shuffle. A token is a run of letters and digits.
+:func:`train_tagger` learns from labelled tokens, and :func:`train_from_documents` from labels on
+whole documents. :func:`tag_documents` then scores any corpus in one pass without a shuffle. A token
+is a run of letters and digits.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +38,13 @@ from loadbay.llm.frames import broadcast_if_few, stored, text_of, unpacked
 TOXIC_FROM = 0.5
 
 _FEATURE_BITS = 22
-_PREFIX_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(3, 9)
 _WINDOW_TOKENS = 16
-_TAGS = "score double, spans array<struct<start: long, end: long, score: double>>"
+_AGGREGATION_PENALTY = 0.1
+_TAGS = """
+    tokens long, expected double, highest double,
+    spans array<struct<start: long, end: long, score: double>>
+"""
 
 
 @dataclass(frozen=True)
@@ -48,29 +52,26 @@ class SpanTagger:
     """A trained field: weights of hashed token features, and the coupling of neighbouring tags.
 
     One without features, as when there was no toxic token to learn from, tags nothing.
+    ``aggregation`` weighs a document's marginals into its score; without it, the highest decides.
     """
 
     features: np.ndarray
     weights: np.ndarray
     coupling: float
+    aggregation: tuple[float, ...] | None = None
 
 
-def label_tokens(
+def train_from_documents(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 40_000,
-    min_purity: float = 0.75,
     doc_id: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
-) -> DataFrame:
-    """Turn documents labelled 0 or 1 into short windows of ``tokens`` with boolean ``tags``.
+) -> SpanTagger:
+    """Derive token labels from documents labelled 0 or 1, fit the field, and calibrate its score.
 
     At most ``max_documents`` labels are used, up to half from each class, drawn by a hash of the id.
-    A token is tagged if its document is toxic and its word is a marker: one that has at least
-    ``min_purity`` of its uses in toxic documents, and too many for chance. Uses between the same two
-    neighbours count once there, so the innocent words of a much copied text don't become markers.
-
     Null labels and ids are ignored, and of several labels for one id the highest holds.
     """
     verdicts = (
@@ -85,15 +86,26 @@ def label_tokens(
     )
     chosen = broadcast_if_few(stored(toxic.union(clean), "chosen_labels"))
     texts = docs.select(column(doc_id).alias("doc_id"), text_of(text).alias("text"))
-    sample = stored(texts.join(chosen, "doc_id").select("text", "toxic"), "labelled_texts")
+    sample = stored(texts.join(chosen, "doc_id").select("text", "toxic").distinct(), "labelled_texts")
+    return calibrate(train_tagger(label_tokens(sample)), sample, max_documents)
+
+
+def label_tokens(sample: DataFrame, min_purity: float = 0.75) -> DataFrame:
+    """Cut a bounded table of ``text`` and ``toxic`` into short windows of ``tokens`` and ``tags``.
+
+    A token is tagged if its document is toxic and its word, or a stem that the word extends, is a
+    marker: one that has at least ``min_purity`` of its uses in toxic documents, and too many for
+    chance. Uses between the same two neighbours count once there, so the innocent words of a much
+    copied text don't become markers.
+    """
     markers = _marker_words(sample, min_purity)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             words = _tokens(block["text"])
             owners = owners_of(words.offsets)
-            is_marker = np.isin(hash_strings(words.vocabulary), markers)[words.codes]
-            tags = is_marker & block["toxic"].to_numpy(zero_copy_only=False)[owners]
+            is_marker = pc.is_in(words.vocabulary, markers).to_numpy(zero_copy_only=False)
+            tags = is_marker[words.codes] & block["toxic"].to_numpy(zero_copy_only=False)[owners]
             places = np.arange(len(owners)) - words.offsets[owners]
             cuts = np.append(np.flatnonzero(places % _WINDOW_TOKENS == 0), len(owners))
             tokens = words.vocabulary.cast(pa.string()).take(words.codes)
@@ -132,19 +144,63 @@ def train_tagger(
     return SpanTagger(*crf.fit(features, tags, is_first, penalty, iterations))
 
 
+def calibrate(tagger: SpanTagger, sample: DataFrame, max_documents: int = 40_000) -> SpanTagger:
+    """Learn from at most ``max_documents`` rows of ``text`` and ``toxic`` what marginals add up to.
+
+    A stray rude word in a long text may or may not make it toxic; the labels decide. The fit is a
+    logistic regression on the highest marginal, their sum and their density.
+    """
+    summaries = sample.select("toxic", _tagging(tagger)("text").alias("tags"))
+    evidence = summaries.select("toxic", F.array(*_evidence(F.col("tags"))).alias("evidence"))
+    table = evidence.orderBy(F.xxhash64("toxic", "evidence")).limit(max_documents).toArrow()
+    labels = table["toxic"].to_numpy()
+    if not len(tagger.features) or labels.all() or not labels.any():
+        return tagger
+    inputs = pc.list_flatten(table["evidence"]).to_numpy().reshape(len(labels), -1)
+
+    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        log_odds = inputs @ weights
+        surprise = np.logaddexp(0, log_odds)
+        errors = np.exp(log_odds - surprise) - labels
+        value = (surprise - labels * log_odds).sum() + _AGGREGATION_PENALTY * (weights @ weights) / 2
+        return value, errors @ inputs + _AGGREGATION_PENALTY * weights
+
+    weights = crf.minimize(loss, np.ones(inputs.shape[1]), iterations=200)
+    return replace(tagger, aggregation=tuple(weights.tolist()))
+
+
 def tag_documents(docs: DataFrame, tagger: SpanTagger, text: str = "text") -> DataFrame:
     """Add each document's ``score`` from 0 to 1 and its offending ``spans``.
 
-    Forward-backward over the whole text gives every token its chance of being toxic. The score is
-    the highest of them, so neither does clean text dilute an offence nor does length add up to one.
-    A span is a run of tokens with a chance of a half or more, from code point ``start`` up to
-    ``end``, with its own highest chance.
+    Forward-backward over the whole text gives every token its chance of being toxic, and the
+    tagger's aggregation turns those into the score. A span is a run of tokens with a chance of a half
+    or more, from code point ``start`` up to ``end``, with its own highest chance.
 
     A null, empty or wordless text scores 0 and has no spans. Every row is scored by its text alone,
     repeated ones too. An empty table stays empty.
     """
+    tagged = docs.select(F.struct("*").alias("row"), _tagging(tagger)(text_of(text)).alias("tags"))
+    tags = F.col("tags")
+    score = tags["highest"]
+    if tagger.aggregation:
+        log_odds = sum(value * weight for value, weight in zip(_evidence(tags), tagger.aggregation))
+        score = F.when(tags["tokens"] > 0, 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
+    return unpacked(tagged, score=score, spans=tags["spans"])
+
+
+def drop_toxic(docs: DataFrame, tagger: SpanTagger, text: str = "text") -> DataFrame:
+    """Keep, unchanged, the rows that score below a half."""
     rows = docs.select(F.struct("*").alias("row"), text_of(text).alias("text"))
+    return unpacked(tag_documents(rows, tagger).where(F.col("score") < TOXIC_FROM))
+
 
+def _evidence(tags: Column) -> list[Column]:
+    """Sum marginals up. Density is per thousand tokens, with a hundred added to calm short texts."""
+    density = 1000 * tags["expected"] / (tags["tokens"] + 100)
+    return [F.lit(1.0), tags["highest"], F.log1p(tags["expected"]), F.log1p(density)]
+
+
+def _tagging(tagger: SpanTagger) -> Callable[[Column | str], Column]:
     @F.arrow_udf(StructType.fromDDL(_TAGS))
     def tag(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights = np.zeros(1 << _FEATURE_BITS, np.float32)
@@ -153,14 +209,8 @@ def tag_documents(docs: DataFrame, tagger: SpanTagger, text: str = "text") -> Da
             parts = blocks([pa.record_batch({"text": batch})], "text")
             yield pa.concat_arrays([_tagged(part["text"], weights, tagger) for part in parts])
 
-    tagged = rows.select("row", tag("text").alias("tags"))
-    return unpacked(tagged, score=F.col("tags.score"), spans=F.col("tags.spans"))
-
-
-def drop_toxic(docs: DataFrame, tagger: SpanTagger, text: str = "text") -> DataFrame:
-    """Keep, unchanged, the rows that score below a half."""
-    rows = docs.select(F.struct("*").alias("row"), text_of(text).alias("text"))
-    return unpacked(tag_documents(rows, tagger).where(F.col("score") < TOXIC_FROM))
+    # This keeps the optimizer from tagging a text again for a filter on its score.
+    return tag.asNondeterministic()
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -176,16 +226,19 @@ def _normalized(words: pa.Array) -> pa.Array:
 def _features(
     vocabulary: pa.Array, codes: np.ndarray, is_first: np.ndarray
 ) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Describe each token by a constant, its word and that word's prefixes, and its neighbours.
+    """Describe each token by a constant, its word and that word's stems, and its neighbours.
 
     Each entry is a table of feature ids, with a column per distinct word, and every token's column.
     """
-    whole = hash_strings(vocabulary)
-    prefixes = [hash_strings(pc.utf8_slice_codeunits(vocabulary, 0, n)) for n in _PREFIX_LENGTHS]
+    whole, lengths = hash_strings(vocabulary), pc.utf8_length(vocabulary).to_numpy()
+    stems = []
+    for length in _STEM_LENGTHS:
+        cut = pc.utf8_slice_codeunits(vocabulary, 0, length).dictionary_encode()
+        stems.append(hash_strings(cut.dictionary)[cut.indices.to_numpy()] + (lengths > length))
     edge = len(vocabulary)
     with_edge = np.append(whole, np.uint64(0))
     slots = [
-        ([np.zeros_like(whole), whole, *prefixes], codes),
+        ([np.zeros_like(whole), whole, *stems], codes),
         ([with_edge], np.where(is_first, edge, np.roll(codes, 1))),
         ([with_edge], np.where(np.roll(is_first, -1), edge, np.roll(codes, -1))),
     ]
@@ -228,51 +281,70 @@ def _tagged(texts: pa.Array, weights: np.ndarray, tagger: SpanTagger) -> pa.Stru
         ],
         ["start", "end", "score"],
     )
-    span_offsets = np.searchsorted(first, words.offsets)
-    return pa.StructArray.from_arrays([highest, lists(spans, span_offsets)], ["score", "spans"])
-
+    summary = {
+        "tokens": np.diff(words.offsets),
+        "expected": np.bincount(owners, chances, len(texts)).astype(float),
+        "highest": highest,
+        "spans": lists(spans, np.searchsorted(first, words.offsets)),
+    }
+    return pa.record_batch(summary).to_struct_array()
 
-def _marker_words(sample: DataFrame, min_purity: float) -> np.ndarray:
-    """Return the hashes of the marker words, which are no more than the bounded sample's words.
 
-    The test bounds the binomial tail by relative entropy, and allows for the number of words tried.
-    """
+def _word_uses(sample: DataFrame) -> DataFrame:
+    """Count each word's distinct contexts in ``toxic`` documents and its uses in ``clean`` ones."""
 
     def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             words = _tokens(block["text"])
-            hashes, owners = hash_strings(words.vocabulary), owners_of(words.offsets)
-            tokens, is_first = hashes[words.codes], starts_run(owners)
+            owners = owners_of(words.offsets)
+            tokens, is_first = hash_strings(words.vocabulary)[words.codes], starts_run(owners)
             before, after = np.roll(tokens, 1) * ~is_first, np.roll(tokens * ~is_first, -1)
             in_toxic = block["toxic"].to_numpy(zero_copy_only=False)[owners]
-            clean = np.bincount(words.codes[~in_toxic], minlength=len(hashes))
-            contexts = (scramble(before) + after)[in_toxic]
+            contexts = (scramble(before) + after)[in_toxic].view(np.int64)
+            clean_codes, clean_uses = np.unique(words.codes[~in_toxic], return_counts=True)
+            codes = np.append(words.codes[in_toxic], clean_codes)
             yield pa.record_batch(
                 {
-                    "word": np.append(tokens[in_toxic], hashes[clean > 0]).view(np.int64),
-                    "context": np.pad(contexts.view(np.int64), (0, np.count_nonzero(clean))),
-                    "clean": np.pad(clean[clean > 0], (len(contexts), 0)),
+                    "word": words.vocabulary.cast(pa.string()).take(codes),
+                    "context": np.pad(contexts, (0, len(clean_uses))),
+                    "clean": np.pad(clean_uses, (len(contexts), 0)),
                 }
             )
 
-    per_word = stored(
-        sample.mapInArrow(uses, "word long, context long, clean long")
+    return (
+        sample.mapInArrow(uses, "word string, context long, clean long")
         .groupBy("word", "context")
         .agg(F.sum("clean").alias("clean"))
         .groupBy("word")
-        .agg(F.count_if(F.col("clean") == 0).alias("toxic"), F.sum("clean").alias("clean")),
-        "word_uses",
+        .agg(F.count_if(F.col("clean") == 0).alias("toxic"), F.sum("clean").alias("clean"))
     )
-    words, toxic, clean = per_word.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
-    if not toxic or not clean:
-        return np.zeros(0, np.uint64)
+
+
+def _marker_words(sample: DataFrame, min_purity: float) -> pa.Array:
+    """Return the words that are or extend a marker, which the bounded sample's words bound.
+
+    The test bounds the binomial tail by relative entropy, and allows for the number of words tried.
+    """
+    per_word = stored(_word_uses(sample), "word_uses")
+    totals = per_word.agg(F.count_if(F.col("toxic") > 1), F.sum("toxic"), F.sum("clean"))
+    tried, toxic, clean = totals.first()
+    if not tried or not clean:
+        return pa.array([], pa.large_string())
     by_chance, total = toxic / (toxic + clean), F.col("toxic") + F.col("clean")
 
     def surprise(count: str, share: float) -> Column:
         return F.coalesce(F.col(count) * F.log(F.col(count) / (total * share)), F.lit(0.0))
 
-    markers = per_word.where(
-        (F.col("toxic") >= max(min_purity, (1 + by_chance) / 2) * total)
-        & (surprise("toxic", by_chance) + surprise("clean", 1 - by_chance) >= math.log(words))
+    stems = (
+        F.when(F.length("word") > length, F.concat(F.substring("word", 1, length), F.lit("-")))
+        for length in _STEM_LENGTHS
+    )
+    forms = per_word.withColumn("form", F.explode(F.array_compact(F.array("word", *stems))))
+    markers = (
+        forms.groupBy("form")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .where(F.col("toxic") >= max(min_purity, (1 + by_chance) / 2) * total)
+        .where(surprise("toxic", by_chance) + surprise("clean", 1 - by_chance) >= math.log(tried))
     )
-    return markers.select("word").toArrow()["word"].to_numpy().view(np.uint64)
+    words = forms.where("toxic > clean").join(markers, "form", "left_semi").select("word").distinct()
+    return words.toArrow()["word"].combine_chunks().cast(pa.large_string())
