@@ -15,13 +15,13 @@ from loadbay.llm.near_duplicates import drop_near_duplicates
 from loadbay.llm.packing import pack_documents
 from loadbay.llm.queries import SOURCE_WEIGHT_CYCLE
 from loadbay.llm.tables import read, tokenizer_path
-from loadbay.llm.toxicity import drop_toxic, label_tokens, train_tagger
+from loadbay.llm.toxicity import drop_toxic, train_from_documents
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which a tagger, trained on the folder's labels, finds a toxic span."""
-    labelled = label_tokens(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
-    return drop_toxic(docs, train_tagger(labelled))
+    """Drop the documents that a span tagger, trained on the folder's labels, scores as toxic."""
+    tagger = train_from_documents(read(spark, sf_dir, "documents"), read(spark, sf_dir, "labels"))
+    return drop_toxic(docs, tagger)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
