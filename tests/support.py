@@ -8,6 +8,7 @@ import json
 import math
 import os
 import re
+import zlib
 from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 from datetime import datetime
@@ -19,7 +20,6 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from loadbay.plans import Source
-from loadbay.queries.tables import SCHEMAS
 from loadbay.sources import TransformedSource
 
 
@@ -29,12 +29,12 @@ def data_folder(scale: str) -> str:
 
 
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
-    """Run DuckDB SQL over the standard tables; return its column names and rows."""
+    """Run DuckDB SQL over a folder's tables; return its column names and rows."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), [str], int)
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = connection.sql(statement)
         return result.columns, result.fetchall()
 
