@@ -8,8 +8,8 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -22,15 +22,7 @@ from loadbay.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
-# Until there is enough to learn from, a load's risk is its task's smoothed share of failures.
-_DEFAULT_WEIGHTS = {
-    "intercept": 0.0,
-    "task_odds": 1.0,
-    "recent_odds": 0.0,
-    "project_odds": 0.0,
-    "failed_last_time": 0.0,
-}
-_MIN_EXAMPLES_PER_OUTCOME = 50
+_FEATURES = ("task_odds", "recent_odds", "project_odds", "failed_last_time")
 _PRIOR_FAILURE_SHARE = 0.1
 _PRIOR_LOADS = 4
 _RECENT_LOADS = 7
@@ -76,19 +68,23 @@ def predict_failures(
     The model is a logistic regression on what was known before a load started. ``model`` gets its
     weights and, from the later loads, its area under the ROC curve beside that of the baseline:
     the task's plain share of earlier failures.
+
+    If the past holds only one outcome or none, nothing can be fitted. The stored model then has
+    ``is_fitted`` false and no weights, and a risk is the task's smoothed share of failures.
     """
     is_past = F.col("partition_date") <= train_through
     loads = checkpoint(failure_features(events, tasks))
     weights = _fit_weights(loads.where(is_past))
-    log_odds = sum(F.col(name) * weight for name, weight in weights.items())
+    log_odds = sum(F.col(name) * weight for name, weight in (weights or {"task_odds": 1}).items())
     risk = F.round(1 / (1 + F.exp(-log_odds)), _SCORE_DECIMALS)
     scored = loads.where(~is_past).withColumn("risk", risk)
 
     areas = roc_areas(scored, "failed", ["risk", "baseline"])
     log.info("area under the ROC curve: model %s, baseline %s", areas["risk"], areas["baseline"])
-    figures = weights | {"model_auc": areas["risk"], "baseline_auc": areas["baseline"]}
-    model.create(", ".join(f"{name} double" for name in figures))
-    model.overwrite(single_row(model.spark, **figures))
+    figures = dict.fromkeys(["intercept", *_FEATURES]) | (weights or {})
+    figures |= {"model_auc": areas["risk"], "baseline_auc": areas["baseline"]}
+    model.create(", ".join(["is_fitted boolean", *(f"{name} double" for name in figures)]))
+    model.overwrite(single_row(model.spark, is_fitted=bool(weights), **figures))
     return scored.select("task_id", "partition_date", "failed", "risk")
 
 
@@ -149,15 +145,14 @@ def roc_areas(scored: DataFrame, outcome: str, scores: list[str]) -> dict[str, f
     return dict.fromkeys(scores) | dict(areas.collect())
 
 
-def _fit_weights(training: DataFrame) -> dict[str, float]:
-    examples = training.agg(F.count_if("failed"), F.count_if(~F.col("failed"))).first()
-    if min(examples) < _MIN_EXAMPLES_PER_OUTCOME:
-        return _DEFAULT_WEIGHTS
-    features = [name for name in _DEFAULT_WEIGHTS if name != "intercept"]
-    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(training)
-    learner = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-4)
-    fitted = learner.fit(vectors.select("features", F.col("failed").cast("double").alias("label")))
-    weights = {"intercept": fitted.intercept, **dict(zip(features, fitted.coefficients))}
+def _fit_weights(training: DataFrame) -> dict[str, float] | None:
+    """Fit the regularised model, which has no finite solution unless both outcomes occur."""
+    if training.select("failed").distinct().count() < 2:
+        return None
+    vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(training)
+    examples = vectors.select("features", F.col("failed").cast("double").alias("label"))
+    fitted = LogisticRegression(regParam=0.001, tol=1e-8).fit(examples)
+    weights = {"intercept": fitted.intercept, **dict(zip(_FEATURES, fitted.coefficients))}
     # Rounding hides the order in which tasks happened to add up their shares.
     return {name: round(float(weight), 6) for name, weight in weights.items()}
 
