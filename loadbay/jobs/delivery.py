@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import logging
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from enum import StrEnum
 from functools import reduce
 from itertools import batched
 
-from pyspark.errors import AnalysisException, PySparkException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,6 @@ SUBSCRIPTIONS_PER_PASS = 64
 RECEIPTS_TABLE = "delivery_receipts"
 
 _RECEIPT_KEY = ["subscription_id", PARTITION_COLUMN]
-_DATA_ERROR_CLASS = "22"
 
 
 class DeliveryMode(StrEnum):
@@ -133,28 +133,24 @@ class Delivery:
 
     def _serve(self, orders: list[_Order], owed: DataFrame) -> dict[int, str]:
         """Serve the orders with a valid filter. Some filters only fail once they meet a value."""
-        invalid = self._invalid_filters(orders, on_data=False)
+        invalid = {o.subscription_id: e for o in orders if (e := _error_of(lambda: self._fan_out([o])))}
+        orders = [order for order in orders if order.subscription_id not in invalid]
         try:
-            self._deliver([order for order in orders if order.subscription_id not in invalid], owed)
-        except PySparkException as error:
-            if not _is_data_error(error):
+            self._deliver(orders, owed)
+        except (PySparkException, Py4JJavaError):
+            failing = {o.subscription_id: error for o in orders if (error := self._fault_of(o))}
+            if not failing:
                 raise
-            invalid = self._invalid_filters(orders, on_data=True)
-            self._deliver([order for order in orders if order.subscription_id not in invalid], owed)
+            invalid |= failing
+            self._deliver([order for order in orders if order.subscription_id not in failing], owed)
         return invalid
 
-    def _invalid_filters(self, orders: list[_Order], on_data: bool) -> dict[int, str]:
-        invalid = {}
-        for order in orders:
-            try:
-                passing = self._fan_out([order])
-                if on_data:
-                    passing.count()
-            except PySparkException as error:
-                if not (isinstance(error, AnalysisException) or _is_data_error(error)):
-                    raise
-                invalid[order.subscription_id] = str(error).strip().splitlines()[0]
-        return invalid
+    def _fault_of(self, order: _Order) -> str | None:
+        """Try a filter alone. It is at fault only if the same scan succeeds without it."""
+        error = _error_of(lambda: self._fan_out([order]).count())
+        if error:
+            self._fan_out([replace(order, row_filter=None)]).write.save(format="noop", mode="append")
+        return error
 
     def _deliver(self, orders: list[_Order], owed: DataFrame) -> None:
         if not orders:
@@ -204,6 +200,11 @@ class Delivery:
         )
 
 
-def _is_data_error(error: PySparkException) -> bool:
-    """Tell a bad cast or a division by zero from trouble with the cluster, by its SQLSTATE."""
-    return (error.getSqlState() or "").startswith(_DATA_ERROR_CLASS)
+def _error_of(attempt: Callable[[], object]) -> str | None:
+    try:
+        attempt()
+    except Py4JJavaError as error:
+        return error.java_exception.toString().splitlines()[0]
+    except PySparkException as error:
+        return (str(error).strip() or repr(error)).splitlines()[0]
+    return None

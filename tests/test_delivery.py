@@ -4,6 +4,7 @@ from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from loadbay import Versioning
 from loadbay.jobs import delivery
@@ -91,6 +92,26 @@ def test_invalid_filters_are_reported_and_the_others_served(warehouse, deliver,
     assert set(values_of(warehouse.table("delivery_receipts").read(), "subscription_id")) == {0, 1}
 
 
+@pytest.mark.parametrize("mode", ["append", "upsert", "truncate"])
+def test_filters_that_fail_only_while_running_stop_nobody_else(warehouse, deliver, mode):
+    filters = [
+        "n = 2",
+        "id RLIKE '('",
+        "id LIKE 'a!b' ESCAPE '!'",
+        "to_date(id, 'YYYY-ww') IS NULL",
+        "n = (SELECT id FROM range(3))",
+    ]
+    reported = deliver(FIRST, *(subscription(n, mode, text) for n, text in enumerate(filters)))
+    assert sorted(reported) == [1, 2, 3, 4] and copy_of(warehouse, 0) == [2]
+
+
+def test_a_broken_source_is_not_blamed_on_a_filter(spark, warehouse, stored, frame):
+    source = stored(SCHEMA, FIRST).load(spark).withColumn("n", F.raise_error("lost disk").cast("int"))
+    subscriptions = frame(SCHEMAS["export_subscriptions"], [subscription(0, row_filter="n > 0")])
+    with pytest.raises(Exception, match="lost disk"):
+        Delivery(warehouse, source, "dwd", "t", "append").run(subscriptions)
+
+
 def test_a_manifest_describes_the_files_on_disk(warehouse, stored):
     rows = [(key, 1, "20240131") for key in ("3f", "3f", "00", "zz")] + [("3f", 1, "20240130")]
     source, layout = WarehouseSource(stored(SCHEMA, rows)), warehouse.table("export")
