@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadbay.functions.names import quote
 from loadbay.plans import LoadWindow, Source
 
 
@@ -19,6 +20,10 @@ class ScriptSource:
     Names are used as ``IDENTIFIER(:source_table)``, and ``extra`` adds parameters of the task's
     own. Values are bound and not pasted in. The script gets nothing but :meth:`parameters`, and so
     no address or credential.
+
+    ``:is_split`` says whether the source is sharded. ``:reader_columns`` and ``:writer_columns`` are
+    arrays of names, while ``{reader_columns}`` and ``{writer_columns}`` unfold into quoted column
+    lists, or into ``*`` if they are empty.
     """
 
     script: str
@@ -26,6 +31,9 @@ class ScriptSource:
     target_table: str | None = None
     update_column: str | None = None
     extra: Mapping[str, object] = field(default_factory=dict)
+    is_split: bool = False
+    reader_columns: Sequence[str] = ()
+    writer_columns: Sequence[str] = ()
 
     def parameters(self, window: LoadWindow) -> dict[str, object]:
         """Return everything that the script may refer to."""
@@ -34,6 +42,9 @@ class ScriptSource:
             "source_table": self.source_table,
             "target_table": self.target_table,
             "update_column": self.update_column,
+            "is_split": self.is_split,
+            "reader_columns": _names_literal(self.reader_columns),
+            "writer_columns": _names_literal(self.writer_columns),
             "execute_way": window.mode.value,
             "partition_date": window.partition_date,
             "yesterday": _time_literal(window.day_start),
@@ -44,7 +55,10 @@ class ScriptSource:
 
     def read(self, spark: SparkSession, window: LoadWindow) -> DataFrame:
         """Return the script's result."""
-        return spark.sql(self.script, args=self.parameters(window))
+        script = self.script
+        for side, names in (("reader", self.reader_columns), ("writer", self.writer_columns)):
+            script = script.replace(f"{{{side}_columns}}", ", ".join(map(quote, names)) or "*")
+        return spark.sql(script, args=self.parameters(window))
 
 
 @dataclass(frozen=True)
@@ -59,5 +73,9 @@ class TransformedSource:
         return self.step(self.source.read(spark, window), window)
 
 
+def _names_literal(names: Sequence[str]) -> Column:
+    return F.array(*map(F.lit, names))
+
+
 def _time_literal(moment: datetime | None) -> Column | None:
     return F.expr(f"TIMESTAMP_NTZ '{moment}'") if moment else None
