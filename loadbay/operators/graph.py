@@ -75,12 +75,7 @@ def shortest_paths(edges: DataFrame, starts: DataFrame | None = None) -> DataFra
     wanted, hops, span = F.col("wanted"), F.col("hops"), 1
     paths, frontier = _checkpoint_counting(first_steps, wanted)
     while frontier:
-        jumps = paths.where(hops == span).select(F.col("source").alias("via"), "target")
-        longer = (
-            paths.withColumnRenamed("target", "via")
-            .join(jumps, "via")
-            .select("source", "target", (hops + span).alias("hops"), "wanted")
-        )
+        longer = extend_paths(paths, span)
         span *= 2
         known = paths.where(wanted).unionByName(longer)
         shortest = known.groupBy("source", "target", "wanted").agg(F.min(hops).alias("hops"))
@@ -88,6 +83,17 @@ def shortest_paths(edges: DataFrame, starts: DataFrame | None = None) -> DataFra
     return paths.where(wanted).select("source", "target", "hops")
 
 
+def extend_paths(paths: DataFrame, span: int) -> DataFrame:
+    """Follow every path with each path of exactly ``span`` hops that starts where it ends.
+
+    A hub gives its predecessors times its successors. Adaptive execution only sees the small inputs
+    of that join, so it is salted to spread the large output.
+    """
+    jumps = paths.where(F.col("hops") == span).select(F.col("source").alias("via"), "target")
+    joined = salted_join(paths.withColumnRenamed("target", "via"), jumps, ["via"], fans_out=True)
+    return joined.select("source", "target", (F.col("hops") + span).alias("hops"), "wanted")
+
+
 def _checkpoint_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
     """Checkpoint ``rows`` and count those that meet ``condition``, exactly, in the same job."""
     meter = Meter(rows, F.count_if(condition).alias("matching"))

@@ -30,6 +30,15 @@ def frequent_values(value: Column, share: float) -> Column:
     return F.filter(top, lambda entry: entry["count"] >= share * F.count("*"))
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """Hash every column of a row, of whatever type, and tell nulls in different places apart."""
+    values = []
+    for name, kind in rows.dtypes:
+        is_hashable = "map<" not in kind and "variant" not in kind
+        values += [column(name) if is_hashable else column(name).cast("string"), column(name).isNull()]
+    return F.xxhash64(*values)
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Scan the key columns once and return a test for their hot values, or None without any.
 
@@ -44,23 +53,30 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def salted_join(
-    facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    fans_out: bool = False,
 ) -> DataFrame:
     """Join on equal keys, spreading each hot key of ``facts`` over many tasks.
 
     Only the rows of ``other`` with a hot key are copied, once per salt value. Adaptive execution
     cannot do this for a side that was just grouped by the join key, as lookups usually are. The
-    salt is the number of a row's input partition, which a retried task reproduces.
+    salt is a hash of the row, so it spreads a key that lies in a single input partition, and a
+    retried task reproduces it. If the join ``fans_out`` to far more rows than it reads, its small
+    partitions are kept from being merged again.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot keep unmatched right rows, as {how!r} does")
     is_hot = hot_key_test(facts, keys)
     if is_hot is None:
         return facts.join(other, list(keys), how)
-    own_salt = F.when(is_hot, F.pmod(F.spark_partition_id(), SALT_VALUES)).otherwise(0)
+    own_salt = F.when(is_hot, F.pmod(row_hash(facts), SALT_VALUES).cast("int")).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, SALT_VALUES - 1).otherwise(0))
-    return (
-        facts.withColumn(_SALT, own_salt)
-        .join(other.withColumn(_SALT, F.explode(every_salt)), [*keys, _SALT], how)
-        .drop(_SALT)
-    )
+    salted = facts.withColumn(_SALT, own_salt)
+    if fans_out:
+        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salted = salted.repartition(tasks, *map(column, keys), _SALT)
+    copies = other.withColumn(_SALT, F.explode(every_salt))
+    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)

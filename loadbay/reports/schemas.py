@@ -21,6 +21,8 @@ from loadbay.operators.tasks import (
 )
 from loadbay.workspace import checkpoint
 
+_SHARDS_PER_STRETCH = 65_536
+
 
 def schema_drift(tasks: DataFrame, snapshots: DataFrame) -> DataFrame:
     """List the columns that only one side of a task has, once its column rules are applied.
@@ -78,8 +80,15 @@ def shard_schema_drift(tasks: DataFrame, snapshots: DataFrame) -> DataFrame:
         F.array(finding(nothing, F.lit("no_snapshot"), nothing, nothing)),
     )
     sharded = tasks.where(F.col("tb_first") < F.col("tb_last"))
-    later_shards = with_types(sharded, "tb_first", "first_types", "inner").withColumn(
-        "shard_no", F.explode(F.sequence(F.col("tb_first") + 1, "tb_last"))
+    # A range is unfolded in stretches, each in a task of its own, so it may be of any width.
+    start, last = F.col("stretch_start"), F.col("tb_last").cast("bigint")
+    starts = F.sequence(F.col("tb_first").cast("bigint") + 1, last, F.lit(_SHARDS_PER_STRETCH))
+    numbers = F.sequence(start, F.least(start + _SHARDS_PER_STRETCH - 1, last)).cast("array<int>")
+    later_shards = (
+        with_types(sharded, "tb_first", "first_types", "inner")
+        .withColumn("stretch_start", F.explode(starts))
+        .repartition(tasks.sparkSession.sparkContext.defaultParallelism, "task_id", start)
+        .withColumn("shard_no", F.explode(numbers))
     )
     return (
         with_types(later_shards, "shard_no", "own_types", "left")

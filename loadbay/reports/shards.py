@@ -98,21 +98,23 @@ def cross_shard_duplicates(
 
     ``is_conflict`` says that the newest copies differ in the ``compared`` columns, so that time
     cannot settle which to keep. A key is unique within a table, which bounds its list of shards.
+    Keys are first counted by themselves, so lists are built only for the few that repeat.
     """
     moment, values = column(update_column), F.struct(*map(column, compared))
     # Both orders put the newest copies first in line, and then part ways over their values.
     greatest = F.max_by(values, F.struct(moment, values))
     least = F.min_by(values, F.struct(moment.isNull(), wall_clock(EPOCH) - moment, values))
     shards = F.sort_array(F.collect_set(F.concat_ws(".", "db_name", "table_name")))
+    repeated = source.groupBy(key).count().where(F.col("count") > 1).select(key)
     return (
-        source.groupBy(key)
+        source.join(repeated, key, "left_semi")
+        .groupBy(key)
         .agg(
             F.count("*").alias("copies"),
             F.array_join(shards, ",").alias("shards"),
             F.max(moment).alias("latest_update"),
             (greatest != least).alias("is_conflict"),
         )
-        .where(F.col("copies") > 1)
     )
 
 
