@@ -35,6 +35,8 @@ class Database:
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    is_live = True
+
     @classmethod
     def from_session(cls, spark: SparkSession) -> Database:
         """Use the database named by ``spark.loadbay.jdbc.url``, or else an embedded one."""
@@ -49,9 +51,14 @@ class Database:
         _jvm(spark).java.lang.System.setProperty("derby.stream.error.file", os.devnull)
         return cls(f"jdbc:derby:memory:{unique_name('loadbay')};create=true")
 
+    @property
+    def speaks_mysql(self) -> bool:
+        """Whether the URL names MySQL's protocol, which MariaDB and StarRocks share."""
+        return self.url.startswith(("jdbc:mysql", "jdbc:mariadb"))
+
     def quote(self, name: str) -> str:
         """Quote a column name as Spark does when it creates or reads a table here."""
-        mark = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
+        mark = "`" if self.speaks_mysql else '"'
         return mark + name.replace(mark, mark * 2) + mark
 
     def read(

@@ -1,19 +1,23 @@
 """Running the loads of many tasks as one Spark job.
 
 The source is one DataFrame whose rows name their physical table in ``db_name`` and ``table_name``.
-It is joined to the runs, so it is scanned as often for ten thousand tasks as for one.
+It is joined to the runs, so it is scanned as often for ten thousand tasks as for one. Rows are
+stored with the source's own columns. For each task's column rules and target, see ``jobs.nightly``
+and ``jobs.retries``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from loadbay.functions.names import column
+from loadbay.functions.names import column, quote
 from loadbay.functions.times import load_day, wall_clock
+from loadbay.operators.filters import loading_days
 from loadbay.operators.runs import in_state
 from loadbay.operators.tasks import (
     active_tasks,
@@ -21,7 +25,7 @@ from loadbay.operators.tasks import (
     match_source_rows,
     with_window_bounds,
 )
-from loadbay.plans import PARTITION_COLUMN, RUN_KEY, LoadMode, LoadWindow, RunState
+from loadbay.plans import PARTITION_COLUMN, RUN_KEY, LoadMode, LoadWindow, RunState, UpdateClock
 from loadbay.warehouse import Ledger, RunStore, Table
 from loadbay.workspace import checkpoint
 
@@ -51,7 +55,7 @@ def run_scheduled(
     must_wait = F.col("upstream_task_id").isNotNull() & F.col("upstream_done").isNull()
     waiting_or_not = runs.join(done, "upstream_task_id", "left")
     decided = checkpoint(decide(waiting_or_not, must_wait, _settings_problem(source)))
-    record_decisions(ledger, decided)
+    record_decisions(ledger, decided, window)
 
     ready = decided.where(F.col("outcome").isNull())
     loaded = _load_from(source, ready, target, ledger, [window.partition_date])
@@ -76,7 +80,7 @@ def backfill_failed(ledger: Ledger, tasks: DataFrame, source: DataFrame, target:
         .withColumn("remark", _settings_problem(source))
     )
     is_usable = F.col("remark").isNull()
-    ledger.record(failed.where(~is_usable).withColumn("executed_state", F.lit(RunState.FAIL)))
+    _record_failures(ledger, failed.where(~is_usable), ledger.runs())
     days = [row[0] for row in failed.select(PARTITION_COLUMN).distinct().collect()]
     _load_from(source, failed.where(is_usable), target, ledger, days)
 
@@ -104,9 +108,9 @@ def succeeded_runs(ledger: Ledger, window: LoadWindow) -> DataFrame:
 
 
 def with_earlier_success(runs: DataFrame, ledger: Ledger, window: LoadWindow) -> DataFrame:
-    """Add the struct ``earlier``, which holds the figures of a run that is already done."""
-    figures = F.struct("numrows", "started_at", "finished_at").alias("earlier")
-    return runs.join(succeeded_runs(ledger, window).select("task_id", figures), "task_id", "left")
+    """Add ``earlier``, which is null unless the run is already done."""
+    done = succeeded_runs(ledger, window).select("task_id", F.lit(True).alias("earlier"))
+    return runs.join(done, "task_id", "left")
 
 
 def decide(runs: DataFrame, must_wait: Column, problem: Column) -> DataFrame:
@@ -117,38 +121,69 @@ def decide(runs: DataFrame, must_wait: Column, problem: Column) -> DataFrame:
     )
     remark = (
         F.when(is_done, "skipped: already loaded")
-        .when(must_wait, "waiting: the upstream task is not done")
+        .when(must_wait, "waiting: a task that it depends on is not done")
         .otherwise(problem)
     )
     return runs.withColumns({"outcome": outcome, "remark": remark})
 
 
-def record_decisions(ledger: Ledger, decided: DataFrame) -> None:
-    """Record the runs that won't be loaded. A skipped one keeps its success and its figures."""
-    outcome = F.col("outcome")
-    state = (
-        F.when(outcome == SKIPPED, RunState.SUCCESS)
-        .when(outcome == WAITING, RunState.STOP)
-        .otherwise(RunState.FAIL)
+def record_decisions(ledger: Ledger, decided: DataFrame, window: LoadWindow) -> None:
+    """Record the runs that won't be loaded.
+
+    Skipping and waiting are no attempts, so they are only noted among the ledger's decisions. Unusable
+    settings fail a run, unless it already stands failed for that very reason.
+    """
+    passed_over = decided.where(F.col("outcome").isNotNull()).select(*RUN_SETTINGS, "outcome", "remark")
+    ledger.note_decisions(passed_over)
+    standing = ledger.runs().where(F.col("partition_date") == window.partition_date)
+    _record_failures(ledger, passed_over.where(F.col("outcome") == RunState.FAIL), standing)
+
+
+def due_rows(source: DataFrame, runs: DataFrame) -> DataFrame:
+    """Return each source row once for every run that takes it, led by that run's key.
+
+    Runs are grouped by update column and by whether they are daily. Each group's scan gets the
+    group's outermost bounds as literals, and daily runs meet only the rows of their own day.
+    """
+    clock = F.coalesce("update_column", F.lit(""))
+    is_daily = (F.col("execute_way") == LoadMode.DAILY) & (clock != "")
+    readers = with_window_bounds(runs.select(*RUN_SETTINGS, *SOURCE_SETTINGS))
+    has_start = F.bool_and(F.col("execute_way") != LoadMode.FULL)
+    groups = readers.groupBy(clock, is_daily).agg(
+        F.when(has_start, F.min("not_before")).cast("string"),
+        F.max("not_after").cast("string"),
+        F.min("source_db"),
+        F.max("source_db"),
     )
-    ledger.record(
-        decided.where(outcome.isNotNull()).select(
-            *RUN_SETTINGS, "earlier.*", "remark", state.alias("executed_state")
+    run, branches = F.col("run"), []
+    for name, daily, start, end, *databases in groups.collect() or [("", False, *[None] * 4)]:
+        own = readers.where((clock == name) & (is_daily == daily))
+        rows, moment = source.where(F.col("db_name").between(*databases)), wall_clock(None)
+        if name:
+            moment = column(name)
+            rows = rows.where(moment <= F.lit(end).cast("timestamp_ntz"))
+            rows = rows.where(moment >= F.lit(start).cast("timestamp_ntz")) if start else rows
+        if daily:
+            rows = rows.withColumn("_day", F.explode(loading_days(UpdateClock(quote(name)))))
+            own = own.withColumn("_day", load_day(F.col(PARTITION_COLUMN)))
+        branches.append(
+            match_source_rows(rows, own, ["_day"] if daily else [])
+            .where(in_run_window(moment, run))
+            .select(*(run[key].alias(key) for key in RUN_KEY), *map(column, source.columns))
         )
-    )
+    return reduce(DataFrame.union, branches)
+
+
+def _record_failures(ledger: Ledger, failing: DataFrame, standing: DataFrame) -> None:
+    known = standing.where(in_state(RunState.FAIL)).select(*RUN_KEY, "remark")
+    new = checkpoint(failing.join(known, [*RUN_KEY, "remark"], "left_anti"))
+    ledger.record(new.withColumn("executed_state", F.lit(RunState.FAIL)))
 
 
 def _load_from(
     source: DataFrame, runs: DataFrame, target: Table, ledger: Ledger, days: Sequence[str]
 ) -> DataFrame:
-    run = F.col("run")
-    readers = with_window_bounds(runs.select(*RUN_SETTINGS, *SOURCE_SETTINGS))
-    times = [F.when(run["update_column"] == name, column(name)) for name in _time_columns(source)]
-    rows = (
-        match_source_rows(source, readers)
-        .where(in_run_window(F.coalesce(*times, wall_clock(None)), run))
-        .select(*(run[name].alias(name) for name in RUN_KEY), *map(column, source.columns))
-    )
+    rows = due_rows(source, runs)
     store = RunStore(target.create(rows.schema, [PARTITION_COLUMN]), {PARTITION_COLUMN: days})
     return store.load(ledger, runs.select(*RUN_SETTINGS), rows)
 

@@ -89,7 +89,7 @@ def ingest_text_partitions(
 ) -> None:
     """Type every partition of a text table in one job, recording each as a daily load.
 
-    Bad lines go to the quarantine and fail their load, whose good lines are still written. The
+    Bad lines are quarantined under their day and fail it; its good lines are still written. The
     ``expected`` partitions are recorded even if they have no lines.
     """
     checked = parse_lines(lines, schema, separator)
@@ -109,9 +109,10 @@ def ingest_text_partitions(
         .withColumn("task_id", F.lit(task_id))
         .withColumn("execute_way", F.lit(LoadMode.DAILY))
     )
+    load = F.concat_ws("-", F.lit(f"task-{task_id}-{LoadMode.DAILY}"), PARTITION_COLUMN)
     with warehouse.ledger.attempts(runs) as started:
         target.create(good.schema, [PARTITION_COLUMN]).overwrite_touched(good)
-        warehouse.quarantine.put(bad, f"task-{task_id}-text")
+        warehouse.quarantine.put_each(bad, load, [row[0] for row in runs.select(load).collect()])
         warehouse.ledger.finish(started)
 
 

@@ -1,253 +1,267 @@
 """A whole night's tasks, of every kind, in the order of their dependencies.
 
-Tasks that don't wait for each other form a wave, and a wave is one Spark job. The number of jobs
-thus grows with the longest chain of tasks and not with their number. So that tables of different
-shapes can share a job, rows travel as records: maps from column names to text.
+Tasks that no longer wait for anything form a wave, which is loaded as one. The number of Spark jobs
+thus grows with the longest chain of tasks and not with their number.
 """
 
 from __future__ import annotations
 
 import logging
-from functools import cached_property
+from contextlib import suppress
+from itertools import count
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType
 
-from loadbay.functions.arrays import first_per_name, is_listed
+from loadbay.functions.arrays import is_listed
 from loadbay.functions.dialects import DIALECTS, WAREHOUSE
-from loadbay.functions.names import as_schema, column, normal_name, normalized
-from loadbay.functions.text import format_text, parse_text
+from loadbay.functions.names import normalized
+from loadbay.functions.text import parse_text
 from loadbay.jobs import fleet
-from loadbay.operators.graph import chain_levels
-from loadbay.operators.skew import salted_join
+from loadbay.operators import record_rules
+from loadbay.operators.evaluation import with_shared_column
+from loadbay.operators.rejects import REJECT_REASON, SOURCE_RECORD
 from loadbay.operators.tasks import (
     active_tasks,
-    in_run_window,
-    kept_names,
     match_source_rows,
     name_in_target,
-    table_label,
-    with_columns_of_both_sides,
+    with_renames,
     with_window_bounds,
 )
-from loadbay.plans import RUN_KEY, LoadWindow, RunState
-from loadbay.warehouse import Ledger, RunStore, Table
+from loadbay.plans import PARTITION_COLUMN, RUN_KEY, LoadMode, LoadWindow, RunState
+from loadbay.warehouse import RunStore, Warehouse
+from loadbay.warehouse.records import PLACE, RecordStore
 from loadbay.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
-SOURCE_TYPES = (*DIALECTS, "mongo", "es")
-RECORD_COLUMNS = ("endpoint_type", "db_name", "table_name", "record")
+COLLECTION, SEARCH_INDEX = "mongo", "es"
+SOURCE_TYPES = (*DIALECTS, COLLECTION, SEARCH_INDEX)
 
-_ORIGINS = -1
-_STORE_SCHEMA = """
-    endpoint_type string, db_name string, table_name string, record map<string,string>,
-    task_id bigint, partition_date string, execute_way string, wave int
-"""
-_STORE_FOLDERS = ("partition_date", "execute_way", "wave")
-_READER_SETTINGS = (
-    *RUN_KEY,
+_TARGET = ("target_type", "target_db", "target_table")
+_SETTINGS = (
+    *fleet.RUN_SETTINGS,
     *fleet.SOURCE_SETTINGS,
-    "not_before",
-    "not_after",
-    "target_type",
-    "target_db",
-    "target_table",
-    "target_names",
-    "exclude_columns",
-    "renames",
-    "sync_time_column",
+    *_TARGET,
+    *("source_type", "not_before", "not_after", "upstream_task_id", "is_delete", "key_columns"),
+    *("target_columns", "exclude_columns", "renames", "sync_time_column", "partition_column"),
 )
 
 
-def to_records(rows: DataFrame, endpoint_type: Column) -> DataFrame:
-    """Turn rows that name their ``db_name`` and ``table_name`` into records."""
-    fields = [field for field in rows.schema if field.name not in RECORD_COLUMNS]
-    record = F.map_from_arrays(
-        F.lit([normal_name(field.name) for field in fields]),
-        F.array(*(format_text(column(field.name), field.dataType) for field in fields)),
-    )
-    return rows.select(endpoint_type, "db_name", "table_name", record).toDF(*RECORD_COLUMNS)
-
-
-def from_records(records: DataFrame, schema: StructType | str) -> DataFrame:
-    """Turn the records of one table back into typed columns."""
-    return records.select(
-        *(
-            parse_text(F.col("record")[normal_name(field.name)], field.dataType).alias(field.name)
-            for field in as_schema(schema)
-        )
-    )
-
-
 class NightlySync:
     """Carries one window's rows from their origins down every chain of tasks.
 
-    ``origins`` holds the records of the tables that no task writes. What the tasks write goes to
-    ``store``, marked with the task and under the name of its target. A task reads what earlier
-    waves wrote, so of several tasks that write its source, it should wait for the last.
+    ``origins`` holds the records of the tables that no task writes, and ``store`` the targets. A
+    task starts once its upstream task and every other active task that writes its source have
+    succeeded, so it reads all that its source will hold that night.
     """
 
     def __init__(
-        self, ledger: Ledger, origins: DataFrame, store: Table, window: LoadWindow, retries: int = 2
+        self,
+        warehouse: Warehouse,
+        origins: DataFrame,
+        store: RecordStore,
+        window: LoadWindow,
+        retries: int = 2,
     ) -> None:
-        self._ledger = ledger
+        self._warehouse = warehouse
+        self._ledger = warehouse.ledger
         self._origins = origins
-        self._store = store.create(_STORE_SCHEMA, _STORE_FOLDERS)
+        self._store = store
         self._window = window
         self._folder = {"partition_date": window.partition_date, "execute_way": window.mode.value}
         self._retries = retries
 
-    def run(self, projects: DataFrame, tasks: DataFrame, snapshots: DataFrame) -> DataFrame:
-        """Run the active tasks and return each one's wave, outcome, row count and remark.
+    def run(self, projects: DataFrame, tasks: DataFrame, settings: DataFrame) -> DataFrame:
+        """Run the active tasks and return each one's wave, outcome, row counts and remark.
 
-        Done tasks are skipped, so a restart picks up where the last start ended. A task with
-        unusable settings fails alone, and those downstream of it wait, as do those on a cycle. A
-        wave that still fails after its retries is recorded, and its error raised.
+        ``settings`` gives each task's key, delete flag and column lists. Done tasks are skipped, so
+        a restart picks up where the last start ended. A task fails alone if its settings are
+        unusable or rows don't fit its target, and those rows are quarantined. Tasks downstream of it
+        wait, as do those on a cycle. A wave that still raises after its retries is recorded as
+        failed, and the error raised.
         """
-        runs = fleet.runs_for(active_tasks(tasks, projects), self._window)
-        plan = self._plan(with_columns_of_both_sides(with_window_bounds(runs), snapshots))
-        fleet.record_decisions(self._ledger, plan)
-        runnable = plan.where(F.col("wave").isNotNull())
-        # A run may have been in another wave when an earlier start left its rows unrecorded.
-        self._store_of().remove(runnable)
-        inputs = self._inputs_by_wave(runnable)
-        for wave in range(runnable.select("wave").distinct().count()):
-            records = self._records(inputs.get(wave, []))
-            self._run_wave(runnable.where(F.col("wave") == wave), records, wave)
-
-        loaded = fleet.succeeded_runs(self._ledger, self._window).select("task_id", "numrows")
-        outcome = F.coalesce("outcome", F.lit(RunState.SUCCESS)).alias("outcome")
-        return plan.join(loaded, "task_id", "left").select(
-            "task_id", "wave", outcome, "numrows", "remark"
+        configured = active_tasks(tasks, projects).join(settings, "task_id", "left")
+        types = _target_types(configured)
+        plan = checkpoint(self._plan(configured, types))
+        runnable = plan.where(F.col("earlier").isNull() & F.col("problem").isNull())
+        # A run may have been in another wave when an earlier start left its rows.
+        self._rows_of().remove(runnable)
+        inputs, delivery = checkpoint(self._inputs(plan)), _Delivery(self._window, types)
+
+        ended = checkpoint(
+            fleet.succeeded_runs(self._ledger, self._window).select(
+                "task_id", F.lit(None).cast("int").alias("wave"), "numrows", F.lit(0).alias("failed_rows")
+            )
         )
-
-    def _plan(self, runs: DataFrame) -> DataFrame:
-        """Give each run either a wave or the outcome that keeps it from being loaded."""
-        runs = fleet.with_earlier_success(runs, self._ledger, self._window)
-        runs = checkpoint(
-            _with_awaited_task(runs)
-            .withColumn("target_names", F.transform(kept_names("target"), normalized))
-            .withColumn("problem", _settings_problem())
-            .drop("source_columns", "target_columns")
+        for wave in count():
+            ready = checkpoint(_ready(runnable, plan, inputs, ended).withColumn("wave", F.lit(wave)))
+            if ready.isEmpty():
+                break
+            counted = self._run_wave(ready, delivery.of(self._read(ready, inputs)), wave)
+            ended = checkpoint(ended.union(counted.select(*ended.columns)))
+
+        rejected = self._store.rows.read(self._folder).withColumn(SOURCE_RECORD, F.struct("task_id", "record"))
+        self._warehouse.quarantine.put(rejected, "-".join(["night", *self._folder.values()]))
+        return self._outcomes(plan.join(ended, "task_id", "left"))
+
+    def _plan(self, tasks: DataFrame, types: dict[str, DataType]) -> DataFrame:
+        """Give each run its bounds, its settings' ``problem`` and any ``earlier`` success."""
+        runs = with_renames(with_window_bounds(fleet.runs_for(tasks, self._window)))
+        source, tick = F.col("source_type"), F.expr("INTERVAL 1 MICROSECOND")
+        # A collection leaves out its window's end, and a search index its start.
+        is_index, is_collection = ((source == kind).cast("int") for kind in (SEARCH_INDEX, COLLECTION))
+        end_shift = is_index if self._window.mode is LoadMode.FULL else -is_collection
+        runs = runs.withColumns(
+            {
+                "update_column": normalized(F.coalesce("update_column", F.lit(""))),
+                "not_before": F.col("not_before") + tick * is_index,
+                "not_after": F.col("not_after") + tick * end_shift,
+            }
         )
-        # Among runnable tasks alone, a chain through one that cannot run breaks and gets no level.
-        done = fleet.succeeded_runs(self._ledger, self._window)
-        links = (
-            runs.where(F.col("earlier").isNull() & F.col("problem").isNull())
-            .join(done.select(F.col("task_id").alias("awaits"), "executed_state"), "awaits", "left")
-            .select("task_id", F.when(F.col("executed_state").isNull(), F.col("awaits")))
+        planned = runs.select(*_SETTINGS, _settings_problem(list(types)).alias("problem"))
+        return fleet.with_earlier_success(planned, self._ledger, self._window)
+
+    def _inputs(self, plan: DataFrame) -> DataFrame:
+        """List the physical tables that each task reads, among origins and past or planned targets."""
+        targets = self._store.loads.read().select(*PLACE).union(plan.select(*_TARGET))
+        tables = targets.withColumn("is_origin", F.lit(False)).union(
+            self._origins.select(*PLACE, F.lit(True))
         )
-        waves = chain_levels(links.toDF("node", "parent")).select("node", "level")
-        must_wait = F.col("wave").isNull() & F.col("problem").isNull()
-        placed = runs.join(waves.toDF("task_id", "wave"), "task_id", "left")
-        return checkpoint(fleet.decide(placed, must_wait, F.col("problem")))
-
-    def _inputs_by_wave(self, runnable: DataFrame) -> dict[int, list[int]]:
-        """Find the waves whose output each wave reads, with the origins as a wave of their own.
-
-        Scanning only those keeps a night's cost from growing with the square of its depth.
-        """
-        place = ("endpoint_type", "db_name", "table_name")
-        tables = (
-            self._store.read(self._folder)
-            .select(*place, "wave")
-            .union(runnable.select("target_type", "target_db", "target_table", "wave"))
-            .union(self._origins.select(*place, F.lit(_ORIGINS)))
-        )
-        readers = runnable.select(*fleet.SOURCE_SETTINGS, "wave", _source_endpoint())
+        readers = plan.select("task_id", *fleet.SOURCE_SETTINGS, _source_endpoint())
         matched = match_source_rows(checkpoint(tables.distinct()), readers, ["endpoint_type"])
-        return dict(matched.groupBy("run.wave").agg(F.collect_set("wave")).collect())
-
-    def _records(self, waves: list[int]) -> DataFrame:
-        stored = self._store.read(self._folder).where(F.col("wave").isin(waves))
-        records = stored.select(*RECORD_COLUMNS)
-        return records.unionByName(self._origins) if _ORIGINS in waves else records
-
-    def _run_wave(self, runs: DataFrame, records: DataFrame, wave: int) -> None:
-        store, recorded = self._store_of(wave=wave), runs.select(*fleet.RUN_SETTINGS)
-        for retries_left in reversed(range(self._retries + 1)):
+        return matched.select("run.task_id", *PLACE, "is_origin")
+
+    def _read(self, runs: DataFrame, inputs: DataFrame) -> DataFrame:
+        """Pair each ``run`` with every ``record`` of its source. Unneeded origins aren't scanned."""
+        runs = runs.select(*_SETTINGS, _source_endpoint())
+        requests = inputs.join(runs.select("task_id", F.struct("*").alias("run")), "task_id")
+        kinds = {row.is_origin for row in requests.select("is_origin").distinct().collect()}
+        label = F.try_element_at("record", F.lit(PARTITION_COLUMN)).alias(PARTITION_COLUMN)
+        origins = self._origins.where(F.lit(True in kinds))
+        paired = match_source_rows(origins, runs, ["endpoint_type"]).select("run", "record", label)
+        if False in kinds:
+            wanted = requests.where("NOT is_origin").withColumnRenamed("task_id", "reader")
+            stored = self._store.records(wanted, per=["reader"])
+            paired = paired.union(stored.select("run", "record", PARTITION_COLUMN))
+        return paired
+
+    def _run_wave(self, runs: DataFrame, rows: DataFrame, wave: int) -> DataFrame:
+        for _ in range(self._retries):
             try:
-                store.load(self._ledger, recorded, self._copy(runs, records))
-                return
+                return self._load(runs, rows, wave)
             except (Py4JError, PySparkException):
-                if not retries_left:
-                    raise
                 log.warning("wave %s failed and is tried again", wave, exc_info=True)
+        return self._load(runs, rows, wave)
+
+    def _load(self, runs: DataFrame, rows: DataFrame, wave: int) -> DataFrame:
+        loaded_at = self._ledger.now()
+        with self._ledger.attempts(runs) as started:
+            counted = self._rows_of(wave=wave).store(started, rows.withColumn("loaded_at", loaded_at))
+            effects = {
+                **dict(zip(PLACE, map(F.col, _TARGET))),
+                "loaded_at": loaded_at,
+                "update_column": name_in_target(F.col("update_column"), F.col("renames")),
+                "is_delete": F.col("is_delete") & (F.col("numrows") > F.col("failed_rows")),
+            }
+            self._store.loads.append(counted.withColumns(effects))
+            self._ledger.finish(counted)
+        return counted
+
+    def _outcomes(self, runs: DataFrame) -> DataFrame:
+        has_run, failed = F.col("wave").isNotNull(), F.col("failed_rows") > 0
+        decided = fleet.decide(runs, ~has_run & F.col("problem").isNull(), F.col("problem"))
+        fleet.record_decisions(self._ledger, decided, self._window)
+        outcome = F.when(failed, RunState.FAIL).otherwise(RunState.SUCCESS)
+        return decided.select(
+            "task_id",
+            "wave",
+            F.coalesce("outcome", outcome).alias("outcome"),
+            "numrows",
+            "failed_rows",
+            F.coalesce("remark", F.when(failed, "rows were quarantined")).alias("remark"),
+        )
+
+    def _rows_of(self, **folder: int) -> RunStore:
+        return RunStore(self._store.rows, {k: [v] for k, v in (self._folder | folder).items()})
 
-    def _store_of(self, **folder: int) -> RunStore:
-        return RunStore(self._store, {k: [value] for k, value in (self._folder | folder).items()})
-
-    def _copy(self, runs: DataFrame, records: DataFrame) -> DataFrame:
-        """Return what each run reads, shaped by its column rules and addressed to its target."""
-        readers = runs.select(*_READER_SETTINGS, _source_endpoint())
-        matched = match_source_rows(records, readers, also_on=["endpoint_type"])
-        return matched.where(self._is_taken).select(*self._delivered)
-
-    @cached_property
-    def _is_taken(self) -> Column:
-        """A warehouse source gives all of tonight's rows, and any other those in the window."""
-        run = F.col("run")
-        moment = F.try_element_at("record", normalized(run["update_column"]))
-        in_window = in_run_window(moment.try_cast("timestamp_ntz"), run)
-        return (F.col("endpoint_type") == WAREHOUSE) | in_window
-
-    @cached_property
-    def _delivered(self) -> list[Column]:
-        run = F.col("run")
-        return [
-            run["target_type"].alias("endpoint_type"),
-            run["target_db"].alias("db_name"),
-            run["target_table"].alias("table_name"),
-            _shape(F.col("record"), run, self._window).alias("record"),
+
+class _Delivery:
+    """Turns the records that runs read into rows of the store. Built once, as its expressions are large."""
+
+    def __init__(self, window: LoadWindow, types: dict[str, DataType]) -> None:
+        record, run, aligned = F.col("record"), F.col("run"), F.col("aligned")
+        self._is_read = record_rules.is_read(record, run, F.col(PARTITION_COLUMN))
+        self._aligned = record_rules.typed(record_rules.shaped(record, run, window), run, types)
+        key = record_rules.key_values(aligned["record"], run)
+        reasons = F.concat_ws(
+            "; ",
+            aligned["misfits"],
+            F.when(F.exists(key, lambda part: part.isNull()), "the key is null"),
+            F.when(record_rules.lacks_update_column(record, run), "it has no update column"),
+        )
+        self._columns = [
+            *(run[setting].alias(name) for setting, name in zip(_TARGET, PLACE)),
+            F.when(reasons == "", aligned["record"]).otherwise(record).alias("record"),
+            F.to_json(key).alias("row_key"),
+            record_rules.update_time(record, run).alias("version"),
+            F.nullif(reasons, F.lit("")).alias(REJECT_REASON),
             *(run[name].alias(name) for name in RUN_KEY),
         ]
 
+    def of(self, paired: DataFrame) -> DataFrame:
+        taken = paired.where(self._is_read)
+        return with_shared_column(taken, "aligned", self._aligned).select(*self._columns)
+
+
+def _ready(runnable: DataFrame, plan: DataFrame, inputs: DataFrame, ended: DataFrame) -> DataFrame:
+    """Return the runs that have not been tried yet and wait for nothing."""
+    done = ended.where("failed_rows = 0").select("task_id")
+    writers = (
+        plan.join(done, "task_id", "left_anti")
+        .groupBy(*_TARGET)
+        .agg(F.min("task_id"), F.max("task_id"))
+        .toDF(*PLACE, "first", "last")
+    )
+    unwritten = inputs.join(writers, PLACE).where("first <> task_id OR last <> task_id")
+    unreleased = runnable.where("upstream_task_id IS NOT NULL").join(
+        done.toDF("upstream_task_id"), "upstream_task_id", "left_anti"
+    )
+    held = unwritten.select("task_id").union(unreleased.select("task_id")).union(ended.select("task_id"))
+    return runnable.join(held, "task_id", "left_anti")
+
 
 def _source_endpoint() -> Column:
     return F.col("source_type").alias("endpoint_type")
 
 
-def _with_awaited_task(runs: DataFrame) -> DataFrame:
-    """Add ``awaits``: the upstream task, or else the latest task that writes this one's source."""
-    writers = runs.groupBy(table_label("target")).agg(F.max("task_id")).toDF("table", "writer")
-    return (
-        salted_join(runs.withColumn("table", table_label("source")), writers, ["table"], "left")
-        .withColumn("awaits", F.coalesce("upstream_task_id", F.nullif("writer", "task_id")))
-        .drop("table", "writer")
-    )
+def _target_types(tasks: DataFrame) -> dict[str, DataType]:
+    """Parse the distinct type names that targets use, leaving out those without a text form."""
+    types = {}
+    for (name,) in tasks.select(F.explode("target_columns.col_type")).dropna().distinct().collect():
+        with suppress(PySparkException, ValueError):
+            kind = DataType.fromDDL(f"array<{name}>").elementType
+            parse_text(F.lit(""), kind)
+            types[name] = kind
+    return types
 
 
-def _settings_problem() -> Column:
-    clock = normalized(F.col("update_column"))
-    source_names = F.transform(F.col("source_columns.name"), normalized)
+def _settings_problem(known_types: list[str]) -> Column:
+    clock, source_names = F.col("update_column"), F.col("source_columns.col_name")
     needs_clock = (clock != "") & (F.col("source_type") != WAREHOUSE)
     lacks_clock = (F.array_size(source_names) > 0) & ~is_listed(clock, source_names)
+    names, known = F.col("target_columns.col_name"), F.lit(known_types).cast("array<string>")
+    is_malformed = F.exists("target_columns.col_type", lambda kind: ~is_listed(kind, known)) | (
+        F.array_size(F.array_distinct(F.array_compact(names))) < F.array_size(names)
+    )
     return (
         F.when(~is_listed(F.col("source_type"), F.lit([*SOURCE_TYPES])), "unsupported source type")
         .when(~is_listed(F.col("target_type"), F.lit([*DIALECTS])), "unsupported target type")
         .when(F.col("tb_first") > F.col("tb_last"), "the shard range is reversed")
         .when(needs_clock & lacks_clock, "the source has no such update column")
-        .when(F.array_size("target_names") == 0, "the target has no columns")
-    )
-
-
-def _shape(record: Column, run: Column, window: LoadWindow) -> Column:
-    """Apply a run's rules to a record. A target without a schema snapshot takes every column."""
-
-    def entry(name: Column, value: Column) -> Column:
-        return F.struct(name.alias("name"), value.alias("value"))
-
-    def is_wanted(item: Column) -> Column:
-        has_place = run["target_names"].isNull() | is_listed(item["name"], run["target_names"])
-        return (item["name"] != "") & has_place
-
-    kept = F.map_filter(record, lambda name, _: ~is_listed(name, run["exclude_columns"]))
-    renamed = F.transform(
-        F.map_entries(kept), lambda old: entry(name_in_target(old.key, run["renames"]), old.value)
+        .when(F.array_size(names) == 0, "the target has no columns")
+        .when(is_malformed, "the target's columns are malformed")
     )
-    sync_time = entry(normalized(run["sync_time_column"]), F.lit(str(window.synced_at)))
-    return first_per_name(F.filter(F.concat(F.array(sync_time), renamed), is_wanted))

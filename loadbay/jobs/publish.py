@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.names import column
 from loadbay.jobs.sync import run_task
 from loadbay.operators import rejects
 from loadbay.operators.evaluation import Meter
-from loadbay.operators.merge import MERGE_ACTION, MERGE_ACTIONS, apply_changes, update_columns
+from loadbay.operators.merge import MERGE_ACTION, MERGE_ACTIONS, judge_changes, updated_rows
 from loadbay.operators.references import Reference, resolve_reference
 from loadbay.operators.versions import Versioning, latest_per_key, newest
 from loadbay.plans import (
@@ -25,7 +25,8 @@ from loadbay.plans import (
     SyncTask,
 )
 from loadbay.sinks.serving import InPlaceSink
-from loadbay.warehouse import AtomicTable, Quarantine, Warehouse
+from loadbay.warehouse import Quarantine, ServingTable, Warehouse
+from loadbay.warehouse.layers import DELETED
 from loadbay.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -48,7 +49,7 @@ def publish_table(
 
 
 def merge_changes(
-    target: AtomicTable, changes: DataFrame, versioning: Versioning
+    target: ServingTable, changes: DataFrame, versioning: Versioning
 ) -> dict[str, int]:
     """Bring a keyed table up to date, honouring deletes and never going back in time.
 
@@ -56,28 +57,31 @@ def merge_changes(
     """
     action = F.col(MERGE_ACTION)
     tallies = (F.count_if(action == name).alias(name) for name in MERGE_ACTIONS)
-    latest = target.live.co_partition(newest(changes.where(versioning.has_key()), versioning))
-    meter = Meter(apply_changes(target.read(), latest, versioning), *tallies)
-    target.replace(meter.rows.where(action != "deleted"))
+    latest = newest(changes.where(versioning.has_key()), versioning)
+    meter = Meter(judge_changes(target.read(), latest, versioning), *tallies)
+    applied = meter.rows.where(action != "unchanged").withColumn(DELETED, action == "deleted")
+    target.change(applied, versioning.keys)
     counts = meter.read()
     log.info("merged into %s: %s", target.name, counts)
     return counts
 
 
 def import_rows(
-    target: AtomicTable,
+    target: ServingTable,
     checked: DataFrame,
     key: str,
     position: str,
     references: Sequence[Reference],
     quarantine: Quarantine,
     load: str,
+    on_insert: Mapping[str, Column] | None = None,
 ) -> int:
     """Merge an import into a keyed table and return the number of rows applied.
 
     ``checked`` is typed input from ``parse_lines`` or ``type_cells``; its rejected rows are
     quarantined. For each key, the row with the greatest ``position``, a unique column, sets the
     imported columns and leaves the others. Each row with a null or empty key is inserted by itself.
+    ``on_insert`` gives values, such as a creation time, that only new rows take.
     """
     quarantine.put(checked, load)
     is_blank = column(key).cast("string") == ""
@@ -90,7 +94,11 @@ def import_rows(
     batch = checkpoint(meter.rows.drop("_alone"))
     for reference in references:
         batch = resolve_reference(batch, reference)
-    target.replace(update_columns(target.read(), batch, [key]))
+    merged = updated_rows(target.read(), batch, [key])
+    for name, value in (on_insert or {}).items():
+        is_new = F.col(MERGE_ACTION) == "inserted"
+        merged = merged.withColumn(name, F.when(is_new, value).otherwise(column(name)))
+    target.change(merged, [key])
 
     imported = meter.read()["n"]
     log.info("imported %s rows into %s", imported, target.name)

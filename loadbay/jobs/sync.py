@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,10 @@ from loadbay.operators.conform import (
 )
 from loadbay.operators.evaluation import Meter
 from loadbay.plans import LoadMode, LoadWindow, RunResult, RunState, SyncTask
+from loadbay.plans.task import is_live
 from loadbay.warehouse import Warehouse
+from loadbay.warehouse.tables import LOAD_ID
+from loadbay.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -44,15 +48,16 @@ def run_task(
 
     Unless forced, a load that has already succeeded is skipped, and one whose probe isn't met is
     refused. So is a daily or range load that would replace a partition filled in another mode:
-    after a full load, that partition holds all history.
+    after a full load, that partition holds all history. A load that replaces the whole table reopens
+    the task's runs whose data it doesn't cover, so that they are loaded again.
     """
+    done = warehouse.ledger.successes(task.task_id, window)
     if not force:
-        successes = warehouse.ledger.successes(task.task_id, window)
-        if successes.same_load:
+        if done.same_load:
             log.info("task %s has already loaded %s", task.task_id, window.partition_date)
             return RunResult(skipped=True)
         is_partial = window.mode is not LoadMode.FULL
-        if successes.other_mode and is_partial and task.sink.erases_partition(window):
+        if done.other_mode and is_partial and task.sink.erases_partition(window):
             raise PartitionConflict(
                 f"task {task.task_id} filled {window.partition_date} in another mode; "
                 "force the load to replace it"
@@ -60,13 +65,24 @@ def run_task(
         if task.probe and not _is_positive(task.probe.read(warehouse.spark, window)):
             raise DependencyNotMet(f"task {task.task_id} is not ready for {window.partition_date}")
 
+    load = load_name(task.task_id, window)
     with warehouse.ledger.attempt(task.task_id, window) as result:
         batch = plan_batch(warehouse.spark, task, window)
-        result.rows_read, result.rows_failed = _write(batch, task, window)
-        if result.rows_failed:
-            warehouse.quarantine.put(batch, load_name(task.task_id, window))
+        if is_live(task.source) if task.read_once is None else task.read_once:
+            batch = checkpoint(batch)
+        counts = rejects.row_counts(batch)
+        if not task.skip_empty or not rejects.accepted(batch).isEmpty():
+            if done.reaching_later and task.sink.erases_table(window):
+                warehouse.ledger.reopen_later_runs(task.task_id, window)
+            meter = Meter(batch, *counts)
+            task.sink.write(rejects.accepted(meter.rows), window, load)
+            result.rows_read, result.rows_failed = itemgetter("rows_read", "rows_failed")(meter.read())
         elif rejects.can_reject(batch):
-            warehouse.quarantine.clear(load_name(task.task_id, window))
+            result.rows_read, result.rows_failed = batch.agg(*counts).first()
+        if result.rows_failed:
+            warehouse.quarantine.put(batch, load)
+        elif done.was_attempted:
+            warehouse.quarantine.clear(load)
     return result
 
 
@@ -89,7 +105,7 @@ def run_stages(
 
 def plan_batch(spark: SparkSession, task: SyncTask, window: LoadWindow) -> DataFrame:
     """Return a load's rows in the target's shape, with a reason on each that it would refuse."""
-    rows = rejects.with_source_record(task.source.read(spark, window))
+    rows = rejects.with_source_record(task.source.read(spark, window).drop(LOAD_ID))
     version = task.sink.version()
     if version is not None:
         rows = rows.withColumn(rejects.VERSION, version)
@@ -100,7 +116,8 @@ def plan_batch(spark: SparkSession, task: SyncTask, window: LoadWindow) -> DataF
     if task.conversion:
         offered = task.conversion.convert_schema(offered)
     target = target_columns(task.sink.prepare(spark, offered), task.rules, kept=stamps)
-    return rejects.reject(align_to_target(shaped, target, stamps), task.sink.refusals(target))
+    aligned = align_to_target(shaped, target, stamps)
+    return rejects.reject(aligned, task.sink.refusals(spark, target))
 
 
 def load_name(task_id: int, window: LoadWindow) -> str:
@@ -112,14 +129,3 @@ def load_name(task_id: int, window: LoadWindow) -> str:
 def _is_positive(probe: DataFrame) -> bool:
     row = probe.first()
     return row is not None and (row[0] or 0) > 0
-
-
-def _write(batch: DataFrame, task: SyncTask, window: LoadWindow) -> tuple[int, int]:
-    """Write the accepted rows, and return how many rows were read and how many rejected."""
-    counts = rejects.row_counts(batch)
-    if task.skip_empty and rejects.accepted(batch).isEmpty():
-        return tuple(batch.agg(*counts).first()) if rejects.can_reject(batch) else (0, 0)
-    meter = Meter(batch, *counts)
-    task.sink.write(rejects.accepted(meter.rows), window)
-    counted = meter.read()
-    return counted["rows_read"], counted["rows_failed"]

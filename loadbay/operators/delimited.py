@@ -34,11 +34,8 @@ def parse_lines(
     reject its line.
     """
     schema = as_schema(schema)
-    pattern = "".join(rf"\x{{{ord(character):x}}}" for character in separator)
-    if len(separator) == 1 and not separator.isprintable():
-        # The JVM splits at a single plain character without compiling a pattern.
-        pattern = separator
-    split = with_source_record(lines).withColumn(_FIELDS, F.split(column(line_column), pattern))
+    fields = F.split(column(line_column), split_pattern(separator))
+    split = with_source_record(lines).withColumn(_FIELDS, fields)
 
     values, failures = [], {}
     for position, field in enumerate(schema):
@@ -51,6 +48,14 @@ def parse_lines(
     return checked.drop(line_column).select("*", f"{_TYPED}.*").drop(_FIELDS, _TYPED)
 
 
+def split_pattern(separator: str) -> str:
+    """Return the regular expression that matches exactly the separator."""
+    if len(separator) == 1 and not separator.isprintable():
+        # The JVM splits at a single plain character without compiling a pattern.
+        return separator
+    return "".join(rf"\x{{{ord(character):x}}}" for character in separator)
+
+
 def format_line(schema: StructType, separator: str = FIELD_SEPARATOR) -> Column:
     """Join a row's fields into the line that :func:`parse_lines` reads back."""
     fields = [format_text(column(field.name), field.dataType) for field in schema]

@@ -5,19 +5,14 @@ Each compares a bare column with literals, so that it reaches the scan or the so
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.names import column
-from loadbay.functions.times import wall_clock, wall_clock_at
+from loadbay.functions.times import wall_clock_at
 from loadbay.plans import PARTITION_COLUMN, Closed, LoadMode, LoadWindow, UpdateClock
 from loadbay.plans.window import format_label
 
-_COMPARISONS = {"<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge}
-
 
 def filter_window(rows: DataFrame, clock: UpdateClock | None, window: LoadWindow) -> DataFrame:
     """Keep the rows that changed inside the window, or all rows if there is no clock."""
@@ -26,10 +21,15 @@ def filter_window(rows: DataFrame, clock: UpdateClock | None, window: LoadWindow
 
 def in_window(clock: UpdateClock, window: LoadWindow) -> Column:
     """Test a row's update time against the window. The result is null for a null time."""
-    value = F.expr(clock.column)
-    literal = F.lit if clock.epoch_zone else wall_clock
-    tests = (_COMPARISONS[sign](value, literal(limit)) for sign, limit in clock.limits(window))
-    return reduce(operator.and_, tests)
+    return F.expr(window_sql(clock, window))
+
+
+def window_sql(clock: UpdateClock, window: LoadWindow) -> str:
+    """Write the window as a Spark SQL condition."""
+    literal = "{}L" if clock.epoch_zone else "TIMESTAMP_NTZ '{}'"
+    return " AND ".join(
+        f"({clock.column}) {sign} {literal.format(limit)}" for sign, limit in clock.limits(window)
+    )
 
 
 def filter_partitions(

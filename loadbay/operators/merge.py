@@ -1,4 +1,4 @@
-"""What a keyed table holds after a batch is merged into it.
+"""What a batch changes in a keyed table.
 
 Targets and batches have at most one row per key, so none of these joins can be skewed.
 """
@@ -7,67 +7,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.names import column
-from loadbay.operators.filters import in_window
 from loadbay.operators.versions import Versioning, has_key
-from loadbay.plans import LoadWindow, UpdateClock
 
 MERGE_ACTION = "merge_action"
 MERGE_ACTIONS = ("inserted", "replaced", "deleted", "unchanged")
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Let each batch row replace the whole target row with its key, or be added.
+def updated_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Complete each batch row with the other columns of the target row that has its key, if any.
 
-    Only the batch's keys take part in the join, so a small batch doesn't shuffle the target.
-    Without keys, every row is added.
-    """
-    if keys:
-        kept = target.join(batch.select(*keys), list(keys), "left_anti")
-        target = kept.select(*map(column, target.columns))
-    return target.unionByName(batch, allowMissingColumns=True)
-
-
-def delete_window(target: DataFrame, clock: UpdateClock, window: LoadWindow) -> DataFrame:
-    """Remove the rows that last changed inside the window. Rows without a time survive."""
-    return target.where(~in_window(clock, window).eqNullSafe(True))
-
-
-def update_columns(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Set the batch's columns on the target row with the same key, and keep its other columns.
-
-    New keys are inserted. Rows without a key match nothing, so they bypass the join, where they
-    would all meet in one task.
+    :data:`MERGE_ACTION` says which was the case. Rows without a key match nothing, so they bypass
+    the join, where they would all meet in one task.
     """
     keyed = has_key(keys)
-    names = list(dict.fromkeys([*target.columns, *batch.columns]))
-    old, new = F.col("_old"), F.col("_new")
-
-    def merged(name: str) -> Column:
-        if name not in batch.columns:
-            return old[name]
-        if name not in target.columns:
-            return new[name]
-        return F.when(new.isNotNull(), new[name]).otherwise(old[name])
-
+    others = [name for name in target.columns if name not in batch.columns]
+    stored = target.select(*map(column, [*keys, *others]), F.lit("replaced").alias(MERGE_ACTION))
     return (
-        pair_by_key(target.where(keyed), batch.where(keyed), keys)
-        .select(*(merged(name).alias(name) for name in names))
-        .unionByName(target.where(~keyed), allowMissingColumns=True)
+        batch.where(keyed)
+        .join(stored, list(keys), "left")
         .unionByName(batch.where(~keyed), allowMissingColumns=True)
+        .fillna({MERGE_ACTION: "inserted"})
     )
 
 
-def apply_changes(target: DataFrame, latest: DataFrame, versioning: Versioning) -> DataFrame:
-    """Apply each record's ``latest`` change, unless the target already holds a later time.
+def judge_changes(target: DataFrame, latest: DataFrame, versioning: Versioning) -> DataFrame:
+    """Give every key its :data:`MERGE_ACTION`, along with its ``latest`` change if it has one.
 
-    The result has the target's columns and :data:`MERGE_ACTION`. Rows marked ``deleted`` are there
-    to be counted and must then be left out.
+    A change applies unless the target already holds a later time. Only the target's keys and times
+    are read.
     """
-    needed = dict.fromkeys([*target.columns, versioning.time, versioning.delete_flag])
     old, new = F.col("_old"), F.col("_new")
     old_time, new_time = old[versioning.time], new[versioning.time]
     is_outdated = F.coalesce(old_time > new_time, old_time.isNotNull())
@@ -77,16 +49,9 @@ def apply_changes(target: DataFrame, latest: DataFrame, versioning: Versioning)
         .when(old.isNull(), "inserted")
         .otherwise("replaced")
     )
-    stays = F.col(MERGE_ACTION) == "unchanged"
-    return (
-        pair_by_key(target, latest.select(*map(column, needed)), versioning.keys)
-        .withColumn(MERGE_ACTION, action)
-        .where(F.col(MERGE_ACTION).isNotNull())
-        .select(
-            *(F.when(stays, old[name]).otherwise(new[name]).alias(name) for name in target.columns),
-            MERGE_ACTION,
-        )
-    )
+    versions = target.select(*map(column, [*versioning.keys, versioning.time]))
+    judged = pair_by_key(versions, latest, versioning.keys).select("_new.*", action.alias(MERGE_ACTION))
+    return judged.where(F.col(MERGE_ACTION).isNotNull())
 
 
 def pair_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

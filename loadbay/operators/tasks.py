@@ -57,6 +57,11 @@ def with_columns_of_both_sides(
         names = [f"{side}_type", f"{side}_db", f"{side}_table"]
         columns = known.select(*table, "columns").toDF(*names, f"{side}_columns")
         tasks = tasks.join(columns, names, "left")
+    return with_renames(tasks)
+
+
+def with_renames(tasks: DataFrame) -> DataFrame:
+    """Add ``renames``, each task's ``rename_columns`` as a map; null if they are unreadable."""
     renames = F.transform_values(json_object(F.col("rename_columns")), lambda _, v: variant_text(v))
     return with_shared_column(tasks, "renames", renames)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, is_dataclass
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,13 @@ class Source(Protocol):
         """Return the rows that fall to ``window``, without computing them."""
 
 
+def is_live(source: object) -> bool:
+    """Tell whether a source, or any part of it, says by ``is_live`` that it may change while read."""
+    parts = vars(source).values() if is_dataclass(source) else ()
+    parts = source if isinstance(source, list | tuple) else parts
+    return getattr(source, "is_live", False) is True or any(map(is_live, parts))
+
+
 class Sink(ABC):
     """A target table and the way in which a batch enters it."""
 
@@ -29,8 +36,11 @@ class Sink(ABC):
         """Create the target from ``schema`` if it is missing; return the columns that it takes."""
 
     @abstractmethod
-    def write(self, batch: DataFrame, window: LoadWindow) -> None:
-        """Store a batch that has been aligned to the target, computing it once."""
+    def write(self, batch: DataFrame, window: LoadWindow, load: str) -> None:
+        """Store a batch that has been aligned to the target, computing it once.
+
+        ``load`` is the same for every attempt at one load, and differs between loads.
+        """
 
     def stamps(self, window: LoadWindow) -> dict[str, Column]:
         """Name the columns whose value comes from the load and not from the source."""
@@ -40,7 +50,7 @@ class Sink(ABC):
         """Return what ranks source rows with the same key, if the target keeps one per key."""
         return None
 
-    def refusals(self, schema: StructType) -> dict[str, Column]:
+    def refusals(self, spark: SparkSession, schema: StructType) -> dict[str, Column]:
         """Map each reason for which the target refuses a row to the condition that tests it."""
         return {}
 
@@ -48,6 +58,10 @@ class Sink(ABC):
         """Tell whether this load would replace what another load put in the same partition."""
         return False
 
+    def erases_table(self, window: LoadWindow) -> bool:
+        """Tell whether this load would replace what all other loads put in the target."""
+        return False
+
 
 @dataclass(frozen=True)
 class SyncTask:
@@ -56,6 +70,10 @@ class SyncTask:
     ``conversion`` gives the column types of a target that doesn't exist yet. With ``skip_empty``
     an empty read leaves the target alone, so that an outage upstream cannot wipe it. A task with a
     ``probe`` starts only once the first value that the probe reads is above zero.
+
+    With ``read_once`` the checked batch is staged in the shared folder, so that the written, counted
+    and quarantined rows all come from one reading. By default that is done for live sources, such
+    as databases, and not for files, which answer the same every time.
     """
 
     task_id: int
@@ -66,3 +84,4 @@ class SyncTask:
     conversion: TypeConversion | None = None
     skip_empty: bool = True
     probe: Source | None = None
+    read_once: bool | None = None

@@ -5,7 +5,9 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loadbay.jobs.recovery import RUN_LOG, archive_logs, recover_runs
 from loadbay.plans import RUN_KEY, LoadMode, RunState
 from loadbay.queries import sql
 from loadbay.queries.tables import read, read_runs, stored_ledger
@@ -13,6 +15,7 @@ from loadbay.reports import logs
 from loadbay.reports import runs as dashboard
 from loadbay.reports.runs import RunFilter
 from loadbay.warehouse import Warehouse
+from loadbay.workspace import new_folder
 
 DASHBOARD_DAYS = RunFilter(created_from="2024-01-08", created_through="2024-02-11")
 
@@ -225,3 +228,23 @@ LOG_ERROR_SIGNATURES_SQL = r"""
     )
     WHERE contains(line, ' ERROR ') GROUP BY signature
 """
+
+
+def rebuild_ledger_from_logs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Recover runs from the log files under ``root``, by default a new archive of ``load_logs``."""
+    run_logs = read(spark, data_dir, "load_logs").where(F.col("log_path").rlike(rf"\Alogs/{RUN_LOG}"))
+    if root is None:
+        root = new_folder(spark, "logs")
+        archive_logs(run_logs, root)
+    return recover_runs(stored_ledger(Warehouse.scratch(spark), data_dir), root, run_logs)
+
+
+REBUILD_LEDGER_FROM_LOGS_SQL = rf"""
+    SELECT regexp_extract(log_path, '/([0-9]+)[^/]*$', 1)::BIGINT AS task_id,
+        split_part(log_path, '/', 2) AS partition_date, split_part(log_path, '/', 3) AS execute_way,
+        arg_max(outcome, length(log_path)) AS executed_state,
+        arg_max(rows_read, length(log_path)) AS numrows, count(*)::INTEGER AS log_files
+    FROM ({EXTRACT_LOAD_LOGS_SQL})
+    WHERE regexp_full_match(log_path, 'logs/[0-9]{{8}}/[a-z]+/[1-9][0-9]{{0,17}}(_retry)?\.log')
+    GROUP BY 1, 2, 3
+"""

@@ -5,14 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadbay.functions.dialects import MYSQL
+from loadbay.functions.dialects import MYSQL, WAREHOUSE
+from loadbay.functions.times import days_through, load_day, load_label
 from loadbay.jobs.fleet import backfill_failed, run_scheduled
+from loadbay.jobs.nightly import SOURCE_TYPES, NightlySync
+from loadbay.operators.documents import normalize_object_id
 from loadbay.operators.runs import daily_runs
-from loadbay.plans import RUN_KEY, LoadWindow
+from loadbay.plans import RUN_KEY, LoadMode, LoadWindow
 from loadbay.queries import sql
-from loadbay.queries.tables import FIRST_LOAD, LAST_LOAD, LOAD_DATE, read, stored_ledger
+from loadbay.queries.tables import FIRST_LOAD, LAST_LOAD, LOAD_DATE, dataset, read, stored_ledger
 from loadbay.reports import schedule
+from loadbay.reports.probes import probe_loads
 from loadbay.warehouse import Warehouse
+from loadbay.warehouse.records import RecordStore, to_records
+from loadbay.workspace import checkpoint
+
+# The most rows that any writer of the task's source has loaded successfully for the same day.
+UPSTREAM_ROWS_PROBE = """
+    SELECT max(run.numrows)
+    FROM (
+        SELECT task_id, partition_date, execute_way,
+            max_by(struct(executed_state, numrows), struct(event_time, event_id)) AS run
+        FROM {run_events} GROUP BY ALL
+    ) JOIN {sync_tasks} USING (task_id)
+    WHERE run.executed_state = 'success' AND target_db = :source_db AND target_table = :source_table
+        AND partition_date = :partition_date AND execute_way = :execute_way
+"""
 
 _READS_SHARD = """
     db_name = source_db AND CASE WHEN tb_first IS NULL OR tb_last IS NULL
@@ -192,3 +210,63 @@ FAILURE_IMPACT_SQL = f"""
     LEFT JOIN daily d ON d.task_id = a.task_id AND d.partition_date = f.partition_date
     WHERE f.executed_state = 'fail' AND f.partition_date IS NOT NULL
 """
+
+
+def probe_dependencies(
+    spark: SparkSession, data_dir: str, template: str = UPSTREAM_ROWS_PROBE
+) -> DataFrame:
+    """Ask a dependency query whether each daily load of a warehouse reader may start.
+
+    The template may name the tables ``{run_events}`` and ``{sync_tasks}``.
+    """
+    warehouse = Warehouse.scratch(spark)
+    for name in ("run_events", "sync_tasks"):
+        files = dataset(data_dir, name)
+        table = warehouse.register(name, files.path, files.format, files.schema)
+        template = template.replace(f"{{{name}}}", table)
+    days = days_through(load_day(F.lit(FIRST_LOAD)), load_day(F.lit(LAST_LOAD)))
+    loads = (
+        read(spark, data_dir, "sync_tasks")
+        .where("is_active")
+        .withColumn("partition_date", F.explode(F.transform(days, load_label)))
+        .withColumn("execute_way", F.lit(LoadMode.DAILY))
+    )
+    probed = probe_loads(loads, template, has_probe=F.col("source_type") == WAREHOUSE)
+    return probed.select("task_id", "partition_date", "probe_value", "is_ready")
+
+
+PROBE_DEPENDENCIES_SQL = f"""
+    WITH written AS (
+        SELECT target_db, target_table, partition_date, max(numrows) AS probe_value
+        FROM {sql.DAILY_RUNS} JOIN sync_tasks USING (task_id)
+        WHERE executed_state = 'success' GROUP BY ALL
+    )
+    SELECT task_id, c.partition_date, probe_value,
+        source_type IS DISTINCT FROM 'hdfs' OR coalesce(probe_value, 0) > 0 AS is_ready
+    FROM sync_tasks t CROSS JOIN {sql.CALENDAR} c
+    LEFT JOIN written w ON source_type = 'hdfs' AND w.target_db = source_db
+        AND w.target_table = source_table AND w.partition_date = c.partition_date
+    WHERE is_active
+"""
+
+
+def sync_all_configured_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the full load of 14 February for every active task, and report each one's outcome."""
+    warehouse, tasks = Warehouse.scratch(spark), read(spark, data_dir, "sync_tasks")
+    stored_ledger(warehouse, data_dir)
+    # The tables don't say what kind of system holds a database, but the tasks that read it do.
+    systems = tasks.where(F.col("source_type").isin(*SOURCE_TYPES)).selectExpr(
+        "source_db AS db_name", "source_type"
+    )
+    profiles = normalize_object_id(read(spark, data_dir, "profile_documents"), "object_id")
+    bookings = read(spark, data_dir, "booking_shards")
+    origins = (
+        to_records(bookings, F.lit(None))
+        .union(to_records(profiles, F.lit(None)))
+        .join(checkpoint(systems.distinct()), "db_name")
+        .selectExpr("source_type AS endpoint_type", "db_name", "table_name", "record")
+    )
+    store = RecordStore(spark, warehouse.qualify("targets"))
+    night = NightlySync(warehouse, origins, store, LoadWindow.full(LAST_LOAD))
+    projects, settings = (read(spark, data_dir, name) for name in ("sync_projects", "task_settings"))
+    return night.run(projects, tasks, settings)

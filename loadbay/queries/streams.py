@@ -71,13 +71,12 @@ STREAM_TEXT_INGEST_SQL = f"""
 
 
 def stream_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the newest version of every record current, and end with it folded into its shards."""
+    """Keep the newest version of every record current, in a view that each batch updates."""
     warehouse, progress = Warehouse.scratch(spark), new_folder(spark, "stream")
     for changes in _arriving(spark, data_dir, "branch_changes"):
         snapshot = follow_snapshot(
             warehouse, "branches", changes, progress, BRANCH_VERSIONS, BRANCH_ROUTING_ID
         )
-    snapshot.compact()
     return snapshot.read()
 
 
@@ -91,7 +90,7 @@ def stream_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, progress = Warehouse.scratch(spark), new_folder(spark, "stream")
     for events in _arriving(spark, data_dir, "run_events"):
         runs = follow_runs(warehouse, "runs", events, progress)
-    return runs.read().drop("window_start", "window_end", "remark")
+    return runs.read().drop("event_id", "window_start", "window_end", "remark")
 
 
 STREAM_RUN_LEDGER_SQL = f"""

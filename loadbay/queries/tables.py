@@ -8,7 +8,8 @@ from loadbay.operators.runs import current_runs
 from loadbay.operators.versions import Versioning
 from loadbay.plans import PARTITION_COLUMN, NumberRange, ShardRule, UpdateClock
 from loadbay.sources import Dataset
-from loadbay.warehouse import AtomicTable, Buckets, Ledger, Warehouse
+from loadbay.warehouse import Ledger, ServingTable, Warehouse
+from loadbay.warehouse.records import COLUMN_LIST
 
 # The partition that the queries load unless they say otherwise, and the task they record it under.
 LOAD_DATE = "20240131"
@@ -25,6 +26,11 @@ BRANCH_TEXT_FIELDS = """
     md5_id string, firm_eid string, br_name string, ope_status int, reg_cap decimal(38,6),
     est_date date, local_row_update_time timestamp_ntz
 """
+_FIRM_PROFILE = """
+    firm_eid string, object_id struct<oid:string>, firm_name string,
+    address struct<province:string,city:string,geo:struct<lat:string,lon:string>>,
+    tags array<string>, holders array<struct<sha_name:string,shares:bigint>>, payload string
+"""
 SCHEMAS = {
     "branch_changes": f"""
         unq_id bigint, {BRANCH_RECORD}, cdc_sync_date timestamp_ntz, partition_date string
@@ -37,10 +43,9 @@ SCHEMAS = {
         stay_date date, remark string, create_time timestamp_ntz, update_time timestamp_ntz,
         update_ms bigint
     """,
-    "firm_documents": """
-        firm_eid string, object_id struct<oid:string>, firm_name string,
-        address struct<province:string,city:string,geo:struct<lat:string,lon:string>>,
-        tags array<string>, holders array<struct<sha_name:string,shares:bigint>>, payload string,
+    "firm_documents": f"{_FIRM_PROFILE}, update_time timestamp_ntz",
+    "profile_documents": f"""
+        id bigint, db_name string, table_name string, {_FIRM_PROFILE}, create_time timestamp_ntz,
         update_time timestamp_ntz
     """,
     "sync_projects": """
@@ -53,6 +58,10 @@ SCHEMAS = {
         update_column string, exclude_columns array<string>, rename_columns string,
         partition_column string, sync_time_column string, upstream_task_id bigint
     """,
+    "task_settings": f"""
+        task_id bigint, is_delete boolean, key_columns array<string>, source_columns {COLUMN_LIST},
+        target_columns {COLUMN_LIST}
+    """,
     "table_schemas": """
         schema_id bigint, endpoint_type string, db_name string, table_name string,
         meta_data string, update_time timestamp_ntz
@@ -97,6 +106,8 @@ BOOKING_SHARD_RULES = {
     ),
 }
 
+_ROWS_PER_BUCKET = 2_000_000
+
 
 def dataset(data_dir: str, name: str) -> Dataset:
     """Describe a standard table, with its declared schema."""
@@ -118,19 +129,20 @@ def stored_ledger(warehouse: Warehouse, data_dir: str) -> Ledger:
     return warehouse.ledger.adopt(read(warehouse.spark, data_dir, "run_events"))
 
 
-def serving_buckets(spark: SparkSession) -> int:
-    """Give a keyed serving table a bucket for every core of the cluster."""
-    return spark.sparkContext.defaultParallelism
+def serving_buckets(rows: DataFrame) -> int:
+    """Count the buckets that keep each task of a serving table with these rows at a bounded size."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // _ROWS_PER_BUCKET)
 
 
 def stored_serving_table(
     warehouse: Warehouse, data_dir: str, schema: str = BRANCH_RECORD, keyed: bool = True
-) -> AtomicTable:
+) -> ServingTable:
     """Store ``branch_serving`` in a warehouse, so that loads can change it."""
-    buckets = Buckets(BRANCH_VERSIONS.keys, serving_buckets(warehouse.spark)) if keyed else None
-    serving = warehouse.atomic_table("branch_serving").create(schema, buckets=buckets)
-    contents = serving.live
-    contents.append(contents.co_partition(read(warehouse.spark, data_dir, "branch_serving")))
+    rows = read(warehouse.spark, data_dir, "branch_serving")
+    layout = (BRANCH_VERSIONS.keys, serving_buckets(rows)) if keyed else ()
+    serving = warehouse.serving_table("branch_serving").create(schema, *layout)
+    base = serving.base
+    base.append(base.co_partition(rows))
     return serving
 
 

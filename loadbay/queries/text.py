@@ -16,6 +16,7 @@ from loadbay.operators.versions import Versioning
 from loadbay.plans import PARTITION_COLUMN, ColumnRules, LoadWindow, SyncTask
 from loadbay.queries import sql
 from loadbay.queries.tables import (
+    BOOKING_CLOCK,
     BRANCH_RECORD,
     BRANCH_TEXT_FIELDS,
     LOAD_DATE,
@@ -51,7 +52,7 @@ READ_DELIMITED_SQL = f"SELECT * FROM {sql.TYPED_LINES}"
 
 def _bookings_as_text(spark: SparkSession, data_dir: str, **text_format: str) -> Table:
     warehouse = Warehouse.scratch(spark)
-    target = warehouse.table("bookings_text")
+    target = warehouse.text_table("bookings_text")
     task = SyncTask(
         TASK_ID,
         TableSource(dataset(data_dir, "booking_shards"), clock=None),
@@ -59,7 +60,7 @@ def _bookings_as_text(spark: SparkSession, data_dir: str, **text_format: str) ->
         ColumnRules(select=as_schema(BOOKING_TEXT_FIELDS).names),
     )
     run_task(task, _FULL, warehouse)
-    return target
+    return target.lines
 
 
 def write_delimited(
@@ -172,3 +173,35 @@ IMPORT_RECORDS_SQL = f"""
     UNION ALL
     SELECT {sql.RECORD_COLUMNS}, NULL FROM branch_serving ANTI JOIN applied USING (md5_id)
 """
+
+
+def ingest_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give an existing text table with columns of its own a full load and then a daily one."""
+    warehouse = Warehouse.scratch(spark)
+    target = warehouse.text_table("bookings").create(
+        """db_name string, table_name string, id bigint, status string, channel string,
+        amount decimal(18,5), nights int, is_paid boolean, stay_date date,
+        update_time timestamp_ntz, remark string, partition_date string""",
+        [PARTITION_COLUMN],
+    )
+    task = SyncTask(
+        TASK_ID,
+        TableSource(dataset(data_dir, "booking_shards"), BOOKING_CLOCK),
+        DelimitedSink(target.name),
+        ColumnRules(rename={"order_status": "status"}),
+    )
+    for window in (LoadWindow.full("20240130"), LoadWindow.daily(LOAD_DATE)):
+        run_task(task, window, warehouse)
+    return target.read()
+
+
+INGEST_TEXT_TABLE_SQL = r"""
+    SELECT db_name, table_name, id, order_status AS status, NULL::VARCHAR AS channel, amount, nights,
+        is_paid, stay_date, update_time, remark,
+        CASE WHEN update_time < '2024-01-31' THEN '20240130' ELSE '20240131' END AS partition_date
+    FROM booking_shards
+    WHERE update_time <= '2024-02-01' AND len([
+        text FOR text IN [db_name, table_name, order_status, remark]
+        IF text = '\N' OR regexp_matches(text, '[\x01\r\n]')
+    ]) = 0
+"""

@@ -3,7 +3,8 @@
 from loadbay.sinks.bulk import BatchLimits, BulkSink
 from loadbay.sinks.jdbc import ConnectorSink, JdbcSink
 from loadbay.sinks.serving import ServingSink
-from loadbay.sinks.warehouse import DelimitedSink, ShardLayoutSink, WarehouseSink, WriteMode
+from loadbay.sinks.text import DelimitedSink
+from loadbay.sinks.warehouse import ShardLayoutSink, WarehouseSink, WriteMode
 
 __all__ = [
     "BatchLimits",

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
-from loadbay.functions.names import as_schema, normal_name
+from loadbay.functions.names import column, normal_name
 from loadbay.functions.routing import SHARD_COLUMNS
 from loadbay.operators.conform import load_stamps
-from loadbay.operators.delimited import FIELD_SEPARATOR, LINE_COLUMN, format_line, line_hazards
-from loadbay.operators.rejects import VERSION, data_schema
+from loadbay.operators.rejects import VERSION
 from loadbay.operators.versions import Versioning, latest_per_key, route_shards
 from loadbay.plans import PARTITION_COLUMN, LoadMode, LoadWindow, Sink
 from loadbay.warehouse import Table
+from loadbay.warehouse.tables import LOAD_ID
 
 
 class WriteMode(StrEnum):
@@ -31,9 +32,12 @@ class WriteMode(StrEnum):
 class WarehouseSink(Sink):
     """An ORC catalog table.
 
-    By default a load replaces its own partition, which makes a rerun harmless. A rerun of an
-    appending load adds its rows again. ``full_mode`` takes the place of ``mode`` for full loads.
-    Without a ``partition_column`` the whole table is the load's partition.
+    By default a load replaces its own partition. ``full_mode`` takes the place of ``mode`` for full
+    loads. Without a ``partition_column`` the whole table is the load's partition.
+
+    An appending load has a folder of its own below the partition, which a retry replaces. That
+    takes the last partition level ``_load_id``. The sink creates its table with it; in an existing
+    table without it, loads cannot be told apart and a retry appends again.
     """
 
     table: str
@@ -43,7 +47,7 @@ class WarehouseSink(Sink):
     compression: str = "zstd"
 
     def prepare(self, spark: SparkSession, schema: StructType) -> StructType:
-        return self._create(spark, schema, self._load_level, "orc").schema
+        return self._create(spark, schema, self._load_level).schema
 
     def stamps(self, window: LoadWindow) -> dict[str, Column]:
         return load_stamps(window, partition_column=self.partition_column)
@@ -51,16 +55,33 @@ class WarehouseSink(Sink):
     def erases_partition(self, window: LoadWindow) -> bool:
         return bool(self.partition_column) and self._mode(window) is not WriteMode.APPEND
 
-    def write(self, batch: DataFrame, window: LoadWindow) -> None:
-        table = Table(batch.sparkSession, self.table)
+    def erases_table(self, window: LoadWindow) -> bool:
+        return self._mode(window) is WriteMode.REPLACE_TABLE
+
+    def refusals(self, spark: SparkSession, schema: StructType) -> dict[str, Column]:
+        return orc_hazards(schema)
+
+    def write(self, batch: DataFrame, window: LoadWindow, load: str) -> None:
+        self._store(Table(batch.sparkSession, self.table), batch, window, load)
+
+    def _store(self, table: Table, rows: DataFrame, window: LoadWindow, load: str) -> None:
         partition = dict.fromkeys(self._load_level, window.partition_date)
+        is_filed = LOAD_ID in table.partition_by
+        if is_filed:
+            rows = rows.withColumn(LOAD_ID, F.lit(load))
         match self._mode(window):
+            case WriteMode.APPEND if is_filed:
+                table.overwrite(rows, partition | {LOAD_ID: load})
             case WriteMode.APPEND:
-                table.append(batch, partition)
+                table.append(rows, partition)
             case WriteMode.REPLACE_PARTITION:
-                table.overwrite(batch, partition)
+                table.overwrite(rows, partition)
             case WriteMode.REPLACE_TABLE:
-                table.replace_all(batch, partition)
+                table.replace_all(rows, partition)
+
+    @property
+    def _filing_level(self) -> list[str]:
+        return [LOAD_ID] if WriteMode.APPEND in (self.mode, self.full_mode) else []
 
     @property
     def _load_level(self) -> list[str]:
@@ -70,11 +91,10 @@ class WarehouseSink(Sink):
         is_full = window.mode is LoadMode.FULL
         return WriteMode(self.full_mode if is_full and self.full_mode else self.mode)
 
-    def _create(
-        self, spark: SparkSession, schema: StructType, partition_by: list[str], file_format: str
-    ) -> Table:
-        options = {"compression": self.compression}
-        return Table(spark, self.table).create(schema, partition_by, file_format, options)
+    def _create(self, spark: SparkSession, schema: StructType, partition_by: list[str]) -> Table:
+        stored = StructType([*schema, *(StructField(n, StringType()) for n in self._filing_level)])
+        levels, options = [*partition_by, *self._filing_level], {"compression": self.compression}
+        return Table(spark, self.table).create(stored, levels, options=options)
 
 
 @dataclass(frozen=True)
@@ -92,39 +112,25 @@ class ShardLayoutSink(WarehouseSink):
     def prepare(self, spark: SparkSession, schema: StructType) -> StructType:
         shards = [StructField(name, IntegerType()) for name in SHARD_COLUMNS]
         stored = StructType([*(f for f in schema if f.name not in SHARD_COLUMNS), *shards])
-        table = self._create(spark, stored, [*self._load_level, *SHARD_COLUMNS], "orc")
+        table = self._create(spark, stored, [*self._load_level, *SHARD_COLUMNS])
         return StructType([field for field in table.schema if field.name not in SHARD_COLUMNS])
 
     def version(self) -> Column | None:
         return self.versioning and self.versioning.version()
 
-    def write(self, batch: DataFrame, window: LoadWindow) -> None:
+    def write(self, batch: DataFrame, window: LoadWindow, load: str) -> None:
         if self.versioning:
             batch = latest_per_key(batch, self.versioning.keys, F.col(VERSION))
-        super().write(route_shards(batch, self.routing_id), window)
-
-
-@dataclass(frozen=True)
-class DelimitedSink(WarehouseSink):
-    """A table of UTF-8 text files without headers, which read back exactly.
-
-    The format has no quoting, so a row with a value that would break its line is refused. The
-    fields are those of ``schema`` if it is given, and otherwise the batch's.
-    """
-
-    compression: str = "gzip"
-    separator: str = FIELD_SEPARATOR
-    schema: StructType | str | None = None
-
-    def prepare(self, spark: SparkSession, schema: StructType) -> StructType:
-        lines = StructType([StructField(n, StringType()) for n in (LINE_COLUMN, *self._load_level)])
-        self._create(spark, lines, self._load_level, "text")
-        fields = as_schema(self.schema or schema)
-        return StructType([field for field in fields if field.name not in self._load_level])
-
-    def refusals(self, schema: StructType) -> dict[str, Column]:
-        return line_hazards(schema, self.separator)
-
-    def write(self, batch: DataFrame, window: LoadWindow) -> None:
-        line = format_line(data_schema(batch), self.separator)
-        super().write(batch.select(line.alias(LINE_COLUMN)), window)
+        super().write(route_shards(batch, self.routing_id), window, load)
+
+
+def orc_hazards(schema: StructType) -> dict[str, Column]:
+    """Find the ten days that the calendar reform skipped, which ORC would store as the day after."""
+    skipped = date(1582, 10, 5), date(1582, 10, 14)
+    return {
+        f"{field.name} is a date that ORC cannot hold": column(field.name).between(
+            *(F.expr(f"DATE '{day}'") for day in skipped)
+        )
+        for field in schema
+        if isinstance(field.dataType, DateType)
+    }

@@ -9,6 +9,7 @@ from loadbay.sources.tables import (
     CombinedSource,
     FolderShards,
     LabelledShards,
+    PrefixedFolders,
     ShardedSource,
     TableSource,
 )
@@ -29,6 +30,7 @@ __all__ = [
     "JdbcShards",
     "JdbcSource",
     "LabelledShards",
+    "PrefixedFolders",
     "ScriptSource",
     "SearchIndexSource",
     "ShardLayoutSource",

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from loadbay.operators.delimited import LINE_COLUMN
 
+_FILE_FORMATS = ("avro", "binaryFile", "csv", "json", "orc", "parquet", "text", "xml")
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -54,6 +56,11 @@ class Dataset:
         settings = {"es.nodes": nodes, **(options or {})}
         return cls("org.elasticsearch.spark.sql", index, schema, settings)
 
+    @property
+    def is_live(self) -> bool:
+        """Whether a connector reads this from a running system, rather than from files."""
+        return self.format not in _FILE_FORMATS
+
     def load(self, spark: SparkSession) -> DataFrame:
         """Open the dataset."""
         return spark.read.load(self.path, self.format, self.schema, **self.options)

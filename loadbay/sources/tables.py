@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -118,6 +120,38 @@ class FolderShards:
         return rows.withColumns({"db_name": database, "table_name": table})
 
 
+@dataclass(frozen=True)
+class PrefixedFolders:
+    """An unpartitioned table in all the folders of one database whose names start with ``prefix``.
+
+    ``layout`` is a shard's path below ``root``. Every load reads all rows, each with the ``db_name``
+    and ``table_name`` of its folder. Without any such folder there are no rows.
+    """
+
+    root: str
+    database: str
+    prefix: str
+    schema: StructType | str
+    format: str = "orc"
+    layout: str = "{database}.db/{table}"
+
+    def read(self, spark: SparkSession, window: LoadWindow) -> DataFrame:
+        """Find the folders by a glob and read them in one scan."""
+        start = self.layout.format(database=self.database, table=self.prefix)
+        glob = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", f"{self.root}/{start}") + "*"
+        labels = {"db_name": F.lit(self.database), "table_name": F.lit(self.prefix)}
+        try:
+            rows = spark.read.load(glob, self.format, self.schema, recursiveFileLookup=True)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], self.schema).limit(0).withColumns(labels)
+        ending = F.regexp_extract(_decoded(F.col("_metadata.file_path")), f".*/{re.escape(start)}([^/]*)/", 1)
+        if "={table}" in self.layout:
+            ending = _decoded(ending)
+        return rows.withColumns(labels | {"table_name": F.concat(F.lit(self.prefix), ending)})
+
+
 def in_shards(
     shards: Sequence[Shard], database_column: str = "db_name", table_column: str = "table_name"
 ) -> Column:
@@ -136,3 +170,8 @@ def in_shards(
     for tables, databases in databases_by_tables.items():
         wanted |= column(database_column).isin(databases) & column(table_column).isin(*tables)
     return wanted
+
+
+def _decoded(path: Column) -> Column:
+    """Undo the percent-escapes of a URI or a partition folder, in which a plus is a plus."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -11,10 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadbay.session import by_default, is_single_machine
-
 _NESTED = {"recursiveFileLookup": "true"}
-_ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -40,24 +37,19 @@ class LandingFolder:
 
 
 def drain(
-    stream: DataFrame,
-    load_batch: Callable[[DataFrame, int], None],
-    checkpoint_folder: str,
-    output_mode: str = "append",
+    stream: DataFrame, load_batch: Callable[[DataFrame, int], None], checkpoint_folder: str
 ) -> None:
     """Process all that has arrived since the checkpoint, then stop.
 
     After a crash the last batch comes again, with the same number and the same rows, so
     ``load_batch`` must replace whatever it stored under that number.
     """
-    writer = (
+    query = (
         stream.writeStream.foreachBatch(load_batch)
-        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint_folder)
         .trigger(availableNow=True)
+        .start()
     )
-    with by_default(stream.sparkSession, _state_settings(stream.sparkSession)):
-        query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -80,14 +72,3 @@ def replay(
         new_files = landing.count_files(rows.sparkSession) - landed
         landed += new_files
         yield replace(landing, files_per_batch=ceil(new_files / len(parts)))
-
-
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Choose where a new stream keeps its state. A resumed one takes that from its checkpoint.
-
-    On a cluster, state must be able to outgrow the heap. On one machine, what costs is committing
-    many more state partitions than there are cores.
-    """
-    if is_single_machine(spark):
-        return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    return {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STORE}

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from loadbay.functions.names import column
-from loadbay.operators.versions import latest_per_key
+from loadbay.functions.names import quote
 from loadbay.streaming.files import drain
-from loadbay.streaming.ingest import BATCH_COLUMN
 from loadbay.warehouse import Warehouse
+from loadbay.warehouse.layers import LayeredTable, Layers, column_list, latest_sql
 
 
-class RollingTable:
-    """A base table, a folder of changed rows for each batch since, and the newest row of them all.
+class RollingTable(LayeredTable):
+    """The catalog view ``name``, which shows one row per key and is current after every batch.
 
-    Keys are spread evenly, so any batch touches every file of the base. Rewriting it each time
-    would cost the whole table per batch; it is rewritten every ``compact_every`` batches instead.
-    Without a ``version``, the row from the later batch is the newer one.
+    The rows of a key fold into the one that is greatest by ``newest_by``. Columns listed in
+    ``totals`` are instead combined over all of them, by the SQL aggregate named there.
+
+    Keys are spread evenly, so any batch touches every file of the base. Each batch therefore adds a
+    layer, and the base is rewritten only every ``compact_every`` batches.
     """
 
     def __init__(
@@ -28,49 +29,58 @@ class RollingTable:
         warehouse: Warehouse,
         name: str,
         keys: Sequence[str],
-        version: Column | None = None,
+        newest_by: Sequence[str] = (),
+        totals: Mapping[str, str] | None = None,
         partition_by: Sequence[str] = (),
         compact_every: int = 24,
     ) -> None:
-        self._base = warehouse.atomic_table(f"{name}_base")
-        self._increments = warehouse.table(f"{name}_increments")
+        super().__init__(warehouse.spark, warehouse.qualify(name))
         self._keys = keys
-        self._version = F.col(BATCH_COLUMN) if version is None else version
+        self._newest_by = newest_by
+        self._totals = totals or {}
         self._partition_by = partition_by
         self._compact_every = compact_every
 
     def follow(self, stream: DataFrame, checkpoint_folder: str) -> None:
-        """Apply the rows that ``stream`` has changed since the checkpoint."""
+        """Apply the rows that have arrived since the checkpoint, which must always be the same one."""
         self.create(stream.schema)
-        drain(stream, self.apply_batch, checkpoint_folder, output_mode="update")
+        drain(stream, self.apply_batch, checkpoint_folder)
 
     def create(self, schema: StructType) -> None:
-        """Create the stored tables, unless they exist."""
-        stored = StructType([*schema, StructField(BATCH_COLUMN, LongType())])
-        self._base.create(stored, self._partition_by)
-        self._increments.create(stored, [BATCH_COLUMN])
+        """Create the stored tables and the view, unless they exist."""
+        self._create(schema.toNullable().toDDL(), self._keys, self._partition_by)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a batch's newest row for each key. Applying it again changes nothing."""
-        numbered = batch.withColumn(BATCH_COLUMN, F.lit(batch_id))
-        changed = latest_per_key(numbered, self._keys, self._version)
-        self._increments.overwrite(changed, {BATCH_COLUMN: batch_id})
-        if (batch_id + 1) % self._compact_every == 0:
+        """Store a batch, folded to one row per key. One that has taken effect is not applied again."""
+        layers = self.layers
+        if batch_id > layers.last:
+            folded = batch.sparkSession.sql(self._fold_sql("SELECT * FROM {batch}"), batch=batch)
+            self._write_layer(folded, batch_id)
+            layers = replace(layers, last=batch_id)
+            self._commit(layers)
+        if layers.count >= self._compact_every:
             self.compact()
 
-    def compact(self) -> None:
-        """Fold the increments into the base. A stop before they are dropped only repeats rows."""
-        folded = self._increments.partitions()
-        self._base.replace(self._newest())
-        self._increments.drop_partitions(folded)
+    def _merge_sql(self, layers: Layers) -> str:
+        select = f"SELECT {column_list(self.schema.names)}"
+        base = f"{select} {self._from_base(layers)}"
+        if not layers.count:
+            return base
+        return self._fold_sql(f"{base} UNION ALL {select} {self._from_changes(layers)}")
+
+    def _fold_sql(self, query: str) -> str:
+        if not self._totals:
+            return latest_sql(query, self._keys, self._newest_by)
+        names = self.schema.names
+        others = column_list([n for n in names if n not in self._keys and n not in self._totals])
 
-    def read(self) -> DataFrame:
-        """Read the current row of every key."""
-        return self._newest().drop(BATCH_COLUMN)
+        def folded(name: str) -> str:
+            if name in self._keys:
+                return quote(name)
+            if name in self._totals:
+                return f"{self._totals[name]}({quote(name)}) AS {quote(name)}"
+            newest = f"max_by(struct({others}), struct({column_list(self._newest_by)}))"
+            return f"{newest}.{quote(name)} AS {quote(name)}"
 
-    def _newest(self) -> DataFrame:
-        increments = self._increments.read()
-        base = self._base.read().select(*map(column, increments.columns))
-        if not self._increments.partitions():
-            return base
-        return latest_per_key(increments.union(base), self._keys, self._version)
+        values = ", ".join(map(folded, names))
+        return f"SELECT {values} FROM ({query}) GROUP BY {column_list(self._keys)}"

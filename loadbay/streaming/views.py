@@ -1,20 +1,26 @@
 """What streams of changes and of ledger events are folded into.
 
-No watermark is set, because no event may be too late to count. The ledger views therefore keep
-state for every event id and every run, which on a cluster lies in RocksDB and not on the heap.
+No event may be too late to count, so no watermark could ever free a stream's state. These streams
+therefore keep none: all that they remember lies in stored tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.routing import SHARD_COLUMNS
-from loadbay.operators.runs import current_runs, in_state
+from loadbay.functions.times import load_label
+from loadbay.operators.runs import in_state
 from loadbay.operators.versions import Versioning, route_shards
 from loadbay.plans import RUN_KEY, RunState
+from loadbay.streaming.files import drain
+from loadbay.streaming.ingest import BATCH_COLUMN
 from loadbay.streaming.rolling import RollingTable
-from loadbay.warehouse import Warehouse
+from loadbay.warehouse import Table, Warehouse
+from loadbay.workspace import checkpoint
 
 
 def follow_snapshot(
@@ -27,10 +33,11 @@ def follow_snapshot(
 ) -> RollingTable:
     """Bring a sharded latest-version snapshot up to date with a stream of changes.
 
-    The stored table is the only state. Versions decide and arrival doesn't, so changes may come in
-    any order, and a record that moves is found only in its new shard.
+    Versions decide and arrival doesn't, so changes may come in any order, and a record that moves
+    is found only in its new shard.
     """
-    snapshot = RollingTable(warehouse, name, versioning.keys, versioning.version(), SHARD_COLUMNS)
+    order = [versioning.time, *versioning.tie_breakers]
+    snapshot = RollingTable(warehouse, name, versioning.keys, order, partition_by=SHARD_COLUMNS)
     snapshot.follow(route_shards(changes, routing_id), checkpoint_folder)
     return snapshot
 
@@ -39,31 +46,78 @@ def follow_runs(
     warehouse: Warehouse, name: str, events: DataFrame, checkpoint_folder: str
 ) -> RollingTable:
     """Bring the current state and the number of attempts of every run up to date."""
-    attempts = F.count_if(in_state(RunState.RUNNING)).alias("attempts")
-    runs = RollingTable(warehouse, name, RUN_KEY)
-    runs.follow(current_runs(events.dropDuplicates(["event_id"]), attempts), checkpoint_folder)
+
+    def as_runs(fresh: DataFrame) -> DataFrame:
+        return fresh.select(
+            *RUN_KEY,
+            *(column for column in fresh.columns if column not in (*RUN_KEY, "event_time")),
+            F.col("event_time").alias("created_at"),
+            F.col("event_time").alias("updated_at"),
+            in_state(RunState.RUNNING).cast("bigint").alias("attempts"),
+        )
+
+    totals = {"created_at": "min", "attempts": "sum"}
+    runs = RollingTable(warehouse, name, RUN_KEY, ["updated_at", "event_id"], totals)
+    _follow_each_event_once(runs, events, as_runs, checkpoint_folder)
     return runs
 
 
 def follow_hourly_counts(
     warehouse: Warehouse, name: str, events: DataFrame, tasks: DataFrame, checkpoint_folder: str
 ) -> RollingTable:
-    """Bring each project's finished attempts and loaded rows per hour up to date."""
+    """Bring each project's finished attempts and loaded rows per hour up to date.
+
+    Events are summed by task and hour before they meet their task, so a busy task is no hot key.
+    """
     succeeded, failed = in_state(RunState.SUCCESS), in_state(RunState.FAIL)
     midnight = F.col("event_time").cast("date").cast("timestamp_ntz")
     hour_start = midnight + F.make_dt_interval(hours=F.hour("event_time"))
-    hourly = (
-        events.where(succeeded | failed)
-        .select("event_id", "task_id", "executed_state", "numrows", "event_time")
-        .dropDuplicates(["event_id"])
-        .join(tasks.select("task_id", "project_id"), "task_id", "left")
-        .groupBy("project_id", hour_start.alias("hour_start"))
-        .agg(
-            F.count_if(succeeded).alias("successes"),
-            F.count_if(failed).alias("failures"),
-            F.zeroifnull(F.sum(F.when(succeeded, F.col("numrows")))).alias("rows_loaded"),
+    totals = dict.fromkeys(("successes", "failures", "rows_loaded"), "sum")
+
+    def as_counts(fresh: DataFrame) -> DataFrame:
+        return (
+            fresh.groupBy("task_id", hour_start.alias("hour_start"))
+            .agg(
+                F.count_if(succeeded).alias("successes"),
+                F.count_if(failed).alias("failures"),
+                F.zeroifnull(F.sum(F.when(succeeded, F.col("numrows")))).alias("rows_loaded"),
+            )
+            .join(tasks.select("task_id", "project_id"), "task_id", "left")
+            .select("project_id", "hour_start", *totals)
         )
+
+    finished = events.where(succeeded | failed).select(
+        "event_id", "task_id", "executed_state", "numrows", "event_time"
     )
-    counts = RollingTable(warehouse, name, ["project_id", "hour_start"])
-    counts.follow(hourly, checkpoint_folder)
+    counts = RollingTable(warehouse, name, ["project_id", "hour_start"], totals=totals)
+    _follow_each_event_once(counts, finished, as_counts, checkpoint_folder)
     return counts
+
+
+def _follow_each_event_once(
+    table: RollingTable,
+    events: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    checkpoint_folder: str,
+) -> None:
+    """Feed a table with what ``summarize`` makes of the events that no earlier batch has brought.
+
+    Copies within a batch are merged on the map side. The rest is checked against the stored ids of
+    only those days on which the batch has events. Ids are stored with their batch's number, so a
+    replayed batch is not hidden by its own earlier attempt.
+    """
+    seen = Table(table.spark, f"{table.name}__event_ids").create(
+        f"event_id bigint, {BATCH_COLUMN} bigint, event_day string", ["event_day"]
+    )
+    table.create(summarize(table.spark.createDataFrame([], events.schema)).schema)
+    day = load_label(F.col("event_time").cast("date")).alias("event_day")
+
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
+        days = [row.event_day for row in batch.select(day).distinct().collect()]
+        earlier = seen.read().where(F.col("event_day").isin(days) & (F.col(BATCH_COLUMN) < batch_id))
+        distinct = batch.dropDuplicates(["event_id"])
+        fresh = checkpoint(distinct.join(earlier, "event_id", "left_anti").select(*batch.columns))
+        seen.append(fresh.select("event_id", F.lit(batch_id).alias(BATCH_COLUMN), day))
+        table.apply_batch(summarize(fresh), batch_id)
+
+    drain(events, load_batch, checkpoint_folder)

@@ -13,6 +13,7 @@ from pathlib import Path
 from typing import Any
 
 from loadbay import sinks, sources
+from loadbay.functions.ddl import ColumnDeclaration
 from loadbay.functions.dialects import TypeConversion
 from loadbay.jdbc import Database
 from loadbay.operators.versions import Versioning
@@ -27,6 +28,7 @@ _BUILDERS = {
         sources.Dataset.mongodb,
         sources.Dataset.elasticsearch,
         sinks.ConnectorSink.starrocks,
+        ColumnDeclaration,
         ColumnRules,
         Database,
         DatedShardRule,

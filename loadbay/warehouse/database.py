@@ -10,9 +10,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from loadbay.functions.names import as_schema, quote, quote_table, sql_string
+from loadbay.warehouse.layers import ServingTable
 from loadbay.warehouse.ledger import DEFAULT_ZONE, Ledger
 from loadbay.warehouse.quarantine import Quarantine
 from loadbay.warehouse.tables import AtomicTable, Table
+from loadbay.warehouse.text_tables import TextTable
 from loadbay.workspace import shared_folder, unique_name
 
 
@@ -63,6 +65,14 @@ class Warehouse:
         """Return a handle for a table in this database whose contents change all at once."""
         return AtomicTable(self.spark, self.qualify(name))
 
+    def serving_table(self, name: str) -> ServingTable:
+        """Return a handle for a table in this database that loads change in place."""
+        return ServingTable(self.spark, self.qualify(name))
+
+    def text_table(self, name: str) -> TextTable:
+        """Return a handle for a delimited-text table in this database."""
+        return TextTable(self.spark, self.qualify(name))
+
     def register(self, name: str, path: str, file_format: str, schema: StructType | str) -> str:
         """Enter existing unpartitioned files in the catalog and return their table's name.
 

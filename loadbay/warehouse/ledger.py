@@ -6,6 +6,7 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from functools import cached_property
 from typing import NamedTuple
 from zoneinfo import ZoneInfo
 
@@ -22,7 +23,8 @@ from loadbay.operators.runs import (
 )
 from loadbay.plans import RUN_KEY, LoadWindow, RunResult, RunState
 from loadbay.session import single_row
-from loadbay.warehouse.tables import AtomicTable
+from loadbay.warehouse.tables import AtomicTable, Table
+from loadbay.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -33,16 +35,22 @@ EVENT_SCHEMA = """
     started_at timestamp_ntz, finished_at timestamp_ntz, remark string, event_time timestamp_ntz,
     failed_rows bigint
 """
+DECISION_SCHEMA = """
+    task_id bigint, partition_date string, execute_way string, outcome string, remark string,
+    decided_at timestamp_ntz
+"""
 
 _WRITER = "writer"
 _BULK_WRITER = "bulk"
 
 
 class Successes(NamedTuple):
-    """What has succeeded for one task and partition."""
+    """What a task has already done: for one load, in that load's partition, and beyond its day."""
 
     same_load: bool
     other_mode: bool
+    reaching_later: bool
+    was_attempted: bool
 
 
 class Ledger:
@@ -70,20 +78,52 @@ class Ledger:
         """Return the current state of all runs, or of one task's."""
         return current_runs(self.events(task_id), last_written("failed_rows"))
 
+    def loads(self, task_id: int | None = None) -> DataFrame:
+        """Return the last state of each load. Unlike a run, each range of a partition is its own."""
+        by_load = self.events(task_id).groupBy(*RUN_KEY, "window_start", "window_end")
+        return by_load.agg(last_written("executed_state"))
+
+    def now(self) -> Column:
+        """Return the present wall-clock time in the ledger's zone, as a constant."""
+        return wall_clock(datetime.now(self._zone).replace(tzinfo=None))
+
+    @cached_property
+    def decisions(self) -> Table:
+        """The runs that a start passed over, and why. These are no attempts and change no run."""
+        return Table(self._spark, f"{self._table.name}_decisions").create(DECISION_SCHEMA)
+
     def successes(self, task_id: int, window: LoadWindow) -> Successes:
         """Look up what has succeeded for a partition. Different ranges are different loads."""
-        loads = (
-            self.events(task_id)
-            .where(F.col("partition_date") == window.partition_date)
-            .groupBy("execute_way", "window_start", "window_end")
-            .agg(last_written("executed_state"))
-        )
-        succeeded = {row[:3] for row in loads.where(in_state(RunState.SUCCESS)).collect()}
+        is_own = F.col("partition_date") == window.partition_date
+        loads = self.loads(task_id).where(is_own | _reaches_beyond(window))
+        found = loads.withColumn("is_later", _reaches_beyond(window)).collect()
+        own = {
+            (row.execute_way, row.window_start, row.window_end): row.executed_state
+            for row in found
+            if row.partition_date == window.partition_date
+        }
+        this = (window.mode, window.start, window.end)
         return Successes(
-            same_load=(window.mode, window.start, window.end) in succeeded,
-            other_mode=any(mode != window.mode for mode, _, _ in succeeded),
+            same_load=own.get(this) == RunState.SUCCESS,
+            other_mode=any(k[0] != window.mode and v == RunState.SUCCESS for k, v in own.items()),
+            reaching_later=any(r.is_later and r.executed_state == RunState.SUCCESS for r in found),
+            was_attempted=this in own,
         )
 
+    def reopen_later_runs(self, task_id: int, window: LoadWindow) -> None:
+        """Mark a task's successes that reach beyond a window's day as no longer done."""
+        later = self.loads(task_id).where(_reaches_beyond(window) & in_state(RunState.SUCCESS))
+        self._record(
+            checkpoint(later),
+            _task_writer(task_id),
+            executed_state=F.lit(RunState.BAK),
+            remark=F.lit(f"replaced by the load of {window.partition_date}"),
+        )
+
+    def note_decisions(self, runs: DataFrame) -> None:
+        """Add runs with their ``outcome`` and ``remark`` to :attr:`decisions`, dated now."""
+        self.decisions.append(runs.withColumn("decided_at", self.now()))
+
     def adopt(self, events: DataFrame) -> Ledger:
         """Add events that were recorded elsewhere, unchanged."""
         self._table.live.append_alongside(events, _BULK_WRITER)
@@ -135,7 +175,7 @@ class Ledger:
 
     @contextmanager
     def _watch(self, runs: DataFrame, writer: str) -> Iterator[DataFrame]:
-        started = runs.withColumn("started_at", self._now())
+        started = runs.withColumn("started_at", self.now())
         self._record(started, writer, executed_state=F.lit(RunState.RUNNING))
         try:
             yield started
@@ -145,7 +185,7 @@ class Ledger:
                 started,
                 writer,
                 executed_state=F.lit(state),
-                finished_at=self._now(),
+                finished_at=self.now(),
                 remark=F.lit(f"{type(error).__name__}: {error}"),
             )
             raise
@@ -157,16 +197,18 @@ class Ledger:
             writer,
             executed_state=F.when(failed_rows > 0, RunState.FAIL).otherwise(RunState.SUCCESS),
             failed_rows=failed_rows,
-            finished_at=self._now(),
+            finished_at=self.now(),
         )
 
     def _record(self, runs: DataFrame, writer: str, **values: Column) -> None:
-        now = self._now()
+        now = self.now()
         stamps = {"event_time": now, "event_id": F.xxhash64(*RUN_KEY, now)}
         self._table.live.append_alongside(runs.withColumns(values | stamps), writer)
 
-    def _now(self) -> Column:
-        return wall_clock(datetime.now(self._zone).replace(tzinfo=None))
+
+def _reaches_beyond(window: LoadWindow) -> Column:
+    is_later_day = F.col("partition_date") > window.partition_date
+    return is_later_day | (F.col("window_end") > wall_clock(window.day_end))
 
 
 def _task_writer(task_id: int) -> str:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.functions.text import json_text
@@ -31,6 +33,12 @@ class Quarantine:
             records = rejected(checked).select(REJECT_REASON, json_text(F.col(SOURCE_RECORD)))
             self._table.append_alongside(records.toDF("reason", "record"), load)
 
+    def put_each(self, checked: DataFrame, load: Column, loads: Iterable[str]) -> None:
+        """Like :meth:`put` for several ``loads`` at once, with each row's own given by ``load``."""
+        self._table.drop_partitions({"load": name} for name in loads)
+        records = rejected(checked).select(REJECT_REASON, json_text(F.col(SOURCE_RECORD)), load)
+        self._table.append(records.toDF("reason", "record", "load"))
+
     def clear(self, load: str) -> None:
         """Forget what earlier attempts at a load rejected."""
         self._table.drop_partitions([{"load": load}])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.names import column
+from loadbay.operators.rejects import row_counts
 from loadbay.operators.skew import salted_join
 from loadbay.plans import RUN_KEY
 from loadbay.warehouse.ledger import Ledger
@@ -28,17 +29,22 @@ class RunStore:
         self._run_key = [name for name in RUN_KEY if name in table.schema.names]
 
     def load(self, ledger: Ledger, runs: DataFrame, rows: DataFrame) -> DataFrame:
-        """Store the runs' rows in place of earlier ones, record the runs and add ``numrows``."""
-        fixed = {name: values[0] for name, values in self._scope.items() if len(values) == 1}
-        filing_order = [name for name in self._run_key if name not in self._table.partition_by]
+        """Like :meth:`store`, and record the runs in the ledger."""
         with ledger.attempts(runs) as started:
-            self.remove(runs)
-            self._table.append(rows, fixed, sort_by=filing_order)
-            counts = self._read().groupBy(*self._run_key).agg(F.count("*").alias("numrows"))
-            counted = checkpoint(started.join(counts, self._run_key, "left").fillna({"numrows": 0}))
+            counted = self.store(started, rows)
             ledger.finish(counted)
         return counted
 
+    def store(self, runs: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store the runs' rows in place of earlier ones; add ``numrows`` and ``failed_rows`` to each."""
+        fixed = {name: values[0] for name, values in self._scope.items() if len(values) == 1}
+        filing_order = [name for name in self._run_key if name not in self._table.partition_by]
+        self.remove(runs)
+        self._table.append(rows, fixed, sort_by=filing_order)
+        stored, figures = self._read(), ["numrows", "failed_rows"]
+        counts = stored.groupBy(*self._run_key).agg(*row_counts(stored)).toDF(*self._run_key, *figures)
+        return checkpoint(runs.join(counts, self._run_key, "left").fillna(0, figures))
+
     def remove(self, runs: DataFrame) -> None:
         """Delete the rows that earlier attempts at these runs left.
 

@@ -1,8 +1,8 @@
 """Handles for tables in Spark's catalog.
 
-Data is only ever replaced or removed through ``INSERT OVERWRITE`` and ``DROP PARTITION``, so files
-and catalog entries stay in step. Each statement sets its own overwrite scope and doesn't depend on
-the session's. As with any file-based table, only one job at a time may write to it.
+Data is only ever replaced or removed through SQL statements, so files and catalog entries stay in
+step, and old rows go only once the new ones are completely written. As with any file-based table,
+only one job at a time may write to it.
 """
 
 from __future__ import annotations
@@ -16,13 +16,19 @@ from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.functions.names import as_schema, column, quote, quote_table, sql_string
+from loadbay.operators.evaluation import Meter
 from loadbay.session import by_default, is_single_machine
+from loadbay.workspace import unique_name
 
 Partition = Mapping[str, object]
 
+# A table that loads append to has this last partition level, so that a retry can replace its load.
+LOAD_ID = "_load_id"
+
 # By default ORC keeps a dictionary even for mostly distinct keys, and gives every column of every
 # file several 256 KiB buffers. Both slow a write to hundreds of shards and save little space.
 _ORC_OPTIONS = {"orc.dictionary.key.threshold": "0.2", "orc.compress.size": "65536"}
@@ -40,10 +46,13 @@ class Buckets(NamedTuple):
 class Table:
     """A file-based catalog table, ORC unless created otherwise."""
 
-    def __init__(self, spark: SparkSession, name: str) -> None:
+    def __init__(
+        self, spark: SparkSession, name: str, write_options: Mapping[str, str] | None = None
+    ) -> None:
         self.spark = spark
         self.name = name
         self._sql_name = quote_table(name)
+        self._write_options = write_options or {}
 
     def create(
         self,
@@ -58,8 +67,7 @@ class Table:
         clauses = [f"CREATE TABLE IF NOT EXISTS {self._sql_name} ({columns}) USING {file_format}"]
         options = {**(_ORC_OPTIONS if file_format == "orc" else {}), **(options or {})}
         if options:
-            pairs = (f"{sql_string(key)} {sql_string(value)}" for key, value in options.items())
-            clauses.append(f"OPTIONS ({', '.join(pairs)})")
+            clauses.append(f"OPTIONS ({_assignments(options)})")
         if partition_by:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quote, partition_by))})")
         if buckets:
@@ -89,12 +97,23 @@ class Table:
         """The folder that holds the table's files."""
         return self._description["location"]
 
+    @property
+    def file_format(self) -> str:
+        """The name of the table's data source, such as ``orc``, ``csv`` or ``hive``."""
+        return self._description["provider"].lower()
+
+    @property
+    def options(self) -> dict[str, str]:
+        """The options of the table's format, by their lower-case names."""
+        stored = self._description.get("storage_properties", {})
+        return {key.lower(): value for key, value in stored.items()}
+
     def read(self, under: Partition | None = None) -> DataFrame:
         """Read the registered partitions, or only those with the values of ``under``."""
         rows = self.spark.table(self._sql_name)
         for name, value in (under or {}).items():
             rows = rows.where(column(name) == value)
-        return rows
+        return rows.drop(LOAD_ID)
 
     def co_partition(self, rows: DataFrame) -> DataFrame:
         """Divide rows as the table's buckets are, if it has any, to join or to write them."""
@@ -117,11 +136,20 @@ class Table:
         self._insert("INTO", rows, partition, sort_by=sort_by)
 
     def overwrite(self, rows: DataFrame, partition: Partition | None = None) -> None:
-        """Replace ``partition`` with all the folders below it, or else the whole table."""
-        if self.partition_by and self._description.get("provider") == "hive":
-            # A table in Hive's own format would keep every folder that gets no new rows.
-            self.drop_partitions(self.partitions(partition))
-        self._insert("OVERWRITE", rows, partition)
+        """Replace all folders with the values of ``partition``, or else the whole table.
+
+        If computing or writing ``rows`` fails, the earlier rows stay as they were.
+        """
+        partition = partition or {}
+        if not self.partition_by:
+            self._swap_contents(rows)
+        elif earlier := self.partitions(partition):
+            self._replace_partitions(rows, partition, earlier)
+        elif list(partition) == self.partition_by[: len(partition)]:
+            # There is nothing to lose, and this also clears what an uncommitted write left behind.
+            self._insert("OVERWRITE", rows, partition)
+        else:
+            self.overwrite_touched(_labelled(rows, partition))
 
     def replace_all(self, rows: DataFrame, partition: Partition | None = None) -> None:
         """Replace the whole table. With a ``partition``, the others go only once it is written."""
@@ -131,8 +159,9 @@ class Table:
             self.drop_partitions(old for old in self.partitions() if not written <= old.items())
 
     def overwrite_touched(self, rows: DataFrame) -> None:
-        """Replace exactly the partitions that ``rows`` fall into."""
-        self._insert("OVERWRITE", rows, None, scope="dynamic")
+        """Replace exactly the partitions that ``rows`` fall into, once all are written aside."""
+        with by_default(rows.sparkSession, {"hive.exec.dynamic.partition.mode": "nonstrict"}):
+            self._insert("OVERWRITE", rows, None, scope="dynamic")
 
     def append_alongside(self, rows: DataFrame, label: str) -> None:
         """Add rows to one partition while other jobs may be adding to other partitions.
@@ -145,7 +174,7 @@ class Table:
         (name,) = self.partition_by
         stored = StructType([field for field in self.schema if field.name != name])
         data = self._in_table_order(rows, without=[name]).to(stored)
-        writer = data.write.mode("append").format(self._description["provider"])
+        writer = data.write.mode("append").format(self.file_format)
         writer.save(f"{self.location}/{name}={label}")
         clause = _partition_clause({name: label})
         self.spark.sql(f"ALTER TABLE {self._sql_name} ADD IF NOT EXISTS {clause}")
@@ -156,9 +185,51 @@ class Table:
             clauses = ", ".join(map(_partition_clause, some))
             self.spark.sql(f"ALTER TABLE {self._sql_name} DROP IF EXISTS {clauses}")
 
+    def clear_partition(self, partition: Partition) -> None:
+        """Drop a partition, even one whose files a stopped write never entered in the catalog."""
+        self.spark.sql(f"ALTER TABLE {self._sql_name} ADD IF NOT EXISTS {_partition_clause(partition)}")
+        self.drop_partitions([partition])
+
+    def drop(self) -> None:
+        """Drop the table if it exists and, if it is a managed one, its data."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._sql_name}")
+
     @cached_property
     def _description(self) -> dict[str, Any]:
-        return _describe(self.spark, self.name)
+        return describe(self.spark, self.name)
+
+    def _replace_partitions(
+        self, rows: DataFrame, partition: Partition, earlier: list[dict[str, str | None]]
+    ) -> None:
+        """Swap in the folders that get rows, then drop those of ``earlier`` that got none."""
+        below = [name for name in self.partition_by if name not in partition]
+        labels = (F.nullif(column(name).cast("string"), F.lit("")).alias(name) for name in below)
+        folders = F.collect_set(F.struct(F.lit(0), *labels)).alias("folders")
+        meter = Meter(rows, folders if below else F.count("*").alias("folders"))
+        self.overwrite_touched(_labelled(meter.rows, partition))
+        written = meter.read()["folders"]
+        kept = {tuple(folder[1:]) for folder in written} if below else {()} if written else set()
+        self.drop_partitions(old for old in earlier if tuple(map(old.get, below)) not in kept)
+
+    def _swap_contents(self, rows: DataFrame) -> None:
+        """Fill a twin of an unpartitioned table, and let it take the table's name.
+
+        An external table must stay where it is, so it is refilled from the finished twin instead.
+        """
+        twin, retired = (Table(self.spark, unique_name(self.name), self._write_options) for _ in "12")
+        properties = self._description.get("table_properties")
+        kept = f"TBLPROPERTIES ({_assignments(properties)})" if properties else ""
+        self.spark.sql(f"CREATE TABLE {twin._sql_name} LIKE {self._sql_name} {kept}")
+        try:
+            twin.append(rows)
+            if self._description["type"] == "MANAGED":
+                self.spark.sql(f"ALTER TABLE {self._sql_name} RENAME TO {retired._sql_name}")
+                self.spark.sql(f"ALTER TABLE {twin._sql_name} RENAME TO {self._sql_name}")
+                retired.drop()
+            else:
+                self._insert("OVERWRITE", twin.read(), None)
+        finally:
+            twin.drop()
 
     def _insert(
         self,
@@ -177,7 +248,8 @@ class Table:
             data = data.hint("rebalance", *map(column, dynamic))
         if sort_by:
             data = data.sortWithinPartitions(*map(column, [*dynamic, *sort_by]))
-        target = f"{self._sql_name} WITH ('partitionOverwriteMode' = '{scope}')"
+        options = {**self._write_options, "partitionOverwriteMode": scope}
+        target = f"{self._sql_name} WITH ({_assignments(options)})"
         statement = f"INSERT {verb} TABLE {target} {_partition_clause(partition, dynamic)}"
         escaped = statement.replace("{", "{{").replace("}", "}}")
         with by_default(rows.sparkSession, _task_sizes(self.spark) if dynamic else {}):
@@ -189,7 +261,10 @@ class Table:
     def _in_table_order(self, rows: DataFrame, without: Sequence[str]) -> DataFrame:
         """Select the table's columns by name, with nulls for those that the rows lack."""
         present = {name.lower() for name in rows.columns}
-        names = [name for name in self.schema.names if name not in without]
+        stored = dict.fromkeys([*self.schema.names, *self.partition_by])
+        names = [name for name in stored if name not in without]
+        if present.isdisjoint(name.lower() for name in names if name not in self.partition_by):
+            raise ValueError(f"no column of {self.name} is among {rows.columns}")
         return rows.selectExpr(
             *(quote(name) if name.lower() in present else f"NULL {quote(name)}" for name in names)
         )
@@ -207,21 +282,16 @@ class AtomicTable:
         self.name = name
         self._sides = (Table(spark, f"{name}__a"), Table(spark, f"{name}__b"))
 
-    def create(
-        self,
-        schema: StructType | str,
-        partition_by: Sequence[str] = (),
-        buckets: Buckets | None = None,
-    ) -> AtomicTable:
+    def create(self, schema: StructType | str, partition_by: Sequence[str] = ()) -> AtomicTable:
         """Create the table empty. An existing one keeps its definition and its rows."""
-        first = self._sides[0].create(schema, partition_by, buckets=buckets)
+        first = self._sides[0].create(schema, partition_by)
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self._view_on(first)}")
         return self
 
     @property
     def live(self) -> Table:
         """The backing table that readers see now."""
-        view_text = _describe(self.spark, self.name).get("view_text", "")
+        view_text = describe(self.spark, self.name).get("view_text", "")
         for side in self._sides:
             if quote_table(side.name) in view_text:
                 return side
@@ -237,14 +307,19 @@ class AtomicTable:
         """Make ``rows`` the table's contents, keeping its definition."""
         live = self.live
         spare = next(side for side in self._sides if side is not live)
-        spare.create(live.schema, live.partition_by, buckets=live.buckets)
-        spare.replace_all(rows, partition)
+        spare.drop()
+        spare.create(live.schema, live.partition_by).append(rows, partition)
         self.spark.sql(f"ALTER VIEW {self._view_on(spare)}")
 
     def _view_on(self, side: Table) -> str:
         return f"{quote_table(self.name)} AS SELECT * FROM {quote_table(side.name)}"
 
 
+def describe(spark: SparkSession, name: str) -> dict[str, Any]:
+    """Return what the catalog knows about a table or view."""
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {quote_table(name)} AS JSON").first()[0])
+
+
 def _task_sizes(spark: SparkSession) -> dict[str, str]:
     """Keep every core busy with a batch that is small by a cluster's standards.
 
@@ -262,8 +337,12 @@ def _parse_partition(path: str) -> dict[str, str | None]:
     return {unquote(n): None if value == _NULL_PARTITION else unquote(value) for n, value in levels}
 
 
-def _describe(spark: SparkSession, name: str) -> dict[str, Any]:
-    return json.loads(spark.sql(f"DESCRIBE EXTENDED {quote_table(name)} AS JSON").first()[0])
+def _labelled(rows: DataFrame, partition: Partition) -> DataFrame:
+    return rows.withColumns({name: F.lit(value) for name, value in partition.items()})
+
+
+def _assignments(values: Mapping[str, str]) -> str:
+    return ", ".join(f"{sql_string(key)} = {sql_string(value)}" for key, value in values.items())
 
 
 def _partition_clause(partition: Partition, dynamic: Sequence[str] = ()) -> str:

@@ -75,6 +75,7 @@ TEXT_FIELDS = [
     + ["2024-01-31 24:00:00", "2024-01-31T00:00:00", "2024-01-31 00:00:60", "2024-01-31"],
     ["extra"],
 ]
+LOG_FOLDERS = ["20231201/update", "20231201/all", "20231299/update", "2023-12-01/Update"]
 LOG_LINES = [
     *("读出记录总数 : 12", "读出记录总数　:\xa03", "读出记录总数:" + "9" * 20, "读出记录总数:x"),
     *("读写失败总数 : 0", "读写失败总数:2", "4 rows", "您尝试读取的 文件目录为空", "读取数据为空"),
@@ -123,6 +124,8 @@ class _OddRows:
             "load_logs": [self._log(n) for n in range(120)],
             "export_subscriptions": [self._subscription(n) for n in range(36)],
             "file_deliveries": [self._delivery(n) for n in range(150)],
+            "profile_documents": self._with_copies([self._profile(n) for n in range(60)]),
+            "task_settings": [self._settings(n) for n in range(110)],
         }
 
     def _draw(self, **pools: list | range) -> dict:
@@ -193,6 +196,20 @@ class _OddRows:
             update_time=TIMES,
         )
 
+    def _profile(self, number: int) -> dict:
+        place = self._draw(id=[number], db_name=["inn"], table_name=["other", "Other"], create_time=TIMES)
+        return self._document() | place
+
+    def _settings(self, number: int) -> dict:
+        columns = [("id", "bigint"), ("update_time", "timestamp_ntz"), ("remark", "string")]
+        return self._draw(
+            task_id=[number],
+            is_delete=[None, False, True],
+            key_columns=[None, [], ["id"]],
+            source_columns=[None, columns],
+            target_columns=[None, [], [("room_no", "int")], [("id", "no such type")], *[columns] * 4],
+        )
+
     def _project(self, number: int) -> dict:
         return self._draw(
             project_id=[number],
@@ -205,7 +222,7 @@ class _OddRows:
         return self._draw(
             task_id=[number],
             project_id=range(2, 13),
-            task_name=["Nightly Booking", "booKing", "booking 202401", "other"],
+            task_name=["Nightly Booking", "booKing", "booking 202401", ' a,"b"\r\n\\\rc\n '],
             is_active=[True, True, True, False],
             created_at=EVENT_TIMES,
             source_type=[*ENDPOINTS, None],
@@ -257,7 +274,7 @@ class _OddRows:
     def _log(self, number: int) -> dict:
         lines = self._some(LOG_LINES, 5)
         return self._draw(
-            log_path=[f"logs/{number}.log"],
+            log_path=[f"logs/{LOG_FOLDERS[number // 30]}/{number % 30 // 2}{'_retry' * (number % 2)}.log"],
             task_id=range(5),
             engine_name=["copy", "spark", "Spark"],
             exit_code=[None, 0, 1],

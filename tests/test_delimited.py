@@ -90,8 +90,8 @@ def test_text_tables_round_trip_through_files(spark, warehouse, stored, compress
         ('a"b', None, None),
     ]
     refused = [(note, None, None) for note in ("a|b", "a\nb", "a\rb", "\\N")]
-    table = warehouse.table("text")
-    sink = DelimitedSink(table.name, separator="|", compression=compression)
+    table = warehouse.text_table("text").lines
+    sink = DelimitedSink(warehouse.qualify("text"), separator="|", compression=compression)
 
     task = SyncTask(1, TableSource(stored(schema, kept + refused), None), sink)
     assert run_task(task, DAY, warehouse) == RunResult(rows_read=8, rows_failed=4)
@@ -100,6 +100,7 @@ def test_text_tables_round_trip_through_files(spark, warehouse, stored, compress
     assert all("/partition_date=20240131/" in path and path.endswith(ending) for path in files)
     read_back = DelimitedSource(Dataset.text(table.location), schema, "|").read(spark, DAY)
     assert rows_of(read_back, "note", "tags", "blob") == kept
+    assert rows_of(warehouse.text_table("text").read(), "note", "tags", "blob") == kept
     assert values_of(warehouse.quarantine.read(), "reason") == [
         "note equals the null marker",
         "note holds a line break",

@@ -5,15 +5,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from loadbay import LoadWindow, SyncTask, UpdateClock, run_stages
-from loadbay.jobs.fleet import backfill_failed, run_scheduled
-from loadbay.jobs.nightly import NightlySync, from_records, to_records
+from loadbay.jobs.fleet import backfill_failed, due_rows, run_scheduled, runs_for
 from loadbay.jobs.partitions import catch_up, drop_partition, replace_partition
 from loadbay.jobs.sync import PartitionConflict
 from loadbay.queries.tables import SCHEMAS
 from loadbay.sinks import WarehouseSink
 from loadbay.sources import TableSource
 from loadbay.warehouse import Ledger, Table
-from tests.support import at, failing_calls, rows_of, schema_snapshot, values_of
+from tests.support import at, failing_calls, plan_of, rows_of, values_of
 
 SOURCE = "db_name string, table_name string, id int, note string, update_time timestamp_ntz"
 ROWS = [
@@ -40,10 +39,6 @@ def task(task_id, **settings):
     return {"task_id": task_id, **defaults, **settings}
 
 
-def reading(table):
-    return {"source_type": "hdfs", "source_db": "ods", "source_table": table}
-
-
 @pytest.fixture
 def projects(frame):
     return frame("project_id bigint, is_active boolean", [(1, True), (2, False)])
@@ -135,62 +130,27 @@ def test_correcting_partitions_leaves_the_others_files_alone(spark, warehouse, f
     assert values_of(spark.read.orc(table.location), "n") == [3, 9]
 
 
-@pytest.fixture
-def night(warehouse, frame, projects):
-    origins = to_records(frame(SOURCE, ROWS), F.lit("mysql"))
-
-    def run(tasks, snapshots=(), retries=0):
-        sync = NightlySync(warehouse.ledger, origins, warehouse.table("store"), DAY, retries)
-        tables = frame(SCHEMAS["sync_tasks"], tasks), frame(SCHEMAS["table_schemas"], snapshots)
-        return rows_of(sync.run(projects, *tables), "task_id", "wave", "outcome", "numrows")
-
-    return run
-
-
-def test_a_night_carries_rows_down_the_chains_by_each_tasks_rules(warehouse, night):
-    tasks = [
-        task(1, exclude_columns=["update_time"], rename_columns='{"id": "Note", "note": "ID"}'),
-        task(2, target_table="t1", tb_first=0, tb_last=3, upstream_task_id=1),
-        task(3, **reading("t1"), target_type="starrocks", sync_time_column="synced"),
-        task(4, target_type=None),
-        task(5, upstream_task_id=4),
-        task(6, upstream_task_id=6),
-        task(7, update_column="gone"),
-    ]
-    snapshots = [
-        schema_snapshot("mysql:inn.booking", ["id", "note", "`Update_Time`"]),
-        schema_snapshot("starrocks:ods.t3", ["ID", "note", "synced"]),
-    ]
-
-    assert night(tasks, snapshots) == [
-        (1, 0, "success", 1),
-        (2, 1, "success", 1),
-        (3, 2, "success", 2),
-        (4, None, "fail", None),
-        (5, None, "waiting", None),
-        (6, None, "waiting", None),
-        (7, None, "fail", None),
-    ]
-    served = warehouse.table("store").read({"task_id": 3})
-    schema = "id string, note string, update_time timestamp_ntz, synced timestamp_ntz"
-    assert rows_of(from_records(served, schema)) == [
-        ("3", "c", None, at("02-01 00:05")),
-        ("a", "1", None, at("02-01 00:05")),
-    ]
-
-
-def test_a_night_restarts_after_the_last_recorded_wave(warehouse, night, monkeypatch):
-    tasks = [task(1), task(2, **reading("t1"), upstream_task_id=1)]
-    monkeypatch.setattr(Ledger, "finish", failing_calls(Ledger.finish, {2}))
-    with pytest.raises(PySparkException, match="simulated failure"):
-        night(tasks)
-    recorded = rows_of(warehouse.ledger.runs(), "task_id", "executed_state")
-    assert recorded == [(1, "success"), (2, "fail")]
-
-    assert night(tasks) == [(1, None, "skipped", 1), (2, 0, "success", 1)]
-    assert values_of(warehouse.table("store").read(), "task_id") == [1, 2]
-
+def test_a_start_with_nothing_left_to_do_changes_no_run_and_no_table(warehouse, frame, projects):
+    tasks = [task(1), task(2, upstream_task_id=9), task(3, update_column="note")]
+    ledger, target = warehouse.ledger, warehouse.table("loaded")
+    with pytest.raises(OSError), ledger.attempt(2, DAY):
+        raise OSError("simulated failure")
 
-def test_a_failed_wave_is_retried_even_if_its_source_is_empty(night, monkeypatch):
-    monkeypatch.setattr(Table, "append", failing_calls(Table.append, {1}))
-    assert night([task(1, source_db="empty")], retries=1) == [(1, 0, "success", 0)]
+    def start():
+        run_scheduled(ledger, projects, frame(SCHEMAS["sync_tasks"], tasks), frame(SOURCE, ROWS), target, DAY)
+        return rows_of(ledger.events()), set(target.read().inputFiles())
+
+    assert start() == start()
+    assert values_of(ledger.runs(2), "executed_state") == ["fail"]
+    assert values_of(ledger.decisions.read(), "outcome") == ["fail"] * 2 + ["skipped"] + ["waiting"] * 2
+
+
+def test_the_windows_of_many_runs_reach_the_scan(spark, frame, stored):
+    tasks = frame(SCHEMAS["sync_tasks"], [task(1)])
+    runs = runs_for(tasks, LoadWindow.daily("20240129")).union(runs_for(tasks, DAY))
+    due = due_rows(stored(SOURCE, ROWS).load(spark), runs)
+    pushed = next(line for line in plan_of(due).splitlines() if "PushedFilters" in line)
+    assert "GreaterThanOrEqual(update_time,2024-01-29T00:00)" in pushed
+    assert "LessThanOrEqual(update_time,2024-02-01T00:00)" in pushed
+    assert any("Left keys" in line and "_day" in line for line in plan_of(due).splitlines())
+    assert rows_of(due, "partition_date", "id") == [("20240131", 1)]

@@ -17,7 +17,7 @@ STATEMENTS = {
     name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None)
     for name, query in QUERIES.items()
 }
-# These results are approximate or depend on the files written, and have tests of their own.
+# These results are approximate or beyond SQL, and have tests of their own.
 WITHOUT_SQL = {
     "approx_hot_keys",
     "approx_partition_keys",
@@ -25,6 +25,7 @@ WITHOUT_SQL = {
     "approx_run_durations",
     "export_file_manifest",
     "run_failure_risk",
+    "sync_all_configured_tasks",
 }
 
 

@@ -1,7 +1,6 @@
 """What keeps jobs alive on a cluster: spread-out hot keys, lean plans and shared storage."""
 
 from collections import Counter
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from loadbay import LoadWindow, Versioning
 from loadbay.jdbc import Database
 from loadbay.jobs.publish import merge_changes, publish_table
+from loadbay.operators.graph import extend_paths
 from loadbay.operators.ordering import number_rows, page
 from loadbay.operators.skew import salted_join
 from loadbay.queries import all_queries
@@ -54,14 +54,23 @@ def test_salting_changes_no_result(frame, skewed, how):
     assert rows_of(salted) == rows_of(skewed.join(other, "key", how))
 
 
-def test_salting_spreads_hot_and_null_keys(frame, skewed, configure):
+@pytest.mark.parametrize("partitions", [1, 32])
+def test_salting_spreads_hot_and_null_keys(frame, skewed, configure, partitions):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.enabled", "false")
-    joined = salted_join(skewed, frame("key bigint, name string", [(1, "hot")]), ["key"], "left")
+    other = frame("key bigint, name string", [(1, "hot")])
+    joined = salted_join(skewed.coalesce(partitions), other, ["key"], "left")
     sizes = Counter(values_of(joined.select(F.spark_partition_id().alias("task")), "task"))
     assert max(sizes.values()) < ROWS / 4
 
 
+def test_the_paths_through_a_hub_come_out_of_many_tasks(frame, configure):
+    spokes = [(n, 0, 1, True) for n in range(1, 601)] + [(0, -n, 1, True) for n in range(1, 101)]
+    longer = extend_paths(frame("source int, target int, hops int, wanted boolean", spokes), 1)
+    sizes = Counter(values_of(longer.select(F.spark_partition_id().alias("task")), "task"))
+    assert sizes.total() == ROWS and max(sizes.values()) < ROWS / 4
+
+
 def test_only_a_hot_folder_is_written_by_several_tasks(warehouse, skewed, configure):
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
     rows = skewed.select("id", F.when(F.col("id") < 10, "small").otherwise("hot").alias("shard"))
@@ -74,13 +83,15 @@ def test_only_a_hot_folder_is_written_by_several_tasks(warehouse, skewed, config
 
 
 @pytest.mark.parametrize("job", ["upsert", "merge_changes"])
-def test_a_merge_does_not_shuffle_a_bucketed_table(spark, warehouse, stored, configure, job):
+def test_a_merge_neither_rewrites_nor_shuffles_the_base(spark, warehouse, stored, configure, job):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     schema, versions = "id int, v int, is_delete int", Versioning(["id"], "v")
-    table = warehouse.atomic_table("t")
+    table = warehouse.serving_table("t")
     sink = ServingSink(table.name, versioning=versions, buckets=3)
     first, second = (stored(schema, [(n * v, v, 0) for n in range(500)]) for v in (1, 2))
     publish_table(warehouse, 1, TableSource(first, None), sink, LoadWindow.daily("20240101"))
+    table.compact()
+    base_files = set(table.base.read().inputFiles())
 
     if job == "upsert":
         publish_table(warehouse, 1, TableSource(second, None), sink, LoadWindow.daily("20240102"))
@@ -88,10 +99,10 @@ def test_a_merge_does_not_shuffle_a_bucketed_table(spark, warehouse, stored, con
         merge_changes(table, second.load(spark), versions)
 
     assert dict(rows_of(table.read(), "id", "v")) == {n * v: v for v in (1, 2) for n in range(500)}
-    # Had the rows been shuffled any other way, a task would have written to several buckets.
-    files = [Path(path).name for path in table.read().inputFiles()]
-    writing_tasks = {name.split("-")[1] for name in files}
-    assert len(files) == len(writing_tasks) <= 6
+    assert len(base_files) == 3 and set(table.base.read().inputFiles()) == base_files
+    assert "Bucketed: true" in plan_of(table.read())
+    table.compact(buckets=5)
+    assert len(table.base.read().inputFiles()) == 5 and table.read().count() == 750
 
 
 def test_rows_are_numbered_across_many_tasks(skewed, configure):

@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from functools import partial
+from random import Random
 
 import pytest
 
@@ -17,6 +18,7 @@ from loadbay.plans import RunResult
 from loadbay.sinks import BatchLimits, BulkSink, JdbcSink, ServingSink
 from loadbay.sinks.bulk import pack_batches, unpack_batches
 from loadbay.sources import TableSource
+from loadbay.warehouse.layers import DELETED
 from tests.support import at, failing_on_write, rows_of, values_of
 
 SCHEMA = "id int, name string, changed timestamp_ntz"
@@ -40,7 +42,7 @@ DAY = LoadWindow.daily("20240131")
 def serving(request, spark, warehouse, stored):
     """Return a maker of sinks for a table that holds ``BEFORE``, and a reader of that table."""
     if request.param == "catalog":
-        table = warehouse.atomic_table("serving")
+        table = warehouse.serving_table("serving")
         sink, read = partial(ServingSink, table.name), table.read
     else:
         database = Database.embedded(spark)
@@ -85,7 +87,7 @@ def test_a_load_that_fails_or_has_no_usable_row_changes_nothing(warehouse, store
 
 
 def test_publishing_again_and_again_changes_nothing(warehouse, stored):
-    table = warehouse.atomic_table("serving")
+    table = warehouse.serving_table("serving")
     source = TableSource(stored(f"{SCHEMA}, rw int, partition_date string", BEFORE), None)
     sink = ServingSink(table.name, versioning=KEYED)
     for _ in range(3):
@@ -93,19 +95,34 @@ def test_publishing_again_and_again_changes_nothing(warehouse, stored):
         assert rows_of(table.read()) == BEFORE
 
 
+def test_layers_of_every_kind_read_like_a_table_changed_in_place(warehouse, frame):
+    table, expected, chance = warehouse.serving_table("serving").create("id int, v int"), {}, Random(1)
+    for step in range(9):
+        batch = [(key, chance.randrange(4), chance.random() < 0.3) for key in chance.sample(range(12), 5)]
+        cleared = chance.choice([None, 0, 1])
+        rows = frame(f"id int, v int, {DELETED} boolean", [*batch, (None, 9, False)])
+        table.change(rows, ["id"], cleared is not None and f"v = {cleared}", max_layers=3)
+
+        expected = {key: value for key, value in expected.items() if value != cleared}
+        expected |= {key: value for key, value, _ in batch}
+        expected = {key: value for key, value in expected.items() if (key, value, True) not in batch}
+        assert rows_of(table.read()) == [(None, 9)] * (step + 1) + sorted(expected.items())
+    assert table.layers.count == 1
+
+
 def test_a_sink_cannot_both_truncate_and_replace_a_window():
     with pytest.raises(ValueError, match="not both"):
         ServingSink("t", truncate=True, replace_window=UpdateClock())
 
 
-def test_an_ordinary_table_is_not_mistaken_for_an_atomic_one(warehouse, frame):
+def test_an_ordinary_table_is_not_mistaken_for_a_layered_one(warehouse, frame):
     warehouse.table("plain").create("id int")
     with pytest.raises(ValueError, match="not as a view"):
         warehouse.atomic_table("plain").replace(frame("id int"))
 
 
 def test_merging_changes_counts_each_action_and_is_repeatable(warehouse, frame):
-    table = warehouse.atomic_table("serving").create(SCHEMA)
+    table = warehouse.serving_table("serving").create(SCHEMA)
     table.replace(frame(SCHEMA, BEFORE))
     changes = frame(
         f"{SCHEMA}, is_delete int",
@@ -130,7 +147,7 @@ def test_merging_changes_counts_each_action_and_is_repeatable(warehouse, frame):
 
 def test_an_import_sets_only_its_own_columns(warehouse, frame):
     schema = "code string, firm string, size int, note string"
-    table = warehouse.atomic_table("serving").create(schema)
+    table = warehouse.serving_table("serving").create(schema)
     table.replace(frame(schema, [("a", "f1", 1, "kept"), ("b", "f1", 2, "untouched")]))
     texts = ["a,f1,5", "a,unknown,", "b,f1,x", ",f1,7", "\\N,f1,7"]
     lines = frame("line_no int, line_text string", enumerate(texts))
@@ -172,7 +189,7 @@ def test_a_batch_may_be_exactly_as_large_as_the_limit(frame):
 
 
 def test_a_row_that_fits_no_batch_fails_the_load_and_clears_nothing(warehouse, frame, stored):
-    table = warehouse.atomic_table("serving").create(SCHEMA)
+    table = warehouse.serving_table("serving").create(SCHEMA)
     table.replace(frame(SCHEMA, BEFORE))
     sink = BulkSink(table.name, BatchLimits(max_bytes=10), truncate=True)
     with pytest.raises(Exception, match="fits no batch"):

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
@@ -77,25 +79,38 @@ def test_a_snapshot_ignores_late_old_versions_and_follows_moves(warehouse, land,
     snapshot = follow([("a", 1, "22"), ("b", 2, "22"), (None, None, "22")])
 
     expected = [(None, 1, 1), ("a", 2, 1), ("b", 2, 2)]
-    assert rows_of(snapshot.read(), "k", "v", "db_id") == expected
+    assert rows_of(warehouse.table("s").read(), "k", "v", "db_id") == expected
     snapshot.compact()
-    assert rows_of(warehouse.atomic_table("s_base").read(), "k", "v", "db_id") == expected
+    assert rows_of(snapshot.base.read(), "k", "v", "db_id") == expected
 
 
-def test_a_rolling_table_survives_a_stop_while_compacting(warehouse, frame, monkeypatch):
-    schema = "k string, v int"
-    table = RollingTable(warehouse, "t", ["k"], compact_every=2)
+def test_the_view_is_current_after_each_batch_and_a_replay_adds_nothing(warehouse, frame, monkeypatch):
+    schema = "k string, v bigint"
+    table = RollingTable(warehouse, "t", ["k"], totals={"v": "sum"}, compact_every=2)
     table.create(as_schema(schema))
-    table.apply_batch(frame(schema, [("a", 9), ("b", 9)]), 0)
+    batch = frame(schema, [("a", 1), ("a", 2), (None, 1)])
+    table.apply_batch(batch, 0)
 
-    monkeypatch.setattr(Table, "drop_partitions", failing_calls(Table.drop_partitions, {1}))
+    monkeypatch.setattr(Table, "append", failing_calls(Table.append, {2}))
     with pytest.raises(PySparkException, match="simulated failure"):
-        table.apply_batch(frame(schema, [("a", 1)]), 1)
-    assert rows_of(table.read()) == [("a", 1), ("b", 9)]
+        table.apply_batch(batch, 1)
+    for batch_id in (1, 1, 2, 2, 3, 3):
+        table.apply_batch(batch, batch_id)
+        assert rows_of(warehouse.table("t").read()) == [(None, batch_id + 1), ("a", 3 * batch_id + 3)]
+    assert table.layers.count == 0 and len(warehouse.table("t__changes").partitions()) == 2
+
 
-    table.apply_batch(frame(schema, [("a", 1)]), 1)
-    assert rows_of(table.read()) == [("a", 1), ("b", 9)]
-    assert warehouse.table("t_increments").partitions() == []
+def test_copies_of_an_event_leave_no_state_and_count_once_across_a_replay(
+    warehouse, frame, land, progress, monkeypatch
+):
+    tasks = frame("task_id bigint, project_id bigint", [(1, 7)])
+    stream = land(SCHEMAS["run_events"], [event(1, "success", "01-01", 5)] * 50_000)
+    monkeypatch.setattr(RollingTable, "apply_batch", failing_calls(RollingTable.apply_batch, {1}))
+    with pytest.raises(StreamingQueryException, match="simulated failure"):
+        follow_hourly_counts(warehouse, "counts", stream, tasks, progress)
+    follow_hourly_counts(warehouse, "counts", stream, tasks, progress)
+    assert rows_of(warehouse.table("counts").read()) == [(7, at("01-01"), 1, 0, 5)]
+    assert not Path(progress, "state").exists()
 
 
 def test_a_start_that_arrives_after_its_end_does_not_reopen_the_run(warehouse, land, progress):
