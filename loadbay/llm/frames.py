@@ -55,16 +55,6 @@ def unit_hash(*values: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)
 
 
-def content_hash(rows: DataFrame) -> Column:
-    """Hash every column of a row, so that rows which share an id can still be told apart."""
-    values = []
-    for name, kind in rows.dtypes:
-        is_hashable = "map<" not in kind and "variant" not in kind
-        values += [column(name) if is_hashable else column(name).cast("string")]
-        values += [column(name).isNull()]
-    return F.xxhash64(*values)
-
-
 def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
     """Open the struct ``row``, in which input columns were kept from clashing, and add columns."""
     kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]

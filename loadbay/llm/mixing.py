@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from loadbay.functions.names import column
 from loadbay.llm.frames import (
     WORD,
-    content_hash,
     running_totals,
     shuffle_partitions,
     stored,
@@ -26,6 +25,7 @@ from loadbay.llm.frames import (
     unit_hash,
     unpacked,
 )
+from loadbay.operators.skew import row_hash
 
 GOLDEN_RATIO_FRACTION = Decimal("0.618033988749894848")
 
@@ -106,7 +106,7 @@ def mix_sources(
     """
     if max_epochs < 1 or block_words < 1 or budget < 0:
         raise ValueError("max_epochs and block_words must be positive, and budget not negative")
-    identity = F.struct(column(doc_id).alias("doc_id"), content_hash(docs).alias("content"))
+    identity = F.struct(column(doc_id).alias("doc_id"), row_hash(docs).alias("content"))
     sizes = stored_with_row_numbers(
         docs.select(
             identity.alias("identity"),

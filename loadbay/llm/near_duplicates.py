@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from loadbay.functions.names import column
 from loadbay.llm.batches import blocks, lists
 from loadbay.llm.components import connected_components
-from loadbay.llm.frames import broadcast_if_few, content_hash, stored, text_of, unpacked
+from loadbay.llm.frames import broadcast_if_few, stored, text_of, unpacked
 from loadbay.llm.shingles import (
     band_keys,
     folded,
@@ -36,7 +36,7 @@ from loadbay.llm.shingles import (
     shared_count,
     shingle_sets,
 )
-from loadbay.operators.skew import salted_join
+from loadbay.operators.skew import row_hash, salted_join
 
 
 @dataclass(frozen=True)
@@ -93,7 +93,7 @@ def drop_near_duplicates(
     repeated = stored(repeated.select("doc_id"), "repeated_ids")
     kept = docs.select(
         column(doc_id).cast("bigint").alias("doc_id"),
-        content_hash(docs).alias("content"),
+        row_hash(docs).alias("content"),
         F.struct("*").alias("row"),
     ).join(broadcast_if_few(roots.select("doc_id")), "doc_id", "left_anti")
     if repeated.isEmpty():

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.names import column
-from loadbay.llm.frames import content_hash, running_totals, unit_hash, unpacked
+from loadbay.llm.frames import running_totals, unit_hash, unpacked
+from loadbay.operators.skew import row_hash
 
 
 def interleave_shards(
@@ -32,9 +33,9 @@ def interleave_shards(
     shuffled = docs.select(
         F.struct("*").alias("row"),
         column(source).alias("source"),
-        content_hash(docs).alias("content"),
+        row_hash(docs).alias("content"),
         F.when(column(doc_id).isNotNull(), unit_hash(F.lit(seed), column(doc_id)))
-        .otherwise(unit_hash(F.lit(seed), content_hash(docs)))
+        .otherwise(unit_hash(F.lit(seed), row_hash(docs)))
         .alias("draw"),
     )
     ranked = running_totals(shuffled, F.col("source"), "draw", ["content"], F.lit(1))

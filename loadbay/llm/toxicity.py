@@ -95,8 +95,8 @@ def label_tokens(sample: DataFrame, min_purity: float = 0.75) -> DataFrame:
 
     A token is tagged if its document is toxic and its word, or a stem that the word extends, is a
     marker: one that has at least ``min_purity`` of its uses in toxic documents, and too many for
-    chance. Uses between the same two neighbours count once there, so the innocent words of a much
-    copied text don't become markers.
+    chance. There a word counts only as often as it has different neighbours on both sides, so the
+    innocent words of a much copied text or template don't become markers.
     """
     markers = _marker_words(sample, min_purity)
 
@@ -291,7 +291,7 @@ def _tagged(texts: pa.Array, weights: np.ndarray, tagger: SpanTagger) -> pa.Stru
 
 
 def _word_uses(sample: DataFrame) -> DataFrame:
-    """Count each word's distinct contexts in ``toxic`` documents and its uses in ``clean`` ones."""
+    """Count each word's uses in ``clean`` documents, and its distinct neighbours in ``toxic`` ones."""
 
     def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
@@ -300,23 +300,25 @@ def _word_uses(sample: DataFrame) -> DataFrame:
             tokens, is_first = hash_strings(words.vocabulary)[words.codes], starts_run(owners)
             before, after = np.roll(tokens, 1) * ~is_first, np.roll(tokens * ~is_first, -1)
             in_toxic = block["toxic"].to_numpy(zero_copy_only=False)[owners]
-            contexts = (scramble(before) + after)[in_toxic].view(np.int64)
+            neighbours = np.append(before[in_toxic], after[in_toxic]).view(np.int64)
             clean_codes, clean_uses = np.unique(words.codes[~in_toxic], return_counts=True)
-            codes = np.append(words.codes[in_toxic], clean_codes)
+            parts = words.codes[in_toxic], words.codes[in_toxic], clean_codes
             yield pa.record_batch(
                 {
-                    "word": words.vocabulary.cast(pa.string()).take(codes),
-                    "context": np.pad(contexts, (0, len(clean_uses))),
-                    "clean": np.pad(clean_uses, (len(contexts), 0)),
+                    "word": words.vocabulary.cast(pa.string()).take(np.concatenate(parts)),
+                    "side": np.repeat([-1, 1, 0], [len(part) for part in parts]),
+                    "neighbour": np.pad(neighbours, (0, len(clean_uses))),
+                    "clean": np.pad(clean_uses, (len(neighbours), 0)),
                 }
             )
 
+    variety = F.least(F.count_if(F.col("side") < 0), F.count_if(F.col("side") > 0))
     return (
-        sample.mapInArrow(uses, "word string, context long, clean long")
-        .groupBy("word", "context")
+        sample.mapInArrow(uses, "word string, side long, neighbour long, clean long")
+        .groupBy("word", "side", "neighbour")
         .agg(F.sum("clean").alias("clean"))
         .groupBy("word")
-        .agg(F.count_if(F.col("clean") == 0).alias("toxic"), F.sum("clean").alias("clean"))
+        .agg(variety.alias("toxic"), F.sum("clean").alias("clean"))
     )
 
 
@@ -326,11 +328,10 @@ def _marker_words(sample: DataFrame, min_purity: float) -> pa.Array:
     The test bounds the binomial tail by relative entropy, and allows for the number of words tried.
     """
     per_word = stored(_word_uses(sample), "word_uses")
-    totals = per_word.agg(F.count_if(F.col("toxic") > 1), F.sum("toxic"), F.sum("clean"))
-    tried, toxic, clean = totals.first()
-    if not tried or not clean:
+    toxic, total = F.col("toxic"), F.col("toxic") + F.col("clean")
+    tried, by_chance = per_word.agg(F.count_if(toxic > 1), F.avg(toxic / total)).first()
+    if not tried or by_chance == 1:
         return pa.array([], pa.large_string())
-    by_chance, total = toxic / (toxic + clean), F.col("toxic") + F.col("clean")
 
     def surprise(count: str, share: float) -> Column:
         return F.coalesce(F.col(count) * F.log(F.col(count) / (total * share)), F.lit(0.0))
@@ -343,7 +344,7 @@ def _marker_words(sample: DataFrame, min_purity: float) -> pa.Array:
     markers = (
         forms.groupBy("form")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(F.col("toxic") >= max(min_purity, (1 + by_chance) / 2) * total)
+        .where(toxic >= max(min_purity, (1 + by_chance) / 2) * total)
         .where(surprise("toxic", by_chance) + surprise("clean", 1 - by_chance) >= math.log(tried))
     )
     words = forms.where("toxic > clean").join(markers, "form", "left_semi").select("word").distinct()
