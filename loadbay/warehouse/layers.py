@@ -23,12 +23,12 @@ _STATE_PROPERTY = "loadbay.layers"
 class Layers:
     """What a layered table consists of now.
 
-    ``base`` is the live one of its two base tables, and layers ``first`` to ``last`` lie on it.
+    ``base`` ends the name of its live base table, and layers ``first`` to ``last`` lie on it.
     ``clears`` gives, by layer number, a SQL condition for the older rows that the layer removes.
     """
 
     keys: list[str]
-    base: int = 0
+    base: str = "a"
     first: int = 0
     last: int = -1
     clears: dict[str, str] = field(default_factory=dict)
@@ -77,18 +77,21 @@ class LayeredTable(ABC):
         return self.spark.table(quote_table(self.name))
 
     def compact(self, buckets: int | None = None) -> None:
-        """Fold the layers into a new base, with a new number of ``buckets`` if one is given."""
+        """Fold the layers into the spare one of two base tables.
+
+        A new number of ``buckets`` starts a new pair of them, and the old pair can then be dropped.
+        """
         self.replace(self.spark.sql(self._merge_sql(self.layers)), buckets)
 
     def replace(self, rows: DataFrame, buckets: int | None = None) -> None:
         """Make ``rows`` the table's whole contents."""
         now = self.layers
-        live, spare = self._base(now.base), self._base(1 - now.base)
+        spare_name = f"{'b' if now.base[0] == 'a' else 'a'}{buckets or now.base[1:]}"
+        live, spare = self._base(now.base), self._base(spare_name)
         bucketing = Buckets(now.keys, buckets) if buckets and now.keys else live.buckets
-        spare.drop()
         spare.create(live.schema, live.partition_by, buckets=bucketing)
-        spare.append(spare.co_partition(rows))
-        self._commit(Layers(now.keys, 1 - now.base, now.last + 1, now.last))
+        spare.refill(spare.co_partition(rows))
+        self._commit(Layers(now.keys, spare_name, now.last + 1, now.last))
         if now.first:
             stored = self._changes.partitions()
             self._changes.drop_partitions(old for old in stored if int(old[LAYER]) < now.first)
@@ -105,7 +108,7 @@ class LayeredTable(ABC):
         buckets: Buckets | None = None,
     ) -> None:
         if not self.spark.catalog.tableExists(quote_table(self.name)):
-            self._base(0).create(columns, partition_by, buckets=buckets)
+            self._base(Layers.base).create(columns, partition_by, buckets=buckets)
             self._changes.create(f"{columns}, {DELETED} boolean, {LAYER} bigint", [LAYER])
             self._commit(Layers(list(keys)))
 
@@ -114,8 +117,8 @@ class LayeredTable(ABC):
         self._changes.clear_partition({LAYER: number})
         self._changes.append(rows, {LAYER: number})
 
-    def _base(self, number: int) -> Table:
-        return Table(self.spark, f"{self.name}__{'ab'[number]}")
+    def _base(self, ending: str) -> Table:
+        return Table(self.spark, f"{self.name}__{ending}")
 
     def _from_base(self, layers: Layers) -> str:
         return f"FROM {quote_table(self._base(layers.base).name)}"

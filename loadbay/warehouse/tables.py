@@ -151,6 +151,10 @@ class Table:
         else:
             self.overwrite_touched(_labelled(rows, partition))
 
+    def refill(self, rows: DataFrame) -> None:
+        """Empty the table and then write ``rows``, which suits only a table that nobody reads."""
+        self._insert("OVERWRITE", rows, None)
+
     def replace_all(self, rows: DataFrame, partition: Partition | None = None) -> None:
         """Replace the whole table. With a ``partition``, the others go only once it is written."""
         self.overwrite(rows, partition)
@@ -190,10 +194,6 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self._sql_name} ADD IF NOT EXISTS {_partition_clause(partition)}")
         self.drop_partitions([partition])
 
-    def drop(self) -> None:
-        """Drop the table if it exists and, if it is a managed one, its data."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._sql_name}")
-
     @cached_property
     def _description(self) -> dict[str, Any]:
         return describe(self.spark, self.name)
@@ -212,24 +212,31 @@ class Table:
         self.drop_partitions(old for old in earlier if tuple(map(old.get, below)) not in kept)
 
     def _swap_contents(self, rows: DataFrame) -> None:
-        """Fill a twin of an unpartitioned table, and let it take the table's name.
+        """Fill ``<name>__previous``, a twin of an unpartitioned table, and swap the two names.
 
-        An external table must stay where it is, so it is refilled from the finished twin instead.
+        An external table must stay where it is, and one that has been altered no longer has a true
+        twin. Either is refilled from a finished, temporary copy of the new rows instead.
         """
-        twin, retired = (Table(self.spark, unique_name(self.name), self._write_options) for _ in "12")
-        properties = self._description.get("table_properties")
-        kept = f"TBLPROPERTIES ({_assignments(properties)})" if properties else ""
-        self.spark.sql(f"CREATE TABLE {twin._sql_name} LIKE {self._sql_name} {kept}")
+        passing = Table(self.spark, unique_name(self.name), self._write_options)
+        if self._description["type"] == "MANAGED":
+            twin = Table(self.spark, f"{self.name}__previous", self._write_options)._create_like(self)
+            if (twin.schema, twin.options) == (self.schema, self.options):
+                twin.refill(rows)
+                for old, new in ((self, passing), (twin, self), (passing, twin)):
+                    self.spark.sql(f"ALTER TABLE {old._sql_name} RENAME TO {new._sql_name}")
+                return
+        passing._create_like(self)
         try:
-            twin.append(rows)
-            if self._description["type"] == "MANAGED":
-                self.spark.sql(f"ALTER TABLE {self._sql_name} RENAME TO {retired._sql_name}")
-                self.spark.sql(f"ALTER TABLE {twin._sql_name} RENAME TO {self._sql_name}")
-                retired.drop()
-            else:
-                self._insert("OVERWRITE", twin.read(), None)
+            passing.append(rows)
+            self.refill(passing.read())
         finally:
-            twin.drop()
+            self.spark.sql(f"DROP TABLE {passing._sql_name}")
+
+    def _create_like(self, model: Table) -> Table:
+        properties = model._description.get("table_properties")
+        kept = f"TBLPROPERTIES ({_assignments(properties)})" if properties else ""
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._sql_name} LIKE {model._sql_name} {kept}")
+        return self
 
     def _insert(
         self,
@@ -307,8 +314,7 @@ class AtomicTable:
         """Make ``rows`` the table's contents, keeping its definition."""
         live = self.live
         spare = next(side for side in self._sides if side is not live)
-        spare.drop()
-        spare.create(live.schema, live.partition_by).append(rows, partition)
+        spare.create(live.schema, live.partition_by).refill(_labelled(rows, partition or {}))
         self.spark.sql(f"ALTER VIEW {self._view_on(spare)}")
 
     def _view_on(self, side: Table) -> str:

@@ -58,7 +58,7 @@ def test_a_failed_reload_keeps_the_earlier_rows(spark, warehouse, stored, tmp_pa
     run_task(replace(task, source=corrected), DAY, warehouse, force=True)
     assert values_of(target.read(), "n") == values_of(spark.read.orc(target.location), "n") == [9]
     tables = spark.catalog.listTables(warehouse.database, "target*")
-    assert [table.name for table in tables] == ["target"]
+    assert {table.name for table in tables} <= {"target", "target__previous"}
 
 
 def test_a_day_dropped_by_a_full_load_is_loaded_again(warehouse, stored):

@@ -91,7 +91,7 @@ def test_the_view_is_current_after_each_batch_and_a_replay_adds_nothing(warehous
     batch = frame(schema, [("a", 1), ("a", 2), (None, 1)])
     table.apply_batch(batch, 0)
 
-    monkeypatch.setattr(Table, "append", failing_calls(Table.append, {2}))
+    monkeypatch.setattr(Table, "refill", failing_calls(Table.refill, {1}))
     with pytest.raises(PySparkException, match="simulated failure"):
         table.apply_batch(batch, 1)
     for batch_id in (1, 1, 2, 2, 3, 3):
