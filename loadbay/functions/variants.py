@@ -6,6 +6,8 @@ keep each value's kind, which typing and schema inference depend on.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,7 @@ _KIND_BY_TYPE = {
     "OBJ": "object",
     "STR": "string",
 }
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_OR_LONG_DIGITS = r'("(?:[^"\\]++|\\.)*+"?)|([0-9]{2})[0-9]++'
 
 
@@ -33,6 +36,26 @@ def json_object(text: Column) -> Column:
     return _parse_whole(text, "map<string,variant>")
 
 
+def json_fields(text: Column, names: Sequence[str]) -> Column:
+    """Like :func:`json_object`, for callers that need only the named fields.
+
+    A variant cannot hold an object that repeats a name. Text that fails for such a reason is read
+    again, skipping over all other fields, so that those cannot spoil it.
+    """
+    seal = F.xxhash64(text)
+    wanted = T.StructType([T.StructField(name, T.VariantType()) for name in names])
+    shape = T.StructType().add("object", wanted).add("seal", "long")
+    wrapped = F.concat(F.lit('{"object":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+
+    def as_map(read: Column) -> Column:
+        entries = (part for name in names for part in (F.lit(name), read["object"][name]))
+        return F.when((read["seal"] == seal) & read["object"].isNotNull(), F.create_map(*entries))
+
+    second_try = bind(F.from_json(wrapped, shape, _STRICT_JSON), as_map)
+    return F.coalesce(json_object(text), F.when(is_one_value, second_try))
+
+
 def json_array(text: Column) -> Column:
     """Return a JSON array's elements as ``array<variant>``, or null for any other text."""
     return _parse_whole(text, "array<variant>")

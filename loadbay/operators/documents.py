@@ -11,6 +11,7 @@ from loadbay.functions.text import is_nested, json_text
 from loadbay.functions.variants import (
     JSON_KINDS,
     coerce_variant,
+    json_fields,
     json_kind,
     json_object,
     shorten_numbers,
@@ -48,7 +49,7 @@ def coerce_fields(documents: DataFrame, payload: str, schema: StructType | str)
     ``bad_fields`` counts those. ``is_malformed`` marks a payload that isn't a JSON object.
     """
     schema = as_schema(schema)
-    parsed = with_shared_column(documents, "_object", json_object(column(payload)))
+    parsed = with_shared_column(documents, "_object", json_fields(column(payload), schema.names))
     raw = {field.name: F.try_element_at("_object", F.lit(field.name)) for field in schema}
     typed = {field.name: coerce_variant(raw[field.name], field.dataType) for field in schema}
     is_bad = [(variant_text(raw[name]) != "") & column(name).isNull() for name in schema.names]
