@@ -20,7 +20,7 @@ _IS_REGION = np.isin(FEATURES, REGION_FEATURES)
 
 @dataclass(frozen=True)
 class Split:
-    """A decision tree. Each branch is a further split, or the verdict whether a block is main text."""
+    """A decision tree. Each branch is a further split, or says if a block is main text."""
 
     feature: str
     threshold: float
@@ -33,11 +33,11 @@ def train_block_classifier(
 ) -> Split | bool:
     """Grow a tree by Gini impurity from a table of block features with a boolean ``is_main``.
 
-    Page regions are split apart first, so that what is learned about word counts and links in one of
-    them never leaks into another.
+    Page regions are split apart first, so that what is learned about word counts and links in one
+    of them never leaks into another.
 
-    At most ``max_blocks`` rows are used, drawn by a hash. Rows with a null are ignored. A leaf whose
-    labels tie keeps its blocks, so an empty table gives a tree that keeps everything.
+    At most ``max_blocks`` rows are used, drawn by a hash. Rows with a null are ignored. A leaf
+    whose labels tie keeps its blocks, so an empty table gives a tree that keeps everything.
     """
     usable = labelled.select(*FEATURES, "is_main").dropna()
     sample = usable.orderBy(F.xxhash64(*usable.columns)).limit(max_blocks).toArrow()
@@ -49,9 +49,9 @@ def extract_main_text(pages: DataFrame, classifier: Split | bool, html: str = "h
     """Add ``text``: the blocks of each whole page that are classed as main text, joined by spaces.
 
     Scripts, styles, comments and hidden elements never form blocks. Character references are
-    decoded and white space is collapsed. A page that is null, empty or all boilerplate gives an empty
-    text, and broken markup is read as far as it goes. Every row is handled by itself, repeated ones
-    too, with no shuffle. An empty table stays empty.
+    decoded and white space is collapsed. A page that is null, empty or all boilerplate gives an
+    empty text, and broken markup is read as far as it goes. Every row is handled by itself,
+    repeated ones too, with no shuffle. An empty table stays empty.
     """
 
     def main_texts(sources: pa.Array) -> Iterator[str]:

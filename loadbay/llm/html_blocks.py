@@ -23,29 +23,33 @@ FEATURES = (
     "next_words",
     "next_link_density",
     "is_heading",
+    "sibling_share",
     *REGION_FEATURES,
 )
 
 # HTML elements by the part that they play here.
 _INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q s samp small "
+    "span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_GROUPING = frozenset("blockquote dl ol section ul".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 # Words in a class, id or role that mark page furniture, and those that mark the main content.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar social "
-    "sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo related replies reply share "
+    "sidebar social sponsor sponsored subscribe widget".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
+_MAIN, _ARTICLE = 2, 3
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
     | <(?P<closing>/?)(?P<name>[a-zA-Z][^\s/>]*+)
@@ -66,12 +70,15 @@ class Region(NamedTuple):
     """What the open elements say about a place in the page.
 
     ``content`` is 0 outside any declared content, 1 in what a class or id suggests as such, 2 in
-    ``<main>`` and 3 in ``<article>``.
+    ``<main>`` and 3 in ``<article>``. ``furniture`` counts the open elements that mark page
+    furniture. ``element`` and ``parent`` are the places of the two innermost block-level tags.
     """
 
     content: int = 0
-    is_furniture: bool = False
-    is_heading: bool = False
+    furniture: int = 0
+    heading: str = ""
+    element: int = -1
+    parent: int = -1
     is_link: bool = False
     is_unseen: bool = False
 
@@ -100,7 +107,9 @@ def text_blocks(html: str) -> list[Block]:
             if words := "".join(part for part, _ in parts).split():
                 linked = sum(len(part.split()) for part, where in parts if where.is_link)
                 where = max(parts, key=lambda part: len(part[0].strip()))[1]
-                found.append(Block(" ".join(words), len(words), min(1.0, linked / len(words)), where))
+                found.append(
+                    Block(" ".join(words), len(words), min(1.0, linked / len(words)), where)
+                )
             parts = []
     return found
 
@@ -108,17 +117,32 @@ def text_blocks(html: str) -> list[Block]:
 def block_features(page: list[Block]) -> np.ndarray:
     """Return a row of ``FEATURES`` for each block. A missing neighbour has no words and no links.
 
-    A page's content is the most specific kind that it declares outside its furniture.
+    A page's content is the most specific kind that it declares outside its furniture. Whatever
+    wraps an article with the page's headline is no furniture, however it is marked.
+    ``sibling_share`` compares the unlinked words under a block's parent with the most under any
+    parent, where those beside the headline count threefold.
     """
-    declared = max((b.region.content for b in page if not b.region.is_furniture), default=0)
+    regions = [block.region for block in page]
+    in_article = [region for region in regions if region.content == _ARTICLE]
+    has_headline = any(region.heading == "h1" for region in in_article)
+    wrappers = min(region.furniture for region in in_article) if has_headline else 0
+    declared = max((r.content for r in regions if r.furniture <= wrappers), default=0)
+    headed, prose = {region.parent for region in regions if region.heading == "h1"}, Counter()
+    for _, words, link_density, region in page:
+        if region.furniture <= wrappers:
+            prose[region.parent] += words * (1 - link_density) * (
+                3 if region.parent in headed else 1
+            )
+    most = max([1, *prose.values()])
     shallow = [(0, 0.0), *((block.words, block.link_density) for block in page), (0, 0.0)]
     rows = [
         (
             *shallow[place + 1],
             *shallow[place],
             *shallow[place + 2],
-            region.is_heading,
-            region.is_furniture,
+            bool(region.heading),
+            prose[region.parent] / most,
+            region.furniture > wrappers,
             0 < declared == region.content,
             region.content < declared,
         )
@@ -159,27 +183,29 @@ def _texts_and_breaks(html: str) -> Iterator[tuple[str | None, Region]]:
             elif name not in _VOID and not (name in _UNSEEN and tag["attributes"].endswith("/")):
                 if name == "a" or (name in _CLOSED_BY_SIBLING and stack[-1][0] == name):
                     close(name)
-                stack.append((name, _entered(stack[-1][1], name, tag["attributes"])))
+                stack.append((name, _entered(stack[-1][1], name, tag["attributes"], place)))
                 is_open[name] += 1
     yield None, Region()
 
 
-def _entered(outer: Region, name: str, attribute_text: str) -> Region:
+def _entered(outer: Region, name: str, attribute_text: str, place: int) -> Region:
     attributes = dict(_ATTRIBUTE.findall(attribute_text.lower()))
     hints: set[str] = set()
     if attributes and name not in ("html", "body"):
         names = ("class", "role") if name in _HEADINGS else ("class", "role", "id")
         hinted = " ".join(attributes.get(key, "") for key in names)
         hints = set(_LETTERS.findall(_MODIFIER_CLASS.sub("", hinted)))
-    content = {"article": 3, "main": 2}.get(name) or int(not hints.isdisjoint(_CONTENT_WORDS))
+    content = {"article": _ARTICLE, "main": _MAIN}.get(name) or int(bool(hints & _CONTENT_WORDS))
     marks = (hints & _FURNITURE_WORDS) | ({name} & _FURNITURE)
-    if outer.content == 3:
+    if outer.content >= _MAIN:
         # An article's own header holds its headline.
         marks.discard("header")
+    is_container = name not in _INLINE and name not in _GROUPING
     return Region(
         max(outer.content, content),
-        name != "main" and (outer.is_furniture or bool(marks)),
-        outer.is_heading or name in _HEADINGS,
+        0 if name == "main" else outer.furniture + bool(marks),
+        name if name in _HEADINGS else outer.heading,
+        *((place, outer.element) if is_container else (outer.element, outer.parent)),
         outer.is_link or (name == "a" and "href" in attributes),
         outer.is_unseen
         or name in _UNSEEN

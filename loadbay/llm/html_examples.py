@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from loadbay.llm.html_blocks import FEATURES, block_features, text_blocks
 
 _MENU = "<ul><li><a href=a>{-1}</a><li><a href=b>{-2}</a><li><a href=c>{-1}</a></ul>"
-_TEASERS = "<div><a href=a>{-9}</a></div><div><a href=b>{-12}</a> {-2}</div><div><a href=c>{-7}</a></div>"
+_TEASERS = "<div><p><a href=a>{-9}</a><p><a href=b>{-12}</a> {-2}<p><a href=c>{-7}</a></div>"
+_REMARKS = "<div><div><b>{-2}</b><p>{-40}</div><div><b>{-2}</b><p>{-15}</div></div>"
 _COMMENTS = "<div class=comments><h3>{-2}</h3><p>{-3}<p>{-45}<p>{-3}<p>{-120}<p>{-20}</div>"
 _BODIES = (
     "<h1>{+7}</h1><p>{+70}<p>{+45} <a href=a>{+3}</a><p>{+5}<p>{+110}<h2>{+4}</h2><p>{+60}",
@@ -29,19 +30,22 @@ _SLIGHT_BODIES = (
     "<h1><a href=a>{+6}</a></h1><p>{+1}<p>{+2}<p><a href=a>{+4}</a><p>{+30}<p>{+2}",
 )
 _DECLARED_LAYOUTS = (
-    "<header><h1>{-3}</h1><p>{-9}</header><nav>MENU</nav><article>BODY</article><footer>{-25}</footer>",
-    "<div>{-35}</div>MENU<div>{-8}</div><article>BODY</article><h3>{-3}</h3><div>{-60}</div>TEASERS",
+    "<header><h1>{-3}</h1><p>{-9}</header><nav>MENU</nav><article>BODY</article><footer>{-25}",
+    "<div>{-35}</div>MENU<div>{-8}</div><article>BODY</article><h3>{-3}</h3><p>{-60}TEASERS",
     "MENU<main><article>BODY<div class=ad>{-30}</div>BODYCOMMENTS</article><p>{-40}</main><p>{-9}",
     "<div class=cookie>{-50}</div><main>BODY<aside><h2>{-3}</h2><p>{-70}</aside></main>TEASERS",
     "<div id=menu>MENU</div><div id=content>BODY<form><p>{-20}</form></div><div>{-30}</div>",
 )
-_PLAIN_LAYOUTS = (
+_OTHER_LAYOUTS = (
     "<div>{-3}</div>MENU<div>BODY</div>TEASERS<div>{-8}</div>",
     "<table><tr><td>MENU<td>BODY<td>TEASERS</table><p>{-5} <a href=a>{-4}</a>",
     "MENU<div>{-4}</div>MENU<div>BODY</div>MENU<h3>{-2}</h3>TEASERS COMMENTS",
     "<nav>MENU</nav>BODY<div class=sidebar><p>{-55}</div><footer>{-14}</footer>",
     "<header><h1>{-2}</h1><p>{-30}</header><div class=notice><p>{-12}<p>{-60}</div>BODYMENU",
     "MENU<div class=ad>{-16}</div>BODY<aside><h2>{-4}</h2><p>{-35}<p>{-80}</aside>",
+    "<div><p>{-30}</div>MENU<div>BODY</div>REMARKS<div><h3>{-2}</h3><p>{-35}</div><p>{-12}",
+    "MENU<div><div>BODYMENU</div><div><p>{-25}<p>{-20}</div></div>REMARKS<div>{-20}</div>",
+    "MENU<article>BODYMENU</article>",
 )
 
 _MAIN_WORD, _BOILERPLATE_WORD = "main", "boilerplate"
@@ -51,7 +55,11 @@ def labelled_blocks(spark: SparkSession, fillings: int = 4) -> DataFrame:
     """Return the features of the example pages' blocks, each with its label ``is_main``."""
     layouts = [
         *(page.replace("BODY", body) for page in _DECLARED_LAYOUTS for body in _SLIGHT_BODIES),
-        *(page.replace("BODY", body) for page in _DECLARED_LAYOUTS + _PLAIN_LAYOUTS for body in _BODIES),
+        *(
+            page.replace("BODY", body)
+            for page in _DECLARED_LAYOUTS + _OTHER_LAYOUTS
+            for body in _BODIES
+        ),
     ]
     chance = random.Random(0)
     rows = []
@@ -67,5 +75,6 @@ def _filled(layout: str, chance: random.Random) -> str:
         number = max(1, round(int(slot[2]) * chance.uniform(0.5, 1.5)))
         return " ".join([_MAIN_WORD if slot[1] == "+" else _BOILERPLATE_WORD] * number)
 
-    whole = layout.replace("MENU", _MENU).replace("TEASERS", _TEASERS).replace("COMMENTS", _COMMENTS)
+    parts = {"MENU": _MENU, "TEASERS": _TEASERS, "REMARKS": _REMARKS, "COMMENTS": _COMMENTS}
+    whole = re.sub("|".join(parts), lambda name: parts[name[0]], layout)
     return re.sub(r"\{([+-])(\d+)\}", words, whole)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -32,14 +34,22 @@ def extracted(frame, classifier, pages: list[str | None]) -> list[str]:
 def test_the_article_is_found_however_the_page_is_laid_out(frame, classifier):
     body = f"<h1>A headline</h1><p>{FIRST}</p><p>Short line.</p><p>{SECOND}</p>"
     pages = [
-        f"<header>{OTHER}</header><nav>{LINKS}</nav><article>{body}</article><footer>{OTHER}</footer>",
-        f"<div>{OTHER}</div><main>{body}<section id=comments><article>{OTHER}</article></section></main>",
-        f"<body class='has-sidebar'><div class='post'>{body}</div><div class='sidebar'>{OTHER}</div>",
-        f"<article>{body}<form>{OTHER}<button>Send</button></form><div class='ad-slot'>{OTHER}</div>",
+        f"<header>{OTHER}</header><nav>{LINKS}</nav><article>{body}</article><footer>{OTHER}",
+        f"<div>{OTHER}</div><main>{body}<section id=comments><article>{OTHER}</article></main>",
+        f"<body class='has-sidebar'><div class='post'>{body}</div><div class='sidebar'>{OTHER}",
+        f"<article>{body}<form>{OTHER}<button>Send</button></form><div class='ad-slot'>{OTHER}",
         f"<ul>{LINKS}</ul><div class=x1>{body}</div><ul>{LINKS}</ul><div>&copy; Some site</div>",
         f"<div role=dialog>{OTHER}</div><article><header>{body.replace('</h1>', '</h1></header>')}",
+        f"<div class=sidebar-layout><article>{body}</article><div class=sidebar>{OTHER}</div>",
+        f"<div><p>{OTHER}</div><div>{body}</div><div><div><i>Reader</i><p>{OTHER}</div></div>",
     ]
-    assert extracted(frame, classifier, pages) == [f"A headline {FIRST} Short line. {SECOND}"] * 6
+    assert extracted(frame, classifier, pages) == [f"A headline {FIRST} Short line. {SECOND}"] * 8
+
+
+def test_every_plain_paragraph_of_an_article_is_kept_however_short(frame, classifier):
+    articles = [[prose(n, n) for n in lengths] for lengths in product([1, 2, 9, 300], repeat=3)]
+    pages = [f"<ul>{LINKS}</ul><article><div><p>{'</div><p>'.join(parts)}" for parts in articles]
+    assert extracted(frame, classifier, pages) == [" ".join(parts) for parts in articles]
 
 
 def test_markup_is_removed_and_text_is_decoded(frame, classifier):
@@ -53,7 +63,7 @@ def test_awkward_pages(frame, classifier):
     long_text = prose(0, 100_000)
     pages = [None, "", "<", "<article>cut<a href='", f"<article>{'<div>' * 50_000}{long_text}"]
     pages += ["<a " * 50_000, "<!--" * 50_000, f"<article>&#{'9' * 5000};"]
-    expected = ["", "", "", "cut", long_text, "", "", "\N{REPLACEMENT CHARACTER}"]
+    expected = ["", "", "<", "cut", long_text, "", "", "\N{REPLACEMENT CHARACTER}"]
     assert extracted(frame, classifier, pages) == expected
     repeated = frame(PAGES, [(None, "<article>twice")] * 2).withColumn("text", F.lit(1))
     result = extract_main_text(repeated, classifier)
