@@ -36,7 +36,7 @@ _DIGESTS = """
 
 @dataclass(frozen=True)
 class Segment:
-    """A piece of a turn: fixed text with the fields ``{role}`` and ``{text}``, and its loss flag."""
+    """A piece of a turn: text with the fields ``{role}`` and ``{text}``, and its loss flag."""
 
     pattern: str
     loss: bool = False
@@ -76,7 +76,9 @@ class ChatTemplate:
         while place < len(formatted):
             for role, pattern in patterns:
                 if found := pattern.match(formatted, place):
-                    yield unescape(found.groupdict().get("role", role or "")), unescape(found["text"])
+                    yield unescape(
+                        found.groupdict().get("role", role or "")
+                    ), unescape(found["text"])
                     place = found.end()
                     break
             else:
@@ -155,8 +157,8 @@ def audit_conversations(segments: DataFrame, template: ChatTemplate = CHAT_MARKU
     """Read formatted segments back and digest each conversation, to prove that nothing was lost.
 
     ``turns_sha256`` covers the role and text of each turn as parsed from the output, each followed
-    by a line break. ``loss_sha256`` and ``loss_chars`` cover the unescaped text under the loss mask.
-    SHA-256 cannot be split, so a conversation streams through one task, one turn at a time.
+    by a line break. ``loss_sha256`` and ``loss_chars`` cover the unescaped text under the loss
+    mask. SHA-256 cannot be split, so a conversation streams through one task, one turn at a time.
     """
     schema = StructType([segments.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
     arrow_schema = to_arrow_schema(schema)

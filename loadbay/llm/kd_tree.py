@@ -23,10 +23,11 @@ class Node(NamedTuple):
 
 
 class KdTree:
-    """Splits points at the median of their widest dimension until leaves have ``leaf_rows`` or fewer.
+    """Splits points at the median of their widest dimension down to leaves of ``leaf_rows``.
 
-    A score is the inner product, or for ``euclidean`` the negated squared distance, so that higher is
-    always better. It is computed in the points' own type. ``compared`` counts the scores computed.
+    A score is the inner product, or for ``euclidean`` the negated squared distance, so that higher
+    is always better. It is computed in the points' own type. ``compared`` counts the scores
+    computed.
     """
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, metric: str, leaf_rows: int) -> None:
@@ -95,7 +96,11 @@ def _beats(
 
 
 def _merge(
-    scores: np.ndarray, ids: np.ndarray, owners: np.ndarray, found: np.ndarray, found_ids: np.ndarray
+    scores: np.ndarray,
+    ids: np.ndarray,
+    owners: np.ndarray,
+    found: np.ndarray,
+    found_ids: np.ndarray,
 ) -> None:
     """Sort new hits into their queries' rows and let as many old entries fall off the end."""
     touched, k = np.unique(owners), scores.shape[1]

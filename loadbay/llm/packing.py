@@ -29,8 +29,8 @@ _TOKENIZER_BLOCK_BYTES = 4 << 20
 class SumOfSquaresPacker:
     """Places items one by one where the squared counts of open bins per gap have the least sum.
 
-    That keeps a stock of bins with all kinds of gaps, so later items tend to fit exactly. Of equally
-    good places the tightest wins, which makes a new bin the last choice.
+    That keeps a stock of bins with all kinds of gaps, so later items tend to fit exactly. Of
+    equally good places the tightest wins, which makes a new bin the last choice.
     """
 
     def __init__(self, capacity: int) -> None:
@@ -95,8 +95,8 @@ def token_pieces(
     a first piece with the remainder and full pieces after it. ``ids`` holds little-endian unsigned
     32-bit numbers. The tokenizer's file is read here and sent along with the tasks.
 
-    A null or empty text is the end id alone. Every row is a document of its own, even with a null or
-    repeated id. Other columns are left out, and an empty table stays empty.
+    A null or empty text is the end id alone. Every row is a document of its own, even with a null
+    or repeated id. Other columns are left out, and an empty table stays empty.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     texts = docs.select(column(doc_id).alias("doc_id"), text_of(text).alias("text"))
@@ -130,13 +130,13 @@ def token_pieces(
 def packers_for(
     docs: DataFrame, capacity: int = SEQUENCE_TOKENS, text: str = "text", pieces_each: int = 50_000
 ) -> int:
-    """Count the packers that get ``pieces_each`` pieces at most, since a token has a byte or more."""
+    """Count the packers that get ``pieces_each`` pieces at most; a token has a byte or more."""
     rows, size = docs.agg(F.count("*"), F.sum(F.octet_length(text_of(text)))).first()
     return parts_for(rows + (size or 0) // capacity, pieces_each)
 
 
 def pack_pieces(pieces: DataFrame, packers: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Add ``sequence_id`` and a gapless ``offset`` to rows with a ``length`` from 1 to ``capacity``.
+    """Add ``sequence_id`` and a gapless ``offset`` to rows of ``length`` 1 to ``capacity``.
 
     The rows are dealt in turn to ``packers`` tasks, so each sees the same mix of lengths, however
     many rows are alike. A task streams its rows, longest first, and remembers only its open
@@ -178,7 +178,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .select(
             "sequence_id",
             "length",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate(
+                "pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
+            ).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

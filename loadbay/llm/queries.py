@@ -63,8 +63,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 UNIGRAM_SCORES_SQL = r"""
     WITH texts AS (
         SELECT doc_id, coalesce(crc32(doc_id::varchar) % 7 = 2, false) AS held_out,
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-                AS text
+            translate(
+                coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+            ) AS text
         FROM documents
     ),
     tokens AS (
@@ -86,7 +87,7 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for toxicity and find its spans, learning from four fifths of the labels."""
+    """Give every document's toxicity and spans, learning from four fifths of the labels."""
     docs, held_out = read(spark, data_dir, "documents").select("doc_id", "text"), in_fold(0, 5)
     tagger = train_from_documents(docs, read(spark, data_dir, "labels").where(~held_out))
     return tag_documents(docs, tagger).select(
@@ -128,7 +129,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find, for every twentieth embedding, the 20 others with the highest quantized inner product."""
+    """For every twentieth embedding, find the 20 with the highest quantized inner product."""
     vectors = read(spark, data_dir, "embeddings").select(
         "vec_id", quantized(F.col("embedding"), 64).alias("vector")
     )
@@ -141,7 +142,8 @@ NEAREST_VECTORS_SQL = """
         WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
     ),
     scored AS (
-        SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::bigint AS score
+        SELECT q.vec_id AS query_id, v.vec_id,
+            list_inner_product(q.vector, v.vector)::bigint AS score
         FROM vectors q JOIN vectors v ON v.vec_id <> q.vec_id WHERE q.vec_id % 20 = 0
     )
     SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank,

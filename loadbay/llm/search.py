@@ -42,16 +42,16 @@ def top_k_search(
     vec_id: str = "vec_id",
     vector: str = "vector",
 ) -> DataFrame:
-    """Return ``query_id, rank, vec_id, score`` for each query's ``k`` best vectors, or all if fewer.
+    """Return ``query_id, rank, vec_id, score`` for each query's up to ``k`` best vectors.
 
     Both tables have an integer id and an array of integers, so scores are exact: the inner product,
     or for ``euclidean`` the negated squared distance. Ties go to the smaller id. A task holds about
     ``shard_rows`` vectors and ``block_queries`` queries, dealt by row so that copies don't gather.
 
     A row takes no part if its id, its vector or a component is null, or if its squared length is
-    beyond 2**60. Shorter vectors are padded with zeros. Rows with a repeated id each count, as query
-    and as candidate, and ``skip_own_id`` keeps all that have a query's id out of its results. Other
-    columns are left out. If either table is empty, so is the result.
+    beyond 2**60. Shorter vectors are padded with zeros. Rows with a repeated id each count, as
+    query and as candidate, and ``skip_own_id`` keeps all that have a query's id out of its results.
+    Other columns are left out. If either table is empty, so is the result.
     """
     if metric not in METRICS or min(k, shard_rows, block_queries, leaf_rows) < 1:
         raise ValueError(f"metric must be one of {METRICS}, and all sizes positive")
@@ -84,11 +84,15 @@ def top_k_search(
     return best.select("query_id", "rank", "vec_id", "score")
 
 
-def _dealt(rows: DataFrame, vec_id: str, vector: str, name: str, size: int) -> tuple[DataFrame, int]:
-    """Store the rows that take part and deal them to parts of about ``size``; also count the parts."""
+def _dealt(
+    rows: DataFrame, vec_id: str, vector: str, name: str, size: int
+) -> tuple[DataFrame, int]:
+    """Store the usable rows and deal them to parts of about ``size``; also count the parts."""
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     usable = rows.select(
-        column(vec_id).cast("bigint").alias("id"), column(vector).cast("array<bigint>").alias("vector")
+        column(vec_id).cast("bigint").alias("id"), column(vector).cast(
+            "array<bigint>"
+        ).alias("vector")
     ).where(F.col("id").isNotNull() & (squared_length <= MAX_SQUARED_LENGTH))
     numbered = stored_with_row_numbers(usable, "vectors")
     parts = parts_for(numbered.count(), size)
@@ -98,7 +102,7 @@ def _dealt(rows: DataFrame, vec_id: str, vector: str, name: str, size: int) -> t
 def _search_tile(
     shard: pa.Table, block: pa.Table, k: int, metric: str, skip_own_id: bool, leaf_rows: int
 ) -> pa.Table:
-    """Return the hits in one shard that beat the k-th results which a block's queries bring along."""
+    """Return the hits in one shard that beat the k-th results which the queries bring along."""
     query_ids = block["id"].to_numpy()
     kth_scores = block["score"].fill_null(_NO_SCORE).to_numpy()[:, None]
     kth_ids = block["vec_id"].fill_null(NO_ID).to_numpy()[:, None]
@@ -110,7 +114,9 @@ def _search_tile(
         points, queries = np.split(both.astype(kind), [shard.num_rows])
         excluded = query_ids if skip_own_id else np.full(len(query_ids), NO_ID)
         scores = scores.astype(kind)
-        KdTree(shard["id"].to_numpy(), points, metric, leaf_rows).search(queries, excluded, scores, ids)
+        KdTree(
+            shard["id"].to_numpy(), points, metric, leaf_rows
+        ).search(queries, excluded, scores, ids)
         scores = scores.astype(np.int64)
     owners, places = np.nonzero((scores != kth_scores) | (ids != kth_ids))
     return pa.table(

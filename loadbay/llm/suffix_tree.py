@@ -5,8 +5,8 @@ with A to Z in lower case, and then one end token. Words are compared by 64-bit
 
 A *state* is a context: the last few tokens before a place, or fewer at the start of a text. As in
 the paper, a context is a candidate if it precedes a given share of all tokens, which bounds the
-number of states, so every task holds the tree's shape. What follows each state is not bounded. Those
-counts are a stored table with a row per word, and rare tokens are sent there to be scored.
+number of states, so every task holds the tree's shape. What follows each state is not bounded.
+Those counts are a stored table with a row per word, and rare tokens are sent there to be scored.
 """
 
 from __future__ import annotations
@@ -52,6 +52,7 @@ _BOUNDARY = np.uint64(1)
 _COUNTING_BLOCK_BYTES = 4 << 20
 _TOKENS_PER_SHARD = 4_000_000
 _MIN_CONTEXT_COUNT = 8
+_PARCEL = "shard long, is_query boolean, words array<long>, states array<int>, values array<long>"
 
 
 @dataclass(frozen=True)
@@ -176,7 +177,8 @@ def score_texts(
     """Return ``doc_id, n_tokens, n_known, base_score, score`` for every row.
 
     ``score`` is the text's log10 probability, each token taken in the longest retained state before
-    it. ``base_score`` is the same with the root alone, and ``n_known`` counts tokens seen in training.
+    it. ``base_score`` is the same with the root alone, and ``n_known`` counts tokens seen in
+    training.
 
     Pairs of state and word with ``common_share`` of the training tokens, of which each level has at
     most ``1 / common_share``, are scored where the text is read. That takes care of all hot keys.
@@ -210,7 +212,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _contexts(tokens: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length from 1, give the key of the context before each token, and if there is one."""
+    """For each length, give the key of the context before each token, and if there is one."""
     keys, exists = np.zeros(len(tokens), np.uint64), np.ones(len(tokens), bool)
     for length in range(1, depth + 1):
         earliest = np.roll(tokens, length)
@@ -312,7 +314,9 @@ def _count_followers(texts: DataFrame, tree: States, shards: int) -> DataFrame:
 
 def _entries(followers: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     states, offsets = flat(followers["states"])
-    return np.repeat(followers["word"].to_numpy(), np.diff(offsets)), states, flat(followers["counts"])[0]
+    return np.repeat(
+        followers["word"].to_numpy(), np.diff(offsets)
+    ), states, flat(followers["counts"])[0]
 
 
 def _sum_per_state(
@@ -384,7 +388,10 @@ def _score_common_tokens(texts: DataFrame, model: SuffixTree, share: float) -> D
                     "doc_id": block["doc_id"],
                     "n_tokens": np.diff(offsets),
                     "n_known": np.diff(offsets - rare_offsets),
-                    **{name: np.add.reduceat(of[found], offsets[:-1]) for name, of in scores.items()},
+                    **{
+                        name: np.add.reduceat(of[found], offsets[:-1])
+                        for name, of in scores.items()
+                    },
                     "n_rare": np.diff(rare_offsets),
                     "words": lists(tokens[rare].view(np.int64), rare_offsets),
                     "states": lists(states[rare], rare_offsets),
@@ -414,7 +421,6 @@ def _score_rare_tokens(begun: DataFrame, model: SuffixTree, shards: int) -> Data
     and then streams its tokens past them.
     """
     tree = model.states
-    schema = "shard long, is_query boolean, words array<long>, states array<int>, values array<long>"
 
     def parcels(is_query: bool, words: np.ndarray, *others: np.ndarray) -> pa.RecordBatch:
         order = np.argsort(words % shards, kind="stable")
@@ -446,8 +452,8 @@ def _score_rare_tokens(begun: DataFrame, model: SuffixTree, shards: int) -> Data
                 yield pa.record_batch({"row_no": values, **_token_scores(part, words, states)})
 
     return (
-        model.followers.mapInArrow(send_counts, schema)
-        .union(begun.select("row_no", "words", "states").mapInArrow(send_tokens, schema))
+        model.followers.mapInArrow(send_counts, _PARCEL)
+        .union(begun.select("row_no", "words", "states").mapInArrow(send_tokens, _PARCEL))
         .repartitionById(shards, F.col("shard").cast("int"))
         .sortWithinPartitions("shard", "is_query")
         .mapInArrow(answer, "row_no long, n_known long, base_score double, score double")

@@ -71,11 +71,13 @@ def train_from_documents(
 ) -> SpanTagger:
     """Derive token labels from documents labelled 0 or 1, fit the field, and calibrate its score.
 
-    At most ``max_documents`` labels are used, up to half from each class, drawn by a hash of the id.
-    Null labels and ids are ignored, and of several labels for one id the highest holds.
+    At most ``max_documents`` labels are used, up to half from each class, drawn by a hash of the
+    id. Null labels and ids are ignored, and of several labels for one id the highest holds.
     """
     verdicts = (
-        labels.select(column(doc_id).alias("doc_id"), (column(label).cast("int") > 0).alias("toxic"))
+        labels.select(
+            column(doc_id).alias("doc_id"), (column(label).cast("int") > 0).alias("toxic")
+        )
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
@@ -86,7 +88,9 @@ def train_from_documents(
     )
     chosen = broadcast_if_few(stored(toxic.union(clean), "chosen_labels"))
     texts = docs.select(column(doc_id).alias("doc_id"), text_of(text).alias("text"))
-    sample = stored(texts.join(chosen, "doc_id").select("text", "toxic").distinct(), "labelled_texts")
+    sample = stored(
+        texts.join(chosen, "doc_id").select("text", "toxic").distinct(), "labelled_texts"
+    )
     return calibrate(train_tagger(label_tokens(sample)), sample, max_documents)
 
 
@@ -119,9 +123,9 @@ def train_tagger(
 ) -> SpanTagger:
     """Fit the field on short sequences of ``tokens`` with one boolean in ``tags`` for each.
 
-    At most ``max_sequences`` are used, drawn by a hash of their tokens: up to a quarter with a toxic
-    token, and the rest without. Repeats count once. A row whose arrays are null, hold a null or
-    differ in length is ignored.
+    At most ``max_sequences`` are used, drawn by a hash of their tokens: up to a quarter with a
+    toxic token, and the rest without. Repeats count once. A row whose arrays are null, hold a null
+    or differ in length is ignored.
     """
     usable = labelled.select("tokens", "tags").where(
         (F.size("tokens") == F.size("tags"))
@@ -162,7 +166,9 @@ def calibrate(tagger: SpanTagger, sample: DataFrame, max_documents: int = 40_000
         log_odds = inputs @ weights
         surprise = np.logaddexp(0, log_odds)
         errors = np.exp(log_odds - surprise) - labels
-        value = (surprise - labels * log_odds).sum() + _AGGREGATION_PENALTY * (weights @ weights) / 2
+        value = (
+            surprise - labels * log_odds
+        ).sum() + _AGGREGATION_PENALTY * (weights @ weights) / 2
         return value, errors @ inputs + _AGGREGATION_PENALTY * weights
 
     weights = crf.minimize(loss, np.ones(inputs.shape[1]), iterations=200)
@@ -173,8 +179,8 @@ def tag_documents(docs: DataFrame, tagger: SpanTagger, text: str = "text") -> Da
     """Add each document's ``score`` from 0 to 1 and its offending ``spans``.
 
     Forward-backward over the whole text gives every token its chance of being toxic, and the
-    tagger's aggregation turns those into the score. A span is a run of tokens with a chance of a half
-    or more, from code point ``start`` up to ``end``, with its own highest chance.
+    tagger's aggregation turns those into the score. A span is a run of tokens with a chance of a
+    half or more, from code point ``start`` up to ``end``, with its own highest chance.
 
     A null, empty or wordless text scores 0 and has no spans. Every row is scored by its text alone,
     repeated ones too. An empty table stays empty.
@@ -195,7 +201,7 @@ def drop_toxic(docs: DataFrame, tagger: SpanTagger, text: str = "text") -> DataF
 
 
 def _evidence(tags: Column) -> list[Column]:
-    """Sum marginals up. Density is per thousand tokens, with a hundred added to calm short texts."""
+    """Sum marginals up. Density is per thousand tokens, with a hundred added for short texts."""
     density = 1000 * tags["expected"] / (tags["tokens"] + 100)
     return [F.lit(1.0), tags["highest"], F.log1p(tags["expected"]), F.log1p(density)]
 
@@ -291,7 +297,7 @@ def _tagged(texts: pa.Array, weights: np.ndarray, tagger: SpanTagger) -> pa.Stru
 
 
 def _word_uses(sample: DataFrame) -> DataFrame:
-    """Count each word's uses in ``clean`` documents, and its distinct neighbours in ``toxic`` ones."""
+    """Count each word's uses in ``clean`` texts, and its distinct neighbours in ``toxic`` ones."""
 
     def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
@@ -347,5 +353,7 @@ def _marker_words(sample: DataFrame, min_purity: float) -> pa.Array:
         .where(toxic >= max(min_purity, (1 + by_chance) / 2) * total)
         .where(surprise("toxic", by_chance) + surprise("clean", 1 - by_chance) >= math.log(tried))
     )
-    words = forms.where("toxic > clean").join(markers, "form", "left_semi").select("word").distinct()
+    words = forms.where("toxic > clean").join(
+        markers, "form", "left_semi"
+    ).select("word").distinct()
     return words.toArrow()["word"].combine_chunks().cast(pa.large_string())

@@ -73,7 +73,10 @@ def test_no_text_can_forge_a_turn(frame, template):
     chance = random.Random(0)
     bits = [*template.controls, "&", "#", "&#60;", "&#38;", "<", "|", "\n", "\\", "$1", "assistant"]
     turns = [
-        (("user", "assistant", "odd\n" + template.controls[0])[n % 3], "".join(chance.choices(bits, k=n % 9)))
+        (
+            ("user", "assistant", "odd\n" + template.controls[0])[n % 3],
+            "".join(chance.choices(bits, k=n % 9)),
+        )
         for n in range(600)
     ]
     rows = [(1, n, role, text) for n, (role, text) in enumerate(turns)]
@@ -95,10 +98,18 @@ def test_awkward_turns_are_all_read_back(frame):
     ]
     turns = frame(TURNS, rows).withColumns({"state": F.lit(1), "position": F.lit("clash")})
     whole = f"\nfirst\nuser\n\nuser\n\nassistant\n{long_text}\nassistant\nlast\n"
-    digests = audit_conversations(format_conversations(turns)).drop("formatted_chars", "n_violations")
+    digests = audit_conversations(format_conversations(turns)).drop(
+        "formatted_chars", "n_violations"
+    )
     assert rows_of(digests) == [
         (None, 1, sha256(b"\n\n").hexdigest(), 0, sha256().hexdigest()),
-        (1, 5, sha256(whole.encode()).hexdigest(), 600_004, sha256(f"{long_text}last".encode()).hexdigest()),
+        (
+            1,
+            5,
+            sha256(whole.encode()).hexdigest(),
+            600_004,
+            sha256(f"{long_text}last".encode()).hexdigest(),
+        ),
     ]
     assert audit_conversations(format_conversations(frame(TURNS))).count() == 0
 

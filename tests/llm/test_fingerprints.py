@@ -23,14 +23,19 @@ def estimates(frame, pairs, fingerprinter) -> list[float]:
     prints = frame("one string, other string", pairs).select(
         *(fingerprinter.fingerprint(F.col(name)).alias(name) for name in ("one", "other"))
     )
-    return [row[0] for row in prints.select(fingerprinter.likeness(prints.one, prints.other)).collect()]
+    return [
+        row[0] for row in prints.select(fingerprinter.likeness(prints.one, prints.other)).collect()
+    ]
 
 
 @pytest.mark.parametrize("bits", [1, 2, 8])
 @pytest.mark.parametrize("length", [12, 400])
 def test_likeness_is_unbiased_even_when_most_bins_are_empty(frame, bits, length):
     pairs = [
-        (f"{prose(n, length)} {prose(n + 100, length // 3)}", f"{prose(n, length)} {prose(n + 200, 4)}")
+        (
+            f"{prose(n, length)} {prose(n + 100, length // 3)}",
+            f"{prose(n, length)} {prose(n + 200, 4)}",
+        )
         for n in range(80)
     ]
     exact = [jaccard(shingles_of(one, 5), shingles_of(other, 5)) for one, other in pairs]

@@ -46,7 +46,9 @@ def test_sources_come_within_a_few_blocks_of_their_capped_targets(mixture):
     usage = mixture.usage().collect()
     assert sorted(row.doc_id for row in usage) == list(range(len(ROWS)))
     for row in usage:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert (row.source_size, row.target) == pytest.approx(
+            (sizes[row.source], targets[row.source])
+        )
         assert 0 <= row.taken <= 3 * row.size
         taken[row.source] += row.taken
     assert all(abs(taken[source] - targets[source]) <= 3 * BLOCK for source in sizes)
@@ -68,7 +70,9 @@ def test_slots_are_full_and_every_stretch_follows_the_weights(mixture):
 
 
 def test_a_rerun_on_other_partitions_agrees(mixture, frame):
-    assert rows_of(mixed(frame(DOCS, ROWS[::-1]).repartition(3)).usage()) == rows_of(mixture.usage())
+    assert rows_of(
+        mixed(frame(DOCS, ROWS[::-1]).repartition(3)).usage()
+    ) == rows_of(mixture.usage())
 
 
 def test_documents_repeat_as_often_as_they_are_taken(mixture):

@@ -75,7 +75,9 @@ def test_awkward_documents_come_back_whole_from_their_sequences(frame):
     for doc_id, text, _ in rows:
         ids = [*encoders(TOKENIZER_FILE)[0].encode(text or "", add_special_tokens=False).ids, 0]
         cuts = [0, *range((len(ids) - 1) % 128 + 1, len(ids) + 1, 128)]
-        expected.update((doc_id, n, a, tuple(ids[a:b])) for n, (a, b) in enumerate(zip(cuts, cuts[1:])))
+        expected.update(
+            (doc_id, n, a, tuple(ids[a:b])) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))
+        )
     assert found == expected
 
 

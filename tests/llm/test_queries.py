@@ -62,7 +62,9 @@ def test_toxicity_is_accurate_on_held_out_labels(spark, scale):
 
 def test_the_mixture_comes_near_every_target(spark, folder):
     usage = stored(queries.source_mixture(spark, folder), "usage")
-    assert_matches_sql(usage.select("doc_id", "size", "source_size"), folder, queries.SOURCE_SIZES_SQL)
+    assert_matches_sql(
+        usage.select("doc_id", "size", "source_size"), folder, queries.SOURCE_SIZES_SQL
+    )
     for _, target, taken in usage.groupBy("source", "target").sum("taken").collect():
         assert taken == pytest.approx(target, rel=0.02)
 
@@ -94,7 +96,9 @@ def test_each_pipeline_stage_acts_on_what_the_last_one_kept(spark):
     raw, clean, distinct, mixed = map(rows_of, results[:-1])
 
     labels = dict(table(folder, "SELECT doc_id, toxic FROM labels"))
-    assert {row[0] for row in set(raw) - set(clean)} & set(labels) == set(filter(labels.get, labels))
+    assert {
+        row[0] for row in set(raw) - set(clean)
+    } & set(labels) == set(filter(labels.get, labels))
     roots = duplicate_components([row[:2] for row in clean], 5)
     assert distinct == [row for row in clean if roots[row[0]] == row[0]] != clean
     assert set(mixed) < set(distinct) and max(Counter(mixed).values()) == 3

@@ -15,7 +15,9 @@ VECTORS = "vec_id long, vector array<long>"
 
 def scan(queries: list[tuple], vectors: list[tuple], k: int, metric: str) -> list[tuple]:
     def score(one: list[int], other: list[int]) -> int:
-        return sum(a * b if metric == "inner_product" else -((a - b) ** 2) for a, b in zip(one, other))
+        return sum(
+            a * b if metric == "inner_product" else -((a - b) ** 2) for a, b in zip(one, other)
+        )
 
     results = []
     for query_id, query in queries:
@@ -32,7 +34,9 @@ def test_waves_of_small_shards_give_the_exact_result_with_ties(frame, metric, ma
     vectors = list(enumerate(points.tolist()))
     table = frame(VECTORS, vectors)
     found = top_k_search(
-        table.where("vec_id % 10 = 0"), table, 7, metric, shard_rows=60, block_queries=25, leaf_rows=4
+        table.where(
+            "vec_id % 10 = 0"
+        ), table, 7, metric, shard_rows=60, block_queries=25, leaf_rows=4
     )
     assert rows_of(found) == scan(vectors[::10], vectors, 7, metric)
 

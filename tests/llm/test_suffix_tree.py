@@ -49,12 +49,16 @@ class PlainTree:
         if not context:
             return (count + 1) / (total + len(self.followers[()]) + 1)
         share = self.shares.get(context, 0)
-        return (share and share * count / total) + (1 - share) * self.chance(token, context[1:], left_out)
+        return (
+            share and share * count / total
+        ) + (1 - share) * self.chance(token, context[1:], left_out)
 
     def gain(self, context: tuple, share: float) -> float:
         others = self.totals[context] - 1
         return sum(
-            count * math.log(1 - share + share * (count - 1) / others / self.chance(token, context[1:], 1))
+            count * math.log(
+                1 - share + share * (count - 1) / others / self.chance(token, context[1:], 1)
+            )
             for token, count in self.followers[context].items()
         )
 

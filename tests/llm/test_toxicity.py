@@ -65,7 +65,9 @@ def test_unseen_documents_are_told_apart(frame, tagger):
 def test_spans_give_code_point_offsets(frame, tagger):
     texts = ["blorf", "😀 é w1 BLORF, snargle! w2 w3 Größling", f"{prose(5, 50_000)} blorf w1"]
     tagged = tag_documents(frame(DOCS, [(n, text, "a") for n, text in enumerate(texts)]), tagger)
-    found = [[row.text[s.start : s.end] for s in row.spans] for row in tagged.sort("doc_id").collect()]
+    found = [
+        [row.text[s.start : s.end] for s in row.spans] for row in tagged.sort("doc_id").collect()
+    ]
     assert found == [["blorf"], ["BLORF, snargle", "Größling"], ["blorf"]]
 
 
@@ -83,7 +85,9 @@ def test_labelled_tokens_teach_words_that_offend_only_together(frame):
             ([one, "wet", two, "sock", one], [False] * 5),
         ]
     docs = frame(DOCS, [(1, "you wet sock you", "a"), (2, "a wet dog and a sock too", "a")])
-    together, apart = tag_documents(docs, train_tagger(frame(TOKENS, rows))).sort("doc_id").collect()
+    together, apart = tag_documents(
+        docs, train_tagger(frame(TOKENS, rows))
+    ).sort("doc_id").collect()
     assert [(span.start, span.end) for span in together.spans] == [(4, 12)] and not apart.spans
 
 
@@ -109,7 +113,10 @@ def test_labels_teach_inflected_insults_and_that_one_stray_word_is_harmless(fram
         return " ".join(words)
 
     def corpus(seeds: range) -> list[tuple]:
-        return [(n, inflected(n, 80, 4) if n % 6 == 0 else inflected(n, 400, n % 12 == 1), "a") for n in seeds]
+        return [
+            (n, inflected(n, 80, 4) if n % 6 == 0 else inflected(n, 400, n % 12 == 1), "a")
+            for n in seeds
+        ]
 
     labels = frame(LABELS, [(n, int(n % 6 == 0)) for n in range(360)])
     tagger = train_from_documents(frame(DOCS, corpus(range(360))), labels)
