@@ -45,7 +45,9 @@ def json_fields(text: Column, names: Sequence[str]) -> Column:
     seal = F.xxhash64(text)
     wanted = T.StructType([T.StructField(name, T.VariantType()) for name in names])
     shape = T.StructType().add("object", wanted).add("seal", "long")
-    wrapped = F.concat(F.lit('{"object":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+    wrapped = F.concat(
+        F.lit('{"object":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}")
+    )
     is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
 
     def as_map(read: Column) -> Column:

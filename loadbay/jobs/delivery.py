@@ -133,7 +133,9 @@ class Delivery:
 
     def _serve(self, orders: list[_Order], owed: DataFrame) -> dict[int, str]:
         """Serve the orders with a valid filter. Some filters only fail once they meet a value."""
-        invalid = {o.subscription_id: e for o in orders if (e := _error_of(lambda: self._fan_out([o])))}
+        invalid = {
+            o.subscription_id: e for o in orders if (e := _error_of(lambda: self._fan_out([o])))
+        }
         orders = [order for order in orders if order.subscription_id not in invalid]
         try:
             self._deliver(orders, owed)
@@ -149,7 +151,9 @@ class Delivery:
         """Try a filter alone. It is at fault only if the same scan succeeds without it."""
         error = _error_of(lambda: self._fan_out([order]).count())
         if error:
-            self._fan_out([replace(order, row_filter=None)]).write.save(format="noop", mode="append")
+            self._fan_out(
+                [replace(order, row_filter=None)]
+            ).write.save(format="noop", mode="append")
         return error
 
     def _deliver(self, orders: list[_Order], owed: DataFrame) -> None:

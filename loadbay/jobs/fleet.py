@@ -130,10 +130,12 @@ def decide(runs: DataFrame, must_wait: Column, problem: Column) -> DataFrame:
 def record_decisions(ledger: Ledger, decided: DataFrame, window: LoadWindow) -> None:
     """Record the runs that won't be loaded.
 
-    Skipping and waiting are no attempts, so they are only noted among the ledger's decisions. Unusable
-    settings fail a run, unless it already stands failed for that very reason.
+    Skipping and waiting are no attempts, so they are only noted among the ledger's decisions.
+    Unusable settings fail a run, unless it already stands failed for that very reason.
     """
-    passed_over = decided.where(F.col("outcome").isNotNull()).select(*RUN_SETTINGS, "outcome", "remark")
+    passed_over = decided.where(F.col("outcome").isNotNull()).select(
+        *RUN_SETTINGS, "outcome", "remark"
+    )
     ledger.note_decisions(passed_over)
     standing = ledger.runs().where(F.col("partition_date") == window.partition_date)
     _record_failures(ledger, passed_over.where(F.col("outcome") == RunState.FAIL), standing)

@@ -80,8 +80,8 @@ class NightlySync:
 
         ``settings`` gives each task's key, delete flag and column lists. Done tasks are skipped, so
         a restart picks up where the last start ended. A task fails alone if its settings are
-        unusable or rows don't fit its target, and those rows are quarantined. Tasks downstream of it
-        wait, as do those on a cycle. A wave that still raises after its retries is recorded as
+        unusable or rows don't fit its target, and those rows are quarantined. Tasks downstream of
+        it wait, as do those on a cycle. A wave that still raises after its retries is recorded as
         failed, and the error raised.
         """
         configured = active_tasks(tasks, projects).join(settings, "task_id", "left")
@@ -94,17 +94,23 @@ class NightlySync:
 
         ended = checkpoint(
             fleet.succeeded_runs(self._ledger, self._window).select(
-                "task_id", F.lit(None).cast("int").alias("wave"), "numrows", F.lit(0).alias("failed_rows")
+                "task_id", F.lit(None).cast("int").alias("wave"), "numrows", F.lit(0).alias(
+                    "failed_rows"
+                )
             )
         )
         for wave in count():
-            ready = checkpoint(_ready(runnable, plan, inputs, ended).withColumn("wave", F.lit(wave)))
+            ready = checkpoint(
+                _ready(runnable, plan, inputs, ended).withColumn("wave", F.lit(wave))
+            )
             if ready.isEmpty():
                 break
             counted = self._run_wave(ready, delivery.of(self._read(ready, inputs)), wave)
             ended = checkpoint(ended.union(counted.select(*ended.columns)))
 
-        rejected = self._store.rows.read(self._folder).withColumn(SOURCE_RECORD, F.struct("task_id", "record"))
+        rejected = self._store.rows.read(self._folder).withColumn(
+            SOURCE_RECORD, F.struct("task_id", "record")
+        )
         self._warehouse.quarantine.put(rejected, "-".join(["night", *self._folder.values()]))
         return self._outcomes(plan.join(ended, "task_id", "left"))
 
@@ -113,7 +119,9 @@ class NightlySync:
         runs = with_renames(with_window_bounds(fleet.runs_for(tasks, self._window)))
         source, tick = F.col("source_type"), F.expr("INTERVAL 1 MICROSECOND")
         # A collection leaves out its window's end, and a search index its start.
-        is_index, is_collection = ((source == kind).cast("int") for kind in (SEARCH_INDEX, COLLECTION))
+        is_index, is_collection = (
+            (source == kind).cast("int") for kind in (SEARCH_INDEX, COLLECTION)
+        )
         end_shift = is_index if self._window.mode is LoadMode.FULL else -is_collection
         runs = runs.withColumns(
             {
@@ -126,7 +134,7 @@ class NightlySync:
         return fleet.with_earlier_success(planned, self._ledger, self._window)
 
     def _inputs(self, plan: DataFrame) -> DataFrame:
-        """List the physical tables that each task reads, among origins and past or planned targets."""
+        """List the physical tables that each task reads: origins, and past or planned targets."""
         targets = self._store.loads.read().select(*PLACE).union(plan.select(*_TARGET))
         tables = targets.withColumn("is_origin", F.lit(False)).union(
             self._origins.select(*PLACE, F.lit(True))
@@ -136,7 +144,7 @@ class NightlySync:
         return matched.select("run.task_id", *PLACE, "is_origin")
 
     def _read(self, runs: DataFrame, inputs: DataFrame) -> DataFrame:
-        """Pair each ``run`` with every ``record`` of its source. Unneeded origins aren't scanned."""
+        """Pair each ``run`` with every ``record`` of its source. Origins are read if needed."""
         runs = runs.select(*_SETTINGS, _source_endpoint())
         requests = inputs.join(runs.select("task_id", F.struct("*").alias("run")), "task_id")
         kinds = {row.is_origin for row in requests.select("is_origin").distinct().collect()}
@@ -160,7 +168,9 @@ class NightlySync:
     def _load(self, runs: DataFrame, rows: DataFrame, wave: int) -> DataFrame:
         loaded_at = self._ledger.now()
         with self._ledger.attempts(runs) as started:
-            counted = self._rows_of(wave=wave).store(started, rows.withColumn("loaded_at", loaded_at))
+            counted = self._rows_of(wave=wave).store(
+                started, rows.withColumn("loaded_at", loaded_at)
+            )
             effects = {
                 **dict(zip(PLACE, map(F.col, _TARGET))),
                 "loaded_at": loaded_at,
@@ -190,7 +200,7 @@ class NightlySync:
 
 
 class _Delivery:
-    """Turns the records that runs read into rows of the store. Built once, as its expressions are large."""
+    """Turns what runs read into rows of the store, by large expressions that are built once."""
 
     def __init__(self, window: LoadWindow, types: dict[str, DataType]) -> None:
         record, run, aligned = F.col("record"), F.col("run"), F.col("aligned")
@@ -230,7 +240,9 @@ def _ready(runnable: DataFrame, plan: DataFrame, inputs: DataFrame, ended: DataF
     unreleased = runnable.where("upstream_task_id IS NOT NULL").join(
         done.toDF("upstream_task_id"), "upstream_task_id", "left_anti"
     )
-    held = unwritten.select("task_id").union(unreleased.select("task_id")).union(ended.select("task_id"))
+    held = unwritten.select("task_id").union(
+        unreleased.select("task_id")
+    ).union(ended.select("task_id"))
     return runnable.join(held, "task_id", "left_anti")
 
 

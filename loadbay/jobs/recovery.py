@@ -44,13 +44,15 @@ def archive_logs(logs: DataFrame, root: str) -> None:
 def recover_runs(ledger: Ledger, root: str, processes: DataFrame) -> DataFrame:
     """Work out every run that has a log under ``root``, and add those that the ledger lacks.
 
-    ``processes`` gives the ``engine_name`` and ``exit_code`` for each ``log_path``. A run's retry log
-    decides if there is one. Returns each run's state, rows read and number of ``log_files``.
+    ``processes`` gives the ``engine_name`` and ``exit_code`` for each ``log_path``. A run's retry
+    log decides if there is one. Returns each run's state, rows read and number of ``log_files``.
     """
     name, day, mode, task, retry = (
         F.regexp_extract("log_path", f"(?<![^/]){RUN_LOG}", group) for group in range(5)
     )
-    files = read_log_archive(processes.sparkSession, root).select(name.alias("log_path"), "log_text")
+    files = read_log_archive(processes.sparkSession, root).select(
+        name.alias("log_path"), "log_text"
+    )
     known = processes.select(name.alias("log_path"), "engine_name", "exit_code")
     logs = files.where("log_path <> ''").join(known, "log_path", "left")
     runs = checkpoint(
@@ -62,6 +64,8 @@ def recover_runs(ledger: Ledger, root: str, processes: DataFrame) -> DataFrame:
             F.count("*").cast("int").alias("log_files"),
         )
     )
-    lost = checkpoint(runs.join(ledger.events().select(*RUN_KEY).distinct(), [*RUN_KEY], "left_anti"))
+    lost = checkpoint(
+        runs.join(ledger.events().select(*RUN_KEY).distinct(), [*RUN_KEY], "left_anti")
+    )
     ledger.record(lost.withColumn("remark", F.lit("recovered from the log archive")))
     return runs

@@ -33,8 +33,8 @@ def retry_failed(
     """Rerun every load of ``tasks`` whose last state is a failure, oldest partition first.
 
     Each window is rebuilt from the run's own dates, and the task's source, column rules and sink
-    apply as in a first attempt, replacing what that left. ``synced_at`` is the sync time to stamp. A
-    retry that fails again is recorded and logged, and the others go on.
+    apply as in a first attempt, replacing what that left. ``synced_at`` is the sync time to stamp.
+    A retry that fails again is recorded and logged, and the others go on.
     """
     by_id = {task.task_id: task for task in tasks}
     is_load = F.col("execute_way").isin(*LoadMode) & load_day(F.col("partition_date")).isNotNull()

@@ -27,7 +27,7 @@ _POSITION = "_position"
 
 
 def export_sheet(rows: DataFrame, path: str) -> None:
-    """Write rows to a new folder of UTF-8 CSV files. Null is an empty cell, and nested values JSON."""
+    """Write rows to a new folder of UTF-8 CSV files. Nulls are empty and nested values JSON."""
     cells = (format_text(column(f.name), f.dataType).alias(f.name) for f in rows.schema)
     rows.select(*cells).write.csv(path, quoteAll=True, **_DIALECT)
 
@@ -47,8 +47,12 @@ def import_sheet(
     one of them may point into. Of several rows with one key, the last read counts. A cell may hold
     line breaks, so each file is read by one task.
     """
-    cells = target.spark.read.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+    cells = target.spark.read.csv(
+        path, multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT
+    )
     typed = type_cells(cells, target.schema).withColumn(_POSITION, F.monotonically_increasing_id())
     sheet = checkpoint(typed)
-    foreign_keys, load = references(rejects.accepted(sheet)), f"sheet-{target.name.replace('.', '-')}"
+    foreign_keys, load = references(
+        rejects.accepted(sheet)
+    ), f"sheet-{target.name.replace('.', '-')}"
     return import_rows(target, sheet, key, _POSITION, foreign_keys, quarantine, load, on_insert)

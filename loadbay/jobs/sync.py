@@ -48,8 +48,8 @@ def run_task(
 
     Unless forced, a load that has already succeeded is skipped, and one whose probe isn't met is
     refused. So is a daily or range load that would replace a partition filled in another mode:
-    after a full load, that partition holds all history. A load that replaces the whole table reopens
-    the task's runs whose data it doesn't cover, so that they are loaded again.
+    after a full load, that partition holds all history. A load that replaces the whole table
+    reopens the task's runs whose data it doesn't cover, so that they are loaded again.
     """
     done = warehouse.ledger.successes(task.task_id, window)
     if not force:
@@ -76,7 +76,9 @@ def run_task(
                 warehouse.ledger.reopen_later_runs(task.task_id, window)
             meter = Meter(batch, *counts)
             task.sink.write(rejects.accepted(meter.rows), window, load)
-            result.rows_read, result.rows_failed = itemgetter("rows_read", "rows_failed")(meter.read())
+            result.rows_read, result.rows_failed = itemgetter(
+                "rows_read", "rows_failed"
+            )(meter.read())
         elif rejects.can_reject(batch):
             result.rows_read, result.rows_failed = batch.agg(*counts).first()
         if result.rows_failed:

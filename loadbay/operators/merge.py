@@ -50,7 +50,9 @@ def judge_changes(target: DataFrame, latest: DataFrame, versioning: Versioning)
         .otherwise("replaced")
     )
     versions = target.select(*map(column, [*versioning.keys, versioning.time]))
-    judged = pair_by_key(versions, latest, versioning.keys).select("_new.*", action.alias(MERGE_ACTION))
+    judged = pair_by_key(versions, latest, versioning.keys).select(
+        "_new.*", action.alias(MERGE_ACTION)
+    )
     return judged.where(F.col(MERGE_ACTION).isNotNull())
 
 

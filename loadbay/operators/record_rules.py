@@ -32,7 +32,7 @@ def lacks_update_column(record: Column, run: Column) -> Column:
 
 
 def is_read(record: Column, run: Column, partition_date: Column) -> Column:
-    """A warehouse source is read by partition, all of them in a full load, and any other by time."""
+    """Read a warehouse source by partition, all of them in a full load, and others by time."""
     by_partition = (run["execute_way"] == LoadMode.FULL) | (partition_date == run["partition_date"])
     by_time = in_run_window(update_time(record, run).try_cast("timestamp_ntz"), run)
     return F.when(run["source_type"] == WAREHOUSE, by_partition).otherwise(
@@ -87,7 +87,9 @@ def typed(record: Column, run: Column, types: Mapping[str, T.DataType]) -> Colum
 
         def result(cells: Column) -> Column:
             lost = F.filter(cells, lambda one: one["value"].isNull() & one["wanted"].isNotNull())
-            reasons = F.transform(lost, lambda one: F.concat_ws(" does not fit ", one["name"], one["wanted"]))
+            reasons = F.transform(
+                lost, lambda one: F.concat_ws(" does not fit ", one["name"], one["wanted"])
+            )
             values = F.map_from_arrays(cells["name"], cells["value"])
             return F.struct(F.coalesce(values, source).alias("record"), reasons.alias("misfits"))
 
@@ -99,4 +101,6 @@ def typed(record: Column, run: Column, types: Mapping[str, T.DataType]) -> Colum
 def key_values(record: Column, run: Column) -> Column:
     """List the values of the target's key in an aligned record; null if the target has no key."""
     is_keyed = (run["target_type"] != WAREHOUSE) & (F.array_size(run["key_columns"]) > 0)
-    return F.when(is_keyed, F.transform(run["key_columns"], lambda key: F.try_element_at(record, key)))
+    return F.when(
+        is_keyed, F.transform(run["key_columns"], lambda key: F.try_element_at(record, key))
+    )

@@ -22,7 +22,7 @@ class Source(Protocol):
 
 
 def is_live(source: object) -> bool:
-    """Tell whether a source, or any part of it, says by ``is_live`` that it may change while read."""
+    """Tell if a source, or any part of it, says by ``is_live`` that it may change while read."""
     parts = vars(source).values() if is_dataclass(source) else ()
     parts = source if isinstance(source, list | tuple) else parts
     return getattr(source, "is_live", False) is True or any(map(is_live, parts))
@@ -71,9 +71,9 @@ class SyncTask:
     an empty read leaves the target alone, so that an outage upstream cannot wipe it. A task with a
     ``probe`` starts only once the first value that the probe reads is above zero.
 
-    With ``read_once`` the checked batch is staged in the shared folder, so that the written, counted
-    and quarantined rows all come from one reading. By default that is done for live sources, such
-    as databases, and not for files, which answer the same every time.
+    With ``read_once`` the checked batch is staged in the shared folder, so that the written,
+    counted and quarantined rows all come from one reading. By default that is done for live
+    sources, such as databases, and not for files, which answer the same every time.
     """
 
     task_id: int

@@ -230,9 +230,13 @@ LOG_ERROR_SIGNATURES_SQL = r"""
 """
 
 
-def rebuild_ledger_from_logs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def rebuild_ledger_from_logs(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Recover runs from the log files under ``root``, by default a new archive of ``load_logs``."""
-    run_logs = read(spark, data_dir, "load_logs").where(F.col("log_path").rlike(rf"\Alogs/{RUN_LOG}"))
+    run_logs = read(spark, data_dir, "load_logs").where(
+        F.col("log_path").rlike(rf"\Alogs/{RUN_LOG}")
+    )
     if root is None:
         root = new_folder(spark, "logs")
         archive_logs(run_logs, root)

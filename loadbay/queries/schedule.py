@@ -268,5 +268,7 @@ def sync_all_configured_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     store = RecordStore(spark, warehouse.qualify("targets"))
     night = NightlySync(warehouse, origins, store, LoadWindow.full(LAST_LOAD))
-    projects, settings = (read(spark, data_dir, name) for name in ("sync_projects", "task_settings"))
+    projects, settings = (
+        read(spark, data_dir, name) for name in ("sync_projects", "task_settings")
+    )
     return night.run(projects, tasks, settings)

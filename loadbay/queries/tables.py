@@ -130,7 +130,7 @@ def stored_ledger(warehouse: Warehouse, data_dir: str) -> Ledger:
 
 
 def serving_buckets(rows: DataFrame) -> int:
-    """Count the buckets that keep each task of a serving table with these rows at a bounded size."""
+    """Count the buckets that keep the tasks of a serving table with these rows bounded."""
     return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // _ROWS_PER_BUCKET)
 
 

@@ -196,8 +196,8 @@ def ingest_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INGEST_TEXT_TABLE_SQL = r"""
-    SELECT db_name, table_name, id, order_status AS status, NULL::VARCHAR AS channel, amount, nights,
-        is_paid, stay_date, update_time, remark,
+    SELECT db_name, table_name, id, order_status AS status, NULL::VARCHAR AS channel, amount,
+        nights, is_paid, stay_date, update_time, remark,
         CASE WHEN update_time < '2024-01-31' THEN '20240130' ELSE '20240131' END AS partition_date
     FROM booking_shards
     WHERE update_time <= '2024-02-01' AND len([

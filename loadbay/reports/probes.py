@@ -13,20 +13,21 @@ PROBE_PARAMETERS = (*RUN_KEY, "source_db", "source_table", "target_db", "target_
 
 # A named parameter, or else a string, quoted name, comment or cast, in which a colon marks none.
 _PARAMETER = re.compile(
-    r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/|::|(?<!\w):(\w+)""", re.DOTALL
+    r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/|::|(?<!\w):(\w+)""",
+    re.DOTALL,
 )
 
 
 def probe_loads(loads: DataFrame, template: str, has_probe: Column) -> DataFrame:
     """Add each load's ``probe_value``, and whether it ``is_ready`` to start.
 
-    ``template`` is a Spark SQL query that may use ``PROBE_PARAMETERS`` as ``:name``. The value is the
-    greatest in its first column, and null without a row. A load is ready if that is above zero, or
-    if it has no probe.
+    ``template`` is a Spark SQL query that may use ``PROBE_PARAMETERS`` as ``:name``. The value is
+    the greatest in its first column, and null without a row. A load is ready if that is above zero,
+    or if it has no probe.
 
     The query runs once, as a lateral subquery whose parameters are the loads' columns. Spark turns
-    that into joins, so the probed tables are scanned once however many loads there are. It runs with
-    the job's rights and must come from staff.
+    that into joins, so the probed tables are scanned once however many loads there are. It runs
+    with the job's rights and must come from staff.
     """
     if not template.strip():
         raise ValueError("the probe's template is empty")
@@ -42,7 +43,8 @@ def probe_loads(loads: DataFrame, template: str, has_probe: Column) -> DataFrame
     asking = loads.where(has_probe).select(*(F.col(n).alias(f"_{n}") for n in PROBE_PARAMETERS))
     run = ", ".join(f"_load._{name}" for name in RUN_KEY)
     answers = loads.sparkSession.sql(
-        f"SELECT {run}, _probe.* FROM {{asking}} _load JOIN LATERAL ({query}\n) _probe", asking=asking
+        f"SELECT {run}, _probe.* FROM {{asking}} _load JOIN LATERAL ({query}\n) _probe",
+        asking=asking,
     )
     unused = (f"_{number}" for number in range(len(answers.columns) - len(RUN_KEY) - 1))
     values = (

@@ -17,16 +17,18 @@ from loadbay.warehouse import Table, TextTable
 from loadbay.warehouse.tables import describe
 
 # By default Spark's CSV writer trims text and cuts times to milliseconds.
-_EXACT_CSV = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", **JSON_TIME_FORMATS}
+_EXACT_CSV = {
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", **JSON_TIME_FORMATS
+}
 
 
 @dataclass(frozen=True)
 class DelimitedSink(WarehouseSink):
     """A table of UTF-8 text files without headers, which read back exactly.
 
-    A missing target becomes a :class:`TextTable` with the fields of ``schema``, or else the batch's.
-    An existing one keeps its columns and separator, whether it is such a table, a CSV table or a
-    Hive text table. A row with a value that the target's format would change is refused.
+    A missing target becomes a :class:`TextTable` with the fields of ``schema``, or else the
+    batch's. An existing one keeps its columns and separator, whether it is such a table, a CSV
+    table or a Hive text table. A row with a value that the target's format would change is refused.
     """
 
     compression: str = "gzip"

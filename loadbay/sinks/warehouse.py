@@ -125,7 +125,7 @@ class ShardLayoutSink(WarehouseSink):
 
 
 def orc_hazards(schema: StructType) -> dict[str, Column]:
-    """Find the ten days that the calendar reform skipped, which ORC would store as the day after."""
+    """Find the ten days that the calendar reform skipped, which ORC stores as the day after."""
     skipped = date(1582, 10, 5), date(1582, 10, 14)
     return {
         f"{field.name} is a date that ORC cannot hold": column(field.name).between(

@@ -20,7 +20,9 @@ def read_log_archive(spark: SparkSession, root: str) -> DataFrame:
     listed = pa.table({"path": pa.array([unquote(uri) for uri in files.inputFiles()], pa.string())})
     without_scheme = F.regexp_replace("path", "^[^/]*:/+", "").alias("place")
     contents = files.select(without_scheme, "content")
-    files = spark.createDataFrame(listed).select("path", without_scheme).join(contents, "place", "left")
+    files = spark.createDataFrame(listed).select("path", without_scheme).join(
+        contents, "place", "left"
+    )
     folders = F.split("path", "/")
     return files.select(
         F.col("path").alias("log_path"),

@@ -21,9 +21,9 @@ class ScriptSource:
     own. Values are bound and not pasted in. The script gets nothing but :meth:`parameters`, and so
     no address or credential.
 
-    ``:is_split`` says whether the source is sharded. ``:reader_columns`` and ``:writer_columns`` are
-    arrays of names, while ``{reader_columns}`` and ``{writer_columns}`` unfold into quoted column
-    lists, or into ``*`` if they are empty.
+    ``:is_split`` says whether the source is sharded. ``:reader_columns`` and ``:writer_columns``
+    are arrays of names, while ``{reader_columns}`` and ``{writer_columns}`` unfold into quoted
+    column lists, or into ``*`` if they are empty.
     """
 
     script: str

@@ -124,8 +124,8 @@ class FolderShards:
 class PrefixedFolders:
     """An unpartitioned table in all the folders of one database whose names start with ``prefix``.
 
-    ``layout`` is a shard's path below ``root``. Every load reads all rows, each with the ``db_name``
-    and ``table_name`` of its folder. Without any such folder there are no rows.
+    ``layout`` is a shard's path below ``root``. Every load reads all rows, each with the
+    ``db_name`` and ``table_name`` of its folder. Without any such folder there are no rows.
     """
 
     root: str
@@ -146,7 +146,9 @@ class PrefixedFolders:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return spark.createDataFrame([], self.schema).limit(0).withColumns(labels)
-        ending = F.regexp_extract(_decoded(F.col("_metadata.file_path")), f".*/{re.escape(start)}([^/]*)/", 1)
+        ending = F.regexp_extract(
+            _decoded(F.col("_metadata.file_path")), f".*/{re.escape(start)}([^/]*)/", 1
+        )
         if "={table}" in self.layout:
             ending = _decoded(ending)
         return rows.withColumns(labels | {"table_name": F.concat(F.lit(self.prefix), ending)})

@@ -42,7 +42,7 @@ class RollingTable(LayeredTable):
         self._compact_every = compact_every
 
     def follow(self, stream: DataFrame, checkpoint_folder: str) -> None:
-        """Apply the rows that have arrived since the checkpoint, which must always be the same one."""
+        """Apply the rows that have arrived since the checkpoint, which must always be the same."""
         self.create(stream.schema)
         drain(stream, self.apply_batch, checkpoint_folder)
 
@@ -51,7 +51,7 @@ class RollingTable(LayeredTable):
         self._create(schema.toNullable().toDDL(), self._keys, self._partition_by)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a batch, folded to one row per key. One that has taken effect is not applied again."""
+        """Store a batch, folded to one row per key. A replay of it changes nothing."""
         layers = self.layers
         if batch_id > layers.last:
             folded = batch.sparkSession.sql(self._fold_sql("SELECT * FROM {batch}"), batch=batch)

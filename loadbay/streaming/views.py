@@ -114,7 +114,9 @@ def _follow_each_event_once(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         days = [row.event_day for row in batch.select(day).distinct().collect()]
-        earlier = seen.read().where(F.col("event_day").isin(days) & (F.col(BATCH_COLUMN) < batch_id))
+        earlier = seen.read().where(
+            F.col("event_day").isin(days) & (F.col(BATCH_COLUMN) < batch_id)
+        )
         distinct = batch.dropDuplicates(["event_id"])
         fresh = checkpoint(distinct.join(earlier, "event_id", "left_anti").select(*batch.columns))
         seen.append(fresh.select("event_id", F.lit(batch_id).alias(BATCH_COLUMN), day))

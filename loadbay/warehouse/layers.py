@@ -113,7 +113,7 @@ class LayeredTable(ABC):
             self._commit(Layers(list(keys)))
 
     def _write_layer(self, rows: DataFrame, number: int) -> None:
-        """Fill a layer that the view doesn't show yet, in place of what a stopped write left there."""
+        """Fill a layer that the view doesn't show yet, in place of what a stopped write left."""
         self._changes.clear_partition({LAYER: number})
         self._changes.append(rows, {LAYER: number})
 
@@ -214,4 +214,5 @@ def latest_sql(query: str, keys: Sequence[str], order: Sequence[str]) -> str:
     """Write SQL that keeps, of a query's rows, the greatest by ``order`` for each key."""
     newest_first = ", ".join(f"{quote(name)} DESC NULLS LAST" for name in order)
     rank = f"row_number() OVER (PARTITION BY {column_list(keys)} ORDER BY {newest_first})"
-    return f"SELECT * EXCEPT (_rank) FROM (SELECT *, {rank} AS _rank FROM ({query})) WHERE _rank = 1"
+    ranked = f"SELECT *, {rank} AS _rank FROM ({query})"
+    return f"SELECT * EXCEPT (_rank) FROM ({ranked}) WHERE _rank = 1"

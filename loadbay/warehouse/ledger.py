@@ -79,7 +79,7 @@ class Ledger:
         return current_runs(self.events(task_id), last_written("failed_rows"))
 
     def loads(self, task_id: int | None = None) -> DataFrame:
-        """Return the last state of each load. Unlike a run, each range of a partition is its own."""
+        """Return the last state of each load. Each range of a partition is a load of its own."""
         by_load = self.events(task_id).groupBy(*RUN_KEY, "window_start", "window_end")
         return by_load.agg(last_written("executed_state"))
 

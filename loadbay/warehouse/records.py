@@ -33,13 +33,14 @@ class RecordStore:
     """The table ``rows``, to which loads only add, and the table ``loads``, with a row for each.
 
     What a stored table holds is worked out when it is read. Of its records with one ``row_key`` the
-    last loaded counts. A load with ``is_delete`` removes the earlier records of its partition, or in
-    a database those of its window. Rejected rows lie with their load but belong to no table.
+    last loaded counts. A load with ``is_delete`` removes the earlier records of its partition, or
+    in a database those of its window. Rejected rows lie with their load but belong to no table.
     """
 
     def __init__(self, spark: SparkSession, name: str) -> None:
         self.rows = Table(spark, name).create(
-            f"record map<string,string>, row_key string, version string, {REJECT_REASON} string, {_LOAD}",
+            f"""record map<string,string>, row_key string, version string, {REJECT_REASON} string,
+            {_LOAD}""",
             ["partition_date", "execute_way", "wave"],
         )
         self.loads = Table(spark, f"{name}_loads").create(
@@ -48,7 +49,7 @@ class RecordStore:
         )
 
     def read(self, endpoint_type: str, db_name: str, table_name: str) -> DataFrame:
-        """Read one table in the columns and types of its last load, or as text if that named none."""
+        """Read one table in the columns and types of its last load, or else as text."""
         place = (endpoint_type, db_name, table_name)
         loads = self.loads.read(dict(zip(PLACE, place)))
         records = self.records(loads.select(*PLACE).distinct())
@@ -68,7 +69,9 @@ class RecordStore:
         """
         loads = self.loads.read().join(requests, PLACE, "left_semi")
         waves = [row.wave for row in loads.select("wave").distinct().collect()]
-        scope = ("loaded_at", "partition_date", "execute_way", "update_column", "not_before", "not_after")
+        scope = (
+            "loaded_at", "partition_date", "execute_way", "update_column", "not_before", "not_after"
+        )
         clears = F.collect_list(F.when(F.col("is_delete"), F.struct(*scope))).alias("clears")
         stored = self.rows.read().where(F.col("wave").isin(waves) & F.col(REJECT_REASON).isNull())
         rows = salted_join(stored, requests.join(loads.groupBy(*PLACE).agg(clears), PLACE), PLACE)

@@ -36,13 +36,15 @@ class RunStore:
         return counted
 
     def store(self, runs: DataFrame, rows: DataFrame) -> DataFrame:
-        """Store the runs' rows in place of earlier ones; add ``numrows`` and ``failed_rows`` to each."""
+        """Store the runs' rows in place of earlier ones; add ``numrows`` and ``failed_rows``."""
         fixed = {name: values[0] for name, values in self._scope.items() if len(values) == 1}
         filing_order = [name for name in self._run_key if name not in self._table.partition_by]
         self.remove(runs)
         self._table.append(rows, fixed, sort_by=filing_order)
         stored, figures = self._read(), ["numrows", "failed_rows"]
-        counts = stored.groupBy(*self._run_key).agg(*row_counts(stored)).toDF(*self._run_key, *figures)
+        counts = stored.groupBy(*self._run_key).agg(*row_counts(stored)).toDF(
+            *self._run_key, *figures
+        )
         return checkpoint(runs.join(counts, self._run_key, "left").fillna(0, figures))
 
     def remove(self, runs: DataFrame) -> None:

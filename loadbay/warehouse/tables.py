@@ -191,7 +191,9 @@ class Table:
 
     def clear_partition(self, partition: Partition) -> None:
         """Drop a partition, even one whose files a stopped write never entered in the catalog."""
-        self.spark.sql(f"ALTER TABLE {self._sql_name} ADD IF NOT EXISTS {_partition_clause(partition)}")
+        self.spark.sql(
+            f"ALTER TABLE {self._sql_name} ADD IF NOT EXISTS {_partition_clause(partition)}"
+        )
         self.drop_partitions([partition])
 
     @cached_property
@@ -219,7 +221,9 @@ class Table:
         """
         passing = Table(self.spark, unique_name(self.name), self._write_options)
         if self._description["type"] == "MANAGED":
-            twin = Table(self.spark, f"{self.name}__previous", self._write_options)._create_like(self)
+            twin = Table(
+                self.spark, f"{self.name}__previous", self._write_options
+            )._create_like(self)
             if (twin.schema, twin.options) == (self.schema, self.options):
                 twin.refill(rows)
                 for old, new in ((self, passing), (twin, self), (passing, twin)):

@@ -197,7 +197,9 @@ class _OddRows:
         )
 
     def _profile(self, number: int) -> dict:
-        place = self._draw(id=[number], db_name=["inn"], table_name=["other", "Other"], create_time=TIMES)
+        place = self._draw(
+            id=[number], db_name=["inn"], table_name=["other", "Other"], create_time=TIMES
+        )
         return self._document() | place
 
     def _settings(self, number: int) -> dict:
@@ -207,7 +209,9 @@ class _OddRows:
             is_delete=[None, False, True],
             key_columns=[None, [], ["id"]],
             source_columns=[None, columns],
-            target_columns=[None, [], [("room_no", "int")], [("id", "no such type")], *[columns] * 4],
+            target_columns=[
+                None, [], [("room_no", "int")], [("id", "no such type")], *[columns] * 4
+            ],
         )
 
     def _project(self, number: int) -> dict:
@@ -274,7 +278,9 @@ class _OddRows:
     def _log(self, number: int) -> dict:
         lines = self._some(LOG_LINES, 5)
         return self._draw(
-            log_path=[f"logs/{LOG_FOLDERS[number // 30]}/{number % 30 // 2}{'_retry' * (number % 2)}.log"],
+            log_path=[
+                f"logs/{LOG_FOLDERS[number // 30]}/{number % 30 // 2}{'_retry' * (number % 2)}.log"
+            ],
             task_id=range(5),
             engine_name=["copy", "spark", "Spark"],
             exit_code=[None, 0, 1],

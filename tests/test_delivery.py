@@ -106,7 +106,9 @@ def test_filters_that_fail_only_while_running_stop_nobody_else(warehouse, delive
 
 
 def test_a_broken_source_is_not_blamed_on_a_filter(spark, warehouse, stored, frame):
-    source = stored(SCHEMA, FIRST).load(spark).withColumn("n", F.raise_error("lost disk").cast("int"))
+    source = stored(SCHEMA, FIRST).load(spark).withColumn(
+        "n", F.raise_error("lost disk").cast("int")
+    )
     subscriptions = frame(SCHEMAS["export_subscriptions"], [subscription(0, row_filter="n > 0")])
     with pytest.raises(Exception, match="lost disk"):
         Delivery(warehouse, source, "dwd", "t", "append").run(subscriptions)

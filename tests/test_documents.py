@@ -100,7 +100,9 @@ def test_fields_are_typed_only_if_nothing_is_lost(frame, data_type, good, bad):
 
 def test_a_name_repeated_inside_an_ignored_field_spoils_nothing(frame):
     payloads = ['{"n": 1, "other": {"a": 1, "a": 2}}', '{"other": [{"a": 1, "a": 2}], "n": "x"}']
-    typed = coerce_fields(frame("payload string", zip([*payloads, '{"n": 1},"n":2'])), "payload", "n int")
+    typed = coerce_fields(
+        frame("payload string", zip([*payloads, '{"n": 1},"n":2'])), "payload", "n int"
+    )
     expected = [(None, 0, True), (None, 1, False), (1, 0, False)]
     assert rows_of(typed, "n", "bad_fields", "is_malformed") == expected
 

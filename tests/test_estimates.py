@@ -179,16 +179,24 @@ def test_a_loads_own_outcome_never_changes_its_risk(warehouse, frame):
 
 
 @pytest.mark.parametrize("train_through", ["20240131", "20240103", "20230101"])
-def test_even_few_loads_are_fitted_and_none_are_not_passed_off_as_a_fit(spark, warehouse, train_through):
-    events, tasks = (read(spark, data_folder("sf0.001"), name) for name in ("run_events", "sync_tasks"))
+def test_even_few_loads_are_fitted_and_none_are_not_passed_off_as_a_fit(
+    spark, warehouse, train_through
+):
+    events, tasks = (
+        read(spark, data_folder("sf0.001"), name) for name in ("run_events", "sync_tasks")
+    )
     features = failure_features(events, tasks).where(f"partition_date <= '{train_through}'")
     predict_failures(events, tasks, train_through, warehouse.table("model"))
     model = warehouse.table("model").read().first()
-    assert model.is_fitted == (len(set(values_of(features, "failed"))) == 2) == (model.intercept is not None)
+    assert model.is_fitted == (
+        len(set(values_of(features, "failed"))) == 2
+    ) == (model.intercept is not None)
     assert model.is_fitted or train_through != "20240131"
     if model.is_fitted:
         # With a free intercept, a fitted model's risks add up to the number of failures.
         names = model.__fields__[1:-2]
         rows = features.collect()
-        risks = [1 / (1 + math.exp(-sum(model[name] * row[name] for name in names))) for row in rows]
+        risks = [
+            1 / (1 + math.exp(-sum(model[name] * row[name] for name in names))) for row in rows
+        ]
         assert sum(risks) == pytest.approx(sum(row.failed for row in rows), abs=0.01)

@@ -65,7 +65,9 @@ def test_a_day_dropped_by_a_full_load_is_loaded_again(warehouse, stored):
     target, later = warehouse.table("target"), LoadWindow.daily("20240201")
     source = TableSource(stored(SCHEMA, [*ROWS, ("c3", 4, at("02-01 08:00"))]))
     task = SyncTask(1, source, WarehouseSink(target.name, full_mode="replace_table"))
-    run_stages([task], [LoadWindow.daily("20240130"), later, LoadWindow.full("20240131")], warehouse)
+    run_stages(
+        [task], [LoadWindow.daily("20240130"), later, LoadWindow.full("20240131")], warehouse
+    )
     assert values_of(target.read(), "n") == [1, 2, 3]
 
     assert run_task(task, LoadWindow.daily("20240130"), warehouse).skipped
@@ -89,11 +91,15 @@ def test_a_restart_after_an_unrecorded_append_adds_nothing(warehouse, stored, mo
 def test_retrying_for_a_rejected_row_does_not_repeat_the_good_ones(warehouse, stored):
     target = warehouse.table("target")
     rows = [(date(1582, 10, 4),), (date(1582, 10, 10),), (date(1582, 10, 15),)]
-    task = SyncTask(1, TableSource(stored("day date", rows), None), WarehouseSink(target.name, "append"))
+    task = SyncTask(
+        1, TableSource(stored("day date", rows), None), WarehouseSink(target.name, "append")
+    )
     for _ in range(3):
         assert run_task(task, DAY, warehouse) == RunResult(rows_read=3, rows_failed=1)
     assert rows_of(target.read(), "day") == rows[::2]
-    assert values_of(warehouse.quarantine.read(), "reason") == ["day is a date that ORC cannot hold"]
+    assert values_of(
+        warehouse.quarantine.read(), "reason"
+    ) == ["day is a date that ORC cannot hold"]
 
 
 def test_a_later_day_leaves_earlier_rejects_in_the_quarantine(warehouse, frame):
@@ -125,9 +131,13 @@ def test_a_changing_source_is_read_once(spark, warehouse, stored):
 
 
 def test_a_retry_applies_the_column_rules_and_outlives_another_ones_failure(warehouse, stored):
-    good, rules = TableSource(stored(SCHEMA, ROWS)), ColumnRules(exclude=["id"], rename={"n": "total"})
+    good, rules = TableSource(stored(SCHEMA, ROWS)), ColumnRules(
+        exclude=["id"], rename={"n": "total"}
+    )
     broken = [
-        SyncTask(n, failing_midway(good), WarehouseSink(warehouse.qualify(f"t{n}")), rules) for n in (1, 2)
+        SyncTask(
+            n, failing_midway(good), WarehouseSink(warehouse.qualify(f"t{n}")), rules
+        ) for n in (1, 2)
     ]
     for task in broken:
         with pytest.raises(Exception, match="simulated failure"):

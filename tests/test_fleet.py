@@ -137,12 +137,16 @@ def test_a_start_with_nothing_left_to_do_changes_no_run_and_no_table(warehouse,
         raise OSError("simulated failure")
 
     def start():
-        run_scheduled(ledger, projects, frame(SCHEMAS["sync_tasks"], tasks), frame(SOURCE, ROWS), target, DAY)
+        run_scheduled(
+            ledger, projects, frame(SCHEMAS["sync_tasks"], tasks), frame(SOURCE, ROWS), target, DAY
+        )
         return rows_of(ledger.events()), set(target.read().inputFiles())
 
     assert start() == start()
     assert values_of(ledger.runs(2), "executed_state") == ["fail"]
-    assert values_of(ledger.decisions.read(), "outcome") == ["fail"] * 2 + ["skipped"] + ["waiting"] * 2
+    assert values_of(
+        ledger.decisions.read(), "outcome"
+    ) == ["fail"] * 2 + ["skipped"] + ["waiting"] * 2
 
 
 def test_the_windows_of_many_runs_reach_the_scan(spark, frame, stored):

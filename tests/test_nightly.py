@@ -48,7 +48,13 @@ def test_a_reader_waits_for_every_writer_and_gets_its_targets_types(night, store
     tasks = [
         task(1, tb_first=0, tb_last=3, upstream_task_id=2),
         task(2, target_table="t1", **swap),
-        task(3, **reading("t1"), target_type="starrocks", sync_time_column="synced", target_columns=served),
+        task(
+            3,
+            **reading("t1"),
+            target_type="starrocks",
+            sync_time_column="synced",
+            target_columns=served,
+        ),
         task(4, target_type=None),
         task(5, upstream_task_id=4),
         task(6, upstream_task_id=6),
@@ -89,7 +95,10 @@ def test_later_nights_read_their_own_partition_or_in_a_full_load_all(night):
 
 
 def test_database_targets_replace_by_key_and_by_window(night, store):
-    database = {"target_type": "mysql", "target_columns": columns("id int, note string, update_time timestamp_ntz")}
+    database = {
+        "target_type": "mysql",
+        "target_columns": columns("id int, note string, update_time timestamp_ntz"),
+    }
     tasks = [task(1, **database, key_columns=["id"]), task(2, **database, is_delete=True)]
     night(tasks, LoadWindow.full("20240131"))
     night(tasks, DAY, rows=[("inn", "booking", 2, "moved", at("01-31 12:00"))])
@@ -155,9 +164,13 @@ def test_every_successful_task_of_the_standard_night_read_its_whole_source(spark
     for task_id, upstream_id, source_type, _, writer_ids, origin_rows in succeeded:
         run, writers = runs[task_id], [runs[n] for n in writer_ids if runs[n].outcome != "skipped"]
         for earlier in filter(None, [*writers, runs.get(upstream_id)]):
-            assert earlier.outcome == "skipped" or (earlier.outcome == "success" and earlier.wave < run.wave)
+            assert earlier.outcome == "skipped" or (
+                earlier.outcome == "success" and earlier.wave < run.wave
+            )
         if not writer_ids:
             assert run.numrows == origin_rows
         elif source_type == "hdfs":
-            since = max((writer.wave for writer in writers if writer.task_id in clearing), default=0)
+            since = max(
+                (writer.wave for writer in writers if writer.task_id in clearing), default=0
+            )
             assert run.numrows == sum(writer.numrows for writer in writers if writer.wave >= since)

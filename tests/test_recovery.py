@@ -15,7 +15,9 @@ LOADS = f"{SCHEMAS['sync_tasks']}, partition_date string, execute_way string"
 
 
 def test_a_probe_is_judged_by_its_first_column(frame):
-    loads = frame(LOADS, [{"task_id": n, "partition_date": "d", "execute_way": "w"} for n in range(4)])
+    loads = frame(
+        LOADS, [{"task_id": n, "partition_date": "d", "execute_way": "w"} for n in range(4)]
+    )
     template = "SELECT :task_id - 1, ':source_db {}' FROM range(1) WHERE :task_id > 0 -- :why;"
     probed = probe_loads(loads, template, has_probe=F.col("task_id") < 3)
     expected = [(0, None, False), (1, 0, False), (2, 1, True), (3, None, True)]
@@ -41,7 +43,9 @@ def test_shard_folders_are_found_by_prefix(spark, frame, tmp_path):
     day = LoadWindow.daily("20240131")
     found = PrefixedFolders(str(tmp_path), "stay", "booking", "n int").read(spark, day)
     assert rows_of(found) == [(0, "stay", "booking"), (1, "stay", "booking_a+ b%20")]
-    assert rows_of(PrefixedFolders(str(tmp_path), "sta?", "booking", "n int").read(spark, day)) == []
+    assert rows_of(
+        PrefixedFolders(str(tmp_path), "sta?", "booking", "n int").read(spark, day)
+    ) == []
 
 
 def test_reading_the_archive_again_adds_nothing(warehouse, frame, tmp_path):
@@ -61,4 +65,6 @@ def test_reading_the_archive_again_adds_nothing(warehouse, frame, tmp_path):
             (7, "20231201", "update", "success", 12, 2),
             (8, "20231201", "all", "fail", 0, 1),
         ]
-    assert rows_of(warehouse.ledger.events(), "task_id", "executed_state") == [(7, "success"), (8, "fail")]
+    assert rows_of(
+        warehouse.ledger.events(), "task_id", "executed_state"
+    ) == [(7, "success"), (8, "fail")]

@@ -96,16 +96,22 @@ def test_publishing_again_and_again_changes_nothing(warehouse, stored):
 
 
 def test_layers_of_every_kind_read_like_a_table_changed_in_place(warehouse, frame):
-    table, expected, chance = warehouse.serving_table("serving").create("id int, v int"), {}, Random(1)
+    table, expected, chance = warehouse.serving_table("serving").create(
+        "id int, v int"
+    ), {}, Random(1)
     for step in range(9):
-        batch = [(key, chance.randrange(4), chance.random() < 0.3) for key in chance.sample(range(12), 5)]
+        batch = [
+            (key, chance.randrange(4), chance.random() < 0.3) for key in chance.sample(range(12), 5)
+        ]
         cleared = chance.choice([None, 0, 1])
         rows = frame(f"id int, v int, {DELETED} boolean", [*batch, (None, 9, False)])
         table.change(rows, ["id"], cleared is not None and f"v = {cleared}", max_layers=3)
 
         expected = {key: value for key, value in expected.items() if value != cleared}
         expected |= {key: value for key, value, _ in batch}
-        expected = {key: value for key, value in expected.items() if (key, value, True) not in batch}
+        expected = {
+            key: value for key, value in expected.items() if (key, value, True) not in batch
+        }
         assert rows_of(table.read()) == [(None, 9)] * (step + 1) + sorted(expected.items())
     assert table.layers.count == 1
 

@@ -84,7 +84,9 @@ def test_a_snapshot_ignores_late_old_versions_and_follows_moves(warehouse, land,
     assert rows_of(snapshot.base.read(), "k", "v", "db_id") == expected
 
 
-def test_the_view_is_current_after_each_batch_and_a_replay_adds_nothing(warehouse, frame, monkeypatch):
+def test_the_view_is_current_after_each_batch_and_a_replay_adds_nothing(
+    warehouse, frame, monkeypatch
+):
     schema = "k string, v bigint"
     table = RollingTable(warehouse, "t", ["k"], totals={"v": "sum"}, compact_every=2)
     table.create(as_schema(schema))
@@ -96,7 +98,9 @@ def test_the_view_is_current_after_each_batch_and_a_replay_adds_nothing(warehous
         table.apply_batch(batch, 1)
     for batch_id in (1, 1, 2, 2, 3, 3):
         table.apply_batch(batch, batch_id)
-        assert rows_of(warehouse.table("t").read()) == [(None, batch_id + 1), ("a", 3 * batch_id + 3)]
+        assert rows_of(warehouse.table("t").read()) == [
+            (None, batch_id + 1), ("a", 3 * batch_id + 3)
+        ]
     assert table.layers.count == 0 and len(warehouse.table("t__changes").partitions()) == 2
 
 

@@ -242,6 +242,10 @@ def test_a_script_gets_the_runs_settings_as_values(spark):
 
 
 def test_a_script_gets_the_split_flag_and_the_column_lists(spark):
-    script = "SELECT {reader_columns}, :is_split, :writer_columns FROM VALUES (1, 2, 3) t(a, `b c`, d)"
-    source = ScriptSource(script, is_split=True, reader_columns=["b c", "a"], writer_columns=["x", "y"])
+    script = """
+        SELECT {reader_columns}, :is_split, :writer_columns FROM VALUES (1, 2, 3) t(a, `b c`, d)
+    """
+    source = ScriptSource(
+        script, is_split=True, reader_columns=["b c", "a"], writer_columns=["x", "y"]
+    )
     assert rows_of(source.read(spark, WEDNESDAY)) == [(2, 1, True, ("x", "y"))]

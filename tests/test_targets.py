@@ -56,7 +56,8 @@ def test_rows_that_match_no_column_are_not_written_as_nulls(warehouse, frame):
         ),
         (
             "starrocks",
-            "( `id` bigint NOT NULL, `guest` varchar(1048576) NOT NULL COMMENT 'the guest\\'s name', "
+            "( `id` bigint NOT NULL, "
+            "`guest` varchar(1048576) NOT NULL COMMENT 'the guest\\'s name', "
             "`nights` int DEFAULT '1' ) PRIMARY KEY (`id`) DISTRIBUTED BY HASH(`id`) BUCKETS 256",
         ),
     ],
@@ -80,13 +81,17 @@ def test_a_mysql_target_is_created_by_the_full_statement(spark, frame, monkeypat
     monkeypatch.setattr(Database, "read", lambda *_: frame(BOOKING))
     # The address is made up, and nothing connects to it.
     database = Database("jdbc:mysql://made-up.invalid/serve")
-    JdbcSink(database, "serve.t", versioning=BY_ID, columns=DECLARED).prepare(spark, as_schema(BOOKING))
+    JdbcSink(
+        database, "serve.t", versioning=BY_ID, columns=DECLARED
+    ).prepare(spark, as_schema(BOOKING))
     [statement] = sent
     assert statement.startswith("CREATE TABLE IF NOT EXISTS `serve`.`t`")
     assert all(part in statement for part in ("PRIMARY KEY", "NOT NULL", "DEFAULT '1'", "COMMENT"))
 
 
-def test_a_sheet_is_matched_by_header_and_importing_it_twice_changes_nothing(warehouse, frame, tmp_path):
+def test_a_sheet_is_matched_by_header_and_importing_it_twice_changes_nothing(
+    warehouse, frame, tmp_path
+):
     target = warehouse.serving_table("bookings").create(BOOKING, ["id"])
     target.replace(frame(BOOKING, [("kept", 1, 1)]))
     (tmp_path / "sheet.csv").write_text('Nights,id\n2,1\n"",1\n4,2\nmany,3\n')
