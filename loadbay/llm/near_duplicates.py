@@ -5,10 +5,11 @@
    edges, from its least id to the others, and each edge is confirmed on the full sets.
 3. A star misses the links among members that are unlike its centre. So where a bucket still spans
    several components, each member outside the largest becomes a centre too. A bitmap bound, which
-   never rejects a true link, keeps these further stars to a few edges.
+   never rejects a true link, keeps these further stars to a few edges. A bucket crowded with such
+   outsiders is first rid of the members that have too many shingles of their own to link at all.
 
-A link is therefore missed only if its ends share no band. With the default bands that happens to
-three in a million pairs right at the threshold, and far more rarely above it.
+A link is therefore missed only if its ends share no band. With the default bands the chance of that
+is near ``(1 - 0.8 ** 5) ** 32``, or three in a million, at the threshold, and far less above it.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.names import column
-from loadbay.llm.batches import blocks, lists
+from loadbay.llm.batches import blocks, lists, offsets_of
 from loadbay.llm.components import connected_components
 from loadbay.llm.frames import broadcast_if_few, stored, text_of, unpacked
 from loadbay.llm.shingles import (
@@ -46,14 +47,15 @@ class Likeness:
     They are linked if their sets of ``shingle_words``-word shingles have a Jaccard similarity of at
     least ``percent``. Words lie between ASCII white space, with A to Z in lower case. The last two
     fields only arrange the work of the further stars: a task compares ``tile_members`` documents
-    with as many others, and a centre starts with ``first_rays`` edges, getting more while it needs them.
+    with as many others, and a centre starts with ``first_rays`` edges, getting more while it needs
+    them.
     """
 
     shingle_words: int = 5
     percent: int = 80
     bands: int = 32
     band_rows: int = 5
-    tile_members: int = 1024
+    tile_members: int = 256
     first_rays: int = 8
 
     def __post_init__(self) -> None:
@@ -66,11 +68,12 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Return ``doc_id, n_shingles, component_id, kept`` for every row. Ids are integers.
 
-    ``component_id`` is the least id that links lead to, and ``kept`` tells whether it is the row's own.
+    ``component_id`` is the least id that links lead to, and ``kept`` tells whether it is the row's
+    own.
 
-    A text with too few words has one shingle of them all. A null or blank text has none and is linked
-    with nothing. Neither is a row with a null id, which is kept. Rows that share an id are one
-    document with all their links. Other columns are left out, and an empty table stays empty.
+    A text with too few words has one shingle of them all. A null or blank text has none and is
+    linked with nothing. Neither is a row with a null id, which is kept. Rows that share an id are
+    one document with all their links. Other columns are left out, and an empty table stays empty.
     """
     sketches, roots = _find_roots(docs, likeness, doc_id, text)
     return sketches.join(roots, "doc_id", "left").select(
@@ -111,22 +114,25 @@ def _find_roots(
     sketches = stored(_sketch(texts, likeness), "sketches")
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     copies = _stars(linkable.select("doc_id", F.col("digest").alias("bucket")))
-    copies = copies.where("doc_id <> centre").select("centre", "doc_id")
-    members = _stars(
-        linkable.join(broadcast_if_few(copies.select("doc_id")), "doc_id", "left_anti").select(
-            "doc_id", F.explode("buckets").alias("bucket")
-        )
-    )
+    copies = copies.where("doc_id <> centre")
+    copied = broadcast_if_few(copies.select(F.xxhash64("doc_id", "bucket").alias("copy")))
+    originals = linkable.join(copied, F.xxhash64("doc_id", "digest") == F.col("copy"), "left_anti")
+    members = _stars(originals.select("doc_id", F.explode("buckets").alias("bucket")))
     member_ids = broadcast_if_few(stored(members.select("doc_id").distinct(), "member_ids"))
     candidates = _with_bitmaps(texts.join(member_ids, "doc_id", "left_semi").distinct(), likeness)
     candidates = stored(candidates, "candidate_texts")
 
     edges = members.where("doc_id <> centre").select("centre", "doc_id").distinct()
     links = _confirmed(stored(edges, "star_edges"), candidates, likeness)
-    roots = connected_components(links.union(copies)).toDF("doc_id", "root")
+    links = links.union(copies.select("centre", "doc_id"))
+    roots = connected_components(links).toDF("doc_id", "root")
     rays, needs_more = likeness.first_rays, True
     while needs_more:
-        tiles = _open_tiles(members, roots, candidates, likeness.tile_members)
+        members = _in_open_buckets(members, roots, likeness.tile_members)
+        if rays == likeness.first_rays and members.where(_is_crowded()).count():
+            hopeful = _without_hopeless(members, candidates, likeness)
+            members = _in_open_buckets(hopeful, roots, likeness.tile_members)
+        tiles = _tiled(members, candidates)
         edges = stored(_further_stars(tiles, likeness, rays), "further_edges")
         found, needs_more = edges.agg(F.count("*"), F.max("has_more")).first()
         if found and not (links := _confirmed(edges, candidates, likeness)).isEmpty():
@@ -150,7 +156,9 @@ def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, buckets array<long>")
+    return texts.mapInArrow(
+        sketch, "doc_id long, n_shingles long, digest binary, buckets array<long>"
+    )
 
 
 def _stars(entries: DataFrame) -> DataFrame:
@@ -185,7 +193,9 @@ def _confirmed(edges: DataFrame, candidates: DataFrame, likeness: Likeness) -> D
             texts = pa.concat_arrays([block["centre_text"], block["text"]]).dictionary_encode()
             sets = shingle_sets(texts.dictionary, likeness.shingle_words)
             pairs = texts.indices.to_numpy().reshape(2, -1).T
-            shared = np.array([shared_count(sets[one], sets[other]) for one, other in pairs.tolist()])
+            shared = np.array(
+                [shared_count(sets[one], sets[other]) for one, other in pairs.tolist()]
+            )
             united = np.array([len(own) for own in sets])[pairs].sum(axis=1) - shared
             is_link = 100 * shared >= likeness.percent * np.maximum(united, 1)
             yield block.select(["centre", "doc_id"]).filter(pa.array(is_link))
@@ -198,13 +208,10 @@ def _confirmed(edges: DataFrame, candidates: DataFrame, likeness: Likeness) -> D
     return stored(paired.mapInArrow(confirm, "centre long, doc_id long"), "links")
 
 
-def _open_tiles(
-    members: DataFrame, roots: DataFrame, candidates: DataFrame, tile_members: int
-) -> DataFrame:
-    """Deal the members of buckets that span several components to tiles of bounded size.
+def _in_open_buckets(members: DataFrame, roots: DataFrame, tile_members: int) -> DataFrame:
+    """Store the members of the buckets that span several components, each with its ``component``.
 
-    The outsiders of a bucket's largest component are cut into chunks, and so is that component. A
-    tile pairs a chunk of outsiders with itself or a later chunk.
+    A bucket's ``largest`` component fills ``inner`` chunks of members, and the outsiders ``outer``.
     """
     placed = members.join(broadcast_if_few(roots), "doc_id", "left").select(
         "bucket", "doc_id", F.coalesce("root", "doc_id").alias("component")
@@ -221,14 +228,61 @@ def _open_tiles(
         )
         .where(F.col("outer") > 0)
     )
+    return stored(placed.join(stored(open_buckets, "open_buckets"), "bucket"), "open_members")
+
+
+def _is_crowded() -> Column:
+    return F.col("outer") > 1
+
+
+def _without_hopeless(members: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
+    """Leave out of crowded buckets the members that provably have no link there, in linear time.
+
+    Such crowds gather around a passage or template. A member can share only the shingles that occur
+    twice among all crowds, and a link even with its bucket's smallest member would take more.
+    """
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text"):
+            sets = shingle_sets(block["text"], likeness.shingle_words)
+            shingles = lists(np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets))))
+            yield pa.record_batch({"text_hash": block["text_hash"], "shingles": shingles})
+
+    crowd, size, percent = members.where(_is_crowded()), F.col("size"), likeness.percent
+    texts = candidates.join(crowd, "doc_id", "left_semi").drop("bitmap")
+    texts = stored(texts.withColumn("text_hash", F.xxhash64("text")), "crowd_texts")
+    unshared = (
+        texts.select("text_hash", "text")
+        .mapInArrow(listed, "text_hash long, shingles array<long>")
+        .select("text_hash", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("texts"), F.min("text_hash").alias("text_hash"))
+        .where("texts = 1")
+        .groupBy("text_hash")
+        .agg(F.count("*").alias("unshared"))
+    )
+    sizes = texts.select("doc_id", "size", "text_hash")
+    smallest = crowd.join(sizes, "doc_id").groupBy("bucket").agg(F.min(size).alias("smallest"))
+    shareable = size - F.zeroifnull("unshared")
+    hopeful = (
+        crowd.join(stored(smallest, "smallest_members"), "bucket")
+        .join(sizes.join(unshared, "text_hash", "left"), "doc_id")
+        .where(100 * shareable >= percent * size)
+        .where((100 + percent) * shareable >= percent * (size + F.col("smallest")))
+    )
+    uncrowded = members.where(~_is_crowded()).select("bucket", "doc_id")
+    return stored(uncrowded.union(hopeful.select("bucket", "doc_id")), "hopeful_members")
+
+
+def _tiled(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Deal members to tiles. Each pairs a chunk of outsiders with itself or a later chunk."""
     outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("doc_id", "bucket")
     is_outsider = F.col("component") != F.col("largest")
     chunk = F.when(is_outsider, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
     partners = F.sequence(F.lit(0), F.when(is_outsider, outer + inner).otherwise(outer) - 1)
     first, second = F.least("chunk", "partner"), F.greatest("chunk", "partner")
     return (
-        placed.join(stored(open_buckets, "open_buckets"), "bucket")
-        .join(candidates.select("doc_id", "size", "bitmap"), "doc_id")
+        members.join(candidates.select("doc_id", "size", "bitmap"), "doc_id")
         .withColumn("chunk", chunk)
         .withColumn("partner", F.explode(partners))
         .select(
@@ -267,7 +321,9 @@ def _in_order(one: str, other: str) -> list[Column]:
     return [F.least(one, other).alias(one), F.greatest(one, other).alias(other)]
 
 
-def _tile_edges(tile: list[tuple], likeness: Likeness, rays: int) -> Iterator[tuple[int, int, bool]]:
+def _tile_edges(
+    tile: list[tuple], likeness: Likeness, rays: int
+) -> Iterator[tuple[int, int, bool]]:
     """Find the edges between components that neither the sizes nor the bitmaps rule out."""
     if len(tile) < 2:
         return
@@ -276,12 +332,15 @@ def _tile_edges(tile: list[tuple], likeness: Likeness, rays: int) -> Iterator[tu
     widths, percent = np.array([len(bitmap) for bitmap in bitmaps]), likeness.percent
     by_width: dict[int, np.ndarray] = {}
     for centre in np.flatnonzero(is_centre):
-        is_sized = 100 * np.minimum(sizes, sizes[centre]) >= percent * np.maximum(sizes, sizes[centre])
+        is_sized = 100 * np.minimum(
+            sizes, sizes[centre]
+        ) >= percent * np.maximum(sizes, sizes[centre])
         others = np.flatnonzero(is_ray & is_sized & (components != components[centre]))
         if not len(others):
             continue
         width = min(widths[centre], widths[others].min())
         if width not in by_width:
+            # Narrower bitmaps are padded only to fill their rows, which this width never compares.
             by_width[width] = folded([bitmap.ljust(width) for bitmap in bitmaps], width)
         bits = by_width[width]
         unshared = np.bitwise_count(bits[others] ^ bits[centre]).sum(axis=1, dtype=np.int64)

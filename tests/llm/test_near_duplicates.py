@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from loadbay.llm import near_duplicates
 from loadbay.llm.components import connected_components
 from loadbay.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_groups
 from loadbay.llm.shingles import folded, minhash_signatures, parity_bitmap, shingle_sets
@@ -33,11 +34,13 @@ def edited(text: str, seed: int, edits: int) -> str:
 
 
 def crowded_corpus() -> list[str]:
-    """Make up a large family around the threshold, a drifting chain, copies and a shared passage."""
+    """Make up a family around the threshold, a drifting chain, copies and a shared passage."""
     family = [edited(prose(0, 150), seed, seed % 9) for seed in range(250)]
     chain = [" ".join(prose(1, 600).split()[start : start + 100]) for start in range(0, 500, 9)]
     quoting = [f"{prose(2, 80)} {prose(100 + seed, 5 + seed % 40)}" for seed in range(120)]
-    texts = [*family, *chain, *quoting, *[prose(3, 50)] * 300, *(prose(n, 30) for n in range(500, 550))]
+    texts = [
+        *family, *chain, *quoting, *[prose(3, 50)] * 300, *(prose(n, 30) for n in range(500, 550))
+    ]
     random.Random(0).shuffle(texts)
     return texts
 
@@ -53,6 +56,23 @@ def test_no_link_is_lost_in_crowded_buckets(frame, likeness):
     ]
 
 
+def test_a_crowd_around_a_passage_is_not_compared_pair_by_pair(frame, monkeypatch):
+    texts = [(n, f"{prose(0, 100)} {prose(n, 20)}") for n in range(1, 1500)]
+    texts.append((1500, f"{texts[700][1]} more"))
+    compared, further_stars = [], near_duplicates._further_stars
+
+    def counting(tiles, *settings):
+        compared.append(tiles.count())
+        return further_stars(tiles, *settings)
+
+    monkeypatch.setattr(near_duplicates, "_further_stars", counting)
+    groups = near_duplicate_groups(
+        frame("doc_id long, text string", texts), Likeness(tile_members=16)
+    )
+    assert rows_of(groups.where("NOT kept"), "doc_id", "component_id") == [(1500, 701)]
+    assert sum(compared) < 200
+
+
 def test_the_threshold_is_exact(frame):
     words = prose(0, 103).split()
     texts = [(1, " ".join(words)), (2, " ".join(words[:83])), (3, " ".join(words[21:]))]
@@ -61,7 +81,9 @@ def test_the_threshold_is_exact(frame):
 
 
 def test_awkward_rows(frame):
-    rows = [*awkward_documents(), (20, "ONE ", None), (21, "one two", None), (22, prose(3, 40), None)]
+    rows = [
+        *awkward_documents(), (20, "ONE ", None), (21, "one two", None), (22, prose(3, 40), None)
+    ]
     rows += [(23, prose(4, 30), None), (24, edited(prose(1, 60_000), 0, 500), None)]
     docs = frame(DOCS, rows).withColumns({"root": F.lit(0), "bucket": F.lit("b"), "row": F.lit(1)})
     roots = {8: 7, 20: 4, 22: 7, 24: 6}
