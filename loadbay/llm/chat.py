@@ -109,7 +109,7 @@ def format_conversations(
     turn: str = "turn",
     role: str = "role",
     text: str = "text",
-    stretch_turns: int = 64,
+    stretch_turns: int = 4096,
 ) -> DataFrame:
     """Return ``conv_id, position, part, role, segment, loss, violation`` for every segment.
 

@@ -1,8 +1,8 @@
 """Connected components of a table of links, without bringing them to one place.
 
-The rounds alternate the two star steps of Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii,
+Passes alternate the two star steps of Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii,
 "Connected Components in MapReduce and Beyond" (2014). One of them is widened to a union-find over
-all the links that a task holds, which saves most rounds.
+all the links that a task holds, which saves most passes.
 """
 
 from __future__ import annotations
@@ -22,11 +22,11 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     """Give each ``node`` its ``root``, the least node that it reaches. Roots themselves get no row.
 
     ``links`` is a stored table with two long columns, in either order and perhaps with repeats. The
-    number of tasks grows with it, and every round is written to the shared folder.
+    number of tasks grows with it, and every pass is written to the shared folder.
     """
     tasks = parts_for(links.count(), links_per_task)
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
             held.append(batch)
@@ -38,7 +38,7 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
 
     dealt = links.toDF("node", "root").repartition(tasks)
     while True:
-        forest = stored(dealt.mapInArrow(contract, "node long, root long"), "forest")
+        forest = stored(dealt.mapInArrow(condense, "node long, root long"), "forest")
         if _is_settled(forest):
             return forest
         above = forest.groupBy("node").agg(F.min("root")).toDF("root", "above")

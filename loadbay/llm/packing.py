@@ -20,6 +20,7 @@ from loadbay.functions.names import column
 from loadbay.llm.batches import blocks, offsets_of, owners_of, sliced
 from loadbay.llm.frames import parts_for, text_of, unpacked
 from loadbay.llm.tokens import TokenEncoder
+from loadbay.operators.skew import row_hash
 
 SEQUENCE_TOKENS = 2048
 
@@ -140,12 +141,12 @@ def pack_pieces(pieces: DataFrame, packers: int, capacity: int = SEQUENCE_TOKENS
 
     The rows are dealt in turn to ``packers`` tasks, so each sees the same mix of lengths, however
     many rows are alike. A task streams its rows, longest first, and remembers only its open
-    sequences. Equal lengths are ordered by the rest of the row, so a retried task repeats itself.
+    sequences. Equal lengths are ordered by a hash of the row, so a retried task repeats itself.
     """
     dealt = (
-        pieces.select(F.struct("*").alias("row"), "length")
+        pieces.select(F.struct("*").alias("row"), "length", row_hash(pieces).alias("tie"))
         .repartition(packers)
-        .sortWithinPartitions(F.desc("length"), "row")
+        .sortWithinPartitions(F.desc("length"), "tie")
     )
     added = StructType.fromDDL("sequence_id long, offset long")
 
