@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from loadbay.jobs.retries import retry_failed
 from loadbay.jobs.snapshots import dedupe_and_shard
 from loadbay.jobs.sync import DependencyNotMet, PartitionConflict, run_task
 from loadbay.operators.runs import RETENTION_DAYS
@@ -18,7 +19,7 @@ from loadbay.plans.window import parse_moment
 from loadbay.queries import all_queries
 from loadbay.session import build_session
 from loadbay.task_files import read_task
-from loadbay.warehouse import Warehouse
+from loadbay.warehouse import ServingTable, Warehouse
 from loadbay.warehouse.ledger import DEFAULT_ZONE
 
 EXIT_FAILED, EXIT_REFUSED, EXIT_NOT_READY = 1, 2, 3
@@ -66,6 +67,19 @@ def _snapshot(arguments: Namespace) -> int:
     return _exit_code(result)
 
 
+def _retry(arguments: Namespace) -> int:
+    """Rerun the failed loads of the tasks that some JSON files describe."""
+    tasks = [read_task(path) for path in arguments.task_files]
+    retries = retry_failed(_warehouse(arguments), tasks, arguments.synced_at)
+    return 0 if all(retry.state is RunState.SUCCESS for retry in retries) else EXIT_FAILED
+
+
+def _compact(arguments: Namespace) -> int:
+    """Fold a serving table's layers into its base."""
+    ServingTable(_lasting_session(arguments), arguments.table).compact(arguments.buckets)
+    return 0
+
+
 def _expire(arguments: Namespace) -> int:
     """Remove old successful runs from the ledger."""
     _warehouse(arguments).ledger.expire(parse_moment(arguments.as_of), arguments.days)
@@ -126,6 +140,16 @@ def _parser() -> ArgumentParser:
     snapshot.add_argument("--tie-breakers", nargs="+", default=Versioning.tie_breakers)
     snapshot.add_argument("--routing-id")
 
+    retry = add(_retry, in_warehouse)
+    retry.add_argument("task_files", nargs="+")
+    retry.add_argument(
+        "--synced-at", help="the time to stamp; that of each first attempt by default"
+    )
+
+    compact = add(_compact, on_spark)
+    compact.add_argument("table", help="the serving table in the catalog")
+    compact.add_argument("--buckets", type=int, help="a new number of buckets")
+
     expire = add(_expire, in_warehouse)
     expire.add_argument("--as-of", required=True, help="the present, as an ISO date or time")
     expire.add_argument("--days", type=int, default=RETENTION_DAYS)
@@ -143,10 +167,13 @@ def _session(arguments: Namespace, **defaults: str) -> SparkSession:
     return build_session(defaults | dict(setting.split("=", 1) for setting in arguments.conf))
 
 
+def _lasting_session(arguments: Namespace) -> SparkSession:
+    # Tables must outlast the process, which Spark's default catalog doesn't.
+    return _session(arguments, **{"spark.sql.catalogImplementation": "hive"})
+
+
 def _warehouse(arguments: Namespace) -> Warehouse:
-    # The ledger must outlast the process, which Spark's default catalog doesn't.
-    spark = _session(arguments, **{"spark.sql.catalogImplementation": "hive"})
-    return Warehouse(spark, arguments.warehouse, zone=arguments.zone)
+    return Warehouse(_lasting_session(arguments), arguments.warehouse, zone=arguments.zone)
 
 
 def _exit_code(result: RunResult) -> int:

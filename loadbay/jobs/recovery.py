@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.plans import RUN_KEY
-from loadbay.reports.logs import load_outcomes
+from loadbay.reports.logs import judge_logs, summarize_logs
 from loadbay.sources.logs import read_log_archive
 from loadbay.warehouse import Ledger
 from loadbay.workspace import checkpoint
@@ -50,13 +50,12 @@ def recover_runs(ledger: Ledger, root: str, processes: DataFrame) -> DataFrame:
     name, day, mode, task, retry = (
         F.regexp_extract("log_path", f"(?<![^/]){RUN_LOG}", group) for group in range(5)
     )
-    files = read_log_archive(processes.sparkSession, root).select(
-        name.alias("log_path"), "log_text"
-    )
+    summaries = summarize_logs(read_log_archive(processes.sparkSession, root))
+    files = summaries.withColumn("log_path", name)
     known = processes.select(name.alias("log_path"), "engine_name", "exit_code")
     logs = files.where("log_path <> ''").join(known, "log_path", "left")
     runs = checkpoint(
-        load_outcomes(logs.withColumn("task_id", task.cast("bigint")))
+        judge_logs(logs.withColumn("task_id", task.cast("bigint")))
         .groupBy("task_id", day.alias("partition_date"), mode.alias("execute_way"))
         .agg(
             F.max_by("outcome", retry).alias("executed_state"),

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
-from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,9 +75,8 @@ def run_task(
                 warehouse.ledger.reopen_later_runs(task.task_id, window)
             meter = Meter(batch, *counts)
             task.sink.write(rejects.accepted(meter.rows), window, load)
-            result.rows_read, result.rows_failed = itemgetter(
-                "rows_read", "rows_failed"
-            )(meter.read())
+            counted = meter.read()
+            result.rows_read, result.rows_failed = counted["rows_read"], counted["rows_failed"]
         elif rejects.can_reject(batch):
             result.rows_read, result.rows_failed = batch.agg(*counts).first()
         if result.rows_failed:

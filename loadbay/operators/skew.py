@@ -65,16 +65,17 @@ def salted_join(
 
     Only the rows of ``other`` with a hot key are copied, once per salt value. Adaptive execution
     cannot do this for a side that was just grouped by the join key, as lookups usually are. The
-    salt is a hash of the row, so it spreads a key that lies in a single input partition, and a
-    retried task reproduces it. If the join ``fans_out`` to far more rows than it reads, its small
-    partitions are kept from being merged again.
+    salt is a hash of the row and its input partition, which spreads both a key that lies in one
+    partition and copies of one row. If the join ``fans_out`` to far more rows than it reads, its
+    small partitions are kept from being merged again.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot keep unmatched right rows, as {how!r} does")
     is_hot = hot_key_test(facts, keys)
     if is_hot is None:
         return facts.join(other, list(keys), how)
-    own_salt = F.when(is_hot, F.pmod(row_hash(facts), SALT_VALUES).cast("int")).otherwise(0)
+    draw = F.xxhash64(row_hash(facts), F.spark_partition_id())
+    own_salt = F.when(is_hot, F.pmod(draw, SALT_VALUES).cast("int")).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, SALT_VALUES - 1).otherwise(0))
     salted = facts.withColumn(_SALT, own_salt)
     if fans_out:

@@ -16,28 +16,42 @@ ERROR_MARKER = " ERROR "
 
 
 def load_outcomes(logs: DataFrame) -> DataFrame:
-    """Pull the row counts out of each log and decide whether its run succeeded.
+    """Pull the row counts out of each log and decide whether its run succeeded."""
+    return judge_logs(summarize_logs(logs))
 
-    White space is removed first, as the engines pad their summaries with it. A Spark run goes
-    by its exit code alone. Any other fails with a single failed row, and otherwise succeeds if it
-    exited cleanly or only found nothing to read.
+
+def summarize_logs(logs: DataFrame) -> DataFrame:
+    """Replace ``log_text`` by its row counts and its markers of an empty source.
+
+    White space is removed first, as the engines pad their summaries with it.
     """
-    text, is_spark = F.col("text"), F.col("engine_name") == "spark"
-    empty_marker = F.when(is_spark, SPARK_EMPTY_MARKER).otherwise(COPY_EMPTY_MARKER)
-    ended_well = F.col("exit_code").eqNullSafe(0) | (F.col("source_empty") & ~is_spark)
-    succeeded = (F.col("rows_failed") == 0) & ended_well
+    text = F.col("log_text")
     figures = {
         "rows_read": _first_count(text, ROWS_READ_MARKER),
-        "rows_failed": F.when(is_spark, 0).otherwise(_first_count(text, ROWS_FAILED_MARKER)),
-        "source_empty": text.contains(empty_marker),
+        "rows_failed": _first_count(text, ROWS_FAILED_MARKER),
+        "copy_empty": text.contains(COPY_EMPTY_MARKER),
+        "spark_empty": text.contains(SPARK_EMPTY_MARKER),
     }
-    outcome = F.when(succeeded, RunState.SUCCESS).otherwise(RunState.FAIL)
-    squeezed = F.regexp_replace(F.coalesce("log_text", F.lit("")), r"\p{IsWhite_Space}+", "")
-    return (
-        logs.withColumn("text", squeezed)
-        .withColumns(figures)
-        .select("log_path", "task_id", *figures, outcome.alias("outcome"))
-    )
+    squeezed = F.regexp_replace(F.coalesce(text, F.lit("")), r"\p{IsWhite_Space}+", "")
+    return logs.withColumn("log_text", squeezed).withColumns(figures).drop("log_text")
+
+
+def judge_logs(summaries: DataFrame) -> DataFrame:
+    """Decide the outcome of each summarized log, given its ``engine_name`` and ``exit_code``.
+
+    A Spark run goes by its exit code alone. Any other fails with a single failed row, and otherwise
+    succeeds if it exited cleanly or only found nothing to read.
+    """
+    is_spark = F.col("engine_name").eqNullSafe("spark")
+    figures = {
+        "rows_failed": F.when(is_spark, 0).otherwise(F.col("rows_failed")),
+        "source_empty": F.when(is_spark, F.col("spark_empty")).otherwise(F.col("copy_empty")),
+    }
+    ended_well = F.col("exit_code").eqNullSafe(0) | (F.col("source_empty") & ~is_spark)
+    succeeded = (F.col("rows_failed") == 0) & ended_well
+    outcome = F.when(succeeded, RunState.SUCCESS).otherwise(RunState.FAIL).alias("outcome")
+    judged = summaries.withColumns(figures)
+    return judged.select("log_path", "task_id", "rows_read", *figures, outcome)
 
 
 def error_signatures(logs: DataFrame) -> DataFrame:

@@ -36,8 +36,8 @@ class WarehouseSink(Sink):
     loads. Without a ``partition_column`` the whole table is the load's partition.
 
     An appending load has a folder of its own below the partition, which a retry replaces. That
-    takes the last partition level ``_load_id``. The sink creates its table with it; in an existing
-    table without it, loads cannot be told apart and a retry appends again.
+    takes the last partition level ``loadbay_load``. The sink creates its table with it; in an
+    existing table without it, loads cannot be told apart and a retry appends again.
     """
 
     table: str
@@ -56,7 +56,9 @@ class WarehouseSink(Sink):
         return bool(self.partition_column) and self._mode(window) is not WriteMode.APPEND
 
     def erases_table(self, window: LoadWindow) -> bool:
-        return self._mode(window) is WriteMode.REPLACE_TABLE
+        if self.partition_column:
+            return self._mode(window) is WriteMode.REPLACE_TABLE
+        return self._mode(window) is not WriteMode.APPEND
 
     def refusals(self, spark: SparkSession, schema: StructType) -> dict[str, Column]:
         return orc_hazards(schema)

@@ -18,15 +18,14 @@ def read_log_archive(spark: SparkSession, root: str) -> DataFrame:
     files = spark.read.load(root, "binaryFile", pathGlobFilter="*.log", recursiveFileLookup=True)
     # Spark plans no task for an empty file, so the files' names come from its listing.
     listed = pa.table({"path": pa.array([unquote(uri) for uri in files.inputFiles()], pa.string())})
-    without_scheme = F.regexp_replace("path", "^[^/]*:/+", "").alias("place")
-    contents = files.select(without_scheme, "content")
-    files = spark.createDataFrame(listed).select("path", without_scheme).join(
-        contents, "place", "left"
-    )
+    place = F.regexp_replace("path", "^[^/]*:/+", "").alias("place")
+    named = spark.createDataFrame(listed).select("path", place)
+    empty = named.join(files.select(place), "place", "left_anti").select("path", F.lit(b""))
     folders = F.split("path", "/")
-    return files.select(
+    whole = files.select("path", "content").union(empty)
+    return whole.select(
         F.col("path").alias("log_path"),
         F.try_element_at(folders, F.lit(-3)).alias("partition_date"),
         F.try_element_at(folders, F.lit(-2)).alias("execute_way"),
-        F.make_valid_utf8(F.coalesce(F.col("content").cast("string"), F.lit(""))).alias("log_text"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("log_text"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from loadbay.functions.names import as_schema, quote, quote_table, sql_string
 from loadbay.warehouse.tables import Buckets, Table, describe
 
-LAYER, DELETED, FILED_UNDER = "_layer", "_deleted", "_filed_under"
+LAYER, DELETED, FILED_UNDER = "loadbay_layer", "loadbay_deleted", "loadbay_filed_under"
 
 _STATE_PROPERTY = "loadbay.layers"
 
@@ -164,8 +164,8 @@ class ServingTable(LayeredTable):
 
         With ``keys``, each row replaces the stored row with its key, or only removes it if the row
         is flagged in :data:`DELETED`; a null key matches nothing. Without keys, the rows replace
-        those that were added earlier under the same ``load``. The table is compacted once it has
-        more than ``max_layers`` layers.
+        those that were added earlier under the same ``load``. The first rows become the base, and
+        the table is compacted once it has more than ``max_layers`` layers.
         """
         now = self.layers
         if now.keys != list(keys) and now.count:
@@ -175,6 +175,9 @@ class ServingTable(LayeredTable):
         if load and not keys:
             rows = rows.withColumn(FILED_UNDER, F.lit(load))
             conditions.append(f"{FILED_UNDER} = {sql_string(load)}")
+        if not now.count and not self._base(now.base).read().inputFiles():
+            self.replace(rows.where(f"{DELETED} IS NOT TRUE") if DELETED in rows.columns else rows)
+            return
         number = now.last + 1
         self._write_layer(rows, number)
         cleared = {str(number): " OR ".join(conditions)} if conditions else {}

@@ -27,7 +27,7 @@ from loadbay.workspace import unique_name
 Partition = Mapping[str, object]
 
 # A table that loads append to has this last partition level, so that a retry can replace its load.
-LOAD_ID = "_load_id"
+LOAD_ID = "loadbay_load"
 
 # By default ORC keeps a dictionary even for mostly distinct keys, and gives every column of every
 # file several 256 KiB buffers. Both slow a write to hundreds of shards and save little space.

@@ -1,3 +1,4 @@
+import json
 from pathlib import Path
 
 import pytest
@@ -55,6 +56,23 @@ def test_snapshot_and_expire(warehouse, frame, run):
     assert warehouse.ledger.events().isEmpty()
 
 
+def test_retry_and_compact(warehouse, frame, run, tmp_path):
+    table, task_file = warehouse.serving_table("served"), tmp_path / "task.json"
+    dataset = {"$type": "Dataset", "format": "parquet", "path": str(tmp_path / "late")}
+    source = {"$type": "TableSource", "dataset": dataset, "clock": None}
+    sink = {"$type": "ServingSink", "table": table.name}
+    task_file.write_text(json.dumps({"task_id": 1, "source": source, "sink": sink}))
+    task = f"{task_file} --warehouse {warehouse.database}"
+    for day in ("20240130", "20240131"):
+        with pytest.raises(Exception, match="late"):
+            run(f"sync {task} --mode daily --partition-date {day}")
+    assert run(f"retry {task}") == cli.EXIT_FAILED
+
+    frame("n int", [(1,)]).write.parquet(dataset["path"])
+    assert run(f"retry {task}") == run(f"compact {table.name}") == 0
+    assert rows_of(table.base.read(), "n") == [(1,), (1,)]
+
+
 def test_queries_can_be_listed_and_run(spark, run, capsys, tmp_path):
     assert run("list") == 0
     assert "run_status_counts: Count the dashboard's runs" in capsys.readouterr().out

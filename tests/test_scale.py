@@ -90,7 +90,6 @@ def test_a_merge_neither_rewrites_nor_shuffles_the_base(spark, warehouse, stored
     sink = ServingSink(table.name, versioning=versions, buckets=3)
     first, second = (stored(schema, [(n * v, v, 0) for n in range(500)]) for v in (1, 2))
     publish_table(warehouse, 1, TableSource(first, None), sink, LoadWindow.daily("20240101"))
-    table.compact()
     base_files = set(table.base.read().inputFiles())
 
     if job == "upsert":

@@ -99,7 +99,7 @@ def test_layers_of_every_kind_read_like_a_table_changed_in_place(warehouse, fram
     table, expected, chance = warehouse.serving_table("serving").create(
         "id int, v int"
     ), {}, Random(1)
-    for step in range(9):
+    for step in range(10):
         batch = [
             (key, chance.randrange(4), chance.random() < 0.3) for key in chance.sample(range(12), 5)
         ]
