@@ -7,6 +7,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -133,12 +134,18 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Return the value of each wanted key, or 0 where the sorted ``keys`` lack it."""
-    if not len(keys):
-        return np.zeros(wanted.shape, values.dtype)
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], 0)
+class HashTable:
+    """Finds values by their 64-bit keys, many at a time. An absent key has the value 0."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        self._index = pd.Index(keys)
+        if not self._index.is_unique:
+            is_first = ~self._index.duplicated()
+            self._index, values = self._index[is_first], values[is_first]
+        self._values = np.append(values, values.dtype.type(0))
+
+    def __getitem__(self, wanted: np.ndarray) -> np.ndarray:
+        return self._values[self._index.get_indexer(wanted)]
 
 
 def _byte_sizes(values: pa.Array) -> np.ndarray:

@@ -25,13 +25,12 @@ from pyspark.sql.types import StructType
 
 from loadbay.functions.names import column
 from loadbay.llm.batches import (
+    HashTable,
     blocks,
     flat,
     hashed_words,
     lists,
-    look_up,
     offsets_of,
-    owners_of,
     scramble,
     starts_run,
 )
@@ -50,6 +49,7 @@ _ROOT = 0
 # The token that ends a text. As a context it stands for the start of one.
 _BOUNDARY = np.uint64(1)
 _COUNTING_BLOCK_BYTES = 4 << 20
+_PARCEL_BLOCK_BYTES = 16 << 20
 _TOKENS_PER_SHARD = 4_000_000
 _MIN_CONTEXT_COUNT = 8
 _PARCEL = "shard long, is_query boolean, words array<long>, states array<int>, values array<long>"
@@ -78,13 +78,16 @@ class States:
             longest = np.where(self.own_shares[suffix] > 0, suffix, longest)
         return longest
 
+    @cached_property
+    def _numbers(self) -> HashTable:
+        return HashTable(self.keys, np.arange(1, len(self.totals), dtype=np.int32))
+
     def before(self, tokens: np.ndarray) -> np.ndarray:
         """Return for each token the longest candidate context that precedes it."""
         states, places = np.zeros(len(tokens), np.int32), np.arange(len(tokens))
-        numbers = np.arange(1, len(self.totals), dtype=np.int32)
         for keys, exists in _contexts(tokens, len(self.suffixes)):
             places = places[exists[places]]
-            found = look_up(self.keys, numbers, keys[places])
+            found = self._numbers[keys[places]]
             places = places[found > 0]
             states[places] = found[found > 0]
         return states
@@ -111,12 +114,10 @@ class _Followers:
 
     def __init__(self, tree: States, words: np.ndarray, states: np.ndarray, counts: np.ndarray):
         self.tree, self.words, self.states, self.counts = tree, words, states, counts
-        keys = _pair_keys(words, states)
-        order = np.argsort(keys)
-        self._keys, self._counts = keys[order], counts[order]
+        self._counts = HashTable(_pair_keys(words, states), counts)
 
     def count(self, words: np.ndarray, states: np.ndarray) -> np.ndarray:
-        return look_up(self._keys, self._counts, _pair_keys(words, states))
+        return self._counts[_pair_keys(words, states)]
 
     def chance(self, words: np.ndarray, states: np.ndarray, left_out: int = 0) -> np.ndarray:
         """Interpolate from the root down to each state, with ``left_out`` occurrences removed."""
@@ -255,10 +256,10 @@ def _candidate_states(texts: DataFrame, depth: int, share: float) -> tuple[State
     )
     tokens = summed.where("length = 0").agg(F.sum("excess")).first()[0] or 0
     found = summed.where((F.col("length") > 0) & (F.col("excess") >= share / 2 * tokens)).toArrow()
-    found = found.take(np.argsort(found["key"].to_numpy().view(np.uint64)))
+    found = found.sort_by("key")
     keys, parent_keys = (found[name].to_numpy().view(np.uint64) for name in ("key", "parent"))
     numbers = np.arange(len(keys) + 1, dtype=np.int32)
-    parents = np.append(_ROOT, look_up(keys, numbers[1:], parent_keys))
+    parents = np.append(_ROOT, HashTable(keys, numbers[1:])[parent_keys])
     suffixes = np.zeros((depth, len(numbers)), np.int32)
     for level in range(depth):
         at = numbers[1:][found["length"].to_numpy() == level + 1]
@@ -371,16 +372,15 @@ def _score_common_tokens(texts: DataFrame, model: SuffixTree, share: float) -> D
 
     schema = "key long, n_known long, base_score double, score double"
     common = model.followers.mapInArrow(common_pairs, schema).drop("n_known").toArrow()
-    common = common.take(np.argsort(common["key"].to_numpy().view(np.uint64)))
     keys = common["key"].to_numpy().view(np.uint64)
     scores = {name: np.append(0.0, common[name].to_numpy()) for name in ("base_score", "score")}
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = np.arange(1, len(keys) + 1)
+        numbers = HashTable(keys, np.arange(1, len(keys) + 1))
         for block in blocks(batches, "text"):
             tokens, offsets = _tokens(block["text"])
             states = tree.longest_retained[tree.before(tokens)]
-            found = look_up(keys, numbers, _pair_keys(tokens, states))
+            found = numbers[_pair_keys(tokens, states)]
             rare = np.flatnonzero(found == 0)
             rare_offsets = np.searchsorted(rare, offsets)
             yield pa.record_batch(
@@ -420,10 +420,12 @@ def _score_rare_tokens(begun: DataFrame, model: SuffixTree, shards: int) -> Data
     Both travel in parcels, a row of arrays per block and shard. A task reads a shard's counts first
     and then streams its tokens past them.
     """
-    tree = model.states
+    tree, shard_type = model.states, np.min_scalar_type(shards)
 
     def parcels(is_query: bool, words: np.ndarray, *others: np.ndarray) -> pa.RecordBatch:
-        order = np.argsort(words % shards, kind="stable")
+        # Equal words lie together, where the shuffle's compression finds them.
+        order = np.argsort(words)
+        order = order[np.argsort((words[order] % shards).astype(shard_type), kind="stable")]
         numbers, sizes = np.unique(words[order] % shards, return_counts=True)
         arrays = [lists(values[order], offsets_of(sizes)) for values in (words, *others)]
         names = ["shard", "is_query", "words", "states", "values"]
@@ -431,10 +433,12 @@ def _score_rare_tokens(begun: DataFrame, model: SuffixTree, shards: int) -> Data
 
     def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "counts"):
-            yield parcels(False, *_entries(block))
+            words, states, counts = _entries(block)
+            is_used = tree.longest_retained[states] == states
+            yield parcels(False, words[is_used], states[is_used], counts[is_used])
 
     def send_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "words"):
+        for block in blocks(batches, "words", block_bytes=_PARCEL_BLOCK_BYTES):
             words, offsets = flat(block["words"])
             rows = np.repeat(block["row_no"].to_numpy(), np.diff(offsets))
             yield parcels(True, words, flat(block["states"])[0], rows)
