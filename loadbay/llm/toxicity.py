@@ -61,6 +61,9 @@ class SpanTagger:
     aggregation: tuple[float, ...] | None = None
 
 
+_UNTRAINED = SpanTagger(np.zeros(0, np.int32), np.zeros(0), 0.0)
+
+
 def train_from_documents(
     docs: DataFrame,
     labels: DataFrame,
@@ -123,7 +126,7 @@ def train_tagger(
 ) -> SpanTagger:
     """Fit the field on short sequences of ``tokens`` with one boolean in ``tags`` for each.
 
-    At most ``max_sequences`` are used, drawn by a hash of their tokens: up to a quarter with a
+    One task fits at most ``max_sequences``, drawn by a hash of their tokens: up to a quarter with a
     toxic token, and the rest without. Repeats count once. A row whose arrays are null, hold a null
     or differ in length is ignored.
     """
@@ -137,15 +140,17 @@ def train_tagger(
         usable.where(side).orderBy(F.xxhash64("tokens", "tags")).limit(most)
         for side, most in ((has_tag, quarter), (~has_tag, max_sequences - quarter))
     )
-    sample = tagged.union(untagged).coalesce(1).distinct().sort("tokens", "tags").toArrow()
-    tags = pc.list_flatten(sample["tags"]).to_numpy()
-    if not tags.any():
-        return SpanTagger(np.zeros(0, np.int32), np.zeros(0), 0.0)
-    tokens = pc.list_flatten(sample["tokens"]).combine_chunks().dictionary_encode()
-    is_first = starts_run(owners_of(offsets_of(pc.list_value_length(sample["tags"]).to_numpy())))
-    slots = _features(_normalized(tokens.dictionary), tokens.indices.to_numpy(), is_first)
-    features = np.stack([ids[codes] for table, codes in slots for ids in table], axis=1)
-    return SpanTagger(*crf.fit(features, tags, is_first, penalty, iterations))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            tagger = _fitted(pa.Table.from_batches(held), penalty, iterations)
+            yield pa.record_batch({name: [value] for name, value in vars(tagger).items()})
+
+    sample = tagged.union(untagged).distinct().repartition(1).sortWithinPartitions("tokens", "tags")
+    fitted = sample.mapInArrow(fit, "features array<int>, weights array<double>, coupling double")
+    for features, weights, coupling in zip(*fitted.toArrow().columns):
+        return SpanTagger(features.values.to_numpy(), weights.values.to_numpy(), coupling.as_py())
+    return _UNTRAINED
 
 
 def calibrate(tagger: SpanTagger, sample: DataFrame, max_documents: int = 40_000) -> SpanTagger:
@@ -200,6 +205,17 @@ def drop_toxic(docs: DataFrame, tagger: SpanTagger, text: str = "text") -> DataF
     return unpacked(tag_documents(rows, tagger).where(F.col("score") < TOXIC_FROM))
 
 
+def _fitted(sample: pa.Table, penalty: float, iterations: int) -> SpanTagger:
+    tags = pc.list_flatten(sample["tags"]).to_numpy()
+    if not tags.any():
+        return _UNTRAINED
+    tokens = pc.list_flatten(sample["tokens"]).combine_chunks().dictionary_encode()
+    is_first = starts_run(owners_of(offsets_of(pc.list_value_length(sample["tags"]).to_numpy())))
+    slots = _features(_normalized(tokens.dictionary), tokens.indices.to_numpy(), is_first)
+    features = np.stack([ids[codes] for table, codes in slots for ids in table], axis=1)
+    return SpanTagger(*crf.fit(features, tags, is_first, penalty, iterations))
+
+
 def _evidence(tags: Column) -> list[Column]:
     """Sum marginals up. Density is per thousand tokens, with a hundred added for short texts."""
     density = 1000 * tags["expected"] / (tags["tokens"] + 100)
