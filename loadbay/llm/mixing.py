@@ -64,18 +64,21 @@ class Mixture:
 
         Only the last document of each source is ever taken in part.
         """
+        # On plain keys, the join reuses the shuffle that merges identical rows.
+        key = {"id_hash": F.xxhash64("identity.doc_id"), "content": F.col("identity.content")}
         copies = (
             self.pieces.groupBy("row_no")
             .agg(F.sum("length").alias("taken"))
-            .join(self.sizes, "row_no")
-            .groupBy("identity")
+            .join(self.sizes.withColumns(key), "row_no")
+            .groupBy(*key)
             .agg(F.sum(F.expr("(2 * taken + size) DIV (2 * size)")).alias("copies"))
             .where("copies > 0")
         )
-        rows = self.docs.select(self.identity.alias("identity"), F.struct("*").alias("row"))
         repeated = (
-            rows.dropDuplicates(["identity"])
-            .join(copies, "identity")
+            self.docs.select(self.identity.alias("identity"), F.struct("*").alias("row"))
+            .withColumns(key)
+            .dropDuplicates(list(key))
+            .join(copies, list(key))
             .select("row", F.explode(F.sequence(F.lit(1), "copies")))
         )
         return unpacked(repeated)
