@@ -42,6 +42,13 @@ def blocks(
             sizes = sum(_byte_sizes(batch[name]) for name in names)
             for start, end in runs(np.cumsum(sizes) // block_bytes):
                 yield batch.slice(start, end - start)
+            release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, since a Python worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:

@@ -17,15 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadbay.functions.names import column
-from loadbay.llm.batches import blocks, offsets_of, owners_of, sliced
+from loadbay.llm.batches import blocks, offsets_of, owners_of, release_memory, sliced
 from loadbay.llm.frames import parts_for, text_of, unpacked
 from loadbay.llm.tokens import TokenEncoder
 from loadbay.operators.skew import row_hash
 
 SEQUENCE_TOKENS = 2048
 
-_TOKENIZER_BLOCK_BYTES = 4 << 20
-
 
 class SumOfSquaresPacker:
     """Places items one by one where the squared counts of open bins per gap have the least sum.
@@ -105,8 +103,9 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for block in blocks(batches, "text", block_bytes=_TOKENIZER_BLOCK_BYTES):
+        for block in blocks(batches, "text"):
             encoder = encoder or TokenEncoder(definition)
+            release_memory()
             ids, offsets = encoder.encode(block["text"])
             ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
             full_pieces, first_length = np.divmod(np.diff(offsets), capacity)
