@@ -55,7 +55,7 @@ class Likeness:
     percent: int = 80
     bands: int = 32
     band_rows: int = 5
-    tile_members: int = 256
+    tile_members: int = 512
     first_rays: int = 8
 
     def __post_init__(self) -> None:
@@ -232,7 +232,8 @@ def _in_open_buckets(members: DataFrame, roots: DataFrame, tile_members: int) ->
 
 
 def _is_crowded() -> Column:
-    return F.col("outer") > 1
+    """Up to four chunks of outsiders are cheaper to compare than to filter."""
+    return F.col("outer") > 4
 
 
 def _without_hopeless(members: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
