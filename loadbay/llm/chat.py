@@ -76,9 +76,8 @@ class ChatTemplate:
         while place < len(formatted):
             for role, pattern in patterns:
                 if found := pattern.match(formatted, place):
-                    yield unescape(
-                        found.groupdict().get("role", role or "")
-                    ), unescape(found["text"])
+                    speaker = found.groupdict().get("role", role or "")
+                    yield unescape(speaker), unescape(found["text"])
                     place = found.end()
                     break
             else:

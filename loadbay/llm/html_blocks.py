@@ -130,9 +130,8 @@ def block_features(page: list[Block]) -> np.ndarray:
     headed, prose = {region.parent for region in regions if region.heading == "h1"}, Counter()
     for _, words, link_density, region in page:
         if region.furniture <= wrappers:
-            prose[region.parent] += words * (1 - link_density) * (
-                3 if region.parent in headed else 1
-            )
+            weight = 3 if region.parent in headed else 1
+            prose[region.parent] += words * (1 - link_density) * weight
     most = max([1, *prose.values()])
     shallow = [(0, 0.0), *((block.words, block.link_density) for block in page), (0, 0.0)]
     rows = [

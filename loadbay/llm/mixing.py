@@ -147,9 +147,8 @@ def _join_source(rows: DataFrame, other: DataFrame, *keys: str, how: str = "inne
     """Join on ``source`` and further keys. Inside a struct, a null source equals a null source."""
     key = F.struct("source")
     keyed = other.withColumn("source_key", key).drop("source")
-    return rows.withColumn("source_key", key).join(keyed, ["source_key", *keys], how).drop(
-        "source_key"
-    )
+    joined = rows.withColumn("source_key", key).join(keyed, ["source_key", *keys], how)
+    return joined.drop("source_key")
 
 
 def _source_targets(

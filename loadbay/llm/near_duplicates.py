@@ -333,9 +333,8 @@ def _tile_edges(
     widths, percent = np.array([len(bitmap) for bitmap in bitmaps]), likeness.percent
     by_width: dict[int, np.ndarray] = {}
     for centre in np.flatnonzero(is_centre):
-        is_sized = 100 * np.minimum(
-            sizes, sizes[centre]
-        ) >= percent * np.maximum(sizes, sizes[centre])
+        smaller, larger = np.minimum(sizes, sizes[centre]), np.maximum(sizes, sizes[centre])
+        is_sized = 100 * smaller >= percent * larger
         others = np.flatnonzero(is_ray & is_sized & (components != components[centre]))
         if not len(others):
             continue

@@ -172,15 +172,14 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     A sequence has no more pieces than tokens, which bounds each group.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    all_ids = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(in_order.alias("pieces"), F.sum("length").alias("length"))
         .select(
             "sequence_id",
             "length",
-            F.aggregate(
-                "pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
-            ).alias("ids"),
+            all_ids.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

@@ -90,9 +90,8 @@ def _dealt(
     """Store the usable rows and deal them to parts of about ``size``; also count the parts."""
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     usable = rows.select(
-        column(vec_id).cast("bigint").alias("id"), column(vector).cast(
-            "array<bigint>"
-        ).alias("vector")
+        column(vec_id).cast("bigint").alias("id"),
+        column(vector).cast("array<bigint>").alias("vector"),
     ).where(F.col("id").isNotNull() & (squared_length <= MAX_SQUARED_LENGTH))
     numbered = stored_with_row_numbers(usable, "vectors")
     parts = parts_for(numbered.count(), size)
@@ -114,9 +113,8 @@ def _search_tile(
         points, queries = np.split(both.astype(kind), [shard.num_rows])
         excluded = query_ids if skip_own_id else np.full(len(query_ids), NO_ID)
         scores = scores.astype(kind)
-        KdTree(
-            shard["id"].to_numpy(), points, metric, leaf_rows
-        ).search(queries, excluded, scores, ids)
+        tree = KdTree(shard["id"].to_numpy(), points, metric, leaf_rows)
+        tree.search(queries, excluded, scores, ids)
         scores = scores.astype(np.int64)
     owners, places = np.nonzero((scores != kth_scores) | (ids != kth_ids))
     return pa.table(

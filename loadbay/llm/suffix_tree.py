@@ -315,9 +315,8 @@ def _count_followers(texts: DataFrame, tree: States, shards: int) -> DataFrame:
 
 def _entries(followers: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     states, offsets = flat(followers["states"])
-    return np.repeat(
-        followers["word"].to_numpy(), np.diff(offsets)
-    ), states, flat(followers["counts"])[0]
+    counts, _ = flat(followers["counts"])
+    return np.repeat(followers["word"].to_numpy(), np.diff(offsets)), states, counts
 
 
 def _sum_per_state(

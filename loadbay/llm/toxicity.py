@@ -171,10 +171,9 @@ def calibrate(tagger: SpanTagger, sample: DataFrame, max_documents: int = 40_000
         log_odds = inputs @ weights
         surprise = np.logaddexp(0, log_odds)
         errors = np.exp(log_odds - surprise) - labels
-        value = (
-            surprise - labels * log_odds
-        ).sum() + _AGGREGATION_PENALTY * (weights @ weights) / 2
-        return value, errors @ inputs + _AGGREGATION_PENALTY * weights
+        misfit = (surprise - labels * log_odds).sum()
+        penalty = _AGGREGATION_PENALTY * (weights @ weights) / 2
+        return misfit + penalty, errors @ inputs + _AGGREGATION_PENALTY * weights
 
     weights = crf.minimize(loss, np.ones(inputs.shape[1]), iterations=200)
     return replace(tagger, aggregation=tuple(weights.tolist()))
@@ -369,7 +368,6 @@ def _marker_words(sample: DataFrame, min_purity: float) -> pa.Array:
         .where(toxic >= max(min_purity, (1 + by_chance) / 2) * total)
         .where(surprise("toxic", by_chance) + surprise("clean", 1 - by_chance) >= math.log(tried))
     )
-    words = forms.where("toxic > clean").join(
-        markers, "form", "left_semi"
-    ).select("word").distinct()
+    marked = forms.where("toxic > clean").join(markers, "form", "left_semi")
+    words = marked.select("word").distinct()
     return words.toArrow()["word"].combine_chunks().cast(pa.large_string())

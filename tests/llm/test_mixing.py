@@ -70,9 +70,8 @@ def test_slots_are_full_and_every_stretch_follows_the_weights(mixture):
 
 
 def test_a_rerun_on_other_partitions_agrees(mixture, frame):
-    assert rows_of(
-        mixed(frame(DOCS, ROWS[::-1]).repartition(3)).usage()
-    ) == rows_of(mixture.usage())
+    reordered = mixed(frame(DOCS, ROWS[::-1]).repartition(3))
+    assert rows_of(reordered.usage()) == rows_of(mixture.usage())
 
 
 def test_documents_repeat_as_often_as_they_are_taken(mixture):

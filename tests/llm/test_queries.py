@@ -96,9 +96,8 @@ def test_each_pipeline_stage_acts_on_what_the_last_one_kept(spark):
     raw, clean, distinct, mixed = map(rows_of, results[:-1])
 
     labels = dict(table(folder, "SELECT doc_id, toxic FROM labels"))
-    assert {
-        row[0] for row in set(raw) - set(clean)
-    } & set(labels) == set(filter(labels.get, labels))
+    dropped = {row[0] for row in set(raw) - set(clean)}
+    assert dropped & set(labels) == set(filter(labels.get, labels))
     roots = duplicate_components([row[:2] for row in clean], 5)
     assert distinct == [row for row in clean if roots[row[0]] == row[0]] != clean
     assert set(mixed) < set(distinct) and max(Counter(mixed).values()) == 3

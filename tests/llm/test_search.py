@@ -33,11 +33,8 @@ def test_waves_of_small_shards_give_the_exact_result_with_ties(frame, metric, ma
     points[::3] = points[0]
     vectors = list(enumerate(points.tolist()))
     table = frame(VECTORS, vectors)
-    found = top_k_search(
-        table.where(
-            "vec_id % 10 = 0"
-        ), table, 7, metric, shard_rows=60, block_queries=25, leaf_rows=4
-    )
+    asked = table.where("vec_id % 10 = 0")
+    found = top_k_search(asked, table, 7, metric, shard_rows=60, block_queries=25, leaf_rows=4)
     assert rows_of(found) == scan(vectors[::10], vectors, 7, metric)
 
 

@@ -49,9 +49,8 @@ class PlainTree:
         if not context:
             return (count + 1) / (total + len(self.followers[()]) + 1)
         share = self.shares.get(context, 0)
-        return (
-            share and share * count / total
-        ) + (1 - share) * self.chance(token, context[1:], left_out)
+        own = share and share * count / total
+        return own + (1 - share) * self.chance(token, context[1:], left_out)
 
     def gain(self, context: tuple, share: float) -> float:
         others = self.totals[context] - 1

@@ -85,9 +85,8 @@ def test_labelled_tokens_teach_words_that_offend_only_together(frame):
             ([one, "wet", two, "sock", one], [False] * 5),
         ]
     docs = frame(DOCS, [(1, "you wet sock you", "a"), (2, "a wet dog and a sock too", "a")])
-    together, apart = tag_documents(
-        docs, train_tagger(frame(TOKENS, rows))
-    ).sort("doc_id").collect()
+    tagger = train_tagger(frame(TOKENS, rows))
+    together, apart = tag_documents(docs, tagger).sort("doc_id").collect()
     assert [(span.start, span.end) for span in together.spans] == [(4, 12)] and not apart.spans
 
 
