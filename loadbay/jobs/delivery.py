@@ -151,9 +151,8 @@ class Delivery:
         """Try a filter alone. It is at fault only if the same scan succeeds without it."""
         error = _error_of(lambda: self._fan_out([order]).count())
         if error:
-            self._fan_out(
-                [replace(order, row_filter=None)]
-            ).write.save(format="noop", mode="append")
+            unfiltered = self._fan_out([replace(order, row_filter=None)])
+            unfiltered.write.save(format="noop", mode="append")
         return error
 
     def _deliver(self, orders: list[_Order], owed: DataFrame) -> None:

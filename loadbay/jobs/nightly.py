@@ -94,9 +94,10 @@ class NightlySync:
 
         ended = checkpoint(
             fleet.succeeded_runs(self._ledger, self._window).select(
-                "task_id", F.lit(None).cast("int").alias("wave"), "numrows", F.lit(0).alias(
-                    "failed_rows"
-                )
+                "task_id",
+                F.lit(None).cast("int").alias("wave"),
+                "numrows",
+                F.lit(0).alias("failed_rows"),
             )
         )
         for wave in count():
@@ -240,10 +241,8 @@ def _ready(runnable: DataFrame, plan: DataFrame, inputs: DataFrame, ended: DataF
     unreleased = runnable.where("upstream_task_id IS NOT NULL").join(
         done.toDF("upstream_task_id"), "upstream_task_id", "left_anti"
     )
-    held = unwritten.select("task_id").union(
-        unreleased.select("task_id")
-    ).union(ended.select("task_id"))
-    return runnable.join(held, "task_id", "left_anti")
+    held = unwritten.select("task_id").union(unreleased.select("task_id"))
+    return runnable.join(held.union(ended.select("task_id")), "task_id", "left_anti")
 
 
 def _source_endpoint() -> Column:

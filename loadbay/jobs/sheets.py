@@ -52,7 +52,6 @@ def import_sheet(
     )
     typed = type_cells(cells, target.schema).withColumn(_POSITION, F.monotonically_increasing_id())
     sheet = checkpoint(typed)
-    foreign_keys, load = references(
-        rejects.accepted(sheet)
-    ), f"sheet-{target.name.replace('.', '-')}"
+    foreign_keys = references(rejects.accepted(sheet))
+    load = f"sheet-{target.name.replace('.', '-')}"
     return import_rows(target, sheet, key, _POSITION, foreign_keys, quarantine, load, on_insert)

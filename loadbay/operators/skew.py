@@ -35,9 +35,8 @@ def row_hash(rows: DataFrame) -> Column:
     values = []
     for name, kind in rows.dtypes:
         is_hashable = "map<" not in kind and "variant" not in kind
-        values += [
-            column(name) if is_hashable else column(name).cast("string"), column(name).isNull()
-        ]
+        value = column(name)
+        values += [value if is_hashable else value.cast("string"), value.isNull()]
     return F.xxhash64(*values)
 
 

@@ -221,9 +221,8 @@ class Table:
         """
         passing = Table(self.spark, unique_name(self.name), self._write_options)
         if self._description["type"] == "MANAGED":
-            twin = Table(
-                self.spark, f"{self.name}__previous", self._write_options
-            )._create_like(self)
+            twin = Table(self.spark, f"{self.name}__previous", self._write_options)
+            twin._create_like(self)
             if (twin.schema, twin.options) == (self.schema, self.options):
                 twin.refill(rows)
                 for old, new in ((self, passing), (twin, self), (passing, twin)):

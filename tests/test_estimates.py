@@ -188,9 +188,8 @@ def test_even_few_loads_are_fitted_and_none_are_not_passed_off_as_a_fit(
     features = failure_features(events, tasks).where(f"partition_date <= '{train_through}'")
     predict_failures(events, tasks, train_through, warehouse.table("model"))
     model = warehouse.table("model").read().first()
-    assert model.is_fitted == (
-        len(set(values_of(features, "failed"))) == 2
-    ) == (model.intercept is not None)
+    has_both_outcomes = len(set(values_of(features, "failed"))) == 2
+    assert model.is_fitted == has_both_outcomes == (model.intercept is not None)
     assert model.is_fitted or train_through != "20240131"
     if model.is_fitted:
         # With a free intercept, a fitted model's risks add up to the number of failures.

@@ -97,9 +97,8 @@ def test_retrying_for_a_rejected_row_does_not_repeat_the_good_ones(warehouse, st
     for _ in range(3):
         assert run_task(task, DAY, warehouse) == RunResult(rows_read=3, rows_failed=1)
     assert rows_of(target.read(), "day") == rows[::2]
-    assert values_of(
-        warehouse.quarantine.read(), "reason"
-    ) == ["day is a date that ORC cannot hold"]
+    reasons = values_of(warehouse.quarantine.read(), "reason")
+    assert reasons == ["day is a date that ORC cannot hold"]
 
 
 def test_a_later_day_leaves_earlier_rejects_in_the_quarantine(warehouse, frame):
@@ -131,9 +130,8 @@ def test_a_changing_source_is_read_once(spark, warehouse, stored):
 
 
 def test_a_retry_applies_the_column_rules_and_outlives_another_ones_failure(warehouse, stored):
-    good, rules = TableSource(stored(SCHEMA, ROWS)), ColumnRules(
-        exclude=["id"], rename={"n": "total"}
-    )
+    good = TableSource(stored(SCHEMA, ROWS))
+    rules = ColumnRules(exclude=["id"], rename={"n": "total"})
     broken = [
         SyncTask(
             n, failing_midway(good), WarehouseSink(warehouse.qualify(f"t{n}")), rules

@@ -144,9 +144,8 @@ def test_a_start_with_nothing_left_to_do_changes_no_run_and_no_table(warehouse,
 
     assert start() == start()
     assert values_of(ledger.runs(2), "executed_state") == ["fail"]
-    assert values_of(
-        ledger.decisions.read(), "outcome"
-    ) == ["fail"] * 2 + ["skipped"] + ["waiting"] * 2
+    outcomes = values_of(ledger.decisions.read(), "outcome")
+    assert outcomes == ["fail"] * 2 + ["skipped"] + ["waiting"] * 2
 
 
 def test_the_windows_of_many_runs_reach_the_scan(spark, frame, stored):

@@ -65,6 +65,5 @@ def test_reading_the_archive_again_adds_nothing(warehouse, frame, tmp_path):
             (7, "20231201", "update", "success", 12, 2),
             (8, "20231201", "all", "fail", 0, 1),
         ]
-    assert rows_of(
-        warehouse.ledger.events(), "task_id", "executed_state"
-    ) == [(7, "success"), (8, "fail")]
+    states = rows_of(warehouse.ledger.events(), "task_id", "executed_state")
+    assert states == [(7, "success"), (8, "fail")]

@@ -96,9 +96,8 @@ def test_publishing_again_and_again_changes_nothing(warehouse, stored):
 
 
 def test_layers_of_every_kind_read_like_a_table_changed_in_place(warehouse, frame):
-    table, expected, chance = warehouse.serving_table("serving").create(
-        "id int, v int"
-    ), {}, Random(1)
+    table = warehouse.serving_table("serving").create("id int, v int")
+    expected, chance = {}, Random(1)
     for step in range(10):
         batch = [
             (key, chance.randrange(4), chance.random() < 0.3) for key in chance.sample(range(12), 5)

@@ -81,9 +81,8 @@ def test_a_mysql_target_is_created_by_the_full_statement(spark, frame, monkeypat
     monkeypatch.setattr(Database, "read", lambda *_: frame(BOOKING))
     # The address is made up, and nothing connects to it.
     database = Database("jdbc:mysql://made-up.invalid/serve")
-    JdbcSink(
-        database, "serve.t", versioning=BY_ID, columns=DECLARED
-    ).prepare(spark, as_schema(BOOKING))
+    sink = JdbcSink(database, "serve.t", versioning=BY_ID, columns=DECLARED)
+    sink.prepare(spark, as_schema(BOOKING))
     [statement] = sent
     assert statement.startswith("CREATE TABLE IF NOT EXISTS `serve`.`t`")
     assert all(part in statement for part in ("PRIMARY KEY", "NOT NULL", "DEFAULT '1'", "COMMENT"))
