@@ -118,14 +118,16 @@ def format_conversations(
 
     Turns are sorted in stretches of ``stretch_turns`` turn numbers, each told the state and
     position at which the one before it ends. A very long conversation thus spreads over all tasks.
+    Two more columns give a segment's ``stretch``, and whether its conversation ``is_cut`` into
+    several.
 
     A null role or text is empty. Null turn numbers come last, equal ones are ordered by role and
     text, and a repeated row is a repeated turn. Rows without a conversation id form one
     conversation. Other columns are left out, and an empty table stays empty.
     """
     rows = turns.select(
-        F.struct(column(conv_id).alias("id")).alias("conversation"),
         F.struct(
+            column(conv_id).alias("conv_id"),
             column(turn).isNull().alias("unnumbered"),
             F.floor(column(turn) / stretch_turns).alias("number"),
         ).alias("stretch"),
@@ -141,13 +143,15 @@ def format_conversations(
         .withColumn("violation", _violation(template))
         .select("*", F.posexplode(layout).alias("part", "emitted"))
         .select(
-            F.col("conversation.id").alias("conv_id"),
+            "stretch.conv_id",
             "position",
             "part",
             "role",
             "emitted.segment",
             "emitted.loss",
             "violation",
+            "stretch",
+            "is_cut",
         )
     )
 
@@ -158,6 +162,9 @@ def audit_conversations(segments: DataFrame, template: ChatTemplate = CHAT_MARKU
     ``turns_sha256`` covers the role and text of each turn as parsed from the output, each followed
     by a line break. ``loss_sha256`` and ``loss_chars`` cover the unescaped text under the loss
     mask. SHA-256 cannot be split, so a conversation streams through one task, one turn at a time.
+
+    Straight after formatting, a conversation of one stretch is read where it already lies. Only
+    those that were cut are shuffled again.
     """
     schema = StructType([segments.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
     arrow_schema = to_arrow_schema(schema)
@@ -171,8 +178,13 @@ def audit_conversations(segments: DataFrame, template: ChatTemplate = CHAT_MARKU
         for some in batched(digests, 4096):
             yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
-    in_order = segments.repartition("conv_id").sortWithinPartitions("conv_id", "position", "part")
-    return in_order.drop("part", "role").mapInArrow(audit, schema)
+    def audited(some: DataFrame, key: str) -> DataFrame:
+        in_order = some.repartition(key).sortWithinPartitions(key, "position", "part")
+        needed = in_order.select("conv_id", "position", "segment", "loss", "violation")
+        return needed.mapInArrow(audit, schema)
+
+    whole, cut = segments.where("NOT is_cut"), segments.where("is_cut")
+    return audited(whole, "stretch").union(audited(cut, "conv_id"))
 
 
 def unescape(text: str) -> str:
@@ -181,25 +193,26 @@ def unescape(text: str) -> str:
 
 
 def _with_states(rows: DataFrame) -> DataFrame:
-    """Add each turn's ``position``, the ``state`` in which it is read, and ``n_turns``."""
-    of_conversation = Window.partitionBy("conversation")
-    by_stretch = of_conversation.orderBy("stretch")
-    entries = (
-        rows.groupBy("conversation", "stretch")
+    """Add each turn's ``position``, the ``state`` in which it is read, and if it ``is_last``."""
+    by_stretch = Window.partitionBy("stretch.conv_id").orderBy("stretch")
+    cut_stretches = (
+        rows.groupBy("stretch")
         .agg(F.count("*").alias("turns"), F.max(F.struct("turn", "role"))["role"].alias("exit"))
         .select(
-            "conversation",
             "stretch",
-            F.lag("exit", default=START).over(by_stretch).alias("entry"),
-            (F.sum("turns").over(by_stretch) - F.col("turns")).alias("earlier"),
-            F.sum("turns").over(of_conversation).alias("n_turns"),
+            F.lag("exit").over(by_stretch).alias("entry"),
+            (F.sum("turns").over(by_stretch) - F.col("turns")).alias("earlier_turns"),
+            F.lead("turns").over(by_stretch).alias("next_turns"),
         )
+        .where("earlier_turns > 0 OR next_turns > 0")
     )
-    by_turn = Window.partitionBy("conversation", "stretch").orderBy("turn", "role", "text")
-    return rows.join(entries, ["conversation", "stretch"]).withColumns(
+    by_turn = Window.partitionBy("stretch").orderBy("turn", "role", "text")
+    return rows.join(cut_stretches, "stretch", "left").withColumns(
         {
-            "state": F.coalesce(F.lag("role").over(by_turn), "entry"),
-            "position": F.col("earlier") + F.row_number().over(by_turn) - 1,
+            "state": F.coalesce(F.lag("role").over(by_turn), "entry", F.lit(START)),
+            "position": F.zeroifnull("earlier_turns") + F.row_number().over(by_turn) - 1,
+            "is_last": F.lead("role").over(by_turn).isNull() & F.col("next_turns").isNull(),
+            "is_cut": F.col("earlier_turns").isNotNull(),
         }
     )
 
@@ -210,11 +223,10 @@ def _violation(template: ChatTemplate) -> Column:
     for state, roles in template.transitions.items():
         is_allowed |= (F.col("state") == state) & role.isin(list(roles))
     known = sorted({name for roles in template.transitions.values() for name in roles})
-    is_last = F.col("position") == F.col("n_turns") - 1
     return (
         F.when(~role.isin(known), "unknown_role")
         .when(~is_allowed, "out_of_order")
-        .when(is_last & ~role.isin(list(template.final)), "unfinished")
+        .when(F.col("is_last") & ~role.isin(list(template.final)), "unfinished")
     )
 
 

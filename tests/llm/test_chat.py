@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from dataclasses import replace
 from hashlib import sha256
 
@@ -114,6 +115,27 @@ def test_awkward_turns_are_all_read_back(frame):
     assert audit_conversations(format_conversations(frame(TURNS))).count() == 0
 
 
+def test_digests_do_not_depend_on_where_conversations_are_cut(frame):
+    rows = [turn for n in range(1, 9) for turn in conversation(n, *["user", "assistant"] * n)]
+    turns = frame(TURNS, [*rows, *conversation(9, "user", "user", "user")])
+    uncut = rows_of(audit_conversations(format_conversations(turns)))
+    partly_cut = format_conversations(turns, stretch_turns=6)
+    assert rows_of(partly_cut.where("is_cut").select("conv_id").distinct()) == [*zip(range(4, 9))]
+    assert rows_of(audit_conversations(partly_cut)) == uncut
+    assert rows_of(audit_conversations(partly_cut.repartition(5))) == uncut
+
+
+def test_the_texts_of_whole_conversations_are_shuffled_once(spark, stored, capsys):
+    rows = [*conversation(1, "user", "assistant"), *conversation(2, *["user", "assistant"] * 4)]
+    segments = format_conversations(stored(TURNS, rows).load(spark), stretch_turns=4)
+    digests = audit_conversations(segments)
+    digests.collect()
+    digests.explain()
+    final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final_plan
+    assert not re.search(r"hashpartitioning\(stretch#\d+, \d+\), REPARTITION", final_plan)
+
+
 def test_a_template_that_would_lose_text_is_refused():
     with pytest.raises(ValueError, match="exactly once"):
         replace(CHAT_MARKUP, default=[Segment("{role}")])
