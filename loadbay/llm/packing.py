@@ -67,6 +67,27 @@ class SumOfSquaresPacker:
         return int(left_over[best]) + size
 
 
+def plan_bins(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Place items in their order; return each one's bin, numbered from 0, and its offset there.
+
+    The rule keeps gaps in stock for items that, in the end, never come. So the items of the emptier
+    half of the bins are placed again by the same rule, and so on, wherever that saves a bin.
+    """
+    packer = SumOfSquaresPacker(capacity)
+    places = [packer.place(size) for size in sizes.tolist()]
+    numbers, offsets = np.array(places, np.int64).reshape(-1, 2).T
+    fills = np.bincount(numbers, sizes)
+    fullest_first = np.argsort(-fills, kind="stable")
+    numbers = np.argsort(fullest_first)[numbers]
+    settled = max(parts_for(packer.bins, 2), np.count_nonzero(fills == capacity))
+    is_loose, loose_bins = numbers >= settled, packer.bins - settled
+    if parts_for(sizes[is_loose].sum(), capacity) < loose_bins:
+        new_numbers, new_offsets = plan_bins(sizes[is_loose], capacity)
+        if new_numbers.max() + 1 < loose_bins:
+            numbers[is_loose], offsets[is_loose] = settled + new_numbers, new_offsets
+    return numbers, offsets
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,
@@ -139,26 +160,36 @@ def pack_pieces(pieces: DataFrame, packers: int, capacity: int = SEQUENCE_TOKENS
     """Add ``sequence_id`` and a gapless ``offset`` to rows of ``length`` 1 to ``capacity``.
 
     The rows are dealt in turn to ``packers`` tasks, so each sees the same mix of lengths, however
-    many rows are alike. A task streams its rows, longest first, and remembers only its open
-    sequences. Equal lengths are ordered by a hash of the row, so a retried task repeats itself.
+    many rows are alike. A task is first given notice of all its lengths, longest first, and plans
+    with those alone; the rows then stream past. Equal lengths are ordered by a hash of the row, so
+    a retried task repeats itself.
     """
     dealt = (
         pieces.select(F.struct("*").alias("row"), "length", row_hash(pieces).alias("tie"))
         .repartition(packers)
-        .sortWithinPartitions(F.desc("length"), "tie")
+        .withColumn("is_notice", F.explode(F.lit([True, False])))
+        .withColumn("row", F.when(~F.col("is_notice"), F.col("row")))
+        .sortWithinPartitions(F.desc("is_notice"), F.desc("length"), "tie")
     )
     added = StructType.fromDDL("sequence_id long, offset long")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, own_number = SumOfSquaresPacker(capacity), TaskContext.get().partitionId()
+        lengths, placed, own_number = [], 0, TaskContext.get().partitionId()
         for batch in batches:
-            places = [packer.place(length) for length in batch["length"].to_pylist()]
-            numbers, offsets = np.array(places, np.int64).reshape(-1, 2).T
+            notices = batch["is_notice"].true_count
+            lengths += batch["length"][:notices].to_pylist()
+            rows = batch["row"][notices:]
+            if not len(rows):
+                continue
+            if not placed:
+                numbers, offsets = plan_bins(np.array(lengths), capacity)
+            these = slice(placed, placed + len(rows))
+            placed = these.stop
             yield pa.record_batch(
                 {
-                    "row": batch["row"],
-                    "sequence_id": numbers * packers + own_number,
-                    "offset": offsets,
+                    "row": rows,
+                    "sequence_id": numbers[these] * packers + own_number,
+                    "offset": offsets[these],
                 }
             )
 

@@ -16,7 +16,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loadbay.llm.packing import SumOfSquaresPacker, assemble_sequences, pack_documents, pack_pieces
+from loadbay.llm.packing import (
+    SumOfSquaresPacker,
+    assemble_sequences,
+    pack_documents,
+    pack_pieces,
+    plan_bins,
+)
 from loadbay.llm.tables import TOKENIZER_FILE, tokenizer_path
 from loadbay.llm.tokens import TokenEncoder
 from tests.llm.support import DOCS, awkward_documents, prose
@@ -60,6 +66,41 @@ def test_each_item_goes_where_the_sum_of_squares_is_least(sizes):
         gaps[number] -= size
 
 
+def bins_in_one_pass(sizes: list[int], capacity: int) -> int:
+    packer = SumOfSquaresPacker(capacity)
+    return len({packer.place(size)[0] for size in sizes})
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 30), max_size=300))
+def test_placing_loose_items_again_keeps_bins_gapless_and_never_adds_one(sizes):
+    filled = defaultdict(int)
+    for number, offset, size in sorted(zip(*plan_bins(np.array(sizes, np.int64), 30), sizes)):
+        assert offset == filled[number] <= 30 - size
+        filled[number] += size
+    assert sorted(filled) == list(range(len(filled)))
+    assert len(filled) <= bins_in_one_pass(sizes, 30)
+
+
+def test_placing_loose_items_again_wins_back_most_of_the_unused_gaps():
+    drawn = np.random.default_rng(0).lognormal(6.5, 1, 3000).astype(np.int64) % 2048 + 1
+    sizes = np.sort(drawn)[::-1]
+    fewest = sizes.sum() / 2048
+    spare_bins = plan_bins(sizes, 2048)[0].max() + 1 - fewest
+    assert spare_bins < (bins_in_one_pass(sizes.tolist(), 2048) - fewest) / 2
+
+
+def test_a_packer_plans_across_many_batches_of_rows(spark):
+    pieces = spark.range(25_000).withColumn("length", F.col("id") % 63 + 1)
+    packed = pack_pieces(pieces, packers=1, capacity=64)
+    filled, seen = defaultdict(int), set()
+    for sequence_id, offset, row_id in rows_of(packed, "sequence_id", "offset", "id"):
+        assert offset == filled[sequence_id]
+        filled[sequence_id] += row_id % 63 + 1
+        seen.add(row_id)
+    assert max(filled.values()) == 64 and len(seen) == 25_000
+
+
 def test_awkward_documents_come_back_whole_from_their_sequences(frame):
     rows = [*awkward_documents(), *((n, "a" + " a" * n, "edge") for n in (125, 126, 127, 254, 255))]
     rows += [(1000 + n, prose(n, n % 70), "plain") for n in range(300)]

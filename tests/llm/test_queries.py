@@ -72,7 +72,7 @@ def test_the_mixture_comes_near_every_target(spark, folder):
 def test_packing_comes_near_the_fewest_sequences_possible(spark, folder):
     packed = queries.packed_pieces(spark, folder)
     sequences, tokens = packed.agg(F.count_distinct("sequence_id"), F.sum("length")).first()
-    assert tokens / 2048 <= sequences < 1.02 * tokens / 2048
+    assert tokens / 2048 <= sequences < 1.005 * tokens / 2048
 
 
 def test_main_texts_are_the_articles(spark, folder):
