@@ -39,6 +39,8 @@ from loadbay.llm.shingles import (
 )
 from loadbay.operators.skew import row_hash, salted_join
 
+_RAY_GROWTH = 16
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -126,19 +128,33 @@ def _find_roots(
     links = _confirmed(stored(edges, "star_edges"), candidates, likeness)
     links = links.union(copies.select("centre", "doc_id"))
     roots = connected_components(links).toDF("doc_id", "root")
-    rays, needs_more = likeness.first_rays, True
-    while needs_more:
-        members = _in_open_buckets(members, roots, likeness.tile_members)
-        if rays == likeness.first_rays and members.where(_is_crowded()).count():
-            hopeful = _without_hopeless(members, candidates, likeness)
-            members = _in_open_buckets(hopeful, roots, likeness.tile_members)
-        tiles = _tiled(members, candidates)
-        edges = stored(_further_stars(tiles, likeness, rays), "further_edges")
-        found, needs_more = edges.agg(F.count("*"), F.max("has_more")).first()
-        if found and not (links := _confirmed(edges, candidates, likeness)).isEmpty():
+    return sketches, _with_further_links(roots, members, candidates, likeness)
+
+
+def _with_further_links(
+    roots: DataFrame, members: DataFrame, candidates: DataFrame, likeness: Likeness
+) -> DataFrame:
+    """Merge the components that the first stars left apart although a bucket holds a link of them.
+
+    A bucket is searched again, with more rays, only if one of its centres had more to give.
+    """
+    members = _in_open_buckets(members, roots, likeness.tile_members)
+    if members.where(_is_crowded()).count():
+        hopeful = _without_hopeless(members, candidates, likeness)
+        members = _in_open_buckets(hopeful, roots, likeness.tile_members)
+    rays = likeness.first_rays
+    while True:
+        found = stored(_further_stars(_tiled(members, candidates), likeness, rays), "further_edges")
+        n_edges, n_unfinished = found.agg(F.count("*"), F.count("unfinished")).first()
+        edges = found.select("centre", "doc_id").distinct()
+        if n_edges and not (links := _confirmed(edges, candidates, likeness)).isEmpty():
             roots = connected_components(links.union(roots)).toDF("doc_id", "root")
-        rays *= 16
-    return sketches, roots
+        if not n_unfinished:
+            return roots
+        unfinished = found.select(F.col("unfinished").alias("bucket")).dropna().distinct()
+        members = members.join(stored(unfinished, "unfinished_buckets"), "bucket", "left_semi")
+        members = _in_open_buckets(members, roots, likeness.tile_members)
+        rays *= _RAY_GROWTH
 
 
 def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -288,6 +304,7 @@ def _tiled(members: DataFrame, candidates: DataFrame) -> DataFrame:
         .withColumn("partner", F.explode(partners))
         .select(
             F.xxhash64("bucket", first, second).alias("tile"),
+            "bucket",
             (F.col("chunk") == first).alias("is_centre"),
             (F.col("chunk") == second).alias("is_ray"),
             "doc_id",
@@ -299,7 +316,10 @@ def _tiled(members: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _further_stars(tiles: DataFrame, likeness: Likeness, rays: int) -> DataFrame:
-    """Give each centre its ``rays`` likeliest edges in a tile, and say if it ``has_more``."""
+    """Give each centre its ``rays`` likeliest edges in a tile.
+
+    If the centre has more, its edges name their bucket as ``unfinished``.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (block.to_pydict().values() for block in blocks(batches, "bitmap"))
@@ -307,14 +327,15 @@ def _further_stars(tiles: DataFrame, likeness: Likeness, rays: int) -> DataFrame
         tiled = groupby(rows, itemgetter(0))
         edges = (edge for _, tile in tiled for edge in _tile_edges(list(tile), likeness, rays))
         for some in batched(edges, 10_000):
-            yield pa.record_batch(list(map(list, zip(*some))), ["centre", "doc_id", "has_more"])
+            columns = [pa.array(values, pa.int64()) for values in zip(*some)]
+            yield pa.record_batch(columns, ["centre", "doc_id", "unfinished"])
 
     return (
         tiles.repartition("tile")
         .sortWithinPartitions("tile", "doc_id")
-        .mapInArrow(search, "centre long, doc_id long, has_more boolean")
-        .groupBy(*_in_order("centre", "doc_id"))
-        .agg(F.max("has_more").alias("has_more"))
+        .mapInArrow(search, "centre long, doc_id long, unfinished long")
+        .select(*_in_order("centre", "doc_id"), "unfinished")
+        .distinct()
     )
 
 
@@ -324,11 +345,11 @@ def _in_order(one: str, other: str) -> list[Column]:
 
 def _tile_edges(
     tile: list[tuple], likeness: Likeness, rays: int
-) -> Iterator[tuple[int, int, bool]]:
+) -> Iterator[tuple[int, int, int | None]]:
     """Find the edges between components that neither the sizes nor the bitmaps rule out."""
     if len(tile) < 2:
         return
-    _, *described, bitmaps = zip(*tile)
+    _, buckets, *described, bitmaps = zip(*tile)
     is_centre, is_ray, ids, components, sizes = map(np.array, described)
     widths, percent = np.array([len(bitmap) for bitmap in bitmaps]), likeness.percent
     by_width: dict[int, np.ndarray] = {}
@@ -346,5 +367,6 @@ def _tile_edges(
         unshared = np.bitwise_count(bits[others] ^ bits[centre]).sum(axis=1, dtype=np.int64)
         margin = (100 - percent) * (sizes[others] + sizes[centre]) - (100 + percent) * unshared
         plausible = others[margin >= 0][np.argsort(-margin[margin >= 0], kind="stable")]
+        unfinished = buckets[centre] if len(plausible) > rays else None
         for other in plausible[:rays]:
-            yield int(ids[centre]), int(ids[other]), len(plausible) > rays
+            yield int(ids[centre]), int(ids[other]), unfinished

@@ -56,21 +56,39 @@ def test_no_link_is_lost_in_crowded_buckets(frame, likeness):
     ]
 
 
-def test_a_crowd_around_a_passage_is_not_compared_pair_by_pair(frame, monkeypatch):
-    texts = [(n, f"{prose(0, 100)} {prose(n, 20)}") for n in range(1, 1500)]
-    texts.append((1500, f"{texts[700][1]} more"))
-    compared, further_stars = [], near_duplicates._further_stars
+@pytest.fixture
+def compared(monkeypatch) -> list[list[int]]:
+    """Record, for each pass of further stars, the ids that it deals to tiles."""
+    passes, further_stars = [], near_duplicates._further_stars
 
-    def counting(tiles, *settings):
-        compared.append(tiles.count())
+    def recording(tiles, *settings):
+        passes.append([row.doc_id for row in tiles.select("doc_id").collect()])
         return further_stars(tiles, *settings)
 
-    monkeypatch.setattr(near_duplicates, "_further_stars", counting)
+    monkeypatch.setattr(near_duplicates, "_further_stars", recording)
+    return passes
+
+
+def test_only_unfinished_buckets_are_searched_again(frame, compared):
+    spokes = [(n, f"{prose(0, 100)} {prose(n, 15)}") for n in range(1, 40)]
+    hub = (99, prose(0, 100))
+    near_misses = [(n, f"{prose(100, 100)} {prose(n, 20)}") for n in (101, 102)]
+    texts = [*spokes, hub, *near_misses]
+    groups = near_duplicate_groups(frame("doc_id long, text string", texts), Likeness(first_rays=1))
+    expected = duplicate_components(texts, 5)
+    assert rows_of(groups, "doc_id", "component_id") == sorted(expected.items())
+    first, *later = compared
+    assert 101 in first and later and not any(101 in ids for ids in later)
+
+
+def test_a_crowd_around_a_passage_is_not_compared_pair_by_pair(frame, compared):
+    texts = [(n, f"{prose(0, 100)} {prose(n, 20)}") for n in range(1, 1500)]
+    texts.append((1500, f"{texts[700][1]} more"))
     groups = near_duplicate_groups(
         frame("doc_id long, text string", texts), Likeness(tile_members=16)
     )
     assert rows_of(groups.where("NOT kept"), "doc_id", "component_id") == [(1500, 701)]
-    assert sum(compared) < 200
+    assert sum(map(len, compared)) < 200
 
 
 def test_the_threshold_is_exact(frame):
