@@ -3,10 +3,14 @@
 See Ron, Singer and Tishby, "The Power of Amnesia" (1996). Tokens are the words between white space,
 with A to Z in lower case, and then one end token. Words are compared by 64-bit hashes.
 
-A *state* is a context: the last few tokens before a place, or fewer at the start of a text. As in
-the paper, a context is a candidate if it precedes a given share of all tokens, which bounds the
-number of states, so every task holds the tree's shape. What follows each state is not bounded.
-Those counts are a stored table with a row per word, and rare tokens are sent there to be scored.
+A *state* is a context: the last few tokens before a place, or fewer at the start of a text. States
+that precede a given share of all tokens are *hot*. They are few, so every task holds their shape.
+What follows them is a stored table with a row per word, where rare tokens are sent to be scored.
+
+All other states are *cold*. They are a stored table of any size, keyed by the context's hash. A
+*branch* is a cold state with a hot parent, and all states below it. It has less than the hot share
+of the tokens, and is fitted in one task. A token's chance is that in its longest hot state, times a
+*lift* for each retained cold state before it: the ratio of that state's chance to its parent's.
 """
 
 from __future__ import annotations
@@ -15,10 +19,11 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,16 +36,12 @@ from loadbay.llm.batches import (
     hashed_words,
     lists,
     offsets_of,
+    owners_of,
     scramble,
     starts_run,
 )
-from loadbay.llm.frames import (
-    parts_for,
-    shuffle_partitions,
-    stored,
-    stored_with_row_numbers,
-    text_of,
-)
+from loadbay.llm.frames import parts_for, shuffle_partitions, stored, text_of
+from loadbay.llm.parcels import PARCEL, looked_up, opened, parcels
 
 # The shares tried for a state's own counts when they are mixed with its parent's distribution.
 OWN_SHARES = np.array([0.01, 0.03, 0.06, 0.12, 0.2, 0.3, 0.45, 0.6, 0.75, 0.88, 0.95, 0.99])
@@ -48,16 +49,28 @@ OWN_SHARES = np.array([0.01, 0.03, 0.06, 0.12, 0.2, 0.3, 0.45, 0.6, 0.75, 0.88,
 _ROOT = 0
 # The token that ends a text. As a context it stands for the start of one.
 _BOUNDARY = np.uint64(1)
+# A word that occurs in no text.
+_NO_WORD = np.uint64(0)
 _COUNTING_BLOCK_BYTES = 4 << 20
-_PARCEL_BLOCK_BYTES = 16 << 20
+_TEXT_BYTES_PER_SENT_TOKEN = 8
 _TOKENS_PER_SHARD = 4_000_000
+_TOKENS_PER_BRANCH_SHARD = 1_500_000
 _MIN_CONTEXT_COUNT = 8
-_PARCEL = "shard long, is_query boolean, words array<long>, states array<int>, values array<long>"
+# Unless told otherwise, a state must gain what it takes to name one of so many on each level.
+_NAMES_PER_LEVEL = 20_000
+# Words with this share of the tokens travel as their rank, and all others as their hash.
+_RANKED_SHARE = 5e-7
+# A key's bits from this one up choose its cell among the marks.
+_MARK_SHIFT = 45
+_COLD_STATE = """
+    key long, branch long, own_share double,
+    words array<long>, counts array<long>, inherited array<double>
+"""
 
 
 @dataclass(frozen=True)
 class States:
-    """The tree's shape, with an entry per state in each array. State 0 is the empty context.
+    """The hot states, with an entry for each in every array. State 0 is the empty context.
 
     ``suffixes[n]`` gives a state's suffix of ``n + 1`` tokens, or 0 if it is shorter. ``totals``
     counts the tokens after each state. ``own_shares`` weighs its own counts against its parent's
@@ -82,8 +95,12 @@ class States:
     def _numbers(self) -> HashTable:
         return HashTable(self.keys, np.arange(1, len(self.totals), dtype=np.int32))
 
+    @cached_property
+    def lengths(self) -> np.ndarray:
+        return np.count_nonzero(self.suffixes, axis=0).astype(np.int32)
+
     def before(self, tokens: np.ndarray) -> np.ndarray:
-        """Return for each token the longest candidate context that precedes it."""
+        """Return for each token the longest hot state that precedes it."""
         states, places = np.zeros(len(tokens), np.int32), np.arange(len(tokens))
         for keys, exists in _contexts(tokens, len(self.suffixes)):
             places = places[exists[places]]
@@ -97,12 +114,59 @@ class States:
         return (counts + 1 - left_out) / (self.totals[_ROOT] + self.vocabulary_size + 1 - left_out)
 
 
+@dataclass(frozen=True)
+class WordCodes:
+    """Shortens the hashes in ``ranked`` to their places there. Any other hash is its own code."""
+
+    ranked: np.ndarray
+    counts: np.ndarray
+
+    @cached_property
+    def _ranks(self) -> HashTable:
+        return HashTable(self.ranked, np.arange(len(self.ranked), dtype=np.uint64))
+
+    def encode(self, words: np.ndarray) -> np.ndarray:
+        words = words.view(np.uint64)
+        ranks = self._ranks[words]
+        return np.where(ranks > 0, ranks, words)
+
+    def count(self, codes: np.ndarray) -> np.ndarray:
+        """Return the training count of ranked words, and 0 for reserved and unranked ones."""
+        return self.counts[np.where(codes < len(self.counts), codes, _NO_WORD).view(np.int64)]
+
+
+class _Marks:
+    """One of 2 ** 25 bits for each hash in a column, which spares needless tokens a shuffle.
+
+    No hash is missed. A token whose bit was set by another travels in vain, and changes no result.
+    """
+
+    def __init__(self, rows: DataFrame, name: str) -> None:
+        cells = (
+            rows.groupBy(F.shiftrightunsigned(name, _MARK_SHIFT).alias("cell"))
+            .agg(F.expr(f"bit_or(shiftleft(1L, int({name} & 63)))").alias("bits"))
+            .toArrow()
+        )
+        self._bits = np.zeros(1 << (64 - _MARK_SHIFT), np.uint64)
+        self._bits[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        return (self._bits[(hashes >> _MARK_SHIFT).view(np.int64)] >> (hashes & 63)) & 1 > 0
+
+
 @dataclass(frozen=True)
 class SuffixTree:
-    """A trained model: its states, and a table of each ``word``'s ``counts`` after ``states``."""
+    """A trained model.
+
+    ``followers`` has each ``word``'s ``counts`` after the hot ``states``. ``cold_states`` has a row
+    for each retained cold state, with the codes of the ``words`` after it, their ``counts`` and the
+    chances ``inherited`` from its parent. A chance of 0 stands for the root's by ``codes.count``.
+    """
 
     states: States
     followers: DataFrame
+    cold_states: DataFrame
+    codes: WordCodes
 
     @property
     def train_tokens(self) -> int:
@@ -131,41 +195,58 @@ class _Followers:
         return chances
 
 
+@dataclass(frozen=True)
+class _DivergenceTest:
+    """Decides for hot and cold states alike which are retained."""
+
+    min_divergence: float
+    state_cost: float
+
+    def own_shares(self, gains: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """Return the own share that gains most for each state, or 0 if it gains too little."""
+        needed = np.maximum(self.min_divergence * totals, self.state_cost)
+        return np.where(gains.max(axis=1) >= needed, OWN_SHARES[gains.argmax(axis=1)], 0)
+
+
 def train_suffix_tree(
     docs: DataFrame,
     max_depth: int = 3,
-    min_context_share: float = 5e-5,
+    hot_share: float = 5e-5,
     min_divergence: float = 0.01,
     text: str = "text",
+    state_cost: float | None = None,
 ) -> SuffixTree:
     """Learn a tree from every token of every text.
 
-    Contexts of up to ``max_depth`` tokens are candidates if they precede at least eight tokens and
-    ``min_context_share`` of all. Level by level, a candidate's counts are smoothed towards its
-    parent's distribution, by the weight that best predicts each occurrence from the others. It is
-    retained if the divergence from its parent, measured in that same leave-one-out way, is at least
-    ``min_divergence`` nats a token and in sum pays for the state. A rejected state passes its
+    Every context of up to ``max_depth`` tokens that precedes at least eight tokens is tested. Level
+    by level, its counts are smoothed towards its parent's distribution, by the weight that best
+    predicts each occurrence from the others. It is retained if the divergence from its parent,
+    measured in that same leave-one-out way, is at least ``min_divergence`` nats a token and
+    ``state_cost`` in sum, by default ``log(20,000 * max_depth)``. A rejected state passes its
     parent's distribution on, and longer contexts below it are still tested.
 
+    ``hot_share`` chooses the states that every task holds. Scores don't depend on it.
+
     Repeated rows count as often as they occur, and a null or blank text is one end token. A tree
     learned from no rows finds every word unseen, which is then certain.
     """
-    if max_depth < 1 or not 0 < min_context_share <= 1:
-        raise ValueError("max_depth must be positive and min_context_share in (0, 1]")
+    if max_depth < 1 or not 0 < hot_share <= 1:
+        raise ValueError("max_depth must be positive and hot_share in (0, 1]")
+    if state_cost is None:
+        state_cost = math.log(_NAMES_PER_LEVEL * max_depth)
+    test = _DivergenceTest(min_divergence, state_cost)
     texts = docs.select(text_of(text).alias("text"))
-    states, tokens = _candidate_states(texts, max_depth, min_context_share)
+    states, tokens = _hot_states(texts, max_depth, hot_share)
     followers = stored(_count_followers(texts, states, _shards(docs, tokens)), "followers")
     totals = _sum_per_state(followers, states, 1, lambda part: (part.states, [part.counts]))[:, 0]
     states = replace(states, totals=totals, vocabulary_size=followers.count())
-    is_frequent = totals >= max(_MIN_CONTEXT_COUNT, min_context_share * tokens)
-    for level in range(max_depth):
-        is_tested = is_frequent & (np.count_nonzero(states.suffixes, axis=0) == level + 1)
-        gains = _held_out_gains(followers, states, is_tested)
-        needed = np.maximum(min_divergence * totals, math.log(max_depth / min_context_share))
-        is_retained = is_tested & (gains.max(axis=1) >= needed)
-        shares = np.where(is_retained, OWN_SHARES[gains.argmax(axis=1)], states.own_shares)
-        states = replace(states, own_shares=shares)
-    return SuffixTree(states, followers)
+    for length in range(1, max_depth + 1):
+        is_tested = (totals >= _MIN_CONTEXT_COUNT) & (states.lengths == length)
+        shares = test.own_shares(_held_out_gains(followers, states, is_tested), totals)
+        states = replace(states, own_shares=np.where(is_tested, shares, states.own_shares))
+    codes = _word_codes(followers, tokens)
+    cold_states = stored(_fit_cold_states(texts, states, followers, codes, test), "cold_states")
+    return SuffixTree(states, followers, cold_states, codes)
 
 
 def score_texts(
@@ -181,21 +262,23 @@ def score_texts(
     it. ``base_score`` is the same with the root alone, and ``n_known`` counts tokens seen in
     training.
 
-    Pairs of state and word with ``common_share`` of the training tokens, of which each level has at
-    most ``1 / common_share``, are scored where the text is read. That takes care of all hot keys.
-    The other tokens are shuffled to their word's counts. The result doesn't depend on that share.
+    Pairs of hot state and word with ``common_share`` of the training tokens, of which each level
+    has at most ``1 / common_share``, are scored where the text is read. That takes care of all hot
+    keys. The other tokens are shuffled to their word's counts. The result doesn't depend on that
+    share. Tokens after a retained cold state are also shuffled to its branch, for their lifts.
 
     A null or blank text is one end token. Every row is scored by itself, even with a null or
     repeated id. Other columns are left out, and an empty table stays empty.
     """
     texts = docs.select(column(doc_id).alias("doc_id"), text_of(text).alias("text"))
-    begun = stored_with_row_numbers(_score_common_tokens(texts, tree, common_share), "part_scores")
-    rare_tokens = begun.agg(F.sum("n_rare")).first()[0] or 0
-    shards = _shards(docs, max(tree.train_tokens, rare_tokens))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = _shards(docs, max(tree.train_tokens, size // _TEXT_BYTES_PER_SENT_TOKEN))
+    begun = stored(_score_common_tokens(texts, tree, common_share, shards), "part_scores")
     sums = ("n_tokens", "n_known", "base_score", "score")
     return (
         begun.select("row_no", *sums)
         .unionByName(_score_rare_tokens(begun, tree, shards), allowMissingColumns=True)
+        .unionByName(_score_cold_tokens(begun, tree, shards), allowMissingColumns=True)
         .groupBy("row_no")
         .agg(*(F.sum(name).alias(name) for name in sums))
         .join(begun.select("row_no", "doc_id"), "row_no")
@@ -226,7 +309,7 @@ def _pair_keys(words: np.ndarray, states: np.ndarray) -> np.ndarray:
     return words.view(np.uint64) + scramble(states.astype(np.uint64))
 
 
-def _candidate_states(texts: DataFrame, depth: int, share: float) -> tuple[States, int]:
+def _hot_states(texts: DataFrame, depth: int, share: float) -> tuple[States, int]:
     """Find every context with ``share`` of the tokens, among at most ``2 / share`` on each level.
 
     Each block reports only what exceeds half that share of its own tokens, so no total is short by
@@ -276,7 +359,7 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_followers(texts: DataFrame, tree: States, shards: int) -> DataFrame:
-    """Count each word after its longest candidate context, then add that to the shorter ones.
+    """Count each word after its longest hot state, then add that to the shorter ones.
 
     Counts are summed by word and state before a word's states meet, so the commonest word brings no
     more rows to its shard than there are states.
@@ -356,9 +439,213 @@ def _held_out_gains(followers: DataFrame, tree: States, is_tested: np.ndarray) -
     return _sum_per_state(followers, tree, len(OWN_SHARES), terms)
 
 
-def _score_common_tokens(texts: DataFrame, model: SuffixTree, share: float) -> DataFrame:
-    """Sum each text's scores over its common tokens, and list the others with their states."""
-    tree = model.states
+def _word_counts(followers: DataFrame) -> DataFrame:
+    return followers.select("word", F.col("counts")[_ROOT].alias("count"))
+
+
+def _word_codes(followers: DataFrame, tokens: int) -> WordCodes:
+    """Rank the common words. The two reserved ones come first, and so are their own codes."""
+    is_ranked = (F.col("count") >= _RANKED_SHARE * tokens) & (F.col("word") != int(_BOUNDARY))
+    common = _word_counts(followers).where(is_ranked).toArrow()
+    common = common.sort_by([("count", "descending"), ("word", "ascending")])
+    words, counts = common["word"].to_numpy().view(np.uint64), common["count"].to_numpy()
+    return WordCodes(np.append([_NO_WORD, _BOUNDARY], words), np.append([0, 0], counts))
+
+
+def _ask_followers(
+    queries: DataFrame,
+    tree: States,
+    followers: DataFrame,
+    codes: WordCodes,
+    shards: int,
+    answer: Callable[[_Followers, dict], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Answer parcels that were dealt by word code from those words' counts after hot states."""
+
+    def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "counts"):
+            words, states, counts = _entries(block)
+            is_used = tree.longest_retained[states] == states
+            words = codes.encode(words[is_used])
+            yield parcels(words, shards, words, states[is_used], counts[is_used])
+
+    def index(held: list[dict]) -> _Followers:
+        return _Followers(tree, *opened(held, 3).view(np.int64))
+
+    entries = followers.mapInArrow(send_counts, PARCEL)
+    return looked_up(entries, queries, shards, index, answer, schema)
+
+
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct keys; return one place of each, and the number at every place."""
+    numbers, distinct = pd.factorize(keys)
+    places = np.empty(len(distinct), np.int64)
+    places[numbers] = np.arange(len(keys))
+    return places, numbers
+
+
+def _is_testable(keys: np.ndarray) -> np.ndarray:
+    """Mark the occurrences of contexts that occur often enough to be tested."""
+    numbers, _ = pd.factorize(keys)
+    return (np.bincount(numbers) >= _MIN_CONTEXT_COUNT)[numbers]
+
+
+def _extensions(words: np.ndarray, hot: np.ndarray, tree: States) -> np.ndarray:
+    """Give the words before each token's hot state, a row for each step back.
+
+    They end at the tree's depth, at a text's start or at ``_NO_WORD``, which also fills the rest.
+    """
+    depth, lengths = len(tree.suffixes), tree.lengths[hot]
+    places, extensions = np.arange(len(words)) - lengths, np.zeros((depth, len(words)), np.uint64)
+    exists = (lengths == 0) | (words[places] != _BOUNDARY)
+    for step, row in enumerate(extensions, 1):
+        earlier = words.take(places - step, mode="wrap")
+        exists &= (lengths <= depth - step) & (earlier != _NO_WORD)
+        np.multiply(earlier, exists, out=row)
+        exists &= earlier != _BOUNDARY
+    return extensions
+
+
+def _child_keys(parents: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Key cold states by their earliest word's code, and their parent's key or hot number."""
+    return scramble(_pair_keys(words, parents))
+
+
+def _fit_cold_states(
+    texts: DataFrame, tree: States, followers: DataFrame, codes: WordCodes, test: _DivergenceTest
+) -> DataFrame:
+    """Bring the tokens of each branch together, and give a row for each retained state in it.
+
+    A shard is read twice: to ask for the hot states' counts that its branches inherit, and to fit.
+    """
+    depth, total = len(tree.suffixes), int(tree.totals[_ROOT])
+    word_shards = _shards(texts, total)
+    shards = max(word_shards, parts_for(total, _TOKENS_PER_BRANCH_SHARD))
+    frequent = _Marks(_word_counts(followers).where(F.col("count") >= _MIN_CONTEXT_COUNT), "word")
+
+    def send_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text", block_bytes=_COUNTING_BLOCK_BYTES):
+            tokens, _ = _tokens(block["text"])
+            words, hot = codes.encode(tokens), tree.before(tokens)
+            # No context occurs more often than a word in it.
+            extensions = _extensions(words * frequent.may_hold(tokens), hot, tree)
+            at = np.flatnonzero(extensions[0])
+            branches = _child_keys(hot[at], extensions[0, at])
+            # In this order neighbours have most in common, which compression finds.
+            order = np.argsort(hot[at].astype(np.uint64) << 32 ^ extensions[0, at])
+            at = at[order]
+            yield parcels(branches[order], shards, words[at], hot[at], *extensions.take(at, axis=1))
+
+    def testable(shard: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        columns = opened(shard.to_pylist(), depth + 2)
+        at = np.flatnonzero(_is_testable(_pair_keys(columns[2], columns[1])))
+        return columns[0, at], columns[1, at].view(np.int64), columns[2:].take(at, axis=1)
+
+    def ask(shard: pa.Table) -> pa.Table:
+        words, states, _ = testable(shard)
+        places, _ = _numbered(_pair_keys(words, states))
+        suffixes = np.insert(tree.suffixes[:, states[places]], 0, _ROOT, axis=0)
+        is_used = (tree.own_shares > 0)[suffixes]
+        is_used[0] = True
+        words, states = words[places[np.nonzero(is_used)[1]]], suffixes[is_used]
+        at, _ = _numbered(_pair_keys(words, states))
+        at = at[np.argsort(words[at])]
+        asker = np.full(len(at), shard["shard"][0].as_py())
+        return pa.table(parcels(words[at], word_shards, words[at], states[at], asker))
+
+    def answer(part: _Followers, parcel: dict) -> pa.RecordBatch:
+        words, states, asker = opened([parcel], 3)
+        return parcels(asker, shards, words, states, part.count(words, states))
+
+    def fit(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        part = _Followers(tree, *opened(answers.to_pylist(), 3).view(np.int64))
+        return pa.Table.from_batches(_fit_branches(part, codes, test, *testable(shard)))
+
+    dealt = texts.mapInArrow(send_tokens, PARCEL).repartition(shards, "shard").groupBy("shard")
+    asked = dealt.applyInArrow(ask, PARCEL)
+    inherited = _ask_followers(asked, tree, followers, codes, word_shards, answer, PARCEL)
+    return dealt.cogroup(inherited.groupBy("shard")).applyInArrow(fit, _COLD_STATE)
+
+
+def _fit_branches(
+    part: _Followers,
+    codes: WordCodes,
+    test: _DivergenceTest,
+    words: np.ndarray,
+    hot: np.ndarray,
+    extensions: np.ndarray,
+) -> Iterator[pa.RecordBatch]:
+    """Test whole branches level by level, given each of their tokens and what precedes it."""
+    places, pairs = _numbered(_pair_keys(words, hot))
+    chances = part.chance(words[places], hot[places])
+    held_out = part.chance(words[places], hot[places], left_out=1)
+    at, keys = np.arange(len(words)), hot
+    for earliest in extensions:
+        kept = np.flatnonzero(earliest[at])
+        keys = _child_keys(keys[kept], earliest[at[kept]])
+        is_testable = _is_testable(keys)
+        keys, kept = keys[is_testable], kept[is_testable]
+        at, parent_pairs = at[kept], pairs[kept]
+        state_places, states = _numbered(keys)
+        places, pairs = _numbered(_pair_keys(words[at], keys))
+        totals, counts, owners = np.bincount(states), np.bincount(pairs), states[places]
+        inherited, held_out = chances[parent_pairs[places]], held_out[parent_pairs[places]]
+
+        ratio = (counts - 1) / (totals[owners] - 1) / held_out
+        shares = test.own_shares(_gains(owners, counts, ratio, len(totals)), totals)
+        chances = inherited + shares[owners] * (counts / totals[owners] - inherited)
+        held_out *= 1 + shares[owners] * (ratio - 1)
+
+        retained, entries = np.flatnonzero(shares), np.flatnonzero(shares[owners])
+        entries = entries[np.argsort(owners[entries])]
+        offsets, firsts = offsets_of(np.bincount(owners)[retained]), state_places[retained]
+        seen, inherited = words[at[places[entries]]], inherited[entries]
+        inherited[inherited == part.tree.root_chance(codes.count(seen))] = 0
+        yield pa.record_batch(
+            {
+                "key": keys[firsts].view(np.int64),
+                "branch": _child_keys(hot[at[firsts]], extensions[0, at[firsts]]).view(np.int64),
+                "own_share": shares[retained],
+                "words": lists(seen.view(np.int64), offsets),
+                "counts": lists(counts[entries], offsets),
+                "inherited": lists(inherited, offsets),
+            }
+        )
+
+
+def _gains(states: np.ndarray, counts: np.ndarray, ratio: np.ndarray, size: int) -> np.ndarray:
+    """Sum each state's log ratios for each own share. Words seen once all have the ratio 0."""
+    once = np.outer(np.bincount(states[counts == 1], minlength=size), np.log1p(-OWN_SHARES))
+    at = np.flatnonzero(counts > 1)
+    states, counts, excess = states[at], counts[at], ratio[at] - 1
+    more = [np.bincount(states, counts * np.log1p(share * excess), size) for share in OWN_SHARES]
+    return once + np.column_stack(more)
+
+
+def _cold_tokens(
+    hot: np.ndarray, extensions: np.ndarray, retained: _Marks
+) -> tuple[np.ndarray, np.ndarray]:
+    """Find the tokens after a marked cold state, and cut their extensions to the longest one."""
+    steps, at, keys = np.zeros(len(hot), np.int32), np.arange(len(hot)), hot
+    for step, earliest in enumerate(extensions, 1):
+        kept = np.flatnonzero(earliest[at])
+        at = at[kept]
+        keys = _child_keys(keys[kept], earliest[at])
+        steps[at[retained.may_hold(keys)]] = step
+    at = np.flatnonzero(steps)
+    return at, extensions.take(at, axis=1) * (np.arange(len(extensions))[:, None] < steps[at])
+
+
+def _score_common_tokens(
+    texts: DataFrame, model: SuffixTree, share: float, shards: int
+) -> DataFrame:
+    """Number the texts and sum each one's scores over its common tokens.
+
+    A block's first row also has the parcels of its ``rare`` and its ``cold`` tokens. Those refer to
+    ``row_no``, which no retry can change once both are stored.
+    """
+    tree, codes, retained = model.states, model.codes, _Marks(model.cold_states, "key")
 
     def common_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "counts"):
@@ -374,32 +661,44 @@ def _score_common_tokens(texts: DataFrame, model: SuffixTree, share: float) -> D
     keys = common["key"].to_numpy().view(np.uint64)
     scores = {name: np.append(0.0, common[name].to_numpy()) for name in ("base_score", "score")}
 
+    def on_first_row(rows: int, keys: np.ndarray, *columns: np.ndarray) -> pa.Array:
+        dealt = parcels(keys, shards, *columns).to_struct_array()
+        return lists(dealt, np.append(0, np.full(rows, len(dealt))))
+
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = HashTable(keys, np.arange(1, len(keys) + 1))
-        for block in blocks(batches, "text"):
+        next_row = TaskContext.get().partitionId() << 33
+        for block in blocks(batches, "text", block_bytes=_COUNTING_BLOCK_BYTES):
             tokens, offsets = _tokens(block["text"])
-            states = tree.longest_retained[tree.before(tokens)]
+            row_numbers, rows = next_row + np.arange(len(block)), next_row + owners_of(offsets)
+            next_row += len(block)
+            words, hot = codes.encode(tokens), tree.before(tokens)
+            states = tree.longest_retained[hot]
             found = numbers[_pair_keys(tokens, states)]
             rare = np.flatnonzero(found == 0)
-            rare_offsets = np.searchsorted(rare, offsets)
+            cold, extensions = _cold_tokens(hot, _extensions(words, hot, tree), retained)
+            branches = _child_keys(hot[cold], extensions[0])
+            rare_columns = words[rare], states[rare], rows[rare]
+            cold_columns = words[cold], hot[cold], rows[cold], *extensions
             yield pa.record_batch(
                 {
                     "doc_id": block["doc_id"],
+                    "row_no": row_numbers,
                     "n_tokens": np.diff(offsets),
-                    "n_known": np.diff(offsets - rare_offsets),
+                    "n_known": np.diff(offsets - np.searchsorted(rare, offsets)),
                     **{
                         name: np.add.reduceat(of[found], offsets[:-1])
                         for name, of in scores.items()
                     },
-                    "n_rare": np.diff(rare_offsets),
-                    "words": lists(tokens[rare].view(np.int64), rare_offsets),
-                    "states": lists(states[rare], rare_offsets),
+                    "rare": on_first_row(len(block), words[rare], *rare_columns),
+                    "cold": on_first_row(len(block), branches, *cold_columns),
                 }
             )
 
-    added = """
-        n_tokens long, n_known long, base_score double, score double, n_rare long,
-        words array<long>, states array<int>
+    listed = f"array<{StructType.fromDDL(PARCEL).simpleString()}>"
+    added = f"""
+        row_no long, n_tokens long, n_known long, base_score double, score double,
+        rare {listed}, cold {listed}
     """
     return texts.mapInArrow(begin, StructType([texts.schema["doc_id"], *StructType.fromDDL(added)]))
 
@@ -413,51 +712,60 @@ def _token_scores(part: _Followers, words: np.ndarray, states: np.ndarray) -> di
     }
 
 
+def _sum_per_row(rows: np.ndarray, values: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """Sum values over each run of tokens from the same row."""
+    firsts = np.flatnonzero(starts_run(rows))
+    sums = {name: np.add.reduceat(of, firsts) for name, of in values.items()}
+    return pa.record_batch({"row_no": rows[firsts].view(np.int64), **sums})
+
+
 def _score_rare_tokens(begun: DataFrame, model: SuffixTree, shards: int) -> DataFrame:
-    """Bring counts and rare tokens together by word, and give a row of scores for each token.
+    """Bring counts and rare tokens together by word, and score the tokens in their hot states."""
 
-    Both travel in parcels, a row of arrays per block and shard. A task reads a shard's counts first
-    and then streams its tokens past them.
-    """
-    tree, shard_type = model.states, np.min_scalar_type(shards)
+    def answer(part: _Followers, parcel: dict) -> pa.RecordBatch:
+        words, states, rows = opened([parcel], 3).view(np.int64)
+        return _sum_per_row(rows, _token_scores(part, words, states))
 
-    def parcels(is_query: bool, words: np.ndarray, *others: np.ndarray) -> pa.RecordBatch:
-        # Equal words lie together, where the shuffle's compression finds them.
-        order = np.argsort(words)
-        order = order[np.argsort((words[order] % shards).astype(shard_type), kind="stable")]
-        numbers, sizes = np.unique(words[order] % shards, return_counts=True)
-        arrays = [lists(values[order], offsets_of(sizes)) for values in (words, *others)]
-        names = ["shard", "is_query", "words", "states", "values"]
-        return pa.record_batch([numbers, np.full(len(numbers), is_query), *arrays], names)
+    asked = begun.select(F.inline("rare"))
+    schema = "row_no long, n_known long, base_score double, score double"
+    return _ask_followers(asked, model.states, model.followers, model.codes, shards, answer, schema)
 
-    def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "counts"):
-            words, states, counts = _entries(block)
-            is_used = tree.longest_retained[states] == states
-            yield parcels(False, words[is_used], states[is_used], counts[is_used])
 
-    def send_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "words", block_bytes=_PARCEL_BLOCK_BYTES):
-            words, offsets = flat(block["words"])
-            rows = np.repeat(block["row_no"].to_numpy(), np.diff(offsets))
-            yield parcels(True, words, flat(block["states"])[0], rows)
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (parcel for batch in batches for parcel in zip(*batch.columns))
-        for _, own in groupby(rows, lambda parcel: parcel[0]):
-            held, part = [[np.zeros(0, np.int64)] * 3], None
-            for _, is_query, *arrays in own:
-                words, states, values = (array.values.to_numpy() for array in arrays)
-                if not is_query.as_py():
-                    held.append([words, states, values])
-                    continue
-                part = part or _Followers(tree, *map(np.concatenate, zip(*held)))
-                yield pa.record_batch({"row_no": values, **_token_scores(part, words, states)})
+def _score_cold_tokens(begun: DataFrame, model: SuffixTree, shards: int) -> DataFrame:
+    """Bring cold states and the tokens after them together by branch, and sum the log lifts."""
+    tree, codes = model.states, model.codes
 
-    return (
-        model.followers.mapInArrow(send_counts, _PARCEL)
-        .union(begun.select("row_no", "words", "states").mapInArrow(send_tokens, _PARCEL))
-        .repartitionById(shards, F.col("shard").cast("int"))
-        .sortWithinPartitions("shard", "is_query")
-        .mapInArrow(answer, "row_no long, n_known long, base_score double, score double")
-    )
+    def send_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "words"):
+            words, offsets = flat(block["words"])
+            # A state's words follow an entry without one, which has its key and its own share.
+            starts = offsets[:-1]
+            words = np.insert(words.view(np.uint64), starts, _NO_WORD)
+            counts = np.insert(flat(block["counts"])[0], starts, block["key"].to_numpy())
+            chances = np.insert(flat(block["inherited"])[0], starts, block["own_share"].to_numpy())
+            branches = np.repeat(block["branch"].to_numpy().view(np.uint64), np.diff(offsets) + 1)
+            yield parcels(branches, shards, words, counts, chances.view(np.uint64))
+
+    def index(held: list[dict]) -> tuple[HashTable, HashTable]:
+        words, counts, chances = opened(held, 3)
+        chances, is_state = chances.view(np.float64), words == _NO_WORD
+        keys, shares, at = counts[is_state], chances[is_state], np.flatnonzero(~is_state)
+        owners, words, counts = np.cumsum(is_state)[at] - 1, words[at], counts[at].view(np.int64)
+        inherited = np.where(chances[at] > 0, chances[at], tree.root_chance(codes.count(words)))
+        ratios = counts / np.bincount(owners, counts)[owners] / inherited
+        return HashTable(keys, shares), HashTable(_pair_keys(words, keys[owners]), ratios)
+
+    def answer(tables: tuple[HashTable, HashTable], parcel: dict) -> pa.RecordBatch:
+        shares, ratios = tables
+        words, keys, rows, *extensions = opened([parcel], len(tree.suffixes) + 3)
+        at, scores = np.arange(len(words)), np.zeros(len(words))
+        for earliest in extensions:
+            kept = np.flatnonzero(earliest[at])
+            at = at[kept]
+            keys = _child_keys(keys[kept], earliest[at])
+            scores[at] += np.log10(1 + shares[keys] * (ratios[_pair_keys(words[at], keys)] - 1))
+        return _sum_per_row(rows, {"score": scores})
+
+    entries = model.cold_states.mapInArrow(send_states, PARCEL)
+    asked = begun.select(F.inline("cold"))
+    return looked_up(entries, asked, shards, index, answer, "row_no long, score double")

@@ -14,6 +14,7 @@ from tests.llm.support import DOCS, awkward_documents, words_of
 from tests.support import in_order, rows_of
 
 DEPTH, SHARE = 3, 0.002
+STATE_COST = math.log(DEPTH / SHARE)
 
 
 def patterned(seed: int) -> str:
@@ -31,7 +32,7 @@ def contexts_of(text: str | None):
 
 
 class PlainTree:
-    def __init__(self, texts: list[str | None]) -> None:
+    def __init__(self, texts: list[str | None], state_cost: float = STATE_COST) -> None:
         self.followers, self.shares = defaultdict(Counter), {}
         for text in texts:
             for token, contexts in contexts_of(text):
@@ -39,9 +40,9 @@ class PlainTree:
                     self.followers[context][token] += 1
         self.totals = defaultdict(int, {key: seen.total() for key, seen in self.followers.items()})
         for context in sorted(self.followers, key=len)[1:]:
-            if (total := self.totals[context]) >= max(8, SHARE * self.totals[()]):
+            if (total := self.totals[context]) >= 8:
                 gain, share = max((self.gain(context, share), share) for share in OWN_SHARES)
-                if gain >= max(0.01 * total, math.log(DEPTH / SHARE)):
+                if gain >= max(0.01 * total, state_cost):
                     self.shares[context] = share
 
     def chance(self, token: str | None, context: tuple, left_out: int = 0) -> float:
@@ -74,9 +75,10 @@ class PlainTree:
 TRAINING = [(n, patterned(n % 280), "a") for n in range(300)] + [(300, None, None)]
 
 
-@pytest.fixture(scope="module")
-def tree(frame):
-    return train_suffix_tree(frame(DOCS, TRAINING).repartition(3), DEPTH, SHARE)
+@pytest.fixture(scope="module", params=[SHARE, 0.1, 1])
+def tree(request, frame):
+    docs = frame(DOCS, TRAINING).repartition(3)
+    return train_suffix_tree(docs, DEPTH, request.param, state_cost=STATE_COST)
 
 
 @pytest.fixture(scope="module")
@@ -97,7 +99,19 @@ def test_scores_are_the_same_wherever_tokens_are_looked_up(frame, tree, plain, c
 def test_only_contexts_that_tell_something_are_retained(tree, plain):
     assert {("x",), ("a", "x"), ("q", "x")} <= plain.shares.keys()
     assert ("p", "q", "x") not in plain.shares and ("w1", "a") not in plain.shares
-    assert sorted(filter(None, tree.states.own_shares)) == sorted(plain.shares.values())
+    cold = [share for (share,) in rows_of(tree.cold_states, "own_share")]
+    assert sorted([*filter(None, tree.states.own_shares), *cold]) == sorted(plain.shares.values())
+
+
+def test_a_context_with_eight_uses_is_learned_however_small_its_share(frame):
+    texts = ["a b " * 1000] * 200 + ["seldom met"] * 8 + ["hardly ever"] * 7
+    trained = train_suffix_tree(frame(DOCS, [(n, text, "a") for n, text in enumerate(texts)]))
+    whole = PlainTree(texts, math.log(60_000))
+    assert ("seldom",) in whole.shares and ("hardly",) not in whole.shares
+    probes = ["seldom met", "a seldom b", "seldom unseen", "hardly ever"]
+    scores = score_texts(frame(DOCS, [(n, text, "a") for n, text in enumerate(probes)]), trained)
+    expected = [pytest.approx((n, *whole.scores(text)), rel=1e-9) for n, text in enumerate(probes)]
+    assert rows_of(scores) == expected
 
 
 def test_every_state_holds_a_probability_distribution(plain):
