@@ -13,7 +13,7 @@ from loadbay.llm.frames import text_of
 from loadbay.llm.html_examples import labelled_blocks
 from loadbay.llm.mixing import cycling_weights, mix_sources
 from loadbay.llm.near_duplicates import Likeness, near_duplicate_groups
-from loadbay.llm.packing import pack_pieces, packers_for, token_pieces
+from loadbay.llm.packing import pack_documents
 from loadbay.llm.search import quantized, top_k_search
 from loadbay.llm.sharding import interleave_shards
 from loadbay.llm.suffix_tree import score_texts, train_suffix_tree
@@ -115,9 +115,15 @@ SOURCE_SIZES_SQL = r"""
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens; give each piece's checksum and place."""
-    docs = read(spark, data_dir, "documents")
-    pieces = token_pieces(docs, tokenizer_path()).withColumn("ids_crc32", F.crc32("ids"))
-    return pack_pieces(pieces.drop("ids"), packers_for(docs))
+    return pack_documents(read(spark, data_dir, "documents"), tokenizer_path()).select(
+        "doc_id",
+        "piece",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "sequence_id",
+        "offset",
+    )
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

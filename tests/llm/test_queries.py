@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from loadbay.llm import queries
+from loadbay.llm import packing, queries
 from loadbay.llm.frames import stored
 from loadbay.llm.tables import TABLES, read
 from tests.llm.support import DOCS, awkward_documents, duplicate_components
@@ -75,6 +75,19 @@ def test_packing_comes_near_the_fewest_sequences_possible(spark, folder):
     assert tokens / 2048 <= sequences < 1.005 * tokens / 2048
 
 
+def test_checksums_are_those_of_the_ids_that_were_packed(spark, monkeypatch):
+    pack_pieces = packing.pack_pieces
+
+    def pack_and_replace(pieces, *settings):
+        assert "ids" in pieces.columns
+        # Made-up ids, which the checksums show only if they are taken after packing.
+        return pack_pieces(pieces, *settings).withColumn("ids", F.lit(b"else"))
+
+    monkeypatch.setattr(packing, "pack_pieces", pack_and_replace)
+    packed = queries.packed_pieces(spark, data_folder("sf0.001"))
+    assert set(rows_of(packed, "ids_crc32")) == {(zlib.crc32(b"else"),)}
+
+
 def test_main_texts_are_the_articles(spark, folder):
     expected = []
     for page_id, page in table(folder, "SELECT page_id, html FROM pages ORDER BY 1"):
