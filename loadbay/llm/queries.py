@@ -9,34 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.llm.extraction import extract_main_text, train_block_classifier
-from loadbay.llm.frames import text_of
 from loadbay.llm.html_examples import labelled_blocks
 from loadbay.llm.mixing import cycling_weights, mix_sources
 from loadbay.llm.near_duplicates import Likeness, near_duplicate_groups
 from loadbay.llm.packing import pack_documents
 from loadbay.llm.search import quantized, top_k_search
-from loadbay.llm.sharding import interleave_shards
+from loadbay.llm.sharding import shard_files, text_digests
 from loadbay.llm.suffix_tree import score_texts, train_suffix_tree
 from loadbay.llm.tables import in_fold, read, tokenizer_path
 from loadbay.llm.toxicity import TOXIC_FROM, tag_documents, train_from_documents
+from loadbay.workspace import new_folder
 
 SHARDS = 16
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every document in one of 16 shards of equal row counts and equal source mixtures."""
-    content = text_of("text").cast("binary")
-    digests = read(spark, data_dir, "documents").select(
+    """Write 16 shards of equal row counts and source mixtures; give a digest of each text there."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return shard_files(docs, SHARDS, new_folder(spark, "shards")).select(
         "doc_id",
-        "source",
-        (F.length(content).cast("bigint") + 1).alias("size"),
-        F.crc32(content).alias("text_crc32"),
-    )
-    return interleave_shards(digests, SHARDS).select(
-        "doc_id",
-        "size",
-        "text_crc32",
+        *text_digests("text"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",

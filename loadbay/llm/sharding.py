@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadbay.functions.names import column
-from loadbay.llm.frames import running_totals, unit_hash, unpacked
+from loadbay.llm.frames import broadcast_if_few, running_totals, stored, text_of, unit_hash, unpacked
 from loadbay.operators.skew import row_hash
 
 
 def interleave_shards(
-    docs: DataFrame, shards: int, seed: int = 0, source: str = "source", doc_id: str = "doc_id"
+    docs: DataFrame,
+    shards: int,
+    seed: int = 0,
+    source: str = "source",
+    doc_id: str = "doc_id",
+    address: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``shard`` and ``slot``, a row's gapless place in it, by stratified interleaving.
 
@@ -22,7 +29,8 @@ def interleave_shards(
     every stretch of its slots, therefore matches the corpus's mixture.
 
     Both sorts are spread over all tasks, however large a source is. They carry the input's columns,
-    so pass only those that are needed.
+    so pass only those that are needed. Columns named in ``address`` say where a row came from, and
+    order only rows that are otherwise identical.
 
     Every row is placed once, whatever its text. A null source is a source of its own. Rows with a
     null or repeated id are ordered by their content, and identical rows get neighbouring ranks. An
@@ -30,12 +38,13 @@ def interleave_shards(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
+    content = row_hash(docs.drop(*address))
     shuffled = docs.select(
         F.struct("*").alias("row"),
         column(source).alias("source"),
-        row_hash(docs).alias("content"),
+        F.struct(content, *map(column, address)).alias("content"),
         F.when(column(doc_id).isNotNull(), unit_hash(F.lit(seed), column(doc_id)))
-        .otherwise(unit_hash(F.lit(seed), row_hash(docs)))
+        .otherwise(unit_hash(F.lit(seed), content))
         .alias("draw"),
     )
     ranked = running_totals(shuffled, F.col("source"), "draw", ["content"], F.lit(1))
@@ -65,3 +74,28 @@ def write_shards(sharded: DataFrame, path: str, rows_per_part: int = 100_000) ->
         .write.partitionBy("shard", "part")
         .parquet(path)
     )
+
+
+def text_digests(text: str) -> list[Column]:
+    """Return a text's ``size`` in bytes, with one more for its end, and its ``text_crc32``."""
+    content = text_of(text).cast("binary")
+    size = F.length(content).cast("bigint") + 1
+    return [size.alias("size"), F.crc32(content).alias("text_crc32")]
+
+
+def shard_files(docs: DataFrame, shards: int, path: str, seed: int = 0) -> DataFrame:
+    """Interleave documents, write them to a new path as shards, and return what was written.
+
+    ``docs`` has ``doc_id``, ``source`` and ``text``, straight from Parquet files. Only digests are
+    sorted. Texts are joined to their places by file and row, so each is written once, even with a
+    null or repeated id. An empty table stays empty.
+    """
+    origin = docs.metadataColumn("_metadata")
+    address = {"_file": F.xxhash64(origin["file_path"]), "_row": origin["row_index"]}
+    addressed = docs.withColumns(address).drop("shard", "slot", "part")
+    digests = addressed.select("doc_id", "source", *text_digests("text"), *address)
+    placed = interleave_shards(digests, shards, seed, address=list(address))
+    places = stored(placed.select(*address, "shard", "slot"), "places")
+    sharded = addressed.join(broadcast_if_few(places), list(address)).drop(*address)
+    write_shards(sharded, path)
+    return docs.sparkSession.read.schema(sharded.schema).parquet(path).drop("part")

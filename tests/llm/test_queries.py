@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from loadbay.llm import packing, queries
+from loadbay.llm import packing, queries, sharding
 from loadbay.llm.frames import stored
 from loadbay.llm.tables import TABLES, read
 from tests.llm.support import DOCS, awkward_documents, duplicate_components
@@ -36,6 +36,18 @@ def test_shards_hold_every_text_once(spark, folder):
     assert {count for _, count in shards.groupBy("shard").count().collect()} == {62, 63}
 
 
+@pytest.mark.parametrize("rows", [awkward_documents() * 2, []], ids=["awkward", "empty"])
+def test_digests_are_read_from_the_written_shards(spark, frame, tmp_path, rows):
+    frame(DOCS, rows).repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
+    shards = queries.document_shards(spark, str(tmp_path))
+    digests = frame(DOCS, rows).select("doc_id", "source", *sharding.text_digests("text"))
+    placed = sharding.interleave_shards(digests, queries.SHARDS)
+    assert rows_of(shards, *placed.columns) == rows_of(placed)
+    files = shards.inputFiles()
+    assert all("/shard=" in name for name in files)
+    assert rows_of(spark.read.schema(DOCS).parquet(*files)) == rows_of(frame(DOCS, rows))
+
+
 def test_the_language_model_counts_exactly_and_beats_its_base_on_held_out_texts(spark, folder):
     scores = stored(queries.language_model_scores(spark, folder), "scores")
     assert_matches_sql(scores.drop("score"), folder, queries.UNIGRAM_SCORES_SQL)
