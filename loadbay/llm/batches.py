@@ -124,6 +124,28 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_strings(words.vocabulary)[words.codes], words.offsets
 
 
+def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``hashed_words``, but by a faster hash, which reads all words eight bytes at a time."""
+    lower = pc.ascii_lower(texts)
+    padding = (pa.scalar(text, lower.type) for text in ("", " " * 8))
+    data, text_offsets = text_bytes(pc.binary_join_element_wise(lower, *padding))
+    edges = np.flatnonzero(np.diff(marked(data, NOT_SPACE), prepend=False))
+    starts, lengths = edges[0::2].copy(), edges[1::2] - edges[0::2]
+    eights = np.ndarray(len(data[7:]), "<u8", data, strides=(1,))
+
+    def hashed(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        beyond = 64 - 8 * np.minimum(left, 8)
+        return scramble(eights[places] << beyond.view(np.uint64)) + left.view(np.uint64)
+
+    keys, longer = hashed(starts, lengths), np.flatnonzero(lengths > 8)
+    offsets = offsets_of((lengths[longer] - 1) // 8)
+    owners = owners_of(offsets)
+    at, skipped = longer[owners], 8 * (np.arange(len(owners)) - offsets[owners] + 1)
+    rests = scramble(hashed(starts[at] + skipped, lengths[at] - skipped))
+    keys[longer] += np.add.reduceat(rests, offsets[:-1])
+    return keys, np.searchsorted(starts, text_offsets)
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """Hash each string to 64 bits."""
     values = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

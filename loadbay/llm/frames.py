@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadbay.functions.names import column
+from loadbay.session import by_default
 from loadbay.workspace import new_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -16,6 +18,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 MAX_BROADCAST_IDS = 2_000_000
 
 _SPANS_PER_PARTITION = 8
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def text_of(name: str) -> Column:
@@ -30,6 +33,25 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stored_freeing_shuffles(rows: DataFrame, label: str) -> DataFrame:
+    """Store ``rows``, and have Spark drop their shuffle files now, not at a garbage collection."""
+    with by_default(rows.sparkSession, _FREE_SHUFFLES):
+        return stored(rows, label)
+
+
+@contextmanager
+def stored_for_now(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Store ``rows`` in a new folder for the length of a block, and then remove that folder."""
+    spark = rows.sparkSession
+    path, context = new_folder(spark, label), spark.sparkContext
+    rows.write.parquet(path)
+    try:
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def stored_with_row_numbers(rows: DataFrame, label: str) -> DataFrame:
     """Store ``rows`` with a unique ``row_no``, which no retry can change once it is written."""
     return stored(rows.withColumn("row_no", F.monotonically_increasing_id()), label)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadbay.llm.batches import offsets_of, runs
+from loadbay.llm.batches import blocks, offsets_of, runs
 
 PARCEL = "shard long, entries long, size long, data binary"
 
@@ -20,36 +20,67 @@ _ARROW_PARCEL = pa.schema(
 )
 # Numbers below this take three bytes. It stands in for the others, which follow in full.
 _LARGE = 0xFFFFFF
+_GATHERED_ENTRIES = 400_000
 
 
 def parcels(keys: np.ndarray, shards: int, *columns: np.ndarray) -> pa.RecordBatch:
     """Deal the columns' entries to shards by ``keys``, keeping their order.
 
-    Bytes of equal significance lie together, so small or repeated numbers take little room.
+    Numbers count from the least in their column, and bytes of equal significance lie together, so
+    small, close or repeated numbers take little room.
     """
     numbers = (keys % shards).astype(np.min_scalar_type(shards))
     order, rows = np.argsort(numbers, kind="stable"), []
     for start, end in runs(numbers[order]):
         at = order[start:end]
         values = np.stack([entries[at] for entries in columns], dtype=np.uint64, casting="unsafe")
-        small = np.minimum(values, _LARGE).astype(np.uint32)
+        least = values.min(axis=1, keepdims=True)
+        values -= least
+        large, small = np.flatnonzero(values >= _LARGE), values.astype(np.uint32).ravel()
+        small[large] = _LARGE
         planes = [(small >> shift).astype(np.uint8) for shift in (0, 8, 16)]
-        plain = b"".join([*planes, values[small == _LARGE]])
+        plain = b"".join([least, *planes, values.take(large)])
         data, shard = pa.compress(plain, "zstd", asbytes=True), int(numbers[at[0]])
         rows.append({"shard": shard, "entries": len(at), "size": len(plain), "data": data})
     return pa.RecordBatch.from_pylist(rows, _ARROW_PARCEL)
 
 
+def gathered(parts: Iterable[tuple[np.ndarray, ...]], shards: int) -> Iterator[pa.RecordBatch]:
+    """Make ``parcels`` of keys and columns, joining small parts first so that fewer are needed."""
+    held, entries = [], 0
+    for part in parts:
+        held.append(part)
+        entries += len(part[0])
+        if entries >= _GATHERED_ENTRIES:
+            yield _joined(held, shards)
+            held, entries = [], 0
+    if held:
+        yield _joined(held, shards)
+
+
+def _joined(parts: list[tuple[np.ndarray, ...]], shards: int) -> pa.RecordBatch:
+    keys, *columns = map(np.concatenate, zip(*parts))
+    return parcels(keys, shards, *columns)
+
+
+def each_parcel(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Give the rows of batches of parcels, copying only a few at a time."""
+    return (row for block in blocks(batches, "data") for row in block.to_pylist())
+
+
 def opened(rows: Sequence[dict], width: int) -> np.ndarray:
     """Return the ``width`` columns of some parcels, end to end, as unsigned numbers."""
     offsets = offsets_of([row["entries"] for row in rows])
     columns = np.empty((width, offsets[-1]), np.uint64)
     for row, (start, end) in zip(rows, pairwise(offsets)):
-        plain, values = pa.decompress(row["data"], row["size"], "zstd"), columns[:, start:end]
-        planes = np.frombuffer(plain, np.uint8, 3 * values.size)
-        low, middle, high = planes.reshape(3, width, -1).astype(np.uint32)
-        values[:] = small = low | middle << 8 | high << 16
-        values[small == _LARGE] = np.frombuffer(plain, np.uint64, offset=planes.size)
+        plain = pa.decompress(row["data"], row["size"], "zstd")
+        least = np.frombuffer(plain, np.uint64, width)
+        planes = np.frombuffer(plain, np.uint8, 3 * width * row["entries"], least.nbytes)
+        low, middle, high = planes.reshape(3, -1)
+        small = (high.astype(np.uint32) << 8 | middle) << 8 | low
+        values, large = small.astype(np.uint64), np.flatnonzero(small == _LARGE)
+        values[large] = np.frombuffer(plain, np.uint64, offset=least.nbytes + planes.size)
+        np.add(values.reshape(width, -1), least[:, None], out=columns[:, start:end])
     return columns
 
 
@@ -58,14 +89,15 @@ def looked_up[Index](
     queries: DataFrame,
     shards: int,
     index: Callable[[list[dict]], Index],
-    answer: Callable[[Index, dict], pa.RecordBatch],
-    schema: str,
+    answer: Callable[[Index, dict], tuple[np.ndarray, ...]],
 ) -> DataFrame:
-    """Index each shard's parcels of ``entries``, then stream its ``queries`` past that index."""
+    """Index each shard's parcels of ``entries``, then stream its ``queries`` past that index.
+
+    ``answer`` gives keys and columns, which are returned as parcels for as many shards.
+    """
 
-    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for _, own in groupby(rows, itemgetter("shard")):
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for _, own in groupby(each_parcel(batches), itemgetter("shard")):
             held, indexed = [], None
             for row in own:
                 if not row["is_query"]:
@@ -78,7 +110,7 @@ def looked_up[Index](
     return (
         entries.withColumn("is_query", F.lit(False))
         .union(queries.withColumn("is_query", F.lit(True)))
-        .repartitionById(shards, F.col("shard").cast("int"))
+        .repartitionById(shards, (F.col("shard") % shards).cast("int"))
         .sortWithinPartitions("shard", "is_query")
-        .mapInArrow(stream, schema)
+        .mapInArrow(lambda batches: gathered(stream(batches), shards), PARCEL)
     )

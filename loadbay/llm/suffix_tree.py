@@ -5,12 +5,16 @@ with A to Z in lower case, and then one end token. Words are compared by 64-bit
 
 A *state* is a context: the last few tokens before a place, or fewer at the start of a text. States
 that precede a given share of all tokens are *hot*. They are few, so every task holds their shape.
-What follows them is a stored table with a row per word, where rare tokens are sent to be scored.
+What follows them is a stored table in shards of words, where rare tokens are sent to be scored.
 
 All other states are *cold*. They are a stored table of any size, keyed by the context's hash. A
 *branch* is a cold state with a hot parent, and all states below it. It has less than the hot share
 of the tokens, and is fitted in one task. A token's chance is that in its longest hot state, times a
 *lift* for each retained cold state before it: the ratio of that state's chance to its parent's.
+
+A token with its context takes several times the room of its word. Texts are therefore kept as plain
+word codes, and their tokens are shuffled in *waves*, each freeing its files before the next begins.
+A wave takes some *lots*. A context's last word decides its lot, so a branch lies in a single one.
 """
 
 from __future__ import annotations
@@ -18,7 +22,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -32,16 +37,21 @@ from loadbay.functions.names import column
 from loadbay.llm.batches import (
     HashTable,
     blocks,
-    flat,
-    hashed_words,
     lists,
     offsets_of,
     owners_of,
     scramble,
     starts_run,
+    word_keys,
+)
+from loadbay.llm.frames import (
+    parts_for,
+    shuffle_partitions,
+    stored_for_now,
+    stored_freeing_shuffles,
+    text_of,
 )
-from loadbay.llm.frames import parts_for, shuffle_partitions, stored, text_of
-from loadbay.llm.parcels import PARCEL, looked_up, opened, parcels
+from loadbay.llm.parcels import PARCEL, each_parcel, gathered, looked_up, opened, parcels
 
 # The shares tried for a state's own counts when they are mixed with its parent's distribution.
 OWN_SHARES = np.array([0.01, 0.03, 0.06, 0.12, 0.2, 0.3, 0.45, 0.6, 0.75, 0.88, 0.95, 0.99])
@@ -54,7 +64,13 @@ _NO_WORD = np.uint64(0)
 _COUNTING_BLOCK_BYTES = 4 << 20
 _TEXT_BYTES_PER_SENT_TOKEN = 8
 _TOKENS_PER_SHARD = 4_000_000
-_TOKENS_PER_BRANCH_SHARD = 1_500_000
+_TOKENS_PER_BRANCH_SHARD = 1_000_000
+_TOKENS_PER_WAVE = 32_000_000
+# Every wave reads all word codes, so their number must not grow with the corpus.
+_MAX_WAVES = 8
+_LOTS = 64
+# 2 ** 64 over the golden ratio, whose multiples lie as far apart as any can.
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _MIN_CONTEXT_COUNT = 8
 # Unless told otherwise, a state must gain what it takes to name one of so many on each level.
 _NAMES_PER_LEVEL = 20_000
@@ -62,22 +78,19 @@ _NAMES_PER_LEVEL = 20_000
 _RANKED_SHARE = 5e-7
 # A key's bits from this one up choose its cell among the marks.
 _MARK_SHIFT = 45
-_COLD_STATE = """
-    key long, branch long, own_share double,
-    words array<long>, counts array<long>, inherited array<double>
-"""
 
 
 @dataclass(frozen=True)
 class States:
     """The hot states, with an entry for each in every array. State 0 is the empty context.
 
+    ``words`` has a state's earliest word, as a hash or, in a trained tree, as a code.
     ``suffixes[n]`` gives a state's suffix of ``n + 1`` tokens, or 0 if it is shorter. ``totals``
     counts the tokens after each state. ``own_shares`` weighs its own counts against its parent's
     distribution, and is 0 for a state that is not retained.
     """
 
-    keys: np.ndarray
+    words: np.ndarray
     suffixes: np.ndarray
     totals: np.ndarray
     own_shares: np.ndarray
@@ -93,23 +106,26 @@ class States:
 
     @cached_property
     def _numbers(self) -> HashTable:
-        return HashTable(self.keys, np.arange(1, len(self.totals), dtype=np.int32))
+        numbers, lengths = np.arange(1, len(self.totals), dtype=np.int32), self.lengths[1:]
+        parents = np.where(lengths > 1, self.suffixes[lengths - 2, numbers], _ROOT)
+        return HashTable(_pair_keys(self.words[1:], parents), numbers)
 
     @cached_property
     def lengths(self) -> np.ndarray:
         return np.count_nonzero(self.suffixes, axis=0).astype(np.int32)
 
-    def before(self, tokens: np.ndarray) -> np.ndarray:
-        """Return for each token the longest hot state that precedes it."""
-        states, places = np.zeros(len(tokens), np.int32), np.arange(len(tokens))
-        for keys, exists in _contexts(tokens, len(self.suffixes)):
-            places = places[exists[places]]
-            found = self._numbers[keys[places]]
-            places = places[found > 0]
-            states[places] = found[found > 0]
+    def before(self, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Return for the token at each place the longest hot state that precedes it."""
+        states, at = np.zeros(len(places), np.int32), np.arange(len(places))
+        found = states
+        for length in range(1, len(self.suffixes) + 1):
+            found = self._numbers[_pair_keys(tokens.take(places - length, mode="wrap"), found)]
+            kept = np.flatnonzero(found > 0)
+            at, places, found = at[kept], places[kept], found[kept]
+            states[at] = found
         return states
 
-    def root_chance(self, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
+    def root_chance(self, counts: np.ndarray, left_out: int | np.ndarray = 0) -> np.ndarray:
         """Smooth word counts by adding one, with one more outcome for all unseen words."""
         return (counts + 1 - left_out) / (self.totals[_ROOT] + self.vocabulary_size + 1 - left_out)
 
@@ -132,9 +148,13 @@ class WordCodes:
 
     def count(self, codes: np.ndarray) -> np.ndarray:
         """Return the training count of ranked words, and 0 for reserved and unranked ones."""
+        codes = codes.view(np.uint64)
         return self.counts[np.where(codes < len(self.counts), codes, _NO_WORD).view(np.int64)]
 
 
+_UNRANKED = WordCodes(np.array([_NO_WORD]), np.array([0]))
+
+
 class _Marks:
     """One of 2 ** 25 bits for each hash in a column, which spares needless tokens a shuffle.
 
@@ -158,16 +178,32 @@ class _Marks:
 class SuffixTree:
     """A trained model.
 
-    ``followers`` has each ``word``'s ``counts`` after the hot ``states``. ``cold_states`` has a row
-    for each retained cold state, with the codes of the ``words`` after it, their ``counts`` and the
-    chances ``inherited`` from its parent. A chance of 0 stands for the root's by ``codes.count``.
+    ``followers`` has parcels of word, hot state and count, with all entries of a word in one.
+
+    ``cold_parcels`` has parcels of word code, count, inherited chance and branch, whose shard is
+    their lot. Each retained cold state starts with an entry of ``_NO_WORD``, its key, its own share
+    and its branch. The words after it follow, with the chances in its parent. A chance of 0 stands
+    for the root's by ``codes.count``.
     """
 
     states: States
     followers: DataFrame
-    cold_states: DataFrame
+    cold_parcels: DataFrame
     codes: WordCodes
 
+    @property
+    def cold_states(self) -> DataFrame:
+        """The ``key``, ``branch`` and ``own_share`` of each retained cold state."""
+
+        def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks(batches, "data"):
+                columns = opened(block.to_pylist(), 4)
+                _, keys, shares, branches = columns.view(np.int64)[:, columns[0] == _NO_WORD]
+                shares = shares.view(np.float64)
+                yield pa.record_batch({"key": keys, "branch": branches, "own_share": shares})
+
+        return self.cold_parcels.mapInArrow(heads, "key long, branch long, own_share double")
+
     @property
     def train_tokens(self) -> int:
         return int(self.states.totals[_ROOT])
@@ -176,22 +212,46 @@ class SuffixTree:
 class _Followers:
     """Some words' rows of the table of counts, flattened to an entry per word and state."""
 
-    def __init__(self, tree: States, words: np.ndarray, states: np.ndarray, counts: np.ndarray):
+    def __init__(
+        self,
+        tree: States,
+        words: np.ndarray,
+        states: np.ndarray,
+        counts: np.ndarray,
+        codes: WordCodes = _UNRANKED,
+    ) -> None:
         self.tree, self.words, self.states, self.counts = tree, words, states, counts
-        self._counts = HashTable(_pair_keys(words, states), counts)
+        self._codes = codes
+
+    @cached_property
+    def _counts(self) -> HashTable:
+        return HashTable(_pair_keys(self.words, self.states), self.counts)
 
     def count(self, words: np.ndarray, states: np.ndarray) -> np.ndarray:
         return self._counts[_pair_keys(words, states)]
 
-    def chance(self, words: np.ndarray, states: np.ndarray, left_out: int = 0) -> np.ndarray:
-        """Interpolate from the root down to each state, with ``left_out`` occurrences removed."""
+    def root_count(self, words: np.ndarray) -> np.ndarray:
+        """Count words after any state. Ranked ones need no entry for that."""
+        counts = self._codes.count(words)
+        at = np.flatnonzero(counts == 0)
+        counts[at] = self.count(words[at], np.full(len(at), _ROOT))
+        return counts
+
+    def chance(
+        self, words: np.ndarray, states: np.ndarray, left_out: int | np.ndarray = 0
+    ) -> np.ndarray:
+        """Interpolate from the root down to each state, with ``left_out`` occurrences removed.
+
+        A column of such numbers gives a row of chances for each.
+        """
         tree = self.tree
-        chances = tree.root_chance(self.count(words, np.zeros_like(states)), left_out)
-        for suffix in tree.suffixes[:, states]:
-            at = np.flatnonzero(tree.own_shares[suffix])
-            share, total = tree.own_shares[suffix[at]], tree.totals[suffix[at]]
-            own = (self.count(words[at], suffix[at]) - left_out) / (total - left_out)
-            chances[at] = share * own + (1 - share) * chances[at]
+        chances = tree.root_chance(self.root_count(words), left_out)
+        for suffixes in tree.suffixes:
+            at = np.flatnonzero((tree.own_shares[suffixes] > 0)[states])
+            suffix = suffixes[states[at]]
+            share, total = tree.own_shares[suffix], tree.totals[suffix]
+            own = (self.count(words[at], suffix) - left_out) / (total - left_out)
+            chances[..., at] = share * own + (1 - share) * chances.take(at, axis=-1)
         return chances
 
 
@@ -215,6 +275,7 @@ def train_suffix_tree(
     min_divergence: float = 0.01,
     text: str = "text",
     state_cost: float | None = None,
+    waves: int | None = None,
 ) -> SuffixTree:
     """Learn a tree from every token of every text.
 
@@ -225,7 +286,8 @@ def train_suffix_tree(
     ``state_cost`` in sum, by default ``log(20,000 * max_depth)``. A rejected state passes its
     parent's distribution on, and longer contexts below it are still tested.
 
-    ``hot_share`` chooses the states that every task holds. Scores don't depend on it.
+    ``hot_share`` chooses the states that every task holds. More ``waves`` need less disk and more
+    time; by default there are one to eight, by the corpus's size. Scores depend on neither.
 
     Repeated rows count as often as they occur, and a null or blank text is one end token. A tree
     learned from no rows finds every word unseen, which is then certain.
@@ -237,16 +299,23 @@ def train_suffix_tree(
     test = _DivergenceTest(min_divergence, state_cost)
     texts = docs.select(text_of(text).alias("text"))
     states, tokens = _hot_states(texts, max_depth, hot_share)
-    followers = stored(_count_followers(texts, states, _shards(docs, tokens)), "followers")
-    totals = _sum_per_state(followers, states, 1, lambda part: (part.states, [part.counts]))[:, 0]
-    states = replace(states, totals=totals, vocabulary_size=followers.count())
+    lots, shards = _waves(tokens, waves), _shards(docs, tokens)
+    followers = stored_freeing_shuffles(_count_followers(texts, states, shards), "followers")
+    totals, distinct = _sum_per_state(followers, states, 2, _tokens_and_words).T.copy()
+    states = replace(states, totals=totals, vocabulary_size=int(distinct[_ROOT]))
     for length in range(1, max_depth + 1):
         is_tested = (totals >= _MIN_CONTEXT_COUNT) & (states.lengths == length)
         shares = test.own_shares(_held_out_gains(followers, states, is_tested), totals)
         states = replace(states, own_shares=np.where(is_tested, shares, states.own_shares))
     codes = _word_codes(followers, tokens)
-    cold_states = stored(_fit_cold_states(texts, states, followers, codes, test), "cold_states")
-    return SuffixTree(states, followers, cold_states, codes)
+    states = replace(states, words=codes.encode(states.words))
+    with (
+        stored_for_now(_coded_texts(texts, codes), "coded_texts") as coded,
+        stored_for_now(_count_parcels(followers, states, codes, shards), "counts") as counts,
+    ):
+        fitted = [_fit_cold_states(coded, own, states, counts, codes, shards, test) for own in lots]
+        cold_parcels = _stored_in_turn(fitted, "cold_states")
+    return SuffixTree(states, followers, cold_parcels, codes)
 
 
 def score_texts(
@@ -255,6 +324,7 @@ def score_texts(
     common_share: float = 5e-7,
     doc_id: str = "doc_id",
     text: str = "text",
+    waves: int | None = None,
 ) -> DataFrame:
     """Return ``doc_id, n_tokens, n_known, base_score, score`` for every row.
 
@@ -266,19 +336,31 @@ def score_texts(
     has at most ``1 / common_share``, are scored where the text is read. That takes care of all hot
     keys. The other tokens are shuffled to their word's counts. The result doesn't depend on that
     share. Tokens after a retained cold state are also shuffled to its branch, for their lifts.
+    Both go in ``waves``, as in training.
 
     A null or blank text is one end token. Every row is scored by itself, even with a null or
     repeated id. Other columns are left out, and an empty table stays empty.
     """
     texts = docs.select(column(doc_id).alias("doc_id"), text_of(text).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = _shards(docs, max(tree.train_tokens, size // _TEXT_BYTES_PER_SENT_TOKEN))
-    begun = stored(_score_common_tokens(texts, tree, common_share, shards), "part_scores")
+    tokens = max(tree.train_tokens, size // _TEXT_BYTES_PER_SENT_TOKEN)
+    lots = _waves(tokens, waves)
+    shards = parts_for(_shards(docs, tokens), len(lots))
+    word_shards = shards * len(lots)
+    common = _score_common_tokens(texts, tree, common_share, word_shards)
+    begun = stored_freeing_shuffles(common, "part_scores")
+    dealt = _count_parcels(tree.followers, tree.states, tree.codes, word_shards)
+    with stored_for_now(dealt, "counts") as counts:
+        rare = [_score_rare_tokens(begun, wave, tree, counts, shards) for wave in range(len(lots))]
+        rare_scores = _row_totals(rare, shards, "n_known", "base_score", "score")
+    retained = _Marks(tree.cold_states, "key")
+    cold = [_score_cold_tokens(begun, own, tree, retained, shards) for own in lots]
     sums = ("n_tokens", "n_known", "base_score", "score")
+    n_known = F.col("n_known").cast("bigint")
     return (
         begun.select("row_no", *sums)
-        .unionByName(_score_rare_tokens(begun, tree, shards), allowMissingColumns=True)
-        .unionByName(_score_cold_tokens(begun, tree, shards), allowMissingColumns=True)
+        .unionByName(rare_scores.withColumn("n_known", n_known), allowMissingColumns=True)
+        .unionByName(_row_totals(cold, shards, "score"), allowMissingColumns=True)
         .groupBy("row_no")
         .agg(*(F.sum(name).alias(name) for name in sums))
         .join(begun.select("row_no", "doc_id"), "row_no")
@@ -290,23 +372,51 @@ def _shards(docs: DataFrame, tokens: int) -> int:
     return max(shuffle_partitions(docs), parts_for(tokens, _TOKENS_PER_SHARD))
 
 
+def _waves(tokens: int, waves: int | None) -> list[range]:
+    """Return the lots of each wave."""
+    if waves is None:
+        waves = min(parts_for(tokens, _TOKENS_PER_WAVE), _MAX_WAVES)
+    if not 1 <= waves <= _LOTS:
+        raise ValueError(f"waves must be from 1 to {_LOTS}")
+    return [range(*ends) for ends in pairwise(_LOTS * n // waves for n in range(waves + 1))]
+
+
+def _lots(last_words: np.ndarray) -> np.ndarray:
+    return (last_words * _SPREAD // np.uint64(2**64 // _LOTS)).view(np.int64)
+
+
+def _stored_in_turn(waves: list[DataFrame], label: str) -> DataFrame:
+    """Compute one wave after another, so that only one has shuffle files at a time."""
+    return reduce(DataFrame.union, [stored_freeing_shuffles(rows, label) for rows in waves])
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words, offsets = hashed_words(texts)
+    words, offsets = word_keys(texts)
     return np.insert(words, offsets[1:], _BOUNDARY), offsets + np.arange(len(offsets))
 
 
-def _contexts(tokens: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, give the key of the context before each token, and if there is one."""
-    keys, exists = np.zeros(len(tokens), np.uint64), np.ones(len(tokens), bool)
-    for length in range(1, depth + 1):
-        earliest = np.roll(tokens, length)
-        keys = scramble(keys) + earliest
-        yield keys, exists
-        exists = exists & (earliest != _BOUNDARY)
+def _coded_texts(texts: DataFrame, codes: WordCodes) -> DataFrame:
+    """Give a parcel for each block of texts, with the codes of its tokens in their order."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text"):
+            words = codes.encode(_tokens(block["text"])[0])
+            yield parcels(words, 1, words)
+
+    return texts.mapInArrow(encode, PARCEL)
+
+
+def _tokens_of_wave(parcel: dict, lots: range) -> tuple[np.ndarray, np.ndarray]:
+    """Return the codes of a block of texts, and the places whose contexts lie in ``lots``."""
+    (words,) = opened([parcel], 1)
+    found = _lots(words)
+    return words, np.flatnonzero(np.roll((found >= lots.start) & (found < lots.stop), 1))
 
 
 def _pair_keys(words: np.ndarray, states: np.ndarray) -> np.ndarray:
-    return words.view(np.uint64) + scramble(states.astype(np.uint64))
+    keys = np.multiply(states, _SPREAD, dtype=np.uint64, casting="unsafe")
+    keys += words.view(np.uint64)
+    return keys
 
 
 def _hot_states(texts: DataFrame, depth: int, share: float) -> tuple[States, int]:
@@ -317,23 +427,27 @@ def _hot_states(texts: DataFrame, depth: int, share: float) -> tuple[States, int
     """
 
     def excess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "parent", "length", "excess"]
+        names = ["key", "parent", "word", "length", "excess"]
         for block in blocks(batches, "text", block_bytes=_COUNTING_BLOCK_BYTES):
             tokens, _ = _tokens(block["text"])
-            yield pa.record_batch([[0], [0], [0], [len(tokens)]], names)
-            parents = np.zeros(len(tokens), np.int64)
-            for length, (keys, exists) in enumerate(_contexts(tokens, depth), 1):
-                keys = keys.view(np.int64)
-                places, counts = _distinct(keys[exists])
-                counts -= int(share / 2 * len(tokens))
-                places, counts = np.flatnonzero(exists)[places[counts > 0]], counts[counts > 0]
+            yield pa.record_batch([[0], [0], [0], [0], [len(tokens)]], names)
+            at, parents = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
+            for length in range(1, depth + 1):
+                earliest = tokens[at - length]
+                keys = _child_keys(parents, earliest)
+                places, numbers = _numbered(keys)
+                counts = np.bincount(numbers) - int(share / 2 * len(tokens))
+                places = places[counts > 0]
+                found = [of[places].view(np.int64) for of in (keys, parents, earliest)]
                 lengths = np.full(len(places), length)
-                yield pa.record_batch([keys[places], parents[places], lengths, counts], names)
-                parents = keys
-
-    summed = stored(
-        texts.mapInArrow(excess, "key long, parent long, length long, excess long")
-        .groupBy("key", "parent", "length")
+                yield pa.record_batch([*found, lengths, counts[counts > 0]], names)
+                # No context occurs more often than its parent.
+                kept = np.flatnonzero((counts > 0)[numbers] & (earliest != _BOUNDARY))
+                at, parents = at[kept], keys[kept]
+
+    summed = stored_freeing_shuffles(
+        texts.mapInArrow(excess, "key long, parent long, word long, length long, excess long")
+        .groupBy("key", "parent", "word", "length")
         .agg(F.sum("excess").alias("excess")),
         "contexts",
     )
@@ -348,14 +462,8 @@ def _hot_states(texts: DataFrame, depth: int, share: float) -> tuple[States, int
         at = numbers[1:][found["length"].to_numpy() == level + 1]
         suffixes[:, at] = suffixes[:, parents[at]]
         suffixes[level, at] = at
-    return States(keys, suffixes, np.zeros(len(numbers)), np.zeros(len(numbers))), tokens
-
-
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return one place of each distinct key, and how often it occurs."""
-    order = np.argsort(keys)
-    firsts = np.flatnonzero(starts_run(keys[order]))
-    return order[firsts], np.diff(firsts, append=len(keys))
+    words = np.append(_NO_WORD, found["word"].to_numpy().view(np.uint64))
+    return States(words, suffixes, np.zeros(len(numbers)), np.zeros(len(numbers))), tokens
 
 
 def _count_followers(texts: DataFrame, tree: States, shards: int) -> DataFrame:
@@ -368,38 +476,45 @@ def _count_followers(texts: DataFrame, tree: States, shards: int) -> DataFrame:
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text", block_bytes=_COUNTING_BLOCK_BYTES):
             tokens, _ = _tokens(block["text"])
-            states = tree.before(tokens)
-            places, counts = _distinct(_pair_keys(tokens, states))
-            words = tokens[places].view(np.int64)
-            yield pa.record_batch({"word": words, "state": states[places], "count": counts})
+            states = tree.before(tokens, np.arange(len(tokens)))
+            keys = _pair_keys(tokens, states)
+            at, numbers = _numbered(keys)
+            yield parcels(keys[at], shards, tokens[at], states[at], np.bincount(numbers))
+
+    def add_up(shard: pa.Table) -> pa.Table:
+        words, states, counts = opened(shard.to_pylist(), 3)
+        at, numbers = _numbered(_pair_keys(words, states))
+        sums = np.bincount(numbers, counts)
+        return pa.table(parcels(words[at], shards, words[at], states[at], sums))
 
     def roll_up(shard: pa.Table) -> pa.Table:
-        words, rows = np.unique(shard["word"].to_numpy(), return_inverse=True)
-        suffixes = tree.suffixes[:, shard["state"].to_numpy()]
+        words, states, counts = opened(shard.to_pylist(), 3).view(np.int64)
+        rows, words = pd.factorize(words)
+        suffixes, width = tree.suffixes[:, states], len(tree.totals)
         levels, entries = np.nonzero(suffixes)
-        width, counts = len(tree.totals), shard["count"].to_numpy()
         cells = np.append(rows * width + _ROOT, rows[entries] * width + suffixes[levels, entries])
         cells, places = np.unique(cells, return_inverse=True)
-        sums = np.bincount(places, np.append(counts, counts[entries])).astype(np.int64)
-        offsets = offsets_of(np.bincount(cells // width))
-        states = (cells % width).astype(np.int32)
-        return pa.table(
-            {"word": words, "states": lists(states, offsets), "counts": lists(sums, offsets)}
-        )
+        sums = np.bincount(places, np.append(counts, counts[entries]))
+        words = words[cells // width].view(np.uint64)
+        return pa.table(parcels(words, shards, words, cells % width, sums))
 
     return (
-        texts.mapInArrow(pairs, "word long, state int, count long")
-        .groupBy("word", "state")
-        .agg(F.sum("count").alias("count"))
-        .groupBy(F.pmod("word", F.lit(shards)))
-        .applyInArrow(roll_up, "word long, states array<int>, counts array<long>")
+        texts.mapInArrow(pairs, PARCEL)
+        .repartition(shards, "shard")
+        .groupBy("shard")
+        .applyInArrow(add_up, PARCEL)
+        .groupBy("shard")
+        .applyInArrow(roll_up, PARCEL)
     )
 
 
-def _entries(followers: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    states, offsets = flat(followers["states"])
-    counts, _ = flat(followers["counts"])
-    return np.repeat(followers["word"].to_numpy(), np.diff(offsets)), states, counts
+def _entries(followers: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Give the words, states and counts of each parcel."""
+    return (opened([parcel], 3).view(np.int64) for parcel in each_parcel(followers))
+
+
+def _tokens_and_words(part: _Followers) -> tuple[np.ndarray, list[np.ndarray]]:
+    return part.states, [part.counts, np.ones(len(part.counts))]
 
 
 def _sum_per_state(
@@ -413,8 +528,8 @@ def _sum_per_state(
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((width, len(tree.totals)))
-        for block in blocks(batches, "counts"):
-            states, values = terms(_Followers(tree, *_entries(block)))
+        for entries in _entries(batches):
+            states, values = terms(_Followers(tree, *entries))
             sums += [np.bincount(states, value, len(tree.totals)) for value in values]
         touched = np.flatnonzero(sums.any(axis=0))
         yield pa.record_batch([touched, *sums[:, touched]], ["state", *names])
@@ -439,42 +554,34 @@ def _held_out_gains(followers: DataFrame, tree: States, is_tested: np.ndarray) -
     return _sum_per_state(followers, tree, len(OWN_SHARES), terms)
 
 
-def _word_counts(followers: DataFrame) -> DataFrame:
-    return followers.select("word", F.col("counts")[_ROOT].alias("count"))
-
-
 def _word_codes(followers: DataFrame, tokens: int) -> WordCodes:
     """Rank the common words. The two reserved ones come first, and so are their own codes."""
-    is_ranked = (F.col("count") >= _RANKED_SHARE * tokens) & (F.col("word") != int(_BOUNDARY))
-    common = _word_counts(followers).where(is_ranked).toArrow()
+
+    def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, states, counts in _entries(batches):
+            at = (states == _ROOT) & (counts >= _RANKED_SHARE * tokens) & (words != int(_BOUNDARY))
+            yield pa.record_batch({"word": words[at], "count": counts[at]})
+
+    common = followers.mapInArrow(ranked, "word long, count long").toArrow()
     common = common.sort_by([("count", "descending"), ("word", "ascending")])
     words, counts = common["word"].to_numpy().view(np.uint64), common["count"].to_numpy()
     return WordCodes(np.append([_NO_WORD, _BOUNDARY], words), np.append([0, 0], counts))
 
 
-def _ask_followers(
-    queries: DataFrame,
-    tree: States,
-    followers: DataFrame,
-    codes: WordCodes,
-    shards: int,
-    answer: Callable[[_Followers, dict], pa.RecordBatch],
-    schema: str,
-) -> DataFrame:
-    """Answer parcels that were dealt by word code from those words' counts after hot states."""
+def _count_parcels(followers: DataFrame, tree: States, codes: WordCodes, shards: int) -> DataFrame:
+    """Deal the counts after the root and the retained hot states by word code."""
 
-    def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "counts"):
-            words, states, counts = _entries(block)
+    def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for words, states, counts in _entries(batches):
             is_used = tree.longest_retained[states] == states
             words = codes.encode(words[is_used])
-            yield parcels(words, shards, words, states[is_used], counts[is_used])
+            yield words, words, states[is_used], counts[is_used]
+
+    return followers.mapInArrow(lambda batches: gathered(send_counts(batches), shards), PARCEL)
 
-    def index(held: list[dict]) -> _Followers:
-        return _Followers(tree, *opened(held, 3).view(np.int64))
 
-    entries = followers.mapInArrow(send_counts, PARCEL)
-    return looked_up(entries, queries, shards, index, answer, schema)
+def _held_counts(held: list[dict], tree: States, codes: WordCodes) -> _Followers:
+    return _Followers(tree, *opened(held, 3).view(np.int64), codes)
 
 
 def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -485,23 +592,25 @@ def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, numbers
 
 
-def _is_testable(keys: np.ndarray) -> np.ndarray:
-    """Mark the occurrences of contexts that occur often enough to be tested."""
+def _testable(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Find the occurrences of contexts that occur often enough to be tested, and number those."""
     numbers, _ = pd.factorize(keys)
-    return (np.bincount(numbers) >= _MIN_CONTEXT_COUNT)[numbers]
+    is_testable = np.bincount(numbers) >= _MIN_CONTEXT_COUNT
+    at = np.flatnonzero(is_testable[numbers])
+    return at, (np.cumsum(is_testable) - 1)[numbers[at]]
 
 
-def _extensions(words: np.ndarray, hot: np.ndarray, tree: States) -> np.ndarray:
-    """Give the words before each token's hot state, a row for each step back.
+def _extensions(words: np.ndarray, places: np.ndarray, hot: np.ndarray, tree: States) -> np.ndarray:
+    """Give the words before the hot state of the token at each place, a row for each step back.
 
-    They end at the tree's depth, at a text's start or at ``_NO_WORD``, which also fills the rest.
+    They end at the tree's depth or at a text's start, and ``_NO_WORD`` fills the rest.
     """
     depth, lengths = len(tree.suffixes), tree.lengths[hot]
-    places, extensions = np.arange(len(words)) - lengths, np.zeros((depth, len(words)), np.uint64)
+    places, extensions = places - lengths, np.empty((depth, len(places)), np.uint64)
     exists = (lengths == 0) | (words[places] != _BOUNDARY)
     for step, row in enumerate(extensions, 1):
         earlier = words.take(places - step, mode="wrap")
-        exists &= (lengths <= depth - step) & (earlier != _NO_WORD)
+        exists &= lengths <= depth - step
         np.multiply(earlier, exists, out=row)
         exists &= earlier != _BOUNDARY
     return extensions
@@ -513,59 +622,60 @@ def _child_keys(parents: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _fit_cold_states(
-    texts: DataFrame, tree: States, followers: DataFrame, codes: WordCodes, test: _DivergenceTest
+    coded: DataFrame,
+    lots: range,
+    tree: States,
+    counts: DataFrame,
+    codes: WordCodes,
+    word_shards: int,
+    test: _DivergenceTest,
 ) -> DataFrame:
-    """Bring the tokens of each branch together, and give a row for each retained state in it.
+    """Bring the tokens of each branch in ``lots`` together, and give its retained states.
 
     A shard is read twice: to ask for the hot states' counts that its branches inherit, and to fit.
     """
     depth, total = len(tree.suffixes), int(tree.totals[_ROOT])
-    word_shards = _shards(texts, total)
-    shards = max(word_shards, parts_for(total, _TOKENS_PER_BRANCH_SHARD))
-    frequent = _Marks(_word_counts(followers).where(F.col("count") >= _MIN_CONTEXT_COUNT), "word")
-
-    def send_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text", block_bytes=_COUNTING_BLOCK_BYTES):
-            tokens, _ = _tokens(block["text"])
-            words, hot = codes.encode(tokens), tree.before(tokens)
-            # No context occurs more often than a word in it.
-            extensions = _extensions(words * frequent.may_hold(tokens), hot, tree)
+    all_shards = max(word_shards, parts_for(total, _TOKENS_PER_BRANCH_SHARD))
+    shards = parts_for(all_shards * len(lots), _LOTS)
+    index = partial(_held_counts, tree=tree, codes=codes)
+
+    def send_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for parcel in each_parcel(batches):
+            words, places = _tokens_of_wave(parcel, lots)
+            hot = tree.before(words, places)
+            extensions = _extensions(words, places, hot, tree)
             at = np.flatnonzero(extensions[0])
-            branches = _child_keys(hot[at], extensions[0, at])
-            # In this order neighbours have most in common, which compression finds.
-            order = np.argsort(hot[at].astype(np.uint64) << 32 ^ extensions[0, at])
-            at = at[order]
-            yield parcels(branches[order], shards, words[at], hot[at], *extensions.take(at, axis=1))
+            hot, extensions = hot[at], extensions.take(at, axis=1)
+            yield _child_keys(hot, extensions[0]), words[places[at]], hot, *extensions
 
-    def testable(shard: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def tokens(shard: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         columns = opened(shard.to_pylist(), depth + 2)
-        at = np.flatnonzero(_is_testable(_pair_keys(columns[2], columns[1])))
-        return columns[0, at], columns[1, at].view(np.int64), columns[2:].take(at, axis=1)
+        return columns[0], columns[1].view(np.int64), columns[2:]
 
     def ask(shard: pa.Table) -> pa.Table:
-        words, states, _ = testable(shard)
-        places, _ = _numbered(_pair_keys(words, states))
-        suffixes = np.insert(tree.suffixes[:, states[places]], 0, _ROOT, axis=0)
-        is_used = (tree.own_shares > 0)[suffixes]
-        is_used[0] = True
-        words, states = words[places[np.nonzero(is_used)[1]]], suffixes[is_used]
+        words, hot, _ = tokens(shard)
+        suffixes = np.insert(tree.suffixes, 0, _ROOT, axis=0)
+        is_used = (tree.own_shares > 0)[suffixes].take(hot, axis=1)
+        is_used[0] = codes.count(words) == 0
+        levels, at = np.divmod(np.flatnonzero(is_used), len(words))
+        words, states = words[at], suffixes[levels, hot[at]]
         at, _ = _numbered(_pair_keys(words, states))
-        at = at[np.argsort(words[at])]
         asker = np.full(len(at), shard["shard"][0].as_py())
         return pa.table(parcels(words[at], word_shards, words[at], states[at], asker))
 
-    def answer(part: _Followers, parcel: dict) -> pa.RecordBatch:
+    def answer(part: _Followers, parcel: dict) -> tuple[np.ndarray, ...]:
         words, states, asker = opened([parcel], 3)
-        return parcels(asker, shards, words, states, part.count(words, states))
+        return asker, words, states, part.count(words, states)
 
     def fit(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        part = _Followers(tree, *opened(answers.to_pylist(), 3).view(np.int64))
-        return pa.Table.from_batches(_fit_branches(part, codes, test, *testable(shard)))
+        part = index(answers.to_pylist())
+        return pa.Table.from_batches(_fit_branches(part, codes, test, *tokens(shard)))
 
-    dealt = texts.mapInArrow(send_tokens, PARCEL).repartition(shards, "shard").groupBy("shard")
+    sent = coded.mapInArrow(lambda batches: gathered(send_tokens(batches), shards), PARCEL)
+    dealt = sent.repartition(shards, "shard").groupBy("shard")
     asked = dealt.applyInArrow(ask, PARCEL)
-    inherited = _ask_followers(asked, tree, followers, codes, word_shards, answer, PARCEL)
-    return dealt.cogroup(inherited.groupBy("shard")).applyInArrow(fit, _COLD_STATE)
+    inherited = looked_up(counts, asked, shards, index, answer).repartition(shards, "shard")
+    return dealt.cogroup(inherited.groupBy("shard")).applyInArrow(fit, PARCEL)
 
 
 def _fit_branches(
@@ -577,17 +687,15 @@ def _fit_branches(
     extensions: np.ndarray,
 ) -> Iterator[pa.RecordBatch]:
     """Test whole branches level by level, given each of their tokens and what precedes it."""
-    places, pairs = _numbered(_pair_keys(words, hot))
-    chances = part.chance(words[places], hot[places])
-    held_out = part.chance(words[places], hot[places], left_out=1)
-    at, keys = np.arange(len(words)), hot
+    tree, keys = part.tree, hot
+    at = pairs = np.arange(len(words))
+    chances, held_out = part.chance(words, hot, left_out=np.array([[0], [1]]))
     for earliest in extensions:
         kept = np.flatnonzero(earliest[at])
         keys = _child_keys(keys[kept], earliest[at[kept]])
-        is_testable = _is_testable(keys)
-        keys, kept = keys[is_testable], kept[is_testable]
+        testable, states = _testable(keys)
+        keys, kept = keys[testable], kept[testable]
         at, parent_pairs = at[kept], pairs[kept]
-        state_places, states = _numbered(keys)
         places, pairs = _numbered(_pair_keys(words[at], keys))
         totals, counts, owners = np.bincount(states), np.bincount(pairs), states[places]
         inherited, held_out = chances[parent_pairs[places]], held_out[parent_pairs[places]]
@@ -599,18 +707,20 @@ def _fit_branches(
 
         retained, entries = np.flatnonzero(shares), np.flatnonzero(shares[owners])
         entries = entries[np.argsort(owners[entries])]
-        offsets, firsts = offsets_of(np.bincount(owners)[retained]), state_places[retained]
+        sizes = np.bincount(owners)[retained]
+        starts = offsets_of(sizes)[:-1]
+        firsts = places[entries[starts]]
+        parents, first_steps = hot[at[firsts]], extensions[0, at[firsts]]
+        last_words = np.where(parents == _ROOT, first_steps, tree.words[tree.suffixes[0, parents]])
         seen, inherited = words[at[places[entries]]], inherited[entries]
-        inherited[inherited == part.tree.root_chance(codes.count(seen))] = 0
-        yield pa.record_batch(
-            {
-                "key": keys[firsts].view(np.int64),
-                "branch": _child_keys(hot[at[firsts]], extensions[0, at[firsts]]).view(np.int64),
-                "own_share": shares[retained],
-                "words": lists(seen.view(np.int64), offsets),
-                "counts": lists(counts[entries], offsets),
-                "inherited": lists(inherited, offsets),
-            }
+        inherited[inherited == tree.root_chance(codes.count(seen))] = 0
+        yield parcels(
+            np.repeat(_lots(last_words), sizes + 1),
+            _LOTS,
+            np.insert(seen, starts, _NO_WORD),
+            np.insert(counts[entries], starts, keys[firsts].view(np.int64)),
+            np.insert(inherited, starts, shares[retained]).view(np.uint64),
+            np.insert(np.zeros_like(seen), starts, _child_keys(parents, first_steps)),
         )
 
 
@@ -642,18 +752,18 @@ def _score_common_tokens(
 ) -> DataFrame:
     """Number the texts and sum each one's scores over its common tokens.
 
-    A block's first row also has the parcels of its ``rare`` and its ``cold`` tokens. Those refer to
-    ``row_no``, which no retry can change once both are stored.
+    A block's first row also has the parcels of its ``rare`` tokens, and one with its ``coded``
+    texts. Those refer to ``row_no``, which no retry can change once both are stored.
     """
-    tree, codes, retained = model.states, model.codes, _Marks(model.cold_states, "key")
+    tree, codes = model.states, model.codes
 
     def common_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "counts"):
-            part = _Followers(tree, *_entries(block))
+        for entries in _entries(batches):
+            part = _Followers(tree, *entries)
             is_used = tree.longest_retained[part.states] == part.states
             at = is_used & (part.counts >= share * tree.totals[_ROOT])
             words, states = part.words[at], part.states[at]
-            key = _pair_keys(words, states).view(np.int64)
+            key = _pair_keys(codes.encode(words), states).view(np.int64)
             yield pa.record_batch({"key": key, **_token_scores(part, words, states)})
 
     schema = "key long, n_known long, base_score double, score double"
@@ -661,9 +771,8 @@ def _score_common_tokens(
     keys = common["key"].to_numpy().view(np.uint64)
     scores = {name: np.append(0.0, common[name].to_numpy()) for name in ("base_score", "score")}
 
-    def on_first_row(rows: int, keys: np.ndarray, *columns: np.ndarray) -> pa.Array:
-        dealt = parcels(keys, shards, *columns).to_struct_array()
-        return lists(dealt, np.append(0, np.full(rows, len(dealt))))
+    def on_first_row(rows: int, dealt: pa.RecordBatch) -> pa.Array:
+        return lists(dealt.to_struct_array(), np.append(0, np.full(rows, len(dealt))))
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = HashTable(keys, np.arange(1, len(keys) + 1))
@@ -672,14 +781,11 @@ def _score_common_tokens(
             tokens, offsets = _tokens(block["text"])
             row_numbers, rows = next_row + np.arange(len(block)), next_row + owners_of(offsets)
             next_row += len(block)
-            words, hot = codes.encode(tokens), tree.before(tokens)
-            states = tree.longest_retained[hot]
-            found = numbers[_pair_keys(tokens, states)]
+            words = codes.encode(tokens)
+            states = tree.longest_retained[tree.before(words, np.arange(len(words)))]
+            found = numbers[_pair_keys(words, states)]
             rare = np.flatnonzero(found == 0)
-            cold, extensions = _cold_tokens(hot, _extensions(words, hot, tree), retained)
-            branches = _child_keys(hot[cold], extensions[0])
-            rare_columns = words[rare], states[rare], rows[rare]
-            cold_columns = words[cold], hot[cold], rows[cold], *extensions
+            dealt = parcels(words[rare], shards, words[rare], states[rare], rows[rare])
             yield pa.record_batch(
                 {
                     "doc_id": block["doc_id"],
@@ -690,21 +796,21 @@ def _score_common_tokens(
                         name: np.add.reduceat(of[found], offsets[:-1])
                         for name, of in scores.items()
                     },
-                    "rare": on_first_row(len(block), words[rare], *rare_columns),
-                    "cold": on_first_row(len(block), branches, *cold_columns),
+                    "rare": on_first_row(len(block), dealt),
+                    "coded": on_first_row(len(block), parcels(words, 1, words)),
                 }
             )
 
     listed = f"array<{StructType.fromDDL(PARCEL).simpleString()}>"
     added = f"""
         row_no long, n_tokens long, n_known long, base_score double, score double,
-        rare {listed}, cold {listed}
+        rare {listed}, coded {listed}
     """
     return texts.mapInArrow(begin, StructType([texts.schema["doc_id"], *StructType.fromDDL(added)]))
 
 
 def _token_scores(part: _Followers, words: np.ndarray, states: np.ndarray) -> dict[str, np.ndarray]:
-    counts = part.count(words, np.zeros_like(states))
+    counts = part.root_count(words)
     return {
         "n_known": (counts > 0).astype(np.int64),
         "base_score": np.log10(part.tree.root_chance(counts)),
@@ -712,39 +818,78 @@ def _token_scores(part: _Followers, words: np.ndarray, states: np.ndarray) -> di
     }
 
 
-def _sum_per_row(rows: np.ndarray, values: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """Sum values over each run of tokens from the same row."""
+def _sum_per_row(rows: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sum values over each run of tokens from the same row, and key the sums by that row."""
     firsts = np.flatnonzero(starts_run(rows))
-    sums = {name: np.add.reduceat(of, firsts) for name, of in values.items()}
-    return pa.record_batch({"row_no": rows[firsts].view(np.int64), **sums})
+    sums = (np.add.reduceat(of, firsts, dtype=np.float64).view(np.uint64) for of in values)
+    rows = rows[firsts].view(np.uint64)
+    return scramble(rows), rows, *sums
+
+
+def _row_totals(waves: list[DataFrame], shards: int, *names: str) -> DataFrame:
+    """Add up the waves' parcels of partial sums to a row for each text.
+
+    There can be a partial sum for every token, so a wave's are added up before they are stored.
+    """
+
+    def totals(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        rows, *values = opened(shard.to_pylist(), len(names) + 1)
+        numbers, rows = pd.factorize(rows)
+        return rows, np.stack([np.bincount(numbers, of.view(np.float64)) for of in values])
 
+    def as_parcel(shard: pa.Table) -> pa.Table:
+        rows, sums = totals(shard)
+        return pa.table(parcels(scramble(rows), shards, rows, *sums.view(np.uint64)))
 
-def _score_rare_tokens(begun: DataFrame, model: SuffixTree, shards: int) -> DataFrame:
-    """Bring counts and rare tokens together by word, and score the tokens in their hot states."""
+    def as_rows(shard: pa.Table) -> pa.Table:
+        rows, sums = totals(shard)
+        return pa.table([rows.view(np.int64), *sums], ["row_no", *names])
 
-    def answer(part: _Followers, parcel: dict) -> pa.RecordBatch:
+    dealt = [sums.repartition(shards, "shard").groupBy("shard") for sums in waves]
+    kept = _stored_in_turn([sums.applyInArrow(as_parcel, PARCEL) for sums in dealt], "part_scores")
+    schema = ", ".join(["row_no long", *(f"{name} double" for name in names)])
+    return kept.groupBy("shard").applyInArrow(as_rows, schema)
+
+
+def _score_rare_tokens(
+    begun: DataFrame, wave: int, model: SuffixTree, counts: DataFrame, shards: int
+) -> DataFrame:
+    """Bring a wave's counts and rare tokens together by word, and score them in their hot states.
+
+    Each wave takes the next ``shards`` of those that both were dealt to.
+    """
+
+    def answer(part: _Followers, parcel: dict) -> tuple[np.ndarray, ...]:
         words, states, rows = opened([parcel], 3).view(np.int64)
-        return _sum_per_row(rows, _token_scores(part, words, states))
+        return _sum_per_row(rows, *_token_scores(part, words, states).values())
 
-    asked = begun.select(F.inline("rare"))
-    schema = "row_no long, n_known long, base_score double, score double"
-    return _ask_followers(asked, model.states, model.followers, model.codes, shards, answer, schema)
+    is_due = F.col("shard").between(wave * shards, (wave + 1) * shards - 1)
+    entries, asked = counts.where(is_due), begun.select(F.inline("rare")).where(is_due)
+    index = partial(_held_counts, tree=model.states, codes=model.codes)
+    return looked_up(entries, asked, shards, index, answer)
 
 
-def _score_cold_tokens(begun: DataFrame, model: SuffixTree, shards: int) -> DataFrame:
-    """Bring cold states and the tokens after them together by branch, and sum the log lifts."""
+def _score_cold_tokens(
+    begun: DataFrame, lots: range, model: SuffixTree, retained: _Marks, shards: int
+) -> DataFrame:
+    """Bring the cold states in ``lots`` and their tokens together by branch; sum the log lifts."""
     tree, codes = model.states, model.codes
 
-    def send_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "words"):
-            words, offsets = flat(block["words"])
-            # A state's words follow an entry without one, which has its key and its own share.
-            starts = offsets[:-1]
-            words = np.insert(words.view(np.uint64), starts, _NO_WORD)
-            counts = np.insert(flat(block["counts"])[0], starts, block["key"].to_numpy())
-            chances = np.insert(flat(block["inherited"])[0], starts, block["own_share"].to_numpy())
-            branches = np.repeat(block["branch"].to_numpy().view(np.uint64), np.diff(offsets) + 1)
-            yield parcels(branches, shards, words, counts, chances.view(np.uint64))
+    def send_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for parcel in each_parcel(batches):
+            words, places = _tokens_of_wave(parcel, lots)
+            hot = tree.before(words, places)
+            at, extensions = _cold_tokens(hot, _extensions(words, places, hot, tree), retained)
+            places, hot = places[at], hot[at]
+            rows = parcel["row_no"] + np.searchsorted(np.flatnonzero(words == _BOUNDARY), places)
+            yield _child_keys(hot, extensions[0]), words[places], hot, rows, *extensions
+
+    def send_states(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for parcel in each_parcel(batches):
+            words, counts, chances, branches = opened([parcel], 4)
+            starts = np.flatnonzero(words == _NO_WORD)
+            sizes = np.diff(starts, append=len(words))
+            yield np.repeat(branches[starts], sizes), words, counts, chances
 
     def index(held: list[dict]) -> tuple[HashTable, HashTable]:
         words, counts, chances = opened(held, 3)
@@ -755,7 +900,7 @@ def _score_cold_tokens(begun: DataFrame, model: SuffixTree, shards: int) -> Data
         ratios = counts / np.bincount(owners, counts)[owners] / inherited
         return HashTable(keys, shares), HashTable(_pair_keys(words, keys[owners]), ratios)
 
-    def answer(tables: tuple[HashTable, HashTable], parcel: dict) -> pa.RecordBatch:
+    def answer(tables: tuple[HashTable, HashTable], parcel: dict) -> tuple[np.ndarray, ...]:
         shares, ratios = tables
         words, keys, rows, *extensions = opened([parcel], len(tree.suffixes) + 3)
         at, scores = np.arange(len(words)), np.zeros(len(words))
@@ -764,8 +909,10 @@ def _score_cold_tokens(begun: DataFrame, model: SuffixTree, shards: int) -> Data
             at = at[kept]
             keys = _child_keys(keys[kept], earliest[at])
             scores[at] += np.log10(1 + shares[keys] * (ratios[_pair_keys(words[at], keys)] - 1))
-        return _sum_per_row(rows, {"score": scores})
+        return _sum_per_row(rows, scores)
 
-    entries = model.cold_states.mapInArrow(send_states, PARCEL)
-    asked = begun.select(F.inline("cold"))
-    return looked_up(entries, asked, shards, index, answer, "row_no long, score double")
+    states = model.cold_parcels.where(F.col("shard").between(lots[0], lots[-1]))
+    entries = states.mapInArrow(lambda batches: gathered(send_states(batches), shards), PARCEL)
+    coded = begun.select("row_no", F.inline("coded"))
+    asked = coded.mapInArrow(lambda batches: gathered(send_tokens(batches), shards), PARCEL)
+    return looked_up(entries, asked, shards, index, answer)

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from loadbay.llm.batches import word_keys
 from loadbay.llm.suffix_tree import OWN_SHARES, score_texts, train_suffix_tree
 from tests.llm.support import DOCS, awkward_documents, words_of
 from tests.support import in_order, rows_of
@@ -130,3 +134,52 @@ def test_empty_tables(frame, tree):
     assert score_texts(frame(DOCS), tree).count() == 0
     untrained = train_suffix_tree(frame(DOCS))
     assert rows_of(score_texts(frame(DOCS, [(1, "a b", None)]), untrained)) == [(1, 3, 0, 0.0, 0.0)]
+
+
+def test_scores_are_the_same_in_several_waves(frame, plain):
+    trained = train_suffix_tree(frame(DOCS, TRAINING), DEPTH, 0.1, state_cost=STATE_COST, waves=3)
+    rows = [*((n, patterned(n), "a") for n in range(270, 310)), *awkward_documents()]
+    expected = in_order((doc_id, *plain.scores(text)) for doc_id, text, _ in rows)
+    actual = rows_of(score_texts(frame(DOCS, rows), trained, 0.003, waves=2))
+    assert [row[:3] for row in actual] == [row[:3] for row in expected]
+    assert [row[3:] for row in actual] == [pytest.approx(row[3:], rel=1e-9) for row in expected]
+
+
+def test_training_leaves_only_the_model_on_disk(spark, frame):
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def shuffle_files() -> set[Path]:
+        return {file for disk in disks for file in Path(disk.getPath()).rglob("shuffle_*.data")}
+
+    def token_shuffles() -> set[Path]:
+        return {file for file in shuffle_files() - earlier if size_of(file) > 100_000}
+
+    def size_of(file: Path) -> int:
+        try:
+            return file.stat().st_size
+        except FileNotFoundError:
+            return 0
+
+    chance = random.Random(0)
+    texts = [" ".join(f"w{chance.randrange(2000)}" for _ in range(500)) for _ in range(400)]
+    docs = frame(DOCS, [(n, text, "a") for n, text in enumerate(texts)])
+    earlier, folders = shuffle_files(), set(shared.glob("*_*"))
+    train_suffix_tree(docs, hot_share=0.1)
+    deadline = time.monotonic() + 5
+    while token_shuffles() and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not token_shuffles()
+    labels = {folder.name.rpartition("_")[0] for folder in set(shared.glob("*_*")) - folders}
+    assert labels == {"contexts", "followers", "cold_states"}
+
+
+def test_words_have_equal_keys_only_if_they_are_equal():
+    stems = ["x" * length for length in range(26)]
+    spelled = [left + odd + right for left in stems for odd in "xXyéÉ\0" for right in stems]
+    swapped = ["12345678abcdefghABCDEFGI", "12345678ABCDEFGIabcdefgh", "abcdefgh12345678ABCDEFGI"]
+    texts = ["", " ".join(spelled), "\t\n", "\r".join(swapped), "x"]
+    keys, offsets = word_keys(pa.array(texts))
+    words = [word for text in texts for word in words_of(text)]
+    assert list(offsets[1:] - offsets[:-1]) == [len(words_of(text)) for text in texts]
+    assert len(set(zip(words, keys))) == len(set(words)) == len(set(keys))
