@@ -23,16 +23,21 @@ _LARGE = 0xFFFFFF
 _GATHERED_ENTRIES = 400_000
 
 
-def parcels(keys: np.ndarray, shards: int, *columns: np.ndarray) -> pa.RecordBatch:
+def parcels(
+    keys: np.ndarray, shards: int, *columns: np.ndarray, sort_by: Sequence[int] = ()
+) -> pa.RecordBatch:
     """Deal the columns' entries to shards by ``keys``, keeping their order.
 
     Numbers count from the least in their column, and bytes of equal significance lie together, so
-    small, close or repeated numbers take little room.
+    small, close or repeated numbers take little room. Where order doesn't matter, sorting each
+    parcel by the columns at the positions ``sort_by`` makes it smaller still.
     """
     numbers = (keys % shards).astype(np.min_scalar_type(shards))
     order, rows = np.argsort(numbers, kind="stable"), []
     for start, end in runs(numbers[order]):
         at = order[start:end]
+        if sort_by:
+            at = at[np.lexsort([columns[position][at] for position in reversed(sort_by)])]
         values = np.stack([entries[at] for entries in columns], dtype=np.uint64, casting="unsafe")
         least = values.min(axis=1, keepdims=True)
         values -= least
@@ -45,22 +50,26 @@ def parcels(keys: np.ndarray, shards: int, *columns: np.ndarray) -> pa.RecordBat
     return pa.RecordBatch.from_pylist(rows, _ARROW_PARCEL)
 
 
-def gathered(parts: Iterable[tuple[np.ndarray, ...]], shards: int) -> Iterator[pa.RecordBatch]:
+def gathered(
+    parts: Iterable[tuple[np.ndarray, ...]], shards: int, sort_by: Sequence[int] = ()
+) -> Iterator[pa.RecordBatch]:
     """Make ``parcels`` of keys and columns, joining small parts first so that fewer are needed."""
     held, entries = [], 0
     for part in parts:
         held.append(part)
         entries += len(part[0])
         if entries >= _GATHERED_ENTRIES:
-            yield _joined(held, shards)
+            yield _joined(held, shards, sort_by)
             held, entries = [], 0
     if held:
-        yield _joined(held, shards)
+        yield _joined(held, shards, sort_by)
 
 
-def _joined(parts: list[tuple[np.ndarray, ...]], shards: int) -> pa.RecordBatch:
+def _joined(
+    parts: list[tuple[np.ndarray, ...]], shards: int, sort_by: Sequence[int]
+) -> pa.RecordBatch:
     keys, *columns = map(np.concatenate, zip(*parts))
-    return parcels(keys, shards, *columns)
+    return parcels(keys, shards, *columns, sort_by=sort_by)
 
 
 def each_parcel(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

@@ -255,6 +255,13 @@ class _Followers:
         return chances
 
 
+class _SeenFollowers(_Followers):
+    """Counts for tokens of the training texts, where a pair without an entry has occurred once."""
+
+    def count(self, words: np.ndarray, states: np.ndarray) -> np.ndarray:
+        return np.maximum(super().count(words, states), 1)
+
+
 @dataclass(frozen=True)
 class _DivergenceTest:
     """Decides for hot and cold states alike which are retained."""
@@ -309,11 +316,10 @@ def train_suffix_tree(
         states = replace(states, own_shares=np.where(is_tested, shares, states.own_shares))
     codes = _word_codes(followers, tokens)
     states = replace(states, words=codes.encode(states.words))
-    with (
-        stored_for_now(_coded_texts(texts, codes), "coded_texts") as coded,
-        stored_for_now(_count_parcels(followers, states, codes, shards), "counts") as counts,
-    ):
-        fitted = [_fit_cold_states(coded, own, states, counts, codes, shards, test) for own in lots]
+    with stored_for_now(_coded_texts(texts, codes), "coded_texts") as coded:
+        fitted = [
+            _fit_cold_states(coded, own, states, followers, codes, shards, test) for own in lots
+        ]
         cold_parcels = _stored_in_turn(fitted, "cold_states")
     return SuffixTree(states, followers, cold_parcels, codes)
 
@@ -469,8 +475,9 @@ def _hot_states(texts: DataFrame, depth: int, share: float) -> tuple[States, int
 def _count_followers(texts: DataFrame, tree: States, shards: int) -> DataFrame:
     """Count each word after its longest hot state, then add that to the shorter ones.
 
-    Counts are summed by word and state before a word's states meet, so the commonest word brings no
-    more rows to its shard than there are states.
+    A word that is itself a hot state is summed by word and state before its states meet, so the
+    commonest brings no more rows to its shard than there are states. Any other word has less than
+    the hot share of the tokens, as a branch has. Its counts travel together, which takes less room.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -479,13 +486,15 @@ def _count_followers(texts: DataFrame, tree: States, shards: int) -> DataFrame:
             states = tree.before(tokens, np.arange(len(tokens)))
             keys = _pair_keys(tokens, states)
             at, numbers = _numbered(keys)
-            yield parcels(keys[at], shards, tokens[at], states[at], np.bincount(numbers))
+            words, is_hot = tokens[at], np.roll(states, -1)[at] != _ROOT
+            keys = np.where(is_hot, keys[at], words)
+            yield parcels(keys, shards, words, states[at], np.bincount(numbers), sort_by=[0])
 
     def add_up(shard: pa.Table) -> pa.Table:
         words, states, counts = opened(shard.to_pylist(), 3)
         at, numbers = _numbered(_pair_keys(words, states))
         sums = np.bincount(numbers, counts)
-        return pa.table(parcels(words[at], shards, words[at], states[at], sums))
+        return pa.table(parcels(words[at], shards, words[at], states[at], sums, sort_by=[0]))
 
     def roll_up(shard: pa.Table) -> pa.Table:
         words, states, counts = opened(shard.to_pylist(), 3).view(np.int64)
@@ -568,12 +577,21 @@ def _word_codes(followers: DataFrame, tokens: int) -> WordCodes:
     return WordCodes(np.append([_NO_WORD, _BOUNDARY], words), np.append([0, 0], counts))
 
 
-def _count_parcels(followers: DataFrame, tree: States, codes: WordCodes, shards: int) -> DataFrame:
-    """Deal the counts after the root and the retained hot states by word code."""
+def _count_parcels(
+    followers: DataFrame,
+    tree: States,
+    codes: WordCodes,
+    shards: int,
+    lots: range = range(_LOTS),
+    min_count: int = 1,
+) -> DataFrame:
+    """Deal the counts after the root and the retained hot states in ``lots`` by word code."""
+    is_due = (tree.own_shares > 0) & np.isin(_lots(tree.words[tree.suffixes[0]]), lots)
+    is_due[_ROOT] = True
 
     def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for words, states, counts in _entries(batches):
-            is_used = tree.longest_retained[states] == states
+            is_used = is_due[states] & (counts >= min_count)
             words = codes.encode(words[is_used])
             yield words, words, states[is_used], counts[is_used]
 
@@ -625,7 +643,7 @@ def _fit_cold_states(
     coded: DataFrame,
     lots: range,
     tree: States,
-    counts: DataFrame,
+    followers: DataFrame,
     codes: WordCodes,
     word_shards: int,
     test: _DivergenceTest,
@@ -633,6 +651,7 @@ def _fit_cold_states(
     """Bring the tokens of each branch in ``lots`` together, and give its retained states.
 
     A shard is read twice: to ask for the hot states' counts that its branches inherit, and to fit.
+    Only branches large enough to be tested ask, and a count of one goes without saying.
     """
     depth, total = len(tree.suffixes), int(tree.totals[_ROOT])
     all_shards = max(word_shards, parts_for(total, _TOKENS_PER_BRANCH_SHARD))
@@ -650,6 +669,8 @@ def _fit_cold_states(
 
     def tokens(shard: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         columns = opened(shard.to_pylist(), depth + 2)
+        at, _ = _testable(_child_keys(columns[1], columns[2]))
+        columns = columns.take(at, axis=1)
         return columns[0], columns[1].view(np.int64), columns[2:]
 
     def ask(shard: pa.Table) -> pa.Table:
@@ -660,20 +681,25 @@ def _fit_cold_states(
         levels, at = np.divmod(np.flatnonzero(is_used), len(words))
         words, states = words[at], suffixes[levels, hot[at]]
         at, _ = _numbered(_pair_keys(words, states))
-        asker = np.full(len(at), shard["shard"][0].as_py())
-        return pa.table(parcels(words[at], word_shards, words[at], states[at], asker))
+        words, states, asker = words[at], states[at], np.full(len(at), shard["shard"][0].as_py())
+        return pa.table(parcels(words, word_shards, words, states, asker, sort_by=[1, 0]))
 
     def answer(part: _Followers, parcel: dict) -> tuple[np.ndarray, ...]:
         words, states, asker = opened([parcel], 3)
-        return asker, words, states, part.count(words, states)
+        counts = part.count(words, states)
+        at = np.flatnonzero(counts)
+        return asker[at], words[at], states[at], counts[at]
 
     def fit(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        part = index(answers.to_pylist())
+        part = _SeenFollowers(tree, *opened(answers.to_pylist(), 3).view(np.int64), codes)
         return pa.Table.from_batches(_fit_branches(part, codes, test, *tokens(shard)))
 
-    sent = coded.mapInArrow(lambda batches: gathered(send_tokens(batches), shards), PARCEL)
+    sent = coded.mapInArrow(
+        lambda batches: gathered(send_tokens(batches), shards, sort_by=[1, 2]), PARCEL
+    )
     dealt = sent.repartition(shards, "shard").groupBy("shard")
     asked = dealt.applyInArrow(ask, PARCEL)
+    counts = _count_parcels(followers, tree, codes, word_shards, lots, min_count=2)
     inherited = looked_up(counts, asked, shards, index, answer).repartition(shards, "shard")
     return dealt.cogroup(inherited.groupBy("shard")).applyInArrow(fit, PARCEL)
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from loadbay.llm.batches import word_keys
 from loadbay.llm.suffix_tree import OWN_SHARES, score_texts, train_suffix_tree
-from tests.llm.support import DOCS, awkward_documents, words_of
-from tests.support import in_order, rows_of
+from tests.llm.support import DOCS, awkward_documents, prose, words_of
+from tests.support import in_order, rows_of, shuffled_by
 
 DEPTH, SHARE = 3, 0.002
 STATE_COST = math.log(DEPTH / SHARE)
@@ -145,6 +145,28 @@ def test_scores_are_the_same_in_several_waves(frame, plain):
     assert [row[3:] for row in actual] == [pytest.approx(row[3:], rel=1e-9) for row in expected]
 
 
+def test_no_counts_are_shuffled_for_contexts_too_rare_to_be_tested(spark, frame):
+    texts, words = 100, 500
+    docs = frame(DOCS, [(n, prose(n, words, vocabulary=10**9), "a") for n in range(texts)])
+    shuffled = shuffled_by(spark, lambda: train_suffix_tree(docs, 1, hot_share=0.1, waves=2))
+    # Counting a word and sending it as a token take about 19 bytes. Resending its count adds five.
+    assert 0 < shuffled.size < 21 * texts * words
+
+
+@pytest.mark.parametrize("hot_share", [0.001, 1])
+def test_training_on_awkward_rows_and_words_at_the_edge_of_being_tested(frame, hot_share):
+    texts = ["eight x e"] * 8 + ["seven x s"] * 7 + ["eight x single"]
+    texts += [f"a once{n} q x t" for n in range(9)] + [f"once{n} pair x u" for n in range(8)]
+    rows = [*TRAINING, *awkward_documents(), *((1, text, "a") for text in texts)]
+    docs, whole = frame(DOCS, rows), PlainTree([text for _, text, _ in rows])
+    assert {("eight", "x"), ("pair", "x")} <= whole.shares.keys()
+    trained = train_suffix_tree(docs, DEPTH, hot_share, state_cost=STATE_COST, waves=2)
+    expected = in_order((doc_id, *whole.scores(text)) for doc_id, text, _ in rows)
+    actual = rows_of(score_texts(docs, trained))
+    assert [row[:3] for row in actual] == [row[:3] for row in expected]
+    assert [row[3:] for row in actual] == [pytest.approx(row[3:], rel=1e-9) for row in expected]
+
+
 def test_training_leaves_only_the_model_on_disk(spark, frame):
     disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
     shared = Path(spark.conf.get("spark.checkpoint.dir"))

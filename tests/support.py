@@ -13,14 +13,16 @@ from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loadbay.plans import Source
 from loadbay.sources import TransformedSource
+from loadbay.workspace import unique_name
 
 
 def data_folder(scale: str) -> str:
@@ -51,6 +53,33 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+class Shuffled(NamedTuple):
+    """What some jobs wrote to shuffles."""
+
+    rows: int
+    size: int
+
+
+def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> Shuffled:
+    """Run an action, and total the rows and bytes that its jobs write to shuffles."""
+    context, tag = spark.sparkContext, unique_name("measured")
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = core.statusTracker().getJobIdsForTag(tag)
+    numbers = {number for job in jobs for number in tracker.getJobInfo(job).stageIds}
+    # Spark soon forgets the stages that it skipped.
+    stages = [core.statusStore().lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
+    return Shuffled(
+        sum(stage.shuffleWriteRecords() for stage in stages),
+        sum(stage.shuffleWriteBytes() for stage in stages),
+    )
+
+
 def failing_on_write(source: Source, column: str) -> Source:
     """Make a source raise, as a lost disk would, once a task computes one of its string columns."""
     failure = F.raise_error("simulated failure").cast("string")
