Shuffle upsert deliveries once

Symptom: deliver_upsert_subscriptions wrote and read 172 MB of shuffle for 0.04 GB of changes.
Evidence: Picking each subscriber's last row per key moved 128 MB, with a struct copy of the ordering columns on every row; gathering those rows by subscriber for the write moved another 44 MB.
Fix: Rank by the rows' own columns and write straight from that shuffle, which is already spread evenly by key. Hot keys are still reduced beforehand, and nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 502 -> 512 s, shuffle 1.75 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.53 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 1594 -> 1412 s, shuffle 10.71 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 3.16 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 805 -> 671 MB; with hot keys, at 1 GB of input CPU 473 -> 466 s, shuffle 1.51 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -163,7 +163,9 @@ class Delivery:
         receipts = checkpoint(
             owed.where(is_served).join(counts, _RECEIPT_KEY, "left").fillna({"row_num": 0})
         )
-        self.copies.overwrite_touched(self._new_contents(orders, is_served, receipts))
+        contents = self._new_contents(orders, is_served, receipts)
+        # An upsert has already spread its rows evenly by key, and a pass fills only a few folders.
+        self.copies.overwrite_touched(contents, gather=self._mode is not DeliveryMode.UPSERT)
         for order in orders:
             self._create_view(order.subscription_id)
         self.receipts.append(receipts)
@@ -176,9 +178,9 @@ class Delivery:
             return self._fan_out(orders)
         if self._mode is DeliveryMode.UPSERT:
             versions = self._fan_out(orders).unionByName(self.copies.read().where(is_served))
-            delivered_last = F.struct(PARTITION_COLUMN, self._versioning.version())
+            delivered_last = [F.col(PARTITION_COLUMN), *self._versioning.order()]
             keys = ["subscription_id", *self._versioning.keys]
-            return latest_per_key(versions, keys, delivered_last)
+            return latest_per_key(versions, keys, *delivered_last)
         last_with_rows = dict(
             receipts.unionByName(self.receipts.read().where(is_served), allowMissingColumns=True)
             .where(F.col("row_num") > 0)

@@ -33,9 +33,13 @@ class Versioning:
     tie_breakers: Sequence[str] = ()
     delete_flag: str = "is_delete"
 
+    def order(self) -> list[Column]:
+        """Return the columns that order a record's versions, the weightiest first."""
+        return [column(name) for name in (self.time, *self.tie_breakers)]
+
     def version(self) -> Column:
         """Return one value that is greater for a newer version, and never null."""
-        return F.struct(*map(column, [self.time, *self.tie_breakers]))
+        return F.struct(*self.order())
 
     def has_key(self) -> Column:
         """Test that no part of the key is null."""
@@ -55,13 +59,17 @@ def has_key(keys: Sequence[str]) -> Column:
     return present
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Column) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], *version: Column) -> DataFrame:
     """Keep the row with the greatest ``version`` for each key. Null keys form one group.
 
+    The parts of ``version`` are compared in turn, with null lowest. The row's own columns add
+    nothing to the shuffle, whereas a struct of them travels beside the row as a copy.
+
     With the rank filter right next to the window, Spark cuts each key to one row per input task
     before it shuffles. A key with a third of all rows thus costs no more than any other.
     """
-    newest_first = Window.partitionBy(*map(column, keys)).orderBy(version.desc_nulls_last())
+    order = [part.desc_nulls_last() for part in version]
+    newest_first = Window.partitionBy(*map(column, keys)).orderBy(*order)
     ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 

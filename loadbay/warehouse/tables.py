@@ -162,10 +162,14 @@ class Table:
             written = {name: str(value) for name, value in partition.items()}.items()
             self.drop_partitions(old for old in self.partitions() if not written <= old.items())
 
-    def overwrite_touched(self, rows: DataFrame) -> None:
-        """Replace exactly the partitions that ``rows`` fall into, once all are written aside."""
+    def overwrite_touched(self, rows: DataFrame, gather: bool = True) -> None:
+        """Replace exactly the partitions that ``rows`` fall into, once all are written aside.
+
+        Without ``gather`` the rows aren't shuffled by folder, and each task writes a file to every
+        folder that it has rows for. That suits rows that lie in even tasks and fill few folders.
+        """
         with by_default(rows.sparkSession, {"hive.exec.dynamic.partition.mode": "nonstrict"}):
-            self._insert("OVERWRITE", rows, None, scope="dynamic")
+            self._insert("OVERWRITE", rows, None, scope="dynamic", gather=gather)
 
     def append_alongside(self, rows: DataFrame, label: str) -> None:
         """Add rows to one partition while other jobs may be adding to other partitions.
@@ -248,11 +252,13 @@ class Table:
         partition: Partition | None,
         scope: str = "static",
         sort_by: Sequence[str] = (),
+        gather: bool = True,
     ) -> None:
         partition = partition or {}
         data = self._in_table_order(rows, without=list(partition))
         dynamic = [name for name in self.partition_by if name not in partition]
-        if dynamic:
+        is_gathered = gather and bool(dynamic)
+        if is_gathered:
             # Gather each folder's rows, so that tasks don't each write a file to every folder.
             # Unlike repartition, rebalance splits a folder that holds a large share of the rows.
             data = data.hint("rebalance", *map(column, dynamic))
@@ -262,7 +268,7 @@ class Table:
         target = f"{self._sql_name} WITH ({_assignments(options)})"
         statement = f"INSERT {verb} TABLE {target} {_partition_clause(partition, dynamic)}"
         escaped = statement.replace("{", "{{").replace("}", "}}")
-        with by_default(rows.sparkSession, _task_sizes(self.spark) if dynamic else {}):
+        with by_default(rows.sparkSession, _task_sizes(self.spark) if is_gathered else {}):
             rows.sparkSession.sql(escaped + " SELECT * FROM {data}", data=data)
         if rows.sparkSession is not self.spark:
             # A stream writes through a session of its own, which leaves this one's listing stale.

@@ -15,7 +15,15 @@ from loadbay.queries.deliveries import export_file_manifest
 from loadbay.queries.tables import SCHEMAS
 from loadbay.sources import WarehouseSource
 from loadbay.warehouse import Table
-from tests.support import data_folder, failing_calls, in_order, rows_of, run_sql, values_of
+from tests.support import (
+    data_folder,
+    failing_calls,
+    in_order,
+    rows_of,
+    run_sql,
+    shuffled_by,
+    values_of,
+)
 
 SCHEMA = "id string, n int, partition_date string"
 FIRST = [("a", 9, "20240101"), ("b", 1, "20240101"), ("a", 2, "20240102"), (None, 3, "20240102")]
@@ -79,6 +87,22 @@ def test_each_partition_is_delivered_once_across_stops_and_nights(
     assert receipts == [("20240101", 2), ("20240102", second_day), ("20240103", 1), ("20240104", 0)]
 
 
+def test_an_upsert_shuffles_each_record_once_however_hot_its_key(spark, warehouse, deliver):
+    records = 2000
+    rows = [(key, n, "20240101") for n in range(records) for key in (str(n), "hot")]
+    shuffled = shuffled_by(spark, lambda: deliver(rows, subscription(1, "upsert")))
+    assert copy_of(warehouse, 1) == [*range(records), records - 1]
+    assert records < shuffled.rows < 1.1 * records
+
+
+def test_an_upsert_keeps_the_last_passing_row_among_nulls_and_copies(warehouse, deliver):
+    rows = [("a", 9, "20240101"), ("a", None, "20240102"), (None, 7, "20240102")]
+    rows += [("b", None, "20240102"), ("b", 1, "20240102"), ("", 5, "20240101")]
+    filters = [None, "n > 1", "n > 9"]
+    deliver(rows * 2, *(subscription(n, "upsert", text) for n, text in enumerate(filters)))
+    assert [copy_of(warehouse, n) for n in range(3)] == [[None, 1, 5], [5, 9], []]
+
+
 def test_invalid_filters_are_reported_and_the_others_served(warehouse, deliver, monkeypatch):
     monkeypatch.setattr(delivery, "SUBSCRIPTIONS_PER_PASS", 5)
     valid = ["id LIKE 'a%' OR n IN (3)", ""]
