@@ -33,7 +33,7 @@ def dedupe_and_shard(
     ``end``, and both replace only their partition, with any shard that no longer has rows.
     """
     window = LoadWindow(mode, partition_date, start, end)
-    sink = ShardLayoutSink(target, versioning=versioning, routing_id=routing_id)
+    sink = ShardLayoutSink(target, versioning=versioning, routing_id=routing_id, verbatim=True)
     return run_task(SyncTask(task_id, CatalogSource(source), sink), window, warehouse, force)
 
 

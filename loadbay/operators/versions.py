@@ -35,7 +35,7 @@ class Versioning:
 
     def order(self) -> list[Column]:
         """Return the columns that order a record's versions, the weightiest first."""
-        return [column(name) for name in (self.time, *self.tie_breakers)]
+        return [column(name) for name in dict.fromkeys([self.time, *self.tie_breakers])]
 
     def version(self) -> Column:
         """Return one value that is greater for a newer version, and never null."""
@@ -76,7 +76,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], *version: Column) -> Da
 
 def newest(changes: DataFrame, versioning: Versioning) -> DataFrame:
     """Keep the newest version of every record, deleted ones included."""
-    return latest_per_key(changes, versioning.keys, versioning.version())
+    return latest_per_key(changes, versioning.keys, *versioning.order())
 
 
 def route_shards(rows: DataFrame, routing_id: str | None = None) -> DataFrame:

@@ -105,11 +105,15 @@ class ShardLayoutSink(WarehouseSink):
 
     With ``versioning``, a load keeps only the newest of its rows for each key. A full load replaces
     the whole table, since it covers all earlier ones.
+
+    Set ``verbatim`` if the task renames no column and stamps no sync time. The batch's own columns
+    can then order its versions, and no copy of them is shuffled.
     """
 
     full_mode: WriteMode | None = WriteMode.REPLACE_TABLE
     versioning: Versioning | None = None
     routing_id: str | None = None
+    verbatim: bool = False
 
     def prepare(self, spark: SparkSession, schema: StructType) -> StructType:
         shards = [StructField(name, IntegerType()) for name in SHARD_COLUMNS]
@@ -122,9 +126,20 @@ class ShardLayoutSink(WarehouseSink):
 
     def write(self, batch: DataFrame, window: LoadWindow, load: str) -> None:
         if self.versioning:
-            batch = latest_per_key(batch, self.versioning.keys, F.col(VERSION))
+            batch = latest_per_key(batch, self.versioning.keys, *self._version_order(batch))
         super().write(route_shards(batch, self.routing_id), window, load)
 
+    def _version_order(self, batch: DataFrame) -> list[Column]:
+        """Order by the source's values, even where the load has stamped, cast or dropped them."""
+        version = F.col(VERSION)
+        if not self.verbatim:
+            return [version]
+        types = {f.name: f.dataType for f in batch.schema if f.name not in self._load_level}
+        return [
+            column(part.name) if types.get(part.name) == part.dataType else version[part.name]
+            for part in batch.schema[VERSION].dataType
+        ]
+
 
 def orc_hazards(schema: StructType) -> dict[str, Column]:
     """Find the ten days that the calendar reform skipped, which ORC stores as the day after."""

@@ -5,11 +5,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loadbay import LoadWindow, Versioning
+from loadbay import LoadWindow, SyncTask, Versioning, run_task
 from loadbay.jobs.snapshots import compact_layout, dedupe_and_shard
 from loadbay.operators.versions import newest, route_shards, version_history
-from loadbay.sources.warehouse import ShardLayoutSource, read_layout
-from tests.support import at, in_order, plan_of, rows_of, values_of
+from loadbay.sinks import ShardLayoutSink
+from loadbay.sources.warehouse import CatalogSource, ShardLayoutSource, read_layout
+from tests.support import at, in_order, plan_of, rows_of, shuffled_by, values_of
 
 CHANGES = "md5_id string, firm string, changed timestamp_ntz, is_delete int, partition_date string"
 VERSIONS = Versioning(["md5_id"], "changed", ["partition_date"])
@@ -60,6 +61,49 @@ def test_versions_are_reduced_before_the_only_shuffle(spark, stored):
     assert plan.count("hashpartitioning") == 1
 
 
+def test_newest_shuffles_no_copy_of_the_ordering_columns(spark, stored):
+    assert "struct(" not in plan_of(newest(stored(CHANGES).load(spark), VERSIONS))
+
+
+def test_a_snapshot_shuffles_less_than_a_load_that_may_rename_columns(
+    spark, warehouse, frame, changes, layout, load
+):
+    times = [at("01-01") + timedelta(seconds=n * n) for n in range(2000)]
+    changes.append(frame(CHANGES, [(str(n), "11", t, 0, "20240131") for n, t in enumerate(times)]))
+    other = warehouse.table("other")
+    sink = ShardLayoutSink(other.name, versioning=VERSIONS, routing_id="firm")
+    task, window = SyncTask(2, CatalogSource(changes.name), sink), LoadWindow.daily("20240131")
+
+    general = shuffled_by(spark, lambda: run_task(task, window, warehouse))
+    snapshot = shuffled_by(spark, lambda: load("daily", "20240131"))
+
+    assert snapshot.size < 0.95 * general.size
+    assert rows_of(layout.read()) == rows_of(other.read())
+
+
+@pytest.mark.parametrize("stored_time", ["changed timestamp_ntz,", "changed date,", ""])
+def test_the_sources_values_order_versions_among_nulls_and_copies(
+    frame, changes, layout, load, stored_time
+):
+    columns = f"md5_id string, firm string, {stored_time} partition_date string"
+    layout.create(f"{columns}, db_id int, table_id int", ["partition_date", "db_id", "table_id"])
+    kept = [
+        ("late", "11", at("01-20"), 0, "20240130"),
+        ("tied", "11", at("01-20"), 0, "20240131"),
+        ("untimed", "11", None, 0, "20240131"),
+        (None, "11", at("01-01"), 0, "20240130"),
+    ]
+    outdated = [
+        ("late", "22", at("01-10"), 0, "20240131"),
+        ("tied", "22", at("01-20"), 0, "20240130"),
+        ("untimed", "22", None, 0, "20240130"),
+        (None, "22", None, 0, "20240131"),
+    ]
+    changes.append(frame(CHANGES, (outdated + kept) * 2))
+    load("full", "20240131")
+    assert rows_of(layout.read(), "md5_id", "firm") == in_order(row[:2] for row in kept)
+
+
 @pytest.mark.parametrize("session_scope", ["static", "dynamic"])
 def test_a_forced_rerun_leaves_no_stale_shard(spark, frame, changes, layout, load, session_scope):
     changes.append(frame(CHANGES, [("k", "11", None, 0, day) for day in ("20240130", "20240131")]))
